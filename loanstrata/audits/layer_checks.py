@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,30 @@ from loanstrata.plans.metrics import DIMENSIONS, METRICS, all_metrics
 from loanstrata.plans.silver import Silver
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, EXTRACTS, INSTALLMENTS
 
-# Per table: the conditions counted among its clean rows, and the name under which its quarantine is counted.
-_CLEAN_ROW_RULES = {
-    CUSTOMERS: {"province_imputed": "is_province_imputed"},
-    APPLICATIONS: {"amount_invalid": "is_requested_amount_invalid", "application_undated": "applied_at IS NULL"},
-    DISBURSEMENTS: {"disbursement_undated": "disbursed_at IS NULL"},
-    INSTALLMENTS: {"installment_undated": "due_date IS NULL", "installment_unpaid": "NOT is_paid"},
+
+class _Checks(NamedTuple):
+    """What is counted in a table: conditions on some columns of its clean rows, and its quarantine."""
+
+    columns: tuple[str, ...]
+    conditions: dict[str, str]
+    quarantine: str | None = None
+
+
+_QUALITY_CHECKS = {
+    CUSTOMERS: _Checks(("province",), {"province_imputed": "is_province_imputed"}),
+    APPLICATIONS: _Checks(
+        ("applied_at", "requested_amount"),
+        {"amount_invalid": "is_requested_amount_invalid", "application_undated": "applied_at IS NULL"},
+    ),
+    DISBURSEMENTS: _Checks(
+        ("disbursed_at",), {"disbursement_undated": "disbursed_at IS NULL"}, quarantine="disbursement_quarantined"
+    ),
+    INSTALLMENTS: _Checks(
+        ("due_date", "paid_at"),
+        {"installment_undated": "due_date IS NULL", "installment_unpaid": "NOT is_paid"},
+        quarantine="installment_quarantined",
+    ),
 }
-_QUARANTINE_RULES = {DISBURSEMENTS: "disbursement_quarantined", INSTALLMENTS: "installment_quarantined"}
 
 
 def balance_rows(silver: Silver) -> DataFrame:
@@ -34,7 +51,7 @@ def balance_rows(silver: Silver) -> DataFrame:
         groups = silver.raw[spec.name].groupBy(*([spec.key] if spec.one_row_per_key else spec.columns)).count()
         counts.append(groups.agg(label, *named(raw_count=F.sum("count"), repeat_count=F.sum(F.col("count") - 1))))
         routes = named(quarantined_count=F.count(REASON), silver_count=F.count_if(F.isnull(REASON)))
-        counts.append(silver.checked(spec).agg(label, *routes))
+        counts.append(silver.checked(spec, spec.key).agg(label, *routes))
     return (
         union_all(counts)
         .groupBy("table_name")
@@ -47,14 +64,14 @@ def count_rule_hits(silver: Silver) -> DataFrame:
     """How many rows each quality rule examined and met, from one pass over each table."""
     is_clean = F.isnull(REASON)
     reports = []
-    for spec, conditions in _CLEAN_ROW_RULES.items():
+    for spec, checks in _QUALITY_CHECKS.items():
         rules = [
             {"rule_name": name, "checked_count": F.count_if(is_clean), "hit_count": F.count_if(is_clean & F.expr(hit))}
-            for name, hit in conditions.items()
+            for name, hit in checks.conditions.items()
         ]
-        if name := _QUARANTINE_RULES.get(spec):
-            rules.append({"rule_name": name, "checked_count": F.count("*"), "hit_count": F.count(REASON)})
-        reports.append(silver.checked(spec).select(as_rows(rules)))
+        if checks.quarantine:
+            rules.append({"rule_name": checks.quarantine, "checked_count": F.count("*"), "hit_count": F.count(REASON)})
+        reports.append(silver.checked(spec, *checks.columns).select(as_rows(rules)))
     return union_all(reports).withColumn("hit_rate", rounded_ratio("hit_count", "checked_count"))
 
 

@@ -1,7 +1,4 @@
-"""Profiles of the raw extracts, taken before any cleaning to find out which rules are needed.
-
-All of them group by the raw value first, so repeats and hot values collapse before the shuffle.
-"""
+"""Profiles of the raw extracts, taken before any cleaning to find out which rules are needed."""
 
 from __future__ import annotations
 
@@ -14,6 +11,7 @@ from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.functions.parsing import day_first_date, iso_date, mixed_date
 from loanstrata.operators.cleaning import TableSpec
 from loanstrata.operators.frames import as_rows, constant_rows, named, summarize_columns, union_all
+from loanstrata.operators.skew import summarize_per_key
 from loanstrata.sources.raw import RawTables
 from loanstrata.tables import EXTRACTS, FACT_TABLES
 
@@ -28,7 +26,11 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
 
 def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     """One row with a table's exact copies, null ids, distinct ids and ids whose rows conflict."""
-    per_key = _distinct_rows(rows).groupBy(key).agg(*named(_rows=F.sum("_copies"), _versions=F.count("*")))
+
+    def count_versions(part: DataFrame) -> DataFrame:
+        return _distinct_rows(part).groupBy(key).agg(*named(_rows=F.sum("_copies"), _versions=F.count("*")))
+
+    per_key = summarize_per_key(rows, key, count_versions)
     return per_key.agg(
         *named(
             row_count=sum_or_zero("_rows"),
@@ -40,23 +42,21 @@ def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether a column holds two different values, counting null as a value."""
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+
+
 def find_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """The ids that have differing rows, with the columns in which they differ."""
-    others = [column for column in rows.columns if column != key]
-    differing = [
-        F.expr(f"CASE WHEN min(`{name}`) != max(`{name}`) OR count(`{name}`) NOT IN (0, count(*)) THEN '{name}' END")
-        for name in others
-    ]
-    return (
-        _distinct_rows(rows.where(F.isnotnull(key)))
-        .groupBy(F.col(key).alias("record_id"))
-        .agg(
-            *named(
-                row_count=F.sum("_copies"), version_count=F.count("*"), differing_columns=F.concat_ws(",", *differing)
-            )
-        )
-        .where("version_count > 1")
-    )
+    differing = F.concat_ws(",", *[F.when(_varies(name), name) for name in rows.columns if name != key])
+    figures = named(row_count=F.sum("_copies"), version_count=F.count("*"), differing_columns=differing)
+
+    def compare_versions(part: DataFrame) -> DataFrame:
+        return _distinct_rows(part).groupBy(key).agg(*figures)
+
+    per_key = summarize_per_key(rows.where(F.isnotnull(key)), key, compare_versions)
+    return per_key.where("version_count > 1").withColumnRenamed(key, "record_id")
 
 
 def count_gaps(rows: DataFrame) -> DataFrame:
@@ -100,11 +100,9 @@ def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def count_parse_failures(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per typed column, the values that typing turns into null and the commonest of them."""
+    failures = {name: F.when(F.isnull(parse(F.col(name))), F.col(name)) for name, parse in spec.parsers.items()}
     outcomes = rows.select(
-        as_rows(
-            {"column_name": name, "filled": F.isnotnull(name), "failure": F.when(F.isnull(parse(name)), F.col(name))}
-            for name, parse in spec.parsers.items()
-        )
+        as_rows({"column_name": name, "filled": F.isnotnull(name), "failure": text} for name, text in failures.items())
     )
     counts = outcomes.groupBy("column_name", "failure").agg(F.count_if("filled").alias("count"))
     every_column = constant_rows(rows.sparkSession, [{"column_name": n} for n in spec.parsers], "column_name STRING")
@@ -156,13 +154,14 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         _value_counts(raw[spec.name], [name for name, parse in spec.parsers.items() if parse in (iso_date, mixed_date)])
         for spec in EXTRACTS
     )
+    text = F.col("text")
     kind = (
-        F.when(F.isnull("text"), "missing")
-        .when(F.isnotnull(iso_date("text")), "iso")
-        .when(F.isnotnull(day_first_date("text")), "day_first")
+        F.when(F.isnull(text), "missing")
+        .when(F.isnotnull(iso_date(text)), "iso")
+        .when(F.isnotnull(day_first_date(text)), "day_first")
         .otherwise("other")
     )
-    day = mixed_date("text")
+    day = mixed_date(text)
     return texts.groupBy("column_name", kind.alias("format_kind")).agg(
         *named(row_count=F.sum("count"), first_date=F.min(day), last_date=F.max(day))
     )

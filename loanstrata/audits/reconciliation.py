@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
 from loanstrata.operators.frames import as_rows, named, union_all
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.plans.silver import Silver
-from loanstrata.tables import DISBURSEMENTS
+from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, INSTALLMENTS
 
 # The relation in which the model allows at most one child.
 _ONE_PAYOUT_RELATION = "application_disbursements"
@@ -26,8 +26,8 @@ def children_histogram(parents: DataFrame, children: DataFrame, key: str) -> Dat
 
 def disbursement_parent_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payouts counted by their application's status, to show whether money only follows approval."""
-    payouts = Silver.over(spark, data_dir).survivors(DISBURSEMENTS).groupBy("application_id").count()
-    statuses = open_book(spark, data_dir).applications.select("application_id", "status", F.lit(True).alias("found"))
+    payouts = Silver.over(spark, data_dir).survivors(DISBURSEMENTS, "application_id").groupBy("application_id").count()
+    statuses = open_book(spark, data_dir).applications("status").withColumn("found", F.lit(True))
     counts = (
         payouts.join(statuses, "application_id", "left")
         .groupBy(F.isnotnull("found").alias("parent_found"), "status")
@@ -41,9 +41,9 @@ def fk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children per parent in each relation, marking applications that were paid out more than once."""
     book = open_book(spark, data_dir)
     relations = {
-        "customer_applications": children_histogram(book.customer_ids, book.applications, "customer_id"),
-        _ONE_PAYOUT_RELATION: children_histogram(book.applications, book.payouts, "application_id"),
-        "disbursement_installments": children_histogram(book.loans, book.schedule, "disbursement_id"),
+        "customer_applications": children_histogram(book.customers(), book.applications("customer_id"), "customer_id"),
+        _ONE_PAYOUT_RELATION: children_histogram(book.applications(), book.payouts(), "application_id"),
+        "disbursement_installments": children_histogram(book.loans(), book.schedule(), "disbursement_id"),
     }
     histograms = union_all(rows.select(F.lit(name).alias("relation"), "*") for name, rows in relations.items())
     return histograms.withColumn("breaks_model", F.expr(f"relation = '{_ONE_PAYOUT_RELATION}' AND child_count > 1"))
@@ -52,16 +52,16 @@ def fk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications that were paid without approval, paid twice, overpaid, or approved and never paid."""
     book = open_book(spark, data_dir)
-    paid = book.payouts.groupBy("application_id").agg(
-        *named(loan_count=F.count("*"), disbursed_total=F.sum("disbursed_amount"))
-    )
+    totals = named(loan_count=F.count("*"), disbursed_total=F.sum("disbursed_amount"))
+    paid = book.payouts("disbursed_amount").groupBy("application_id").agg(*totals)
     issue = F.expr("""
         CASE WHEN loan_count > 0 AND NOT is_approved THEN 'not_approved'
              WHEN loan_count > 1 THEN 'paid_twice'
              WHEN disbursed_total > requested_amount THEN 'overpaid'
              WHEN loan_count IS NULL AND is_approved THEN 'not_paid' END""")
     return (
-        book.applications.join(paid, "application_id", "left")
+        book.applications("status", "is_approved", "requested_amount")
+        .join(paid, "application_id", "left")
         .select(
             "application_id",
             "status",
@@ -75,11 +75,11 @@ def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose installments are not numbered 1 to their term, once each."""
     book = open_book(spark, data_dir)
-    terms = book.loans.select("disbursement_id", "term_months")
+    terms = book.loans("term_months").drop("application_id")
     expected = F.expr("CASE WHEN installment_number BETWEEN 1 AND term_months THEN installment_number END")
     # Numbers are recorded as bits, 64 to a word, so that a usual loan crosses the shuffle as one row.
     found = (
-        book.schedule_with(terms)
+        book.join_parents(INSTALLMENTS, book.schedule("installment_number"), terms)
         .withColumn("number", expected)
         .groupBy("disbursement_id", F.expr("number div 64"))
         .agg(*named(rows=F.count("*"), numbered=F.count("number"), bits=F.expr("bit_or(shiftleft(1L, number & 63))")))
@@ -113,14 +113,16 @@ def _too_early(rows: DataFrame, key: str, **rules: tuple[str, str]) -> DataFrame
 def timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records dated before the event they depend on, such as a payout before its application."""
     book = open_book(spark, data_dir)
-    applications = book.applications_with(book.customers.select("customer_id", "created_at"))
+    customers = book.customers("created_at", "birth_date")
+    applications = book.join_parents(APPLICATIONS, book.applications("customer_id", "applied_at"), customers)
+    loans = book.loans("disbursed_at", "applied_at")
     return union_all(
         [
-            _too_early(book.customers, "customer_id", created_before_birth=("created_at", "birth_date")),
+            _too_early(customers, "customer_id", created_before_birth=("created_at", "birth_date")),
             _too_early(applications, "application_id", applied_before_created=("applied_at", "created_at")),
-            _too_early(book.loans, "disbursement_id", disbursed_before_applied=("disbursed_at", "applied_at")),
+            _too_early(loans, "disbursement_id", disbursed_before_applied=("disbursed_at", "applied_at")),
             _too_early(
-                book.installments("disbursed_at"),
+                book.installments("due_date", "paid_at", "disbursed_at"),
                 "installment_id",
                 due_before_disbursed=("due_date", "disbursed_at"),
                 paid_before_disbursed=("paid_at", "disbursed_at"),

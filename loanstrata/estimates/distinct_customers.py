@@ -17,8 +17,9 @@ from loanstrata.functions.periods import month_number, month_start
 from loanstrata.operators.cleaning import conform
 from loanstrata.operators.frames import named
 from loanstrata.operators.segments import roll_up
-from loanstrata.plans.facts import LoanBook, open_book
+from loanstrata.plans.loan_book import LoanBook, open_book
 from loanstrata.plans.metrics import DIMENSIONS
+from loanstrata.sources.outputs import replace_table
 from loanstrata.sources.raw import read_raw
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS
@@ -45,16 +46,15 @@ def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(applications.withColumn("applied_month", month_start("applied_at")), DIMENSIONS, estimates)
 
 
-def write_payer_summaries(spark: SparkSession, book: LoanBook, output_dir: str) -> DataFrame:
+def write_payer_summaries(book: LoanBook, output_dir: str) -> DataFrame:
     """Store each month's number of payments and sketch of payers in ``<output_dir>/payer_summaries``."""
     summaries = (
-        book.installments("customer_id")
+        book.installments("customer_id", "paid_at")
         .where("customer_id IS NOT NULL AND paid_at IS NOT NULL")
         .groupBy(month_start("paid_at").alias("paid_month"))
         .agg(*named(payment_count=F.count("*"), payers=customer_sketch()))
     )
-    summaries.write.parquet(f"{output_dir}/payer_summaries", mode="overwrite")
-    return spark.read.schema(summaries.schema).parquet(f"{output_dir}/payer_summaries")
+    return replace_table(summaries, output_dir, "payer_summaries")
 
 
 def payers_between(summaries: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -85,4 +85,4 @@ def payer_trend(summaries: DataFrame) -> DataFrame:
 def approx_active_payers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store monthly summaries of paying customers and report their trend from those."""
     folder = job_folder(spark, output_dir, "payers")
-    return payer_trend(write_payer_summaries(spark, open_book(spark, data_dir), folder))
+    return payer_trend(write_payer_summaries(open_book(spark, data_dir), folder))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.lending import DEFAULT_CUTOFF
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.sampling import stratified_sample
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.portfolio.positions import loan_positions
 from loanstrata.sources.raw import read_raw
 from loanstrata.sources.workspace import materialize
@@ -27,7 +27,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     by_percent = F.map_from_arrays(F.lit(list(AMOUNT_PERCENTS)), "amounts")
     return (
         open_book(spark, data_dir)
-        .installments("product")
+        .installments("product", "due_date", "due_amount")
         .groupBy("product", F.year("due_date").alias("due_year"))
         .agg(F.count("due_amount").alias("value_count"), quantiles.alias("amounts"))
         .where("due_year IS NOT NULL AND value_count > 0")
@@ -68,5 +68,6 @@ def loan_audit_sample(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, one_in: int = 50, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of loans per product and state, with weights to scale findings up."""
-    loans = loan_positions(open_book(spark, data_dir), cutoff).select("disbursement_id", "product", "loan_state")
-    return stratified_sample(materialize(loans), ["product", "loan_state"], "disbursement_id", one_in, seed)
+    strata = ["product", "loan_state"]
+    loans = loan_positions(open_book(spark, data_dir), cutoff, "product").select("disbursement_id", *strata)
+    return stratified_sample(materialize(loans), strata, "disbursement_id", one_in, seed)

@@ -1,48 +1,49 @@
-"""The internal rate of return of a payout and its repayments, as a column expression."""
+"""The internal rate of return of a payout and its repayments."""
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Yearly growth factors outside this range come from data errors, not from loans.
 LEAST_FACTOR, GREATEST_FACTOR = 0.01, 100.0
 
-_MOST_STEPS = 60
-_TOLERANCE = 1e-11
+_MOST_STEPS = 100
+_TOLERANCE = 1e-12
 
 
 def annual_growth_factor(flows: Column, principal: Column) -> Column:
     """The x at which the flows, each discounted by x to the power of its years, are worth the principal.
 
-    ``flows`` is an array of structs with positive ``years`` and ``amount``, in ascending order of
-    years. The result is null outside ``LEAST_FACTOR`` to ``GREATEST_FACTOR``.
+    ``flows`` is a non-empty array of structs with positive ``years`` and ``amount``. The result is
+    null outside ``LEAST_FACTOR`` to ``GREATEST_FACTOR``.
 
     The logarithm of the present value is convex and falling in ln x, so Newton's method converges
-    from any start, usually in five steps. Times are measured from the flow that is discounted
-    least, which keeps every exponential at or below 1.
+    from any start, usually in five steps. All loans of an Arrow batch take their steps together.
     """
 
-    def newton_step(state: Column, _: Column) -> Column:
-        rate = state["rate"]
-        anchor = F.element_at(flows, F.when(rate < 0, -1).otherwise(1))["years"]
-
-        def add_flow(total: Column, flow: Column) -> Column:
-            value = flow["amount"] * F.exp(rate * (anchor - flow["years"]))
-            return F.array(total[0] + value, total[1] + value * flow["years"])
-
-        def improve(total: Column) -> Column:
-            change = (F.ln(total[0]) - F.ln(principal) - rate * anchor) * F.try_divide(total[0], total[1])
-            return F.struct((rate + change).alias("rate"), (F.abs(change) > _TOLERANCE).alias("moving"))
-
-        nothing = F.array(F.lit(0.0), F.lit(0.0))
-        return F.when(state["moving"], F.aggregate(flows, nothing, add_flow, improve)).otherwise(state)
-
-    def as_factor(state: Column) -> Column:
-        plausible = state["rate"].between(math.log(LEAST_FACTOR) - _TOLERANCE, math.log(GREATEST_FACTOR) + _TOLERANCE)
-        return F.when(plausible, F.exp(state["rate"]))
-
-    start = F.struct(F.lit(0.0).alias("rate"), F.lit(True).alias("moving"))
-    return F.aggregate(F.array_repeat(F.lit(0), _MOST_STEPS), start, newton_step, as_factor)
+    # A nested function is sent to the workers by value, so they need not have this package installed.
+    def solve(schedules: pa.Array, payouts: pa.Array) -> pa.Array:
+        sizes = schedules.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        years, amounts = (schedules.flatten().field(name).to_numpy() for name in ("years", "amount"))
+        log_shares = np.log(amounts) - np.repeat(np.log(payouts.to_numpy()), sizes)
+
+        log_factor = np.zeros(len(sizes))
+        for _ in range(_MOST_STEPS):
+            log_values = log_shares - np.repeat(log_factor, sizes) * years
+            # Values are taken relative to each loan's greatest, so that no exponential overflows.
+            peak = np.maximum.reduceat(log_values, starts)
+            values = np.exp(log_values - np.repeat(peak, sizes))
+            total = np.add.reduceat(values, starts)
+            excess = peak + np.log(total)
+            log_factor += excess * total / np.add.reduceat(values * years, starts)
+            if not np.any(np.abs(excess) > _TOLERANCE):
+                break
+
+        inside = np.clip(log_factor, np.log(LEAST_FACTOR), np.log(GREATEST_FACTOR))
+        return pa.array(np.exp(inside), mask=~np.isclose(log_factor, inside, rtol=0, atol=_TOLERANCE))
+
+    return F.arrow_udf(solve, "double")(flows, principal)

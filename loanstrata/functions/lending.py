@@ -31,6 +31,16 @@ def has_status(*statuses: str) -> Column:
     return F.coalesce(F.col("status").isin(*statuses), F.lit(False))
 
 
+def is_approval(status: Column) -> Column:
+    """Whether a status is exactly ``APPROVED``; never null."""
+    return status.eqNullSafe(APPROVED)
+
+
+def plausible_score(score: Column) -> Column:
+    """The credit score if it lies in the bureau's range, else null."""
+    return F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), score)
+
+
 def score_band() -> Column:
     """``credit_score`` rounded down to the start of its band."""
     return F.expr(f"credit_score - pmod(credit_score, {SCORE_BAND_WIDTH})")

@@ -1,11 +1,19 @@
-"""Ratios and sums that are safe on empty groups."""
+"""Ratios and sums that are safe on empty groups and on unusable values."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def usable_amount(amount: Column) -> Column:
+    """The amount if it can be summed, that is finite and not negative; else null."""
+    # Spark orders NaN above infinity.
+    return F.when((amount >= 0) & (amount < math.inf), amount)
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int = 4) -> Column:
     """The ratio rounded half away from zero; null if the denominator is zero."""
     return F.round(F.try_divide(numerator, denominator), digits)

@@ -1,8 +1,8 @@
 """Strict parsers from raw text to dates and numbers. Text that does not fit gives null, never an error.
 
-Each parser is a cheap shape test in front of ``try_cast``. The test shuts out what a cast would
-accept too generously (``2025-2-3``, ``1d``, ``inf``, tabs). Unlike pattern-based parsing, the result
-does not depend on the session's time zone, ANSI mode or time parser policy.
+Each parser is a pattern in front of ``try_cast``. The pattern shuts out what a cast would accept too
+generously (``2025-2-3``, ``1d``, ``inf``, tabs). Unlike ``to_date`` with a format, the result does
+not depend on the session's time zone, ANSI mode or time parser policy.
 """
 
 from __future__ import annotations
@@ -12,51 +12,45 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Parser = Callable[[str], Column]
+Parser = Callable[[Column], Column]
 
+# The spellings that are accepted: yyyy-MM-dd, dd/MM/yyyy, decimal numbers and whole numbers.
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_DAY_FIRST_DATE = r"\d\d/\d\d/(?!0000)\d{4}"
+_DECIMAL_NUMBER = r" *(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Infinity) *"
+_WHOLE_NUMBER = r" *[+-]?\d+ *"
 
-def iso_date(column: str) -> Column:
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def iso_date(text: Column) -> Column:
     """A real day written exactly as zero-padded ``yyyy-MM-dd``."""
-    text = f"`{column}`"
-    return F.expr(f"""
-        CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-              AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-              AND contains('0123456789', substr({text}, 10))
-        THEN try_cast({text} AS DATE) END""")
+    return F.when(_matches(text, _ISO_DATE), text.try_cast("date"))
 
 
-def day_first_date(column: str) -> Column:
+def day_first_date(text: Column) -> Column:
     """A real day written exactly as zero-padded ``dd/MM/yyyy``."""
-    text = f"`{column}`"
-    return F.expr(f"""
-        CASE WHEN octet_length({text}) = 10 AND {text} RLIKE '[0-9]{{2}}/[0-9]{{2}}/(?!0000)[0-9]{{4}}'
-        THEN try_cast(concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2)) AS DATE) END""")
+    year_first = F.array_join(F.reverse(F.split(text, "/")), "-")
+    return F.when(_matches(text, _DAY_FIRST_DATE), year_first.try_cast("date"))
 
 
-def mixed_date(column: str) -> Column:
+def mixed_date(text: Column) -> Column:
     """A day in either of the two formats that the payout system writes."""
-    return F.coalesce(iso_date(column), day_first_date(column))
+    return F.coalesce(iso_date(text), day_first_date(text))
 
 
-def decimal_number(column: str) -> Column:
+def decimal_number(text: Column) -> Column:
     """Decimal text with optional sign, point and exponent, or NaN or an infinity; spaces around it are ignored."""
-    text = f"`{column}`"
-    return F.expr(f"""
-        CASE WHEN btrim({text}, '0123456789.+-eE ') = '' OR trim({text}) IN ('NaN', 'Infinity', '-Infinity')
-        THEN try_cast({text} AS DOUBLE) END""")
+    return F.when(_matches(text, _DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def whole_number(column: str) -> Column:
+def whole_number(text: Column) -> Column:
     """Optionally signed digits that fit 32 bits; spaces around them are ignored. ``12.7`` is not one."""
-    text = f"`{column}`"
-    return F.expr(f"CASE WHEN btrim({text}, '0123456789+- ') = '' THEN try_cast({text} AS INT) END")
-
-
-def usable_amount(column: str) -> Column:
-    """A parsed amount if it can be summed, that is finite and not negative; else null."""
-    return F.expr(f"CASE WHEN `{column}` >= 0 AND `{column}` < double('Infinity') THEN `{column}` END")
+    return F.when(_matches(text, _WHOLE_NUMBER), text.try_cast("int"))
 
 
-def is_blank(column: str) -> Column:
+def is_blank(text: Column) -> Column:
     """Whether text is null, empty or only spaces. Other white space counts as text."""
-    return F.expr(f"coalesce(trim(`{column}`), '') = ''")
+    return F.isnull(text) | (F.trim(text) == "")

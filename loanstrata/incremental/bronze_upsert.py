@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
-from loanstrata.functions.numbers import sums
 from loanstrata.functions.periods import whole_seconds_between
 from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstamped
 from loanstrata.operators.cleaning import TableSpec, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import constant_rows, union_all
-from loanstrata.operators.skew import find_hot_keys, salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
@@ -56,34 +55,29 @@ class BronzeMirror:
     def _merge(self, batch_no: int, batch: DataFrame) -> None:
         key, before = self._spec.key, self._store.progress
         watermark = F.lit(before.get("watermark")).cast("timestamp_ntz")
-        is_pulled = watermark.isNull() | (F.col("updated_at") > watermark)
-        tally = (
-            batch.select(key, *CHANGE_ORDER)
-            .distinct()
-            .groupBy(key)
-            .agg(
-                F.count_if(is_pulled).alias("pulled_count"),
-                F.count_if(~is_pulled).alias("skipped_count"),
-                F.max("updated_at").alias("latest"),
-            )
-            .agg(
-                *sums("pulled_count", "skipped_count"),
-                F.count_if(F.col("pulled_count") > 0).alias("merged_count"),
-                F.greatest(F.max("latest"), watermark).cast("string").alias("watermark"),
-            )
+        batch = batch.withColumn("is_pulled", watermark.isNull() | (F.col("updated_at") > watermark))
+
+        def upsert() -> Row:
+            stored = self._store.read_all_versions(self._table)
+            merged = self._store.add(self._table, newest_per_key(batch.where("is_pulled"), key))
+            # With the batch on the right, the stored ids are only scanned as long as the batch is small.
+            replaced = stored.join(merged, key, "left_semi").select(F.col(key).alias("replaced_id")).distinct()
+            return union_all([merged, replaced]).agg(F.count(key), F.count("replaced_id")).first()
+
+        changes = batch.select(*CHANGE_ORDER, "is_pulled").distinct()
+        tally = changes.agg(
+            F.count_if("is_pulled").alias("pulled_count"),
+            F.count_if(~F.col("is_pulled")).alias("skipped_count"),
+            F.greatest(F.max("updated_at"), watermark).cast("string").alias("watermark"),
         )
-        pulled = batch.where(is_pulled)
-        new_ids = pulled.select(key).distinct().join(self._store.read_all_versions(self._table), key, "left_anti")
-        upsert = partial(self._store.add, self._table, newest_per_key(pulled, key))
-        counts, inserted, _ = run_together(self._store.spark, [tally.first, new_ids.count, upsert])
+        (merged_count, updated_count), counts = run_together(self._store.spark, [upsert, tally.first])
+        inserted_count = merged_count - updated_count
         self._store.commit(
             batch_no=batch_no,
-            pulled_count=counts.pulled_count,
-            skipped_count=counts.skipped_count,
-            inserted_count=inserted,
-            updated_count=counts.merged_count - inserted,
-            stored_count=before["stored_count"] + inserted,
-            watermark=counts.watermark,
+            inserted_count=inserted_count,
+            updated_count=updated_count,
+            stored_count=before["stored_count"] + inserted_count,
+            **counts.asDict(),
         )
 
 
@@ -121,7 +115,7 @@ def missed_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     newest = newest_per_key(changes, "feed_name", "record_id").selectExpr("feed_name", "update_id", "true AS newest")
     return (
-        salted_join(changes.distinct(), watermarks, find_hot_keys(changes, "feed_name", "batch_no"), "update_id")
+        lookup_join(changes.distinct(), watermarks, HotKeys(changes, "feed_name", "batch_no"), "update_id")
         .where("updated_at <= watermark")
         .join(newest, ["feed_name", "update_id"], "left")
         .select(

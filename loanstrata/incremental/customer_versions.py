@@ -13,7 +13,7 @@ from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstampe
 from loanstrata.operators.cleaning import conform, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
-from loanstrata.operators.skew import salted_join
+from loanstrata.operators.skew import lookup_join
 from loanstrata.operators.timeline import Timeline
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
@@ -55,9 +55,9 @@ def _follow_versions(timeline: Timeline, rows: DataFrame) -> DataFrame:
 def merge_customer_changes(store: TableStore, changes: DataFrame) -> None:
     """Merge feed rows, however late, into the stored history. Only rows that change are written."""
     arrived = _states(changes).withColumn("is_new", F.lit(True))
-    timeline = Timeline.of(union_all([store.read_all_versions(HISTORY), arrived]), "customer_id", ["updated_at"])
+    timeline = Timeline(union_all([store.read_all_versions(HISTORY), arrived]), "customer_id", ["updated_at"])
     touched = arrived.select("customer_id").distinct()
-    stored = store.read(HISTORY, lambda rows: salted_join(rows, touched, timeline.hot, "updated_at"))
+    stored = store.read(HISTORY, lambda rows: lookup_join(rows, touched, timeline.hot, "updated_at", "left_semi"))
     states = newest_per_key(union_all([stored, arrived]), "customer_id", "updated_at")
 
     version = {
@@ -103,7 +103,7 @@ def application_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "updated_at", F.struct(*TRACKED).alias("state")
     )
     changes = raw[APPLICATIONS.feed].select("update_id", "application_id", "customer_id", "updated_at")
-    timeline = Timeline.of(union_all([raw[CUSTOMERS.feed], changes]), "customer_id", CHANGE_ORDER)
+    timeline = Timeline(union_all([raw[CUSTOMERS.feed], changes]), "customer_id", CHANGE_ORDER)
     return (
         _follow_versions(timeline, union_all([states, changes.distinct()]))
         .where("state IS NULL")

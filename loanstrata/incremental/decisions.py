@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from loanstrata.functions.lending import APPROVED, PENDING, REJECTED
 from loanstrata.functions.numbers import rounded_ratio
 from loanstrata.functions.periods import hours_between
-from loanstrata.operators.dedup import CHANGE_ORDER, first_per_key, newest_per_key
+from loanstrata.operators.dedup import CHANGE_ORDER, least_per_key, newest_per_key
 from loanstrata.operators.frames import as_rows, named
-from loanstrata.operators.skew import find_hot_keys, salted_join
-from loanstrata.plans.facts import as_facts, open_book
+from loanstrata.operators.skew import HotKeys, lookup_join
+from loanstrata.plans.loan_book import as_facts, open_book
 from loanstrata.sources.raw import read_raw
 from loanstrata.tables import APPLICATIONS
 
 
 def approval_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly cohort's approval rate in the extract, and after all decisions and corrections in the feed."""
-    newest = as_facts(newest_per_key(read_raw(spark, data_dir, APPLICATIONS.feed), "application_id"), APPLICATIONS)
-    standing = F.struct("applied_month", "status")
-    extract = open_book(spark, data_dir).applications.select("application_id", standing.alias("old"))
-    paired = extract.join(newest.select("application_id", standing.alias("new")), "application_id", "full")
+    columns = ("applied_month", "status")
+    newest = newest_per_key(read_raw(spark, data_dir, APPLICATIONS.feed), "application_id")
+    old = open_book(spark, data_dir).applications(*columns).select("application_id", F.struct(*columns).alias("old"))
+    new = as_facts(newest, APPLICATIONS, *columns).select("application_id", F.struct(*columns).alias("new"))
+    paired = old.join(new, "application_id", "full")
     decided = (F.col("old.status") == PENDING) & F.col("new.status").isin(APPROVED, REJECTED)
     sides = as_rows(
         [
@@ -46,15 +47,15 @@ def approval_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_decision_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how long applications wait from their first PENDING row to the first decision after it."""
     feed = read_raw(spark, data_dir, APPLICATIONS.feed)
-    in_order = [F.asc(column) for column in CHANGE_ORDER]
-    openings = first_per_key(feed.where(F.col("status") == PENDING), ["application_id"], in_order).selectExpr(
-        "application_id", "channel", "updated_at AS opened_at", "update_id AS opened_by"
+    pending = feed.where(F.col("status") == PENDING).select("application_id", *CHANGE_ORDER, "channel")
+    openings = least_per_key(pending, "application_id", order=CHANGE_ORDER).withColumnsRenamed(
+        {"updated_at": "opened_at", "update_id": "opened_by"}
     )
     rulings = feed.where(F.col("status").isin(APPROVED, REJECTED)).select("application_id", *CHANGE_ORDER, "status")
-    later = salted_join(rulings.distinct(), openings, find_hot_keys(rulings, "application_id"), "update_id").where(
+    later = lookup_join(rulings.distinct(), openings, HotKeys(rulings, "application_id"), "update_id").where(
         "updated_at > opened_at OR (updated_at = opened_at AND update_id > opened_by)"
     )
-    decisions = first_per_key(later, ["application_id"], in_order).select("application_id", "updated_at", "status")
+    decisions = least_per_key(later.select(*rulings.columns), "application_id", order=CHANGE_ORDER)
     wait = hours_between("opened_at", "updated_at")
     return (
         openings.join(decisions, "application_id", "left")

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.functions.lending import DEFAULT_CUTOFF
-from loanstrata.functions.numbers import sums
-from loanstrata.incremental.silver_upkeep import LiveSilver
+from loanstrata.concurrency import run_together
+from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
+from loanstrata.functions.numbers import sum_or_zero, sums
+from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
 from loanstrata.operators.changes import pending_batches
-from loanstrata.operators.cleaning import TableSpec
-from loanstrata.operators.frames import union_all
+from loanstrata.operators.frames import named, union_all
 from loanstrata.plans.metrics import arrears_per_loan, measure_cells, measure_segments, stacked_metrics
 from loanstrata.plans.silver import Silver
 from loanstrata.sources.raw import RawTables
@@ -39,36 +40,36 @@ PUBLISHED_METRICS = StoredTable(
 def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF) -> None:
     """Load the extracts if the store is new, then apply and publish each batch that it has not seen."""
     silver = LiveSilver(store)
+    store.require(cutoff=str(cutoff))
     if store.is_new:
         silver.load(Silver(raw))
         store.replace(LOAN_COUNTS, arrears_per_loan(silver.read(INSTALLMENTS), cutoff))
-        store.commit(cutoff=str(cutoff))
-    elif store.progress["cutoff"] != str(cutoff):
-        raise ValueError(f"{store.folder} holds counts at {store.progress['cutoff']}, not at {cutoff}")
+        store.commit()
 
     feeds = {spec: raw[spec.feed] for spec in FACT_TABLES}
     for batch_no in pending_batches(union_all(feeds.values()), store.progress.get("batch_no")):
         batch = {spec: feed.where(F.col("batch_no") == batch_no) for spec, feed in feeds.items()}
-        metrics = _apply_batch(store, silver, batch, cutoff)
-        store.add(PUBLISHED_METRICS, metrics.withColumn("batch_no", F.lit(batch_no)))
-        store.commit(cutoff=str(cutoff), batch_no=batch_no)
+        # Orphans drop out of the metrics by themselves, so counting does not have to wait for routing.
+        recount = partial(_recount_loans, store, silver, batch, cutoff)
+        loans, _ = run_together(store.spark, [partial(silver.merge_loans, batch), recount])
+        publish = partial(_publish_metrics, store, silver, batch_no)
+        run_together(store.spark, [partial(silver.merge_installments, batch, loans), publish])
+        store.commit(batch_no=batch_no)
 
 
-def _apply_batch(
-    store: TableStore, silver: LiveSilver, batch: Mapping[TableSpec, DataFrame], cutoff: date
-) -> DataFrame:
-    installments_before = silver.read(INSTALLMENTS)
-    written = silver.apply(batch)[INSTALLMENTS]
-    written_ids = written.select(F.col("installment_id").alias("written_id"))
-    replaced = installments_before.join(written_ids, F.expr("installment_id <=> written_id"), "left_semi")
-    withdrawn = arrears_per_loan(replaced, cutoff).selectExpr(
-        "disbursement_id", "-due_count AS due_count", "-delinquent_count AS delinquent_count"
-    )
-    store.add(LOAN_COUNTS, union_all([arrears_per_loan(written, cutoff), withdrawn]).where("due_count != 0"))
+def _recount_loans(store: TableStore, silver: LiveSilver, batch: Changes, cutoff: date) -> None:
+    """Enter what a batch changes in the per-loan counts. Its installments must not have been merged yet."""
+    arriving = silver.winners(INSTALLMENTS, batch)
+    replaced = silver.read(INSTALLMENTS, lambda rows: rows.join(arriving, "installment_id", "left_semi"))
+    signed = union_all([arriving.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+    shifts = named(due_count=F.sum("sign"), delinquent_count=sum_or_zero(F.when(is_open(cutoff), F.col("sign"))))
+    store.add(LOAN_COUNTS, signed.where(is_due(cutoff)).groupBy("disbursement_id").agg(*shifts))
+
 
+def _publish_metrics(store: TableStore, silver: LiveSilver, batch_no: int) -> None:
     arrears = store.read(LOAN_COUNTS).groupBy("disbursement_id").agg(*sums("due_count", "delinquent_count"))
     cells = measure_cells(silver.read(APPLICATIONS), silver.read(DISBURSEMENTS), arrears)
-    return stacked_metrics(measure_segments(cells))
+    store.add(PUBLISHED_METRICS, stacked_metrics(measure_segments(cells)).withColumn("batch_no", F.lit(batch_no)))
 
 
 def incremental_gold_refresh(

@@ -6,7 +6,7 @@ the newest change of an id wins whenever it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,16 @@ from loanstrata.operators.cleaning import TableSpec, conform
 from loanstrata.operators.dedup import newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import HotKeys, find_hot_keys, salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.plans.silver import CHECKED_TABLES, Silver, silver_schema
 from loanstrata.sources.raw import RawTables
-from loanstrata.sources.store import StoredTable, TableStore
+from loanstrata.sources.store import Narrowing, StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
+# Raw feed rows for each of the three fact tables.
+Changes = Mapping[TableSpec, DataFrame]
+
 _FIRST_QUARANTINE = StoredTable("first_quarantine", f"source_table STRING, record_id STRING, {REASON} STRING")
 
 
@@ -44,7 +47,7 @@ class LiveSilver:
             for spec in FACT_TABLES
         }
 
-    def read(self, spec: TableSpec, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, spec: TableSpec, narrow: Narrowing | None = None) -> DataFrame:
         """A table's clean and quarantined rows with their ``reason``; see ``TableStore.read``."""
         return self._store.read(self._tables[spec], narrow)
 
@@ -66,39 +69,45 @@ class LiveSilver:
         loads = [partial(self._store.replace, self._tables[s], unstamped(silver.checked(s))) for s in FACT_TABLES]
         run_together(self._store.spark, loads)
 
-    def apply(self, changes: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
-        """Merge raw feed rows and re-route the children they affect. Returns the rows written per table."""
-        stored = {spec: self._store.read_all_versions(table) for spec, table in self._tables.items()}
-        winners = {spec: conform(winning_changes(changes[spec], stored[spec], spec.key), spec) for spec in FACT_TABLES}
-
-        def hot_parents(spec: TableSpec) -> HotKeys:
-            key = spec.parent.key
-            return find_hot_keys(stored[spec].select(key).union(changes[spec].select(key)), key)
+    def winners(self, spec: TableSpec, changes: Changes) -> DataFrame:
+        """The changes to a table that are newer than what is stored, one per id and typed."""
+        return conform(winning_changes(changes[spec], self._versions(spec), spec.key), spec)
 
-        def merge_applications() -> DataFrame:
-            return self._store.add(self._tables[APPLICATIONS], winners[APPLICATIONS].withColumn(REASON, F.lit(None)))
+    def merge_loans(self, changes: Changes) -> DataFrame:
+        """Merge applications and payouts, releasing payouts whose application came. Returns the payouts written."""
+        # Applications are never deleted, so every id ever stored or sent exists from now on.
+        known = self._stored_and_sent(APPLICATIONS, changes, APPLICATIONS.key).distinct()
+        applications = self.winners(APPLICATIONS, changes).withColumn(REASON, F.lit(None))
 
         def merge_disbursements() -> DataFrame:
-            # Applications are never deleted, so every id ever stored or sent exists from now on.
-            arrived = changes[APPLICATIONS].select(APPLICATIONS.key)
-            known = stored[APPLICATIONS].select(APPLICATIONS.key).union(arrived).distinct()
             waiting = self.read(DISBURSEMENTS).where(F.isnotnull(REASON))
-            return self._route(DISBURSEMENTS, winners[DISBURSEMENTS], waiting, known, hot_parents(DISBURSEMENTS))
+            return self._route(DISBURSEMENTS, changes, waiting, known, self._hot_parents(DISBURSEMENTS, changes))
 
-        applications, disbursements, hot_loans = run_together(
-            self._store.spark, [merge_applications, merge_disbursements, partial(hot_parents, INSTALLMENTS)]
-        )
-        touched = disbursements.select(DISBURSEMENTS.key)
-        affected = self.read(INSTALLMENTS, lambda rows: salted_join(rows, touched, hot_loans, INSTALLMENTS.key))
-        installments = self._route(INSTALLMENTS, winners[INSTALLMENTS], affected, self.read(DISBURSEMENTS), hot_loans)
-        return {APPLICATIONS: applications, DISBURSEMENTS: disbursements, INSTALLMENTS: installments}
+        merge_applications = partial(self._store.add, self._tables[APPLICATIONS], applications)
+        return run_together(self._store.spark, [merge_disbursements, merge_applications])[0]
+
+    def merge_installments(self, changes: Changes, written_loans: DataFrame) -> None:
+        """Merge installments, and check the stored ones of the payouts that ``merge_loans`` wrote again."""
+        hot, loans = self._hot_parents(INSTALLMENTS, changes), written_loans.select(DISBURSEMENTS.key)
+        affected = self.read(INSTALLMENTS, lambda rows: lookup_join(rows, loans, hot, INSTALLMENTS.key, "left_semi"))
+        self._route(INSTALLMENTS, changes, affected, self.read(DISBURSEMENTS), hot)
+
+    def _versions(self, spec: TableSpec) -> DataFrame:
+        return self._store.read_all_versions(self._tables[spec])
+
+    def _stored_and_sent(self, spec: TableSpec, changes: Changes, column: str) -> DataFrame:
+        return self._versions(spec).select(column).union(changes[spec].select(column))
+
+    def _hot_parents(self, spec: TableSpec, changes: Changes) -> HotKeys:
+        return HotKeys(self._stored_and_sent(spec, changes, spec.parent.key), spec.parent.key)
 
     def _route(
-        self, spec: TableSpec, winners: DataFrame, affected: DataFrame, parents: DataFrame, hot: HotKeys
+        self, spec: TableSpec, changes: Changes, affected: DataFrame, parents: DataFrame, hot: HotKeys
     ) -> DataFrame:
         """Check new rows and stored rows whose parent may have changed; write the new and the re-routed ones."""
-        rows = union_all([winners.withColumn("_was", F.lit("new")), affected.withColumnRenamed(REASON, "_was")])
-        checked = check_parents(newest_per_key(rows, spec.key), parents, hot, spec.key)
+        new = self.winners(spec, changes).withColumn("_was", F.lit("new"))
+        rows = newest_per_key(union_all([new, affected.withColumnRenamed(REASON, "_was")]), spec.key)
+        checked = check_parents(rows, parents, hot, spec.key)
         return self._store.add(self._tables[spec], checked.where(f"NOT {REASON} <=> _was"))
 
 
@@ -117,7 +126,8 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
         store.commit()
     if batches := pending_batches(union_all(raw[spec.feed] for spec in FACT_TABLES), store.progress.get("batch_no")):
         is_pending = F.col("batch_no").between(batches[0], batches[-1])
-        silver.apply({spec: raw[spec.feed].where(is_pending) for spec in FACT_TABLES})
+        changes = {spec: raw[spec.feed].where(is_pending) for spec in FACT_TABLES}
+        silver.merge_installments(changes, silver.merge_loans(changes))
         store.commit(batch_no=batches[-1])
 
     before = store.read(_FIRST_QUARANTINE).withColumnRenamed(REASON, "reason_before")

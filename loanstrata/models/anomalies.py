@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import or_zero
-from loanstrata.operators.skew import HotKeys, salted_join
+from loanstrata.operators.frames import named
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.operators.timeline import Timeline
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.sources.workspace import materialize
 from loanstrata.tables import APPLICATIONS
 
@@ -71,7 +72,7 @@ def _add_history(rows: DataFrame, hot: HotKeys) -> DataFrame:
         name: (F.col(f"{name}.sum") - or_zero(own)) / (F.col(f"{name}.count") + F.isnull(own).cast("int"))
         for name, own in clipped.items()
     }
-    return salted_join(rows, totals, hot, "application_id", "left").withColumns(others)
+    return lookup_join(rows, totals, hot, "application_id", "left").withColumns(others)
 
 
 def _contributions(rows: DataFrame) -> list[Column]:
@@ -88,17 +89,18 @@ def application_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application ranked by how unusual it is, from 1, with the signal that adds most to its score."""
     book = open_book(spark, data_dir)
     shown = ("application_id", "customer_id", "product", "requested_amount", "term_months", "credit_score")
-    applications = book.applications_with(book.customers, "left")
+    customers = book.customers("created_at", "birth_date")
+    applications = book.join_parents(APPLICATIONS, book.applications(*shown[1:], "applied_at"), customers, "left")
     measured = materialize(applications.selectExpr(*shown, *[f"{sql} AS {name}" for name, sql in MEASURES.items()]))
-    in_context = _add_history(_center_on_product(measured), book.hot_keys(APPLICATIONS, "customer_id"))
+    in_context = _add_history(_center_on_product(measured), book.hot_parents(APPLICATIONS))
     signals = materialize(in_context.select(*shown, *SIGNALS).fillna(0.0, list(SIGNALS)))
 
     parts = _contributions(signals.where(sum(_contributions(signals)) <= _OUTLIER_DISTANCE))
     score = F.round(F.sqrt(F.greatest(sum(parts), F.lit(0.0))), 6)
-    strongest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, SIGNALS)])
+    strongest = F.greatest(*[F.struct(*named(part=part, name=F.lit(name))) for part, name in zip(parts, SIGNALS)])
     scored = signals.select(*shown, score.alias("anomaly_score"), strongest["name"].alias("main_signal"))
 
     # All rows share one key, which the timeline cuts into slices like any other hot key.
     queue = scored.withColumns({"queue": F.lit(0), "usualness": -F.col("anomaly_score")})
-    ranked = Timeline.of(queue, "queue", ["usualness", "application_id"]).scan(queue, sum_before={"ahead": F.lit(1)})
+    ranked = Timeline(queue, "queue", ["usualness", "application_id"]).scan(queue, sum_before={"ahead": F.lit(1)})
     return ranked.select((F.col("ahead") + 1).alias("anomaly_rank"), *scored.columns)

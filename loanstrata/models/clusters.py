@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanstrata.functions.lending import DEFAULT_CUTOFF
 from loanstrata.functions.numbers import or_zero
 from loanstrata.operators.frames import constant_rows
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.portfolio.positions import customer_positions
 from loanstrata.sources.workspace import job_folder, materialize
 

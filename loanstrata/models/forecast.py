@@ -18,7 +18,7 @@ from loanstrata.functions.lending import is_open
 from loanstrata.functions.numbers import sum_or_zero, sums
 from loanstrata.functions.periods import month_number, shift_months
 from loanstrata.operators.frames import as_rows
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 
 HORIZONS = (1, 2, 3)
 LEARNING_QUARTERS = 6
@@ -54,8 +54,10 @@ def _outlooks(installments: DataFrame, origin: date) -> DataFrame:
         loan = Window.partitionBy("disbursement_id", "seen_from")
         return F.sum(F.when(F.col("due_in").between(-2, 0), F.col(count))).over(loan)
 
+    # Long settled installments teach nothing. At the origin they stay, so that their product is reported.
+    is_present = F.col("seen_from") == F.lit(origin)
     return (
-        seen.where("disbursed_at <= seen_from AND (is_open OR due_in >= -2)")
+        seen.where(F.expr("disbursed_at <= seen_from") & (is_present | F.expr("is_open OR due_in >= -2")))
         .groupBy("disbursement_id", "product", "seen_from", "due_in")
         .agg(
             F.count("*").alias("installments"),
@@ -63,7 +65,7 @@ def _outlooks(installments: DataFrame, origin: date) -> DataFrame:
             *[F.expr(total).alias(name) for name, total in totals.items()],
         )
         .withColumn("record", F.round(3 * in_last_quarter("unpaid") / in_last_quarter("installments")))
-        .groupBy((F.col("seen_from") == F.lit(origin)).alias("is_present"), "product", "record", "due_in")
+        .groupBy(is_present.alias("is_present"), "product", "record", "due_in")
         .agg(*sums(*totals))
     )
 
@@ -72,7 +74,8 @@ def _expected_yield(month: int) -> Column:
     """The share of an open installment expected in that month: the schedule, refined twice by history."""
     estimate = (F.col("due_in") == month).cast("double")
     for peers in (Window.partitionBy("due_in"), Window.partitionBy("due_in", "record")):
-        paid, count = (F.expr(f"sum(if(is_present, 0, {name}))").over(peers) for name in (f"yield_{month}", "open_count"))
+        paid = F.expr(f"sum(if(is_present, 0, yield_{month}))").over(peers)
+        count = F.expr("sum(if(is_present, 0, open_count))").over(peers)
         estimate = (paid + _PRIOR_INSTALLMENTS * estimate) / (count + _PRIOR_INSTALLMENTS)
     return estimate
 
@@ -82,7 +85,8 @@ def collections_forecast(spark: SparkSession, data_dir: str, origin: date = date
     first_month = origin + timedelta(days=1)
     if first_month.day != 1:
         raise ValueError(f"the origin has to be the last day of a month, not {origin}")
-    outlooks = _outlooks(open_book(spark, data_dir).installments("product", "disbursed_at"), origin)
+    columns = ("product", "disbursed_at", "due_date", "due_amount", "paid_at", "paid_amount")
+    outlooks = _outlooks(open_book(spark, data_dir).installments(*columns), origin)
     expected = outlooks.withColumns({f"expected_{month}": _expected_yield(month) for month in HORIZONS})
     each_month = as_rows(
         {

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions import lending
 from loanstrata.functions.lending import APPROVED, DEFAULT_CUTOFF, HIGHEST_SCORE, LOWEST_SCORE, REJECTED
+from loanstrata.models.scorecard import BINOMIAL, POISSON, fit_scorecard
 from loanstrata.operators.frames import as_rows, named
 from loanstrata.operators.separation import class_separation
-from loanstrata.models.scorecard import BINOMIAL, POISSON, fit_scorecard
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.sources.workspace import job_folder, materialize
 
 # The features of each model with the expected size of their weights; see fit_scorecard.
@@ -34,6 +34,9 @@ EARLY_DEFAULT_EFFECTS = {
 }
 DELAY_EFFECTS = {"product": 2.0, "channel": 0.5, "log_amount": 0.1, "log_term": 0.05, "credit_score": 0.05}
 
+# What the scorecards read of an application, beside a term.
+REQUEST_COLUMNS = ("product", "channel", "requested_amount", "credit_score")
+
 # A loan defaults early if an installment due in its first WATCH_DAYS is not paid within GRACE_DAYS.
 WATCH_DAYS, GRACE_DAYS = 180, 30
 
@@ -50,10 +53,10 @@ def loan_features() -> dict[str, Column]:
 
 def ranking_quality(scored: DataFrame, score_sign: int) -> DataFrame:
     """Calibration and AUC on the labelled held-out rows, beside the AUC of ranking by signed credit score."""
-    middle_score = F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2)
+    credit_score = F.coalesce("credit_score", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
     rankings = [
         {"predictor": "scorecard", "rank": F.round("prediction", 4), "probability": F.col("prediction")},
-        {"predictor": "credit_score", "rank": F.coalesce("credit_score", middle_score) * score_sign, "probability": None},
+        {"predictor": "credit_score", "rank": credit_score * score_sign, "probability": None},
     ]
     ranked = scored.where("NOT is_training AND label IS NOT NULL").select("label", as_rows(rankings))
     calibration = ranked.groupBy("predictor").agg(
@@ -106,10 +109,11 @@ def approval_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2025, 1, 1)
 ) -> DataFrame:
     """The probability of approval of every application from ``split`` on, learned from earlier decisions."""
-    rows = open_book(spark, data_dir).applications.withColumns(
+    applications = open_book(spark, data_dir).applications(*REQUEST_COLUMNS, "term_months", "applied_at", "status")
+    rows = applications.withColumns(
         request_features()
         | {
-            "label": F.when(lending.has_status(APPROVED, REJECTED), F.col("is_approved")),
+            "label": F.when(lending.has_status(APPROVED, REJECTED), lending.has_status(APPROVED)),
             "is_training": F.col("applied_at") < F.lit(split),
         }
     )
@@ -130,7 +134,9 @@ def early_default_model(
     Payments enter only the label, which is null for a loan too young to be judged at the cutoff.
     """
     missed = lending.is_open(F.date_add("due_date", GRACE_DAYS))
-    loans = open_book(spark, data_dir).loans_with(first_missed=F.min(F.when(missed, F.col("due_date"))))
+    book = open_book(spark, data_dir)
+    misses = book.per_loan(["due_date", "paid_at"], first_missed=F.min(F.when(missed, F.col("due_date"))))
+    loans = book.loans(*REQUEST_COLUMNS, "term_months", "annual_interest_rate", "disbursed_at", totals=misses)
     defaulted = F.coalesce(F.datediff("first_missed", "disbursed_at") <= WATCH_DAYS, F.lit(False))
     is_observed = F.col("disbursed_at") <= F.lit(cutoff - timedelta(days=WATCH_DAYS + GRACE_DAYS))
     rows = loans.withColumns(
@@ -145,8 +151,8 @@ def disbursement_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2025, 1, 1)
 ) -> DataFrame:
     """The expected days to payout of the loans applied for from ``split`` on, learned from earlier ones."""
-    loans = open_book(spark, data_dir).loans.where("days_to_disbursement >= 0")
-    rows = loans.withColumns(
+    loans = open_book(spark, data_dir).timed_loans(*REQUEST_COLUMNS, "requested_term_months", "applied_month")
+    rows = loans.where("days_to_disbursement >= 0").withColumns(
         request_features("requested_term_months")
         | {"label": F.col("days_to_disbursement"), "is_training": F.col("applied_month") < F.lit(split)}
     )

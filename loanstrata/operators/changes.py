@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
+from loanstrata.operators.sizing import fits_in_memory
 
 # The columns with which a stored row remembers the change it came from; null for a row of the extract.
 STAMP_SCHEMA = "update_id BIGINT, updated_at TIMESTAMP_NTZ"
@@ -16,24 +17,27 @@ def unstamped(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at")
 
 
-def winning_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Each key's newest change, unless a row at least as new is stored already.
+def _recent(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """At least those stored rows whose stamp column is not below that of all the changes.
 
-    ``stored`` may hold superseded rows too. Its unstamped rows are skipped at the scan, so the bulk
-    that came from the extract is not read.
+    Stamps mostly grow, so on a long history this bound lets Parquet statistics skip nearly every file.
     """
+    if fits_in_memory(stored):
+        return stored.where(F.isnotnull(column))
+    return stored.where(F.col(column) >= changes.agg(F.min(column)).scalar())
+
+
+def winning_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each key's newest change, unless a row at least as new is stored. ``stored`` may hold superseded rows too."""
     stamp = F.struct(*CHANGE_ORDER)
-    known = stored.where("update_id IS NOT NULL").select(F.col(key).alias("_key"), stamp.alias("_stamp"))
+    rivals = _recent(stored, changes, "updated_at").select(F.col(key).alias("_key"), stamp.alias("_stamp"))
     is_outdated = (F.col(key) == F.col("_key")) & (stamp <= F.col("_stamp"))
-    return newest_per_key(changes, key).join(known, is_outdated, "left_anti")
+    return newest_per_key(changes, key).join(rivals, is_outdated, "left_anti")
 
 
 def unseen_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Each change once, and only if its ``update_id`` is not stored yet."""
-    # Change numbers mostly grow, so the range lets Parquet statistics skip nearly all of a long history.
-    least, greatest = (changes.agg(bound("update_id")).scalar() for bound in (F.min, F.max))
-    seen = stored.select("update_id").where(F.col("update_id").between(least, greatest))
-    return changes.distinct().join(seen, "update_id", "left_anti")
+    return changes.distinct().join(_recent(stored, changes, "update_id"), "update_id", "left_anti")
 
 
 def pending_batches(feed: DataFrame, applied_up_to: int | None) -> list[int]:

@@ -6,7 +6,7 @@ and a customer without a province still anchors their loans.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -18,10 +18,12 @@ from loanstrata.operators.dedup import greatest_per_key
 
 
 class Rule(Protocol):
-    """A repair applied after typing. It records what it found in a flag that is never null."""
+    """A repair of one column, applied after typing. It records what it found in a flag that is never null."""
 
-    def columns(self) -> dict[str, Column]:
-        """The columns to replace or add, all computed from the row as it was before the rule."""
+    column: str
+
+    def apply(self, value: Column) -> dict[str, Column]:
+        """The columns to replace or add, given the column's typed value."""
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,9 @@ class ImputeBlank:
     default: str
     flag: str
 
-    def columns(self) -> dict[str, Column]:
-        blank = is_blank(self.column)
-        return {self.column: F.when(blank, self.default).otherwise(F.col(self.column)), self.flag: blank}
+    def apply(self, value: Column) -> dict[str, Column]:
+        blank = is_blank(value)
+        return {self.column: F.when(blank, self.default).otherwise(value), self.flag: blank}
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class NullNegative:
     column: str
     flag: str
 
-    def columns(self) -> dict[str, Column]:
-        kept = F.expr(f"CASE WHEN `{self.column}` >= 0 THEN `{self.column}` END")
+    def apply(self, value: Column) -> dict[str, Column]:
+        kept = F.when(value >= 0, value)
         return {self.column: kept, self.flag: F.isnull(kept)}
 
 
@@ -56,8 +58,8 @@ class FlagPresent:
     column: str
     flag: str
 
-    def columns(self) -> dict[str, Column]:
-        return {self.flag: F.isnotnull(self.column)}
+    def apply(self, value: Column) -> dict[str, Column]:
+        return {self.flag: F.isnotnull(value)}
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,26 +86,45 @@ class TableSpec:
     def raw_schema(self) -> str:
         return ", ".join(f"{column} STRING" for column in self.columns)
 
+    def columns_through(self, needed: Collection[str]) -> tuple[str, ...]:
+        """The columns from the id up to the last needed one."""
+        return self.columns[: 1 + max(map(self.columns.index, needed), default=0)]
+
 
-def drop_repeats(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns without repeats. This compares raw text, so it has to come before typing."""
-    declared = raw.select(*spec.columns)
-    return greatest_per_key(declared, spec.key) if spec.one_row_per_key else declared.distinct()
+def _keep(rows: DataFrame, spec: TableSpec, needed: Collection[str]) -> DataFrame:
+    return rows.drop(*[column for column in spec.columns[1:] if column not in needed])
 
 
-def identified_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One raw row per non-null id: the table with its primary key enforced."""
-    return greatest_per_key(raw.select(*spec.columns).where(F.isnotnull(spec.key)), spec.key)
+def surviving_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str]) -> DataFrame:
+    """The id and the needed columns of each id's greatest raw row, comparing in table order.
+
+    Columns after the last needed one could only decide between rows that agree in all needed ones,
+    so they are neither read nor shuffled.
+    """
+    return _keep(greatest_per_key(raw.select(*spec.columns_through(needed)), spec.key), spec, needed)
+
+
+def identified_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str] | None = None) -> DataFrame:
+    """One raw row per non-null id: the table with its primary key enforced. All columns by default."""
+    return surviving_rows(raw.where(F.isnotnull(spec.key)), spec, spec.columns if needed is None else needed)
 
 
 def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Type the declared columns and apply the rules, row by row. Other columns pass through."""
-    rows = raw.withColumns({column: parse(column) for column, parse in spec.parsers.items()})
+    """Type those declared columns that are present and apply their rules. Other columns pass through."""
+    present = raw.columns
+    rows = raw.withColumns({name: parse(F.col(name)) for name, parse in spec.parsers.items() if name in present})
     for rule in spec.rules:
-        rows = rows.withColumns(rule.columns())
+        if rule.column in present:
+            rows = rows.withColumns(rule.apply(F.col(rule.column)))
     return rows
 
 
-def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Drop repeats and conform what is left. Parents are not checked."""
-    return conform(drop_repeats(raw, spec), spec)
+def clean(raw: DataFrame, spec: TableSpec, needed: Collection[str] | None = None) -> DataFrame:
+    """The id and the needed columns, all by default, without repeats and conformed. Parents are not checked.
+
+    Repeats are judged on the raw text, so ``12`` and ``012`` differ although they type alike.
+    """
+    needed = spec.columns if needed is None else needed
+    if spec.one_row_per_key:
+        return conform(surviving_rows(raw, spec, needed), spec)
+    return conform(_keep(raw.select(*spec.columns).distinct(), spec, needed), spec)

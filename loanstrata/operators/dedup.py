@@ -1,13 +1,12 @@
-"""Keeping one row, or a few, per key. The order always decides, so reruns pick the same rows.
+"""Keeping one row, or a few, per key. An order always decides, so reruns pick the same rows.
 
-Spark plans a small bound on ``row_number`` as a group limit on both sides of the shuffle. Each map
-task therefore sends at most that many rows per key, and a key with a third of all rows costs no
-more after the shuffle than any other.
+All of these reduce each key before the shuffle, so a key with a third of all rows costs no more
+after it than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,22 +15,38 @@ from pyspark.sql import functions as F
 CHANGE_ORDER = ("updated_at", "update_id")
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``place``."""
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(f"`{place}` <= {count:d}")
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    compared = [column for column in dict.fromkeys([*order, *rows.columns]) if column not in key]
+    if not compared:
+        return rows.distinct()
+    picked = rows.groupBy(*key).agg(pick(F.struct(*compared)).alias("_row"))
+    return picked.selectExpr(*[f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns])
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key. Null keys count as one key."""
-    return top_per_key(rows, key, order, 1, "_place").drop("_place")
+def greatest_per_key(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Each key's greatest row by ``order``, then by the other columns in turn, with null lowest.
 
+    Null keys count as one key.
+    """
+    return _one_per_key(rows, key, order, F.max)
 
-def greatest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's greatest row, comparing column by column with null lowest."""
-    return first_per_key(rows, [key], [F.desc(column) for column in rows.columns if column != key])
+
+def least_per_key(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Each key's least row, compared as in ``greatest_per_key``."""
+    return _one_per_key(rows, key, order, F.min)
 
 
 def newest_per_key(changes: DataFrame, *key: str) -> DataFrame:
-    """Each key's newest change."""
-    return first_per_key(changes, key, [F.desc(column) for column in CHANGE_ORDER])
+    """Each key's newest change. A row without a time is older than every change."""
+    return greatest_per_key(changes, *key, order=CHANGE_ORDER)
+
+
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
+
+    Spark applies a bound of up to 1,000 on ``row_number`` on both sides of the shuffle.
+    """
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)

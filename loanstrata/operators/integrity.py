@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.skew import HotKeys, salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
 
 # The column that says why a row is quarantined, null for a clean row, and its values.
 REASON = "reason"
@@ -29,7 +29,7 @@ def check_parents(children: DataFrame, parents: DataFrame, hot: HotKeys, child_i
     """
     (key,) = hot.columns
     parent_is_clean = F.isnull(REASON) if REASON in parents.columns else F.lit(True)
-    joined = salted_join(children, parents.select(key, parent_is_clean.alias("_is_clean")), hot, child_id, "left")
+    joined = lookup_join(children, parents.select(key, parent_is_clean.alias("_is_clean")), hot, child_id, "left")
     reason = F.expr(f"""
         CASE WHEN `{key}` IS NULL THEN '{NULL_PARENT}'
              WHEN _is_clean IS NULL THEN '{MISSING_PARENT}'

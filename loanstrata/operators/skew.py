@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and aggregations that stay balanced when one key holds a large share of the rows.
 
 House accounts, pooled loans and missing ids all make such keys. Adaptive execution splits a skewed
 join only when both inputs come straight from a shuffle, which a deduplicated parent table does
@@ -8,79 +8,118 @@ not, so the hot keys are found beforehand and salted explicitly.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 LEAST_SAMPLE_HITS = 20
-# Keys beyond this many hold under 0.1% of the rows each. They are joined unsalted, and still in full.
+# Keys beyond this many hold under 0.1% of the rows each. They are processed unsalted, and still in full.
 MOST_HOT_KEYS = 1000
-# A hot key is cut into pieces of about this fraction of a shuffle partition.
-PIECES_PER_PARTITION = 8
+# A key is hot if it fills half a shuffle partition, and is then cut into pieces of an eighth of one.
+HOT_SHARE_OF_PARTITION, PIECES_PER_PARTITION = 0.5, 8
+
+
+class Load(NamedTuple):
+    """About how many rows a hot key has, and into how many pieces it is cut."""
+
+    rows: int
+    pieces: int
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of a key, by hash. They decide only where rows are processed, never a result."""
+    """The heavy values of a key; null is a value like any other. They decide where rows go, never a result.
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
-    row_estimate: int = 0
+    They are measured on first use, by a job over a sample of ``guide``. That should be a plain scan
+    with about the same keys as the rows to be processed, such as the table before it was cleaned.
+    """
+
+    def __init__(self, guide: DataFrame, *columns: str):
+        self.guide = guide
+        self.columns = list(columns)
+
+    @cached_property
+    def loads(self) -> dict[int, Load]:
+        """The hot keys by their hash, heaviest first. A table that one task can hold has none."""
+        if fits_in_memory(self.guide):
+            return {}
+        sample = self.guide.sample(SAMPLE_FRACTION, seed=0).select(self._hash.alias("key"))
+        counts = sample.rollup("key").count().where(F.col("count") >= LEAST_SAMPLE_HITS)
+        hits = dict(counts.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS + 1).collect())
+        partition_hits = hits.pop(None, 0) / shuffle_partitions(self.guide)
+        piece_hits = max(partition_hits / PIECES_PER_PARTITION, 1)
+        return {
+            key: Load(round(count / SAMPLE_FRACTION), math.ceil(count / piece_hits))
+            for key, count in hits.items()
+            if count > partition_hits * HOT_SHARE_OF_PARTITION
+        }
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return self._hash.isin(*self.loads)
 
-    def scatter(self, rows: DataFrame, spread_by: str, salt: str) -> DataFrame:
-        """Assign each row of a hot key to one piece. Hashing a column keeps retried tasks consistent."""
-        piece = F.pmod(F.hash(spread_by), F.lit(self.pieces))
-        return rows.withColumn(salt, F.when(self.is_hot, piece).otherwise(0))
+    def scatter(self, rows: DataFrame, spread_by: Column | str, salt: str) -> DataFrame:
+        """Assign each row to one piece of its key. Hashing a column keeps retried tasks consistent."""
+        return rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), self._pieces).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Repeat each row of a hot key for every piece."""
-        last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece)))
+        """Repeat each row for every piece of its key."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
+    @property
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.columns)
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Find the keys that would overfill a task; null is a key like any other.
+    @property
+    def _pieces(self) -> Column:
+        if not self.loads:
+            return F.lit(1)
+        entries = ", ".join(f"{key}L, {load.pieces}" for key, load in self.loads.items())
+        return F.coalesce(F.when(self.is_hot, F.expr(f"map({entries})")[self._hash]), F.lit(1))
 
-    This runs a job over a sample of the key columns, so pass a plain scan rather than a frame that
-    is costly to derive. At most ``MOST_HOT_KEYS`` hashes come back.
-    """
-    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*columns).alias("key"))
-    counts = sample.rollup("key").count().where(f"count >= {LEAST_SAMPLE_HITS}")
-    hits = dict(counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1).collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_hits = max(hits.pop(None, 0) / (partitions * PIECES_PER_PARTITION), 1)
-    hot = {key: count for key, count in hits.items() if count > piece_hits}
-    if not hot:
-        return HotKeys(columns)
-    pieces = math.ceil(max(hot.values()) / piece_hits)
-    return HotKeys(columns, tuple(sorted(hot)), pieces, int(sum(hot.values()) / SAMPLE_FRACTION))
-
-
-def salted_join(rows: DataFrame, parents: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join many rows to their parents on ``hot.columns``, spreading each hot key over many tasks.
-
-    ``spread_by`` names a column that tells the rows of one key apart. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+
+def lookup_join(
+    rows: DataFrame, parents: DataFrame, hot: HotKeys, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join many rows to their parents on ``hot.columns`` without overloading any task.
+
+    ``parents`` has one row per key, so it is no larger than what it is read from. If that is small it
+    is broadcast. Otherwise both sides are shuffled, with each hot key spread over many tasks by
+    ``spread_by``, which should tell the rows of one key apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched parents")
-    if not hot.hashes:
-        return rows.join(parents, list(hot.columns), how)
-    scattered = hot.scatter(rows, spread_by, "_salt")
-    return scattered.join(hot.replicate(parents, "_salt"), [*hot.columns, "_salt"], how).drop("_salt")
+    if fits_in_memory(parents):
+        return rows.join(F.broadcast(parents), hot.columns, how)
+    # Where each task can hash its share of the parents, the far larger side need not be sorted.
+    can_hash = fits_in_memory(parents, shuffle_partitions(parents))
+    on = hot.columns
+    if hot.loads:
+        rows, parents, on = hot.scatter(rows, spread_by, "_salt"), hot.replicate(parents, "_salt"), [*on, "_salt"]
+    return rows.join(parents.hint("shuffle_hash") if can_hash else parents, on, how).drop("_salt")
 
 
-def salted_match(left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str) -> DataFrame:
+def salted_match(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join of two plain scans in which a key may be hot on either side, or on both."""
-    hot_left, hot_right = find_hot_keys(left, *on), find_hot_keys(right, *on)
+    hot_left, hot_right = HotKeys(left, *on), HotKeys(right, *on)
     left = hot_right.replicate(hot_left.scatter(left, left_id, "_left_salt"), "_right_salt")
     right = hot_left.replicate(hot_right.scatter(right, right_id, "_right_salt"), "_left_salt")
     return left.join(right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
+def summarize_per_key(scan: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregations, each grouping by ``key`` and perhaps more, to a plain scan.
+
+    Ordinary keys are shuffled once for the whole chain. Hot keys take a shuffle per step instead,
+    so that they are reduced where they are read and at every step after that.
+    """
+    hot = HotKeys(scan, key)
+    if not hot.loads:
+        return summarize(scan.repartition(key))
+    return summarize(scan.where(~hot.is_hot).repartition(key)).unionByName(summarize(scan.where(hot.is_hot)))

@@ -1,7 +1,7 @@
 """What was known about an applicant on the day they applied.
 
-Both jobs reduce a customer's history to one row per day. A window over those rows is bounded by the
-calendar, however many applications or installments a house account has.
+Both jobs turn a customer's history into dated steps and add those up in order, so no application is
+ever paired with the customer's other applications or installments.
 """
 
 from __future__ import annotations
@@ -9,42 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanstrata.functions.numbers import or_zero, sums
+from loanstrata.functions.numbers import sums
 from loanstrata.operators.frames import as_rows, union_all
-from loanstrata.operators.skew import salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.operators.timeline import Timeline
-from loanstrata.plans.facts import LoanBook, open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.tables import APPLICATIONS
 
-
-def _dated_applications(book: LoanBook, *columns: str) -> DataFrame:
-    placed = book.applications.where("customer_id IS NOT NULL AND applied_at IS NOT NULL")
-    return placed.select("application_id", "customer_id", "applied_at", *columns)
-
-
-def _with_daily(book: LoanBook, applications: DataFrame, daily: DataFrame) -> DataFrame:
-    return salted_join(applications, daily, book.hot_keys(APPLICATIONS, "customer_id", "applied_at"), "application_id")
+_PLACE = ("customer_id", "applied_at")
 
 
 def repeat_applications(spark: SparkSession, data_dir: str, recent_days: int = 90) -> DataFrame:
-    """Each application's place in its customer's history, to tell newcomers from returners and retries."""
+    """Each application's place in its customer's history, to tell newcomers from returners and retries.
+
+    ``recent_count`` counts the customer's applications of the ``recent_days`` before that day.
+    """
     book = open_book(spark, data_dir)
-    applications = _dated_applications(book, "status")
-    timeline = Timeline(
-        book.hot_keys(APPLICATIONS, "customer_id"), ["applied_at", "application_id"], book.guide(APPLICATIONS)
+    events = as_rows(
+        [
+            {"day": F.col("applied_at"), "is_application": True, "step": 0},
+            {"day": F.date_add("applied_at", 1), "is_application": False, "step": 1},
+            {"day": F.date_add("applied_at", recent_days + 1), "is_application": False, "step": -1},
+        ]
     )
-    placed = timeline.scan(
-        applications,
-        sum_before={"earlier_count": F.lit(1)},
-        last_before={"previous": F.struct("application_id", "status", "applied_at")},
+    rows, guide = (
+        read(APPLICATIONS, *_PLACE, "status").dropna(subset=_PLACE).select("*", events)
+        for read in (book.facts, book.guide)
     )
-    recent = Window.partitionBy("customer_id").orderBy(F.unix_date("applied_at")).rangeBetween(-recent_days, -1)
-    daily = (
-        applications.groupBy("customer_id", "applied_at")
-        .count()
-        .select("customer_id", "applied_at", or_zero(F.sum("count").over(recent)).alias("recent_count"))
+    is_application = F.col("is_application")
+    history = Timeline(guide, "customer_id", ["day", "is_application", "application_id", "step"]).scan(
+        rows,
+        sum_before={"earlier_count": is_application.cast("int"), "recent_count": F.col("step")},
+        last_before={"previous": F.when(is_application, F.struct("application_id", "status", "applied_at"))},
     )
-    return _with_daily(book, placed, daily).selectExpr(
+    return history.where(is_application).selectExpr(
         "application_id",
         "customer_id",
         "earlier_count + 1 AS sequence_no",
@@ -58,24 +56,26 @@ def repeat_applications(spark: SparkSession, data_dir: str, recent_days: int = 9
 def arrears_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's due and delinquent installments on the day they applied.
 
-    An installment is turned into steps, up on its due date and down when it is paid, and the steps
-    are summed along the customer's days. No application is ever paired with an installment.
+    An installment steps up on its due date and down when it is paid. Steps are merged per day first,
+    so a customer's window is bounded by the calendar, however many installments a house account has.
     """
     book = open_book(spark, data_dir)
-    applications = _dated_applications(book, "is_approved")
+    applications = book.applications(*_PLACE, "is_approved").dropna(subset=_PLACE)
     paid_late = F.col("paid_at") > F.col("due_date")
     falls_due = {"day": F.col("due_date"), "due": 1, "delinquent": F.coalesce(paid_late.cast("int"), F.lit(1))}
     is_cured = {"day": F.when(paid_late, F.col("paid_at")), "due": 0, "delinquent": -1}
-    steps = book.installments("customer_id").select("customer_id", as_rows([falls_due, is_cured]))
+    installments = book.installments("customer_id", "due_date", "paid_at")
+    steps = installments.select("customer_id", as_rows([falls_due, is_cured])).dropna(subset=["customer_id", "day"])
     asked = applications.select("customer_id", F.col("applied_at").alias("day"), F.lit(1).alias("asked"))
 
     so_far = Window.partitionBy("customer_id").orderBy("day")
     daily = (
-        union_all([steps.where("customer_id IS NOT NULL AND day IS NOT NULL"), asked])
+        union_all([steps, asked])
         .groupBy("customer_id", "day")
         .agg(*sums("due", "delinquent", "asked"))
         .withColumns({"due_count": F.sum("due").over(so_far), "delinquent_count": F.sum("delinquent").over(so_far)})
         .where("asked > 0")
         .select("customer_id", F.col("day").alias("applied_at"), "due_count", "delinquent_count")
     )
-    return _with_daily(book, applications, daily).select(*applications.columns, "due_count", "delinquent_count")
+    joined = lookup_join(applications, daily, HotKeys(book.guide(APPLICATIONS, *_PLACE), *_PLACE), "application_id")
+    return joined.select(*applications.columns, "due_count", "delinquent_count")

@@ -18,7 +18,7 @@ from loanstrata.functions.lending import (
 from loanstrata.functions.numbers import rounded_ratio, sums
 from loanstrata.operators.frames import named
 from loanstrata.operators.separation import class_separation
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.plans.metrics import arrears_per_loan
 from loanstrata.portfolio.positions import loan_positions
 
@@ -30,12 +30,14 @@ def score_band_performance(spark: SparkSession, data_dir: str, cutoff: date = DE
     """Approval and delinquency per score band, and the delinquency that a minimum score would have left."""
     book = open_book(spark, data_dir)
     arrears = (
-        book.payouts.join(arrears_per_loan(book.schedule, cutoff), "disbursement_id")
+        book.payouts()
+        .join(arrears_per_loan(book.schedule("due_date", "paid_at"), cutoff), "disbursement_id")
         .groupBy("application_id")
         .agg(*sums("due_count", "delinquent_count"))
     )
     bands = (
-        book.applications.join(arrears, "application_id", "left")
+        book.applications("credit_score", "is_approved")
+        .join(arrears, "application_id", "left")
         .groupBy(score_band().alias("score_band"))
         .agg(
             *named(application_count=F.count("*"), approved_count=F.count_if("is_approved")),
@@ -56,35 +58,40 @@ def score_band_performance(spark: SparkSession, data_dir: str, cutoff: date = DE
 
 def score_drift(spark: SparkSession, data_dir: str, baseline_months: int = 12) -> DataFrame:
     """The population stability index of each month's scores against the first ``baseline_months``."""
-    bands = [*range(LOWEST_SCORE, HIGHEST_SCORE + 1, SCORE_BAND_WIDTH), "NULL"]
-    # The windows see one row per calendar month.
-    monthly = (
+    bands = [*range(LOWEST_SCORE, HIGHEST_SCORE + 1, SCORE_BAND_WIDTH), None]
+    bins = (
         open_book(spark, data_dir)
-        .applications.withColumn("band", score_band())
+        .applications("applied_month", "credit_score")
+        .withColumn("band", score_band())
         .groupBy("applied_month")
         .agg(
             F.count("*").alias("application_count"),
             F.avg("credit_score").alias("mean_score"),
-            F.array(*[F.expr(f"count_if(band <=> {band})") for band in bands]).alias("bins"),
+            F.array(*[F.count_if(F.col("band").eqNullSafe(band)) for band in bands]).alias("counts"),
         )
         .where("applied_month IS NOT NULL")
-        .withColumn("baseline_end", F.add_months(F.expr("min(applied_month) OVER ()"), baseline_months))
+        .select("*", F.posexplode("counts").alias("bin", "count"))
     )
-    baseline = [F.expr(f"sum(if(applied_month < baseline_end, bins[{i}], 0)) OVER ()") for i in range(len(bands))]
+    same_bin = Window.partitionBy("bin")
 
-    def shares(counts: str) -> Column:
-        size = F.aggregate(counts, F.lit(len(bands) * _BIN_SMOOTHING), lambda total, count: total + count)
-        return F.transform(counts, lambda count: (count + _BIN_SMOOTHING) / size)
+    def share(count: Column, size: Column) -> Column:
+        return (count + _BIN_SMOOTHING) / (size + len(bands) * _BIN_SMOOTHING)
 
-    terms = F.zip_with(shares("bins"), shares("baseline"), lambda month, base: (month - base) * F.ln(month / base))
-    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return monthly.withColumn("baseline", F.array(*baseline)).select(
-        "applied_month", "application_count", "mean_score", index.alias("stability_index")
+    def in_baseline(column: str) -> Column:
+        return F.sum(F.when(F.col("applied_month") < F.col("baseline_end"), F.col(column))).over(same_bin)
+
+    return (
+        bins.withColumn("baseline_end", F.add_months(F.min("applied_month").over(same_bin), baseline_months))
+        .withColumn("expected", share(in_baseline("count"), in_baseline("application_count")))
+        .withColumn("actual", share(F.col("count"), F.col("application_count")))
+        .groupBy("applied_month", "application_count", "mean_score")
+        .agg(F.expr("sum((actual - expected) * ln(actual / expected)) AS stability_index"))
     )
 
 
 def score_discrimination(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """How well the score separates loans more than 90 days in arrears from the others, per product."""
-    loans = loan_positions(open_book(spark, data_dir), cutoff).where("due_count > 0 AND credit_score IS NOT NULL")
+    positions = loan_positions(open_book(spark, data_dir), cutoff, "product", "credit_score")
+    loans = positions.where("due_count > 0 AND credit_score IS NOT NULL")
     separation = class_separation(loans, ["product"], F.col("credit_score"), F.col("loan_state") != WORST_BUCKET)
     return separation.withColumnsRenamed({"positives": "good_count", "negatives": "bad_count"})

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_open
 from loanstrata.functions.numbers import sums
 from loanstrata.operators.frames import named
-from loanstrata.operators.skew import find_hot_keys, salted_join
-from loanstrata.plans.facts import open_book
+from loanstrata.operators.skew import lookup_join
+from loanstrata.plans.loan_book import open_book
 from loanstrata.plans.metrics import (
     DIMENSIONS,
     METRICS,
-    arrears_per_loan,
     measure_cells,
     measure_segments,
+    silver_arrears,
     silver_cells,
     stacked_metrics,
 )
 from loanstrata.plans.silver import Silver
-from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, INSTALLMENTS
+from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS
 
 CUSTOMER_DIMENSIONS = ("province", "segment", "birth_decade")
 
@@ -60,24 +60,25 @@ def metrics_by_customer_group(spark: SparkSession, data_dir: str, cutoff: date =
     """The three metrics by province, customer segment and decade of birth. Unknown customers count under null."""
     silver = Silver.over(spark, data_dir)
     groups = silver.survivors(CUSTOMERS).withColumn("birth_decade", F.expr("year(birth_date) div 10 * 10"))
-    applications = salted_join(
-        silver.survivors(APPLICATIONS).withColumn("row_hash", F.hash(*APPLICATIONS.columns)),
+    applications = lookup_join(
+        silver.survivors(APPLICATIONS),
         groups.select("customer_id", *CUSTOMER_DIMENSIONS),
-        find_hot_keys(silver.raw[APPLICATIONS.name], "customer_id"),
-        spread_by="row_hash",
+        silver.hot_parents(APPLICATIONS),
+        spread_by=F.struct(*APPLICATIONS.columns),
         how="left",
     )
-    arrears = arrears_per_loan(silver.survivors(INSTALLMENTS), cutoff)
-    cells = measure_cells(applications, silver.survivors(DISBURSEMENTS), arrears, CUSTOMER_DIMENSIONS)
+    disbursements = silver.survivors(DISBURSEMENTS, "disbursed_at")
+    cells = measure_cells(applications, disbursements, silver_arrears(silver, cutoff), CUSTOMER_DIMENSIONS)
     return stacked_metrics(measure_segments(cells, CUSTOMER_DIMENSIONS, with_total=False))
 
 
 def application_funnel(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Applications that reached approval, payout, a first payment and full repayment, per cohort and channel."""
     book = open_book(spark, data_dir)
-    payments = book.per_loan(any_paid=F.bool_or(~is_open(cutoff)), any_open=F.bool_or(is_open(cutoff)))
+    payments = book.per_loan(["paid_at"], any_paid=F.bool_or(~is_open(cutoff)), any_open=F.bool_or(is_open(cutoff)))
     progress = (
-        book.payouts.join(payments, "disbursement_id", "left")
+        book.payouts("disbursed_at")
+        .join(payments, "disbursement_id", "left")
         .groupBy("application_id")
         .agg(
             *named(
@@ -90,7 +91,8 @@ def application_funnel(spark: SparkSession, data_dir: str, cutoff: date = DEFAUL
     disbursed = F.col("is_approved") & F.col("any_disbursed")
     paying = disbursed & F.col("any_paid")
     return (
-        book.applications.join(progress, "application_id", "left")
+        book.applications("applied_month", "channel", "is_approved")
+        .join(progress, "application_id", "left")
         .groupBy("applied_month", "channel")
         .agg(
             *named(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import rounded_ratio, sums
 from loanstrata.operators.frames import named
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.sources.workspace import materialize
 
 LAG_PERCENTS = (50, 90, 99)
@@ -17,7 +17,8 @@ def rolling_approval_rate(spark: SparkSession, data_dir: str, days: int = 30) ->
     """Each channel's approval rate over the trailing ``days``, for every day on which that period is not empty."""
     daily = materialize(
         open_book(spark, data_dir)
-        .applications.groupBy("channel", "applied_at")
+        .applications("channel", "applied_at", "is_approved")
+        .groupBy("channel", "applied_at")
         .agg(*named(approved_count=F.count_if("is_approved"), total_count=F.count("*")))
     )
     last_day = daily.agg(F.max("applied_at")).scalar()
@@ -36,7 +37,8 @@ def disbursement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     group = Window.partitionBy("product", "channel")
     histogram = (
         open_book(spark, data_dir)
-        .loans.groupBy("product", "channel", F.col("days_to_disbursement").alias("days"))
+        .timed_loans("product", "channel")
+        .groupBy("product", "channel", F.col("days_to_disbursement").alias("days"))
         .count()
         .where("days IS NOT NULL")
         .withColumns({"so_far": F.sum("count").over(group.orderBy("days")), "loans": F.sum("count").over(group)})

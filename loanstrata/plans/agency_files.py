@@ -7,15 +7,13 @@ through a single task.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
 from loanstrata.functions.csv_text import field_value, split_fields
 from loanstrata.functions.parsing import is_blank
-from loanstrata.operators.skew import find_hot_keys, salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
+from loanstrata.sources.outputs import replace_tables
 from loanstrata.sources.raw import AGENCY_LINES, read_raw
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS
@@ -28,7 +26,7 @@ def _header_names(lines: DataFrame) -> DataFrame:
     """Each file's column names; null if its first line is blank or badly quoted."""
     text = F.regexp_replace("raw_line", r"\A\x{FEFF}|\r\z", "")
     headers = lines.where("line_number = 1").select("file_name", text.alias("text"))
-    names = F.when(~is_blank("text"), F.transform(split_fields(F.col("text")), field_value))
+    names = F.when(~is_blank(F.col("text")), F.transform(split_fields(F.col("text")), field_value))
     return headers.select("file_name", names.alias("names"))
 
 
@@ -44,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     text = F.expr("left(raw_line, length(raw_line) - int(endswith(raw_line, chr(13))))")
     data = lines.where("line_number != 1").where(F.trim(text) != "")
-    joined = salted_join(data, layouts, find_hot_keys(lines, "file_name"), "line_number", "left")
+    joined = lookup_join(data, layouts, HotKeys(lines, "file_name"), "line_number", "left")
 
     surplus = F.array_size("fields") - F.col("width")
     shape = F.when(surplus == 0, OK).when(surplus < 0, SHORT).when(surplus > 0, LONG).otherwise(BROKEN)
@@ -93,14 +91,10 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def application_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read agency files by their headers into a stored text table, beside a report of deviating headers."""
-    folder = job_folder(spark, output_dir, "agency")
     lines = read_raw(spark, data_dir, AGENCY_LINES)
     tables = {"agency_applications": parse_lines(lines), "agency_headers": check_headers(lines)}
-    run_together(
-        spark, [partial(rows.write.parquet, f"{folder}/{name}", mode="overwrite") for name, rows in tables.items()]
-    )
-    stored = spark.read.schema(tables["agency_applications"].schema).parquet(f"{folder}/agency_applications")
-    return stored.drop("raw_line")
+    stored = replace_tables(spark, tables, job_folder(spark, output_dir, "agency"))
+    return stored["agency_applications"].drop("raw_line")
 
 
 def agency_header_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,10 +125,15 @@ def measure_segments(cells: DataFrame, dimensions: Sequence[str] = DIMENSIONS, w
     return roll_up(cells, dimensions, sums(*measures), with_total)
 
 
+def silver_arrears(silver: Silver, cutoff: date) -> DataFrame:
+    """``arrears_per_loan`` straight from the raw installments."""
+    return arrears_per_loan(silver.survivors(INSTALLMENTS, "due_date", "paid_at"), cutoff)
+
+
 def silver_cells(silver: Silver, cutoff: date) -> DataFrame:
     """The measures of all three metrics per product, channel and month."""
-    arrears = arrears_per_loan(silver.survivors(INSTALLMENTS), cutoff)
-    return measure_cells(silver.survivors(APPLICATIONS), silver.survivors(DISBURSEMENTS), arrears)
+    disbursements = silver.survivors(DISBURSEMENTS, "disbursed_at")
+    return measure_cells(silver.survivors(APPLICATIONS), disbursements, silver_arrears(silver, cutoff))
 
 
 def stacked_metrics(segments: DataFrame) -> DataFrame:
@@ -159,7 +164,8 @@ def approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of days from an approved application to its payout."""
     silver = Silver.over(spark, data_dir)
-    cells = measure_cells(silver.survivors(APPLICATIONS).where(has_status(APPROVED)), silver.survivors(DISBURSEMENTS))
+    approved = silver.survivors(APPLICATIONS).where(has_status(APPROVED))
+    cells = measure_cells(approved, silver.survivors(DISBURSEMENTS, "disbursed_at"))
     return TIME_TO_DISBURSEMENT.table(measure_segments(cells))
 
 

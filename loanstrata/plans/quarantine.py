@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.plans.facts import LoanBook, open_book
+from loanstrata.plans.loan_book import FACTS, LoanBook, open_book
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.files import Folder
 from loanstrata.sources.workspace import job_folder
-from loanstrata.tables import APPLICATIONS, FACT_TABLES
+from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
 
 def quarantined_rows(silver: Silver) -> DataFrame:
@@ -60,12 +60,17 @@ class CustomerCascade(NamedTuple):
     installments: Split
 
 
-def enforce_customers(book: LoanBook) -> CustomerCascade:
-    """Check the one foreign key that silver leaves alone, and carry the outcome down to installments."""
-    hot = book.hot_keys(APPLICATIONS, "customer_id")
-    applications = check_parents(book.applications, book.customer_ids, hot, "application_id")
-    loans = book.payouts_with(applications.select("application_id", "customer_id", REASON))
-    installments = book.schedule_with(loans.select("disbursement_id", "application_id", "customer_id", REASON))
+def enforce_customers(book: LoanBook, ids_only: bool = False) -> CustomerCascade:
+    """Check the one foreign key that silver leaves alone, and carry the outcome down to installments.
+
+    Every row names the application and customer at its root. With ``ids_only`` nothing else is read.
+    """
+    facts = {spec: book.facts(spec, *([spec.parent.key] if ids_only else FACTS[spec])) for spec in FACT_TABLES}
+    root = ("application_id", "customer_id", REASON)
+    hot = book.hot_parents(APPLICATIONS)
+    applications = check_parents(facts[APPLICATIONS], book.customers(), hot, "application_id")
+    loans = book.join_parents(DISBURSEMENTS, facts[DISBURSEMENTS], applications.select(*root))
+    installments = book.join_parents(INSTALLMENTS, facts[INSTALLMENTS], loans.select("disbursement_id", *root))
     return CustomerCascade(*map(split_by_reason, (applications, loans, installments)))
 
 
@@ -75,5 +80,5 @@ def customer_quarantine_cascade(spark: SparkSession, data_dir: str) -> DataFrame
         split.quarantined.select(
             F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("record_id"), "application_id", "customer_id"
         )
-        for spec, split in zip(FACT_TABLES, enforce_customers(open_book(spark, data_dir)))
+        for spec, split in zip(FACT_TABLES, enforce_customers(open_book(spark, data_dir), ids_only=True))
     )

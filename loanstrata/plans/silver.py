@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
 from loanstrata.operators.cleaning import TableSpec, clean, conform
 from loanstrata.operators.frames import no_rows, union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import find_hot_keys
-from loanstrata.sources.files import Folder
+from loanstrata.operators.skew import HotKeys
+from loanstrata.sources.outputs import read_table, replace_tables
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, EXTRACTS, INSTALLMENTS
@@ -25,49 +23,55 @@ CHECKED_TABLES = (DISBURSEMENTS, INSTALLMENTS)
 
 
 class Silver:
-    """The silver layer as lazy plans over raw tables. Only the tables that a job uses are touched."""
+    """The silver layer as lazy plans over raw tables.
+
+    Where a method takes ``columns``, it returns those with the table's id, its foreign key and their
+    flags, and all columns if none are named. Naming them lets deduplication shuffle less.
+    """
 
     def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
+        self._hot_parents: dict[TableSpec, HotKeys] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Silver:
         return cls(RawTables(spark, data_dir))
 
-    def survivors(self, spec: TableSpec) -> DataFrame:
+    def hot_parents(self, spec: TableSpec) -> HotKeys:
+        """The hot values of a table's foreign key."""
+        return self._hot_parents.setdefault(spec, HotKeys(self.raw[spec.name], spec.parent.key))
+
+    def survivors(self, spec: TableSpec, *columns: str) -> DataFrame:
         """A table typed and without repeats, before any parent is checked."""
-        return clean(self.raw[spec.name], spec)
+        foreign_key = [spec.parent.key] if spec.parent else []
+        return clean(self.raw[spec.name], spec, [*foreign_key, *columns] if columns else None)
 
-    def checked(self, spec: TableSpec) -> DataFrame:
+    def checked(self, spec: TableSpec, *columns: str) -> DataFrame:
         """The survivors with ``reason``, which is null unless the row is quarantined."""
-        if spec is DISBURSEMENTS:
-            return self._checked_disbursements
-        if spec is INSTALLMENTS:
-            return self._checked_installments
-        return self.survivors(spec).withColumn(REASON, F.lit(None).cast("string"))
+        rows = self.survivors(spec, *columns)
+        if spec not in CHECKED_TABLES:
+            return rows.withColumn(REASON, F.lit(None).cast("string"))
+        return check_parents(rows, self._standing(spec.parent), self.hot_parents(spec), spec.key)
 
-    def split(self, spec: TableSpec) -> Split:
+    def split(self, spec: TableSpec, *columns: str) -> Split:
         """A table's clean rows and its quarantined rows, typed alike."""
-        return split_by_reason(self.checked(spec))
+        return split_by_reason(self.checked(spec, *columns))
 
     def tables(self) -> dict[str, DataFrame]:
         """The four clean tables and the two quarantines by name."""
-        return {spec.name: self.split(spec).clean for spec in EXTRACTS} | {
-            QUARANTINE_PREFIX + spec.name: self.split(spec).quarantined for spec in CHECKED_TABLES
-        }
+        return _by_name({spec: self.split(spec) for spec in EXTRACTS})
 
-    @cached_property
-    def _checked_disbursements(self) -> DataFrame:
-        # Cleaning keeps every application id, so the raw id column stands in for the cleaned table.
-        return self._check(DISBURSEMENTS, self.raw[APPLICATIONS.name].select(APPLICATIONS.key).distinct())
+    def _standing(self, parent: TableSpec) -> DataFrame:
+        """One row per id of a parent table, with the ``reason`` if its rows can be quarantined too."""
+        if parent in CHECKED_TABLES:
+            return self.checked(parent, parent.key)
+        # Cleaning keeps every id, so the raw id column stands in for the cleaned table.
+        return self.raw[parent.name].select(parent.key).distinct()
 
-    @cached_property
-    def _checked_installments(self) -> DataFrame:
-        return self._check(INSTALLMENTS, self._checked_disbursements)
 
-    def _check(self, spec: TableSpec, parents: DataFrame) -> DataFrame:
-        hot = find_hot_keys(self.raw[spec.name], spec.parent.key)
-        return check_parents(self.survivors(spec), parents, hot, spec.key)
+def _by_name(splits: Mapping[TableSpec, Split]) -> dict[str, DataFrame]:
+    quarantines = {QUARANTINE_PREFIX + spec.name: splits[spec].quarantined for spec in CHECKED_TABLES}
+    return {spec.name: split.clean for spec, split in splits.items()} | quarantines
 
 
 def silver_schema(spark: SparkSession, spec: TableSpec) -> str:
@@ -75,38 +79,26 @@ def silver_schema(spark: SparkSession, spec: TableSpec) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in conform(no_rows(spark, spec.raw_schema), spec).dtypes)
 
 
+def _split_by_route(stored: DataFrame) -> Split:
+    return Split(*(stored.where(F.col("route") == route).drop("route") for route in ("clean", "quarantine")))
+
+
 def write_silver(spark: SparkSession, silver: Silver, silver_dir: str) -> dict[str, DataFrame]:
-    """Store the layer as Parquet, replacing the previous one, and return it as read back.
+    """Store the layer as Parquet, replacing the previous one, and return its six tables as read back.
 
     A clean table and its quarantine come from one pass and are committed together, as the folders
     ``<table>/route=clean`` and ``<table>/route=quarantine``.
     """
     route = F.when(F.isnull(REASON), "clean").otherwise("quarantine")
-    writes = [
-        partial(
-            silver.checked(spec).withColumn("route", route).drop(REASON).write.parquet,
-            f"{silver_dir}/{spec.name}",
-            mode="overwrite",
-            partitionBy="route",
-        )
-        for spec in reversed(EXTRACTS)
-    ]
-    run_together(spark, writes)
-    return read_silver(spark, silver_dir)
+    routed = {spec.name: silver.checked(spec).withColumn("route", route).drop(REASON) for spec in EXTRACTS}
+    stored = replace_tables(spark, routed, silver_dir, partition_by=["route"])
+    return _by_name({spec: _split_by_route(stored[spec.name]) for spec in EXTRACTS})
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
-    """The six tables of a stored layer by name. A table whose write did not finish is refused."""
-    tables = {}
-    folder = Folder(spark, silver_dir)
-    for spec in EXTRACTS:
-        if not folder.has(f"{spec.name}/_SUCCESS"):
-            raise FileNotFoundError(f"{silver_dir}/{spec.name} is missing or incomplete; build the silver layer again")
-        stored = spark.read.schema(f"{silver_schema(spark, spec)}, route STRING").parquet(f"{silver_dir}/{spec.name}")
-        tables[spec.name] = stored.where("route = 'clean'").drop("route")
-        if spec in CHECKED_TABLES:
-            tables[QUARANTINE_PREFIX + spec.name] = stored.where("route = 'quarantine'").drop("route")
-    return tables
+    """The six tables of a layer stored by ``write_silver``, by name."""
+    schemas = {spec: f"{silver_schema(spark, spec)}, route STRING" for spec in EXTRACTS}
+    return _by_name({spec: _split_by_route(read_table(spark, silver_dir, spec.name, schemas[spec])) for spec in EXTRACTS})
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +112,7 @@ def silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per payout whose application exists."""
+    """One typed row per payout whose application exists. ``Silver.split`` also gives the others."""
     return Silver.over(spark, data_dir).split(DISBURSEMENTS).clean
 
 
@@ -141,7 +133,7 @@ def quarantined_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the silver layer and report each stored table's rows, distinct ids and rows without nulls."""
-    stored = write_silver(spark, Silver.over(spark, data_dir), job_folder(spark, output_dir, "silver"))
+    stored = write_silver(spark, Silver.over(spark, data_dir), f"{job_folder(spark, output_dir, 'layers')}/silver")
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
 from loanstrata.functions.numbers import rounded_ratio
-from loanstrata.operators.dedup import first_per_key
+from loanstrata.operators.dedup import least_per_key
 from loanstrata.operators.frames import named
-from loanstrata.operators.skew import salted_join
+from loanstrata.operators.skew import lookup_join
 from loanstrata.operators.timeline import Timeline
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 from loanstrata.tables import INSTALLMENTS
 
 # Installment numbers have gaps and repeats, so a schedule is ordered by date.
@@ -25,11 +25,12 @@ def first_payment_default(
 ) -> DataFrame:
     """The share of loans whose very first installment stayed unpaid for ``grace_days``, per cohort and channel."""
     book = open_book(spark, data_dir)
-    observable = book.schedule.where(is_due(cutoff - timedelta(days=grace_days)))
-    first = first_per_key(observable, ["disbursement_id"], [F.asc(column) for column in SCHEDULE_ORDER])
+    observable = book.schedule("due_date", "paid_at").where(is_due(cutoff - timedelta(days=grace_days)))
+    first = least_per_key(observable, "disbursement_id", order=SCHEDULE_ORDER)
     defaulted = is_open(F.date_add("due_date", grace_days))
     return (
-        first.join(book.loans, "disbursement_id")
+        book.loans("applied_month", "channel", totals=first)
+        .where("installment_id IS NOT NULL")
         .groupBy("applied_month", "channel")
         .agg(*named(observed_count=F.count("*"), default_count=F.count_if(defaulted)))
         .withColumn("default_rate", rounded_ratio("default_count", "observed_count"))
@@ -43,10 +44,10 @@ def late_payment_streaks(spark: SparkSession, data_dir: str, cutoff: date = DEFA
     serves as the run's id.
     """
     book = open_book(spark, data_dir)
-    hot = book.hot_keys(INSTALLMENTS, "disbursement_id")
+    timeline = Timeline(book.guide(INSTALLMENTS, "disbursement_id", "due_date"), "disbursement_id", SCHEDULE_ORDER)
     late = is_open(F.col("due_date"))
-    scanned = Timeline(hot, SCHEDULE_ORDER, book.guide(INSTALLMENTS)).scan(
-        book.schedule.where(is_due(cutoff) & F.isnotnull("disbursement_id")),
+    scanned = timeline.scan(
+        book.schedule("due_date", "paid_at").where(is_due(cutoff) & F.isnotnull("disbursement_id")),
         sum_before={"punctual_before": (~late).cast("int")},
         first_after={"has_next": F.lit(True)},
     )
@@ -60,7 +61,7 @@ def late_payment_streaks(spark: SparkSession, data_dir: str, cutoff: date = DEFA
     }
     runs = scanned.where(late).groupBy("disbursement_id", "punctual_before").agg(*named(**figures))
     streaks = runs.where("streak_length >= 2").select("disbursement_id", *figures)
-    return salted_join(streaks, book.loans.select("disbursement_id"), hot, "first_installment_id")
+    return lookup_join(streaks, book.loans().select("disbursement_id"), timeline.hot, "first_installment_id")
 
 
 def cure_curve(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -71,7 +72,7 @@ def cure_curve(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
     duration = F.datediff(F.least("paid_at", F.lit(cutoff)), "due_date")
     histogram = (
         open_book(spark, data_dir)
-        .installments("product")
+        .installments("product", "due_date", "paid_at")
         .where(duration > 0)
         .groupBy("product", duration.alias("days_overdue"))
         .agg(*named(ended_count=F.count("*"), cured_count=F.count_if(~is_open(cutoff))))

@@ -12,7 +12,7 @@ from loanstrata.functions.lending import DEFAULT_CUTOFF, is_open
 from loanstrata.functions.numbers import sums
 from loanstrata.functions.periods import month_start
 from loanstrata.operators.frames import as_rows, named, union_all
-from loanstrata.plans.facts import open_book
+from loanstrata.plans.loan_book import open_book
 
 DAYS_PER_YEAR = 365
 
@@ -20,7 +20,8 @@ DAYS_PER_YEAR = 365
 def monthly_cash_flow(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Money paid out, scheduled, still open and collected per product and month, future months included."""
     book = open_book(spark, data_dir)
-    paid_out = book.loans.where(F.col("disbursed_at") <= F.lit(cutoff)).select(
+    loans = book.loans("product", "disbursed_at", "disbursed_amount")
+    paid_out = loans.where(F.col("disbursed_at") <= F.lit(cutoff)).select(
         "product", month_start("disbursed_at").alias("flow_month"), "disbursed_amount"
     )
     on_due_date = {
@@ -35,7 +36,8 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
         "open_amount": 0.0,
         "collected_amount": F.col("paid_amount"),
     }
-    repaid = book.installments("product").select("product", as_rows([on_due_date, on_payment]))
+    installments = book.installments("product", "due_date", "due_amount", "paid_at", "paid_amount")
+    repaid = installments.select("product", as_rows([on_due_date, on_payment]))
     so_far = Window.partitionBy("product").orderBy("flow_month")
     return (
         union_all([paid_out, repaid.where("flow_month IS NOT NULL")])
@@ -52,27 +54,21 @@ def effective_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     so even a pooled loan is solved from no more flows than the calendar has days.
     """
     book = open_book(spark, data_dir)
-    schedules = (
-        book.schedule.where("due_amount > 0")
+    days = (
+        book.schedule("due_date", "due_amount")
+        .where("due_amount > 0")
         .groupBy("disbursement_id", "due_date")
         .agg(*named(amount=F.sum("due_amount"), installments=F.count("*")))
-        .groupBy("disbursement_id")
-        .agg(F.sort_array(F.collect_list(F.struct("due_date", "amount", "installments"))).alias("days"))
-    )
-    flows = F.transform(
-        F.filter("days", lambda day: day["due_date"] > F.col("disbursed_at")),
-        lambda day: day.withField("years", F.datediff(day["due_date"], "disbursed_at") / DAYS_PER_YEAR),
     )
-    has_flow = F.element_at("days", -1)["due_date"] > F.col("disbursed_at")
+    flow = F.struct((F.datediff("due_date", "disbursed_at") / DAYS_PER_YEAR).alias("years"), "amount")
     return (
-        book.loans.where("disbursed_amount > 0")
-        .join(schedules, "disbursement_id")
-        .where(has_flow)
-        .withColumn("flows", flows)
-        .select(
-            "disbursement_id",
-            "annual_interest_rate",
-            F.expr("aggregate(flows, 0L, (total, flow) -> total + flow.installments) AS flow_count"),
-            annual_growth_factor(F.col("flows"), F.col("disbursed_amount")).alias("annual_factor"),
+        book.loans("disbursed_at", "disbursed_amount", "annual_interest_rate")
+        .join(days, "disbursement_id")
+        .where("disbursed_amount > 0 AND due_date > disbursed_at")
+        .groupBy("disbursement_id")
+        .agg(
+            F.first("annual_interest_rate").alias("annual_interest_rate"),
+            F.sum("installments").alias("flow_count"),
+            annual_growth_factor(F.collect_list(flow), F.first("disbursed_amount")).alias("annual_factor"),
         )
     )

@@ -14,8 +14,8 @@ from loanstrata.functions.periods import month_number, month_start, shift_months
 from loanstrata.operators.frames import as_rows, constant_rows, named, union_all
 from loanstrata.operators.intervals import totals_per_day
 from loanstrata.operators.segments import SEGMENT_KEY, TOTAL_TYPE, TOTAL_VALUE, by_segment
-from loanstrata.operators.skew import find_hot_keys, salted_join
-from loanstrata.plans.facts import open_book
+from loanstrata.operators.skew import lookup_join
+from loanstrata.plans.loan_book import open_book
 from loanstrata.plans.metrics import DELINQUENCY_RATE, DIMENSIONS
 from loanstrata.plans.silver import Silver
 from loanstrata.sources.workspace import job_folder
@@ -34,6 +34,30 @@ def _cutoffs_before(column: str, cutoffs: Sequence[date]) -> Column:
     return F.expr(search(0, len(cutoffs)))
 
 
+def _count_per_cell(silver: Silver, installments: DataFrame, *groups: str) -> DataFrame:
+    """The ``due_count`` per product, channel, month and ``groups``: installments times their application's rows.
+
+    Nearly every application has one row, whose cell travels with its loans. The installments of the
+    others are counted per application first, so that they are never listed once per row.
+    """
+    applications = silver.survivors(APPLICATIONS).withColumn("applied_month", month_start("applied_at"))
+    rows = applications.groupBy("application_id", F.struct(*DIMENSIONS).alias("cell")).agg(F.count("*").alias("rows"))
+    sole_cells = rows.groupBy("application_id").agg(F.when(F.sum("rows") == 1, F.first("cell")).alias("sole_cell"))
+    payouts = silver.survivors(DISBURSEMENTS, "application_id")
+    loans = lookup_join(payouts, sole_cells, silver.hot_parents(DISBURSEMENTS), "disbursement_id").withColumn(
+        "application_id", F.when(F.isnull("sole_cell"), F.col("application_id"))
+    )
+    return (
+        lookup_join(installments, loans, silver.hot_parents(INSTALLMENTS), "installment_id")
+        .groupBy("sole_cell", "application_id", *groups)
+        .count()
+        .join(rows, "application_id", "left")
+        .withColumn("cell", F.coalesce("sole_cell", "cell"))
+        .groupBy(*[f"cell.{name}" for name in DIMENSIONS], *groups)
+        .agg(F.expr("sum(count * coalesce(rows, 1)) AS due_count"))
+    )
+
+
 def delinquency_history(silver: Silver, cutoffs: Sequence[date]) -> DataFrame:
     """The delinquency metric at each of the cutoffs.
 
@@ -43,25 +67,11 @@ def delinquency_history(silver: Silver, cutoffs: Sequence[date]) -> DataFrame:
     cutoffs = sorted(set(cutoffs))
     due_from = _cutoffs_before("due_date", cutoffs)
     spans = (
-        silver.survivors(INSTALLMENTS)
+        silver.survivors(INSTALLMENTS, "due_date", "paid_at")
         .where(is_due(cutoffs[-1]))
         .withColumns({"due_from": due_from, "paid_from": F.greatest(due_from, _cutoffs_before("paid_at", cutoffs))})
     )
-    loans = silver.survivors(DISBURSEMENTS).select("disbursement_id", "application_id")
-    placements = (
-        silver.survivors(APPLICATIONS)
-        .withColumn("applied_month", month_start("applied_at"))
-        .groupBy("application_id", *DIMENSIONS)
-        .agg(F.count("*").alias("application_rows"))
-    )
-    cells = (
-        salted_join(spans, loans, find_hot_keys(silver.raw[INSTALLMENTS.name], "disbursement_id"), "installment_id")
-        .groupBy("application_id", "due_from", "paid_from")
-        .count()
-        .join(placements, "application_id")
-        .groupBy(*DIMENSIONS, "due_from", "paid_from")
-        .agg(F.expr("sum(count * application_rows) AS due_count"))
-    )
+    cells = _count_per_cell(silver, spans, "due_from", "paid_from")
     at_cutoffs = (
         by_segment(cells, DIMENSIONS)
         .groupBy(*SEGMENT_KEY, "due_from", "paid_from")
@@ -101,7 +111,7 @@ def daily_overdue_balance(spark: SparkSession, data_dir: str, cutoff: date = DEF
     last_day = F.least(F.date_sub("paid_at", 1), F.lit(cutoff))
     spells = (
         open_book(spark, data_dir)
-        .installments("product")
+        .installments("product", "due_date", "due_amount", "paid_at")
         .groupBy("product", "due_date", F.when(last_day >= F.col("due_date"), last_day).alias("last_day"))
         .agg(*named(overdue_count=F.count("*"), overdue_amount=F.sum("due_amount")))
     )
@@ -117,14 +127,15 @@ def vintage_curves(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, grace_days: int = 30
 ) -> DataFrame:
     """Per cohort and age in months, the share of loans that have ever been more than ``grace_days`` overdue."""
+    book = open_book(spark, data_dir)
     bad_day = F.date_add("due_date", grace_days + 1)
+    first_bad_days = book.per_loan(["due_date", "paid_at"], went_bad=F.min(F.when(is_open(bad_day), bad_day)))
     cohort = month_number("applied_month")
     bad_age = F.greatest(month_number("went_bad") - cohort, F.lit(0))
     joins_cohort = {"age_months": 0, "loan_count": 1, "bad_count": 0}
     goes_bad = {"age_months": bad_age, "loan_count": 0, "bad_count": F.isnotnull("went_bad").cast("int")}
     steps = (
-        open_book(spark, data_dir)
-        .loans_with(went_bad=F.min(F.when(is_open(bad_day), bad_day)))
+        book.loans("applied_month", totals=first_bad_days)
         .select("applied_month", as_rows([joins_cohort, goes_bad]))
         .groupBy("applied_month", "age_months")
         .agg(*sums("loan_count", "bad_count"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.lending import CLOSED, DEFAULT_CUTOFF, OPEN_STATES, arrears_state, oldest_open_due_date
 from loanstrata.functions.periods import shift_months
-from loanstrata.operators.frames import as_rows
-from loanstrata.plans.facts import LoanBook, open_book
+from loanstrata.operators.frames import as_rows, constant_rows
+from loanstrata.plans.loan_book import LoanBook, open_book
 
 DEFAULT_YEAR = 2025
 PROJECTED_STATES = (*OPEN_STATES, CLOSED)
@@ -30,13 +31,13 @@ def count_moves(book: LoanBook, steps: Sequence[tuple[date, date]]) -> DataFrame
     installments with one such date per day serves all the steps.
     """
     oldest = {day: f"oldest_{day:%Y%m%d}" for step in steps for day in step}
-    per_loan = book.per_loan(**{name: oldest_open_due_date(day) for day, name in oldest.items()})
+    totals = book.per_loan(["due_date", "paid_at"], **{name: oldest_open_due_date(day) for day, name in oldest.items()})
     each_step = as_rows(
         {"from_day": start, "to_day": end, "from_oldest": F.col(oldest[start]), "to_oldest": F.col(oldest[end])}
         for start, end in steps
     )
     return (
-        book.loans.join(per_loan, "disbursement_id")
+        book.loans("disbursed_at", totals=totals)
         .select("disbursed_at", each_step)
         .where("disbursed_at <= from_day AND from_oldest IS NOT NULL")
         .groupBy(
@@ -61,36 +62,28 @@ def roll_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) ->
     )
 
 
+def transition_matrix(moves: np.ndarray) -> np.ndarray:
+    """Each state's chances of being in each state a month later. A state never seen to move keeps its loans."""
+    totals = moves.sum(axis=1, keepdims=True)
+    return np.divide(moves, totals, out=np.eye(len(moves)), where=totals > 0)
+
+
 def arrears_projection(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, year: int = DEFAULT_YEAR, months: int = 36
 ) -> DataFrame:
     """The loans open at the cutoff, run month by month through the year's pooled roll rates as a Markov chain."""
     # A step of no length counts the loans per state at the cutoff, in the same pass as the moves.
-    moves = count_moves(open_book(spark, data_dir), [*month_end_steps(year), (cutoff, cutoff)])
-    moved = "sum(if(from_day < to_day AND {}, loan_count, 0))"
-    chances = [
-        F.expr(f"try_divide({moved.format(f'to_state = {state!r}')}, {moved.format('true')})") for state in PROJECTED_STATES
+    steps = count_moves(open_book(spark, data_dir), [*month_end_steps(year), (cutoff, cutoff)])
+    pooled = steps.groupBy(F.expr("from_day < to_day"), "from_state", "to_state").sum("loan_count")
+
+    # What is left of the data is two counts per pair of the six states.
+    standing, moved = np.zeros((2, len(PROJECTED_STATES), len(PROJECTED_STATES)))
+    for is_move, from_state, to_state, count in pooled.collect():
+        (moved if is_move else standing)[PROJECTED_STATES.index(from_state), PROJECTED_STATES.index(to_state)] = count
+    loans, chances = standing.diagonal(), transition_matrix(moved)
+    projection = [
+        {"months_ahead": ahead, "loan_state": state, "expected_loans": expected}
+        for ahead in range(months + 1)
+        for state, expected in zip(PROJECTED_STATES, loans @ np.linalg.matrix_power(chances, ahead))
     ]
-    per_state = moves.groupBy("from_state").agg(
-        F.expr("double(sum(if(from_day = to_day, loan_count, 0))) AS loans"), F.array(*chances).alias("chances")
-    )
-    # One entry per state.
-    observed = per_state.agg(F.expr("map_from_entries(collect_list((from_state, (loans, chances)))) AS by_state"))
-    states, by_state = F.lit(list(PROJECTED_STATES)), F.col("by_state")
-
-    def add_month(path: Column, _: Column) -> Column:
-        def arrivals(target: Column, place: Column) -> Column:
-            def flow(source: Column, loans: Column) -> Column:
-                stays_if_unobserved = (source == target).cast("double")
-                return loans * F.coalesce(by_state[source]["chances"][place], stays_if_unobserved)
-
-            flows = F.zip_with(states, F.element_at(path, -1), flow)
-            return F.aggregate(flows, F.lit(0.0), lambda total, loans: total + loans)
-
-        return F.concat(path, F.array(F.transform(states, arrivals)))
-
-    now = F.transform(states, lambda state: F.coalesce(by_state[state]["loans"], F.lit(0.0)))
-    path = F.aggregate(F.array_repeat(F.lit(0), months), F.array(now), add_month)
-    return observed.select(F.posexplode(path).alias("months_ahead", "loans")).select(
-        "months_ahead", F.explode(F.map_from_arrays(states, "loans")).alias("loan_state", "expected_loans")
-    )
+    return constant_rows(spark, projection, "months_ahead INT, loan_state STRING, expected_loans DOUBLE")

@@ -12,16 +12,17 @@ from loanstrata.functions.lending import DEFAULT_CUTOFF, NO_SCHEDULE, OPEN_STATE
 from loanstrata.functions.numbers import or_zero, sums
 from loanstrata.operators.dedup import top_per_key
 from loanstrata.operators.frames import named
-from loanstrata.plans.facts import LoanBook, open_book
+from loanstrata.plans.loan_book import LoanBook, open_book
 from loanstrata.tables import UNKNOWN_PROVINCE
 
 _BALANCES = ("open_amount", "overdue_amount")
 
 
-def loan_positions(book: LoanBook, cutoff: date) -> DataFrame:
-    """The loans paid out by the cutoff, with all their columns and their balances and arrears on that day."""
+def loan_positions(book: LoanBook, cutoff: date, *columns: str) -> DataFrame:
+    """The loans paid out by the cutoff, with the named columns and their balances and arrears on that day."""
     delinquent, amount = lending.is_delinquent(cutoff), F.col("due_amount")
-    loans = book.loans_with(
+    totals = book.per_loan(
+        ["due_date", "due_amount", "paid_at"],
         dated_count=F.count("due_date"),
         due_count=F.count_if(lending.is_due(cutoff)),
         delinquent_count=F.count_if(delinquent),
@@ -29,6 +30,7 @@ def loan_positions(book: LoanBook, cutoff: date) -> DataFrame:
         overdue_amount=F.sum(F.when(delinquent, amount)),
         oldest_open_due=lending.oldest_open_due_date(cutoff),
     )
+    loans = book.loans("disbursed_at", *columns, totals=totals)
     oldest = F.col("oldest_open_due")
     state = F.when(F.col("dated_count") > 0, lending.arrears_state(oldest, cutoff)).otherwise(NO_SCHEDULE)
     return loans.where(F.col("disbursed_at") <= F.lit(cutoff)).withColumns(
@@ -39,18 +41,19 @@ def loan_positions(book: LoanBook, cutoff: date) -> DataFrame:
 
 def customer_positions(book: LoanBook, cutoff: date) -> DataFrame:
     """Every customer with totals of their applications and loans. Each fact is summed before it is joined."""
-    requests = book.applications.groupBy("customer_id").agg(
+    applications = book.applications("customer_id", "applied_at", "is_approved")
+    requests = applications.groupBy("customer_id").agg(
         F.count("*").alias("application_count"),
         F.count_if("is_approved").alias("approved_count"),
         F.max("applied_at").alias("last_applied_at"),
     )
     debts = (
-        loan_positions(book, cutoff)
+        loan_positions(book, cutoff, "customer_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("loan_count"), *sums(*_BALANCES), F.max("days_past_due").alias("max_days_past_due"))
     )
     return (
-        book.customers.select("customer_id", "province", "segment")
+        book.customers("province", "segment")
         .join(requests, "customer_id", "left")
         .join(debts, "customer_id", "left")
         .fillna(0, ["application_count", "approved_count", "loan_count", *_BALANCES, "max_days_past_due"])
@@ -59,7 +62,7 @@ def customer_positions(book: LoanBook, cutoff: date) -> DataFrame:
 
 def loan_snapshot(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Each loan's open balance, overdue amount and arrears bucket at the cutoff."""
-    return loan_positions(open_book(spark, data_dir), cutoff).select(
+    return loan_positions(open_book(spark, data_dir), cutoff, "customer_id", "product").select(
         "disbursement_id",
         "application_id",
         "customer_id",
@@ -75,7 +78,7 @@ def loan_snapshot(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUT
 def overdue_aging(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Portfolio at risk: a loan's whole open balance counts in the bucket of its oldest arrears."""
     buckets = (
-        loan_positions(open_book(spark, data_dir), cutoff)
+        loan_positions(open_book(spark, data_dir), cutoff, "customer_id", "product")
         .where(F.col("loan_state").isin(*OPEN_STATES))
         .groupBy("product", "loan_state")
         .agg(*named(loan_count=F.count("*"), borrower_count=F.count_distinct("customer_id")), *sums(*_BALANCES))
@@ -96,14 +99,14 @@ def collections_worklist(
     book = open_book(spark, data_dir)
     urgency = [F.desc("overdue_amount"), F.desc("days_past_due"), F.asc("disbursement_id")]
     overdue = (
-        loan_positions(book, cutoff)
+        loan_positions(book, cutoff, "customer_id")
         .where("delinquent_count > 0")
         .select("disbursement_id", "customer_id", F.round("overdue_amount", 2).alias("overdue_amount"), "days_past_due")
     )
     # A customer lives in one province, so a loan outside their own top cannot be in the province's.
     # Ranking per customer first is therefore exact, and it keeps a house account from skewing the join.
     contenders = top_per_key(overdue, ["customer_id"], urgency, loans_per_province, "customer_priority")
-    located = contenders.join(book.customers.select("customer_id", "province"), "customer_id", "left")
+    located = contenders.join(book.customers("province"), "customer_id", "left")
     ranked = top_per_key(
         located.fillna(UNKNOWN_PROVINCE, ["province"]), ["province"], urgency, loans_per_province, "priority"
     )

@@ -1,11 +1,12 @@
 """The Parquet tables that an incremental job keeps between runs, changed together or not at all.
 
-Every write goes to a new folder, a *part*. A small JSON file per commit lists each table's parts
-beside the job's progress, and readers follow the newest such file. So a stop at any moment leaves
-the previous state readable, and a batch and the record of having applied it cannot come apart.
+Plain Parquet has no ``MERGE``, and rewriting a large table for every batch would cost as much as a
+reload. So each write adds a folder, a *part*, with only the changed rows, and reading is a Spark
+anti-join that lets later parts supersede earlier ones.
 
-An upsert writes only the changed rows, and reading lets later parts supersede earlier ones. Now and
-then the parts are folded together. Nothing is ever deleted here; see ``unused_parts``.
+A small JSON file per commit lists each table's parts beside the job's progress, and readers follow
+the newest such file. A stop at any moment leaves the previous state readable, and a batch cannot
+come apart from the record of having applied it. Nothing is deleted here; see ``unused_parts``.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanstrata.operators.frames import no_rows
 from loanstrata.sources.files import Folder
 
+# A table with this many parts is compacted before the next one is added.
 MOST_PARTS = 12
 
 _SEQUENCE = "_sequence"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -35,6 +40,10 @@ class StoredTable:
     schema: str
     key: tuple[str, ...] = ()
 
+    @property
+    def part_schema(self) -> str:
+        return f"{self.schema}, {_SEQUENCE} INT"
+
 
 class TableStore:
     """One job's tables in one folder. Reads see this object's writes; others see them after ``commit``.
@@ -56,10 +65,16 @@ class TableStore:
         return not self._commit_names
 
     def journal(self) -> list[dict[str, Any]]:
-        """The progress recorded with every commit, oldest first."""
+        """The progress as of every commit, oldest first."""
         return [json.loads(self._commits.read_text(name))["progress"] for name in self._commit_names]
 
-    def read(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def require(self, **settings: str) -> None:
+        """Tie the stored tables to settings on which they depend. A later run has to name the same ones."""
+        for name, value in settings.items():
+            if self.progress.setdefault(name, value) != value:
+                raise ValueError(f"{self.folder} was built with {name} {self.progress[name]}, not {value}")
+
+    def read(self, table: StoredTable, narrow: Narrowing | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 
         ``narrow`` may filter or semi-join the rows. It runs before superseded rows are removed, so
@@ -73,10 +88,9 @@ class TableStore:
 
     def add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Upsert into a keyed table or append to another. Returns the added rows as a plain scan."""
-        parts = self._parts.get(table.name, [])
-        if len(parts) >= MOST_PARTS:
-            parts = self._fold(table, parts)
-        return self._write(table, rows, after=parts)
+        if len(self._parts.get(table.name, [])) >= MOST_PARTS:
+            self._compact(table)
+        return self._write(table, rows, after=self._parts.get(table.name, []))
 
     def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table. They may be derived from its previous content."""
@@ -84,13 +98,13 @@ class TableStore:
 
     def commit(self, **progress: Any) -> None:
         """Publish everything written since the last commit, together with how far the job has come."""
-        name = f"{len(self._commit_names):010d}.json"
+        name, progress = f"{len(self._commit_names):010d}.json", self.progress | progress
         self._commits.publish_text(name, json.dumps({"progress": progress, "parts": self._parts}))
         self._commit_names.append(name)
         self.progress = progress
 
     def unused_parts(self) -> list[str]:
-        """Folders left by folds, replacements and stopped runs, which may be removed while no job is running."""
+        """Folders left by compaction, replacement and stopped runs. They may be removed while no job is running."""
         return [
             f"{self.folder}/{table}/{part}"
             for table, parts in self._parts.items()
@@ -99,37 +113,30 @@ class TableStore:
         ]
 
     def _scan(self, table: StoredTable, parts: list[str]) -> DataFrame:
-        schema = f"{table.schema}, {_SEQUENCE} INT"
         if not parts:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{table.name}/{part}" for part in parts])
+            return no_rows(self.spark, table.part_schema)
+        return self.spark.read.schema(table.part_schema).parquet(*[f"{self.folder}/{table.name}/{p}" for p in parts])
 
-    def _current_rows(
-        self, table: StoredTable, parts: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def _current_rows(self, table: StoredTable, parts: list[str], narrow: Narrowing | None = None) -> DataFrame:
         rows = self._scan(table, parts)
         if narrow:
             rows = narrow(rows)
         if table.key and len(parts) > 1:
-            changed = self._scan(table, parts[1:]).groupBy(*[F.col(name).alias(f"_new_{name}") for name in table.key])
-            same_key = " AND ".join(f"`{name}` <=> `_new_{name}`" for name in table.key)
-            superseded = F.expr(f"{same_key} AND {_SEQUENCE} < _newest")
-            rows = rows.join(changed.agg(F.max(_SEQUENCE).alias("_newest")), superseded, "left_anti")
+            changed = self._scan(table, parts[1:]).selectExpr(*[f"{n} AS _new{n}" for n in (*table.key, _SEQUENCE)])
+            superseded = [f"{name} <=> _new{name}" for name in table.key] + [f"{_SEQUENCE} < _new{_SEQUENCE}"]
+            rows = rows.join(changed, F.expr(" AND ".join(superseded)), "left_anti")
         return rows.drop(_SEQUENCE)
 
     def _write(self, table: StoredTable, rows: DataFrame, after: list[str]) -> DataFrame:
         part = f"{len(self._commit_names):010d}-{uuid.uuid4().hex}"
-        numbered = rows.withColumn(_SEQUENCE, F.lit(len(after))).to(self._scan(table, []).schema)
+        numbered = rows.withColumn(_SEQUENCE, F.lit(len(after))).to(StructType.fromDDL(table.part_schema))
         numbered.write.parquet(f"{self.folder}/{table.name}/{part}")
         self._parts[table.name] = [*after, part]
         return self._scan(table, [part]).drop(_SEQUENCE)
 
-    def _fold(self, table: StoredTable, parts: list[str]) -> list[str]:
-        """Merge the recent parts. An older part is rewritten only once those after it have outgrown it."""
-        folder = Folder(self.spark, f"{self.folder}/{table.name}")
-        sizes = [folder.size(part) for part in parts]
-        kept = 0
-        while kept < len(parts) // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
+    def _compact(self, table: StoredTable) -> None:
+        """Merge the later parts into one. The first is rewritten too only once they have outgrown it."""
+        parts = self._parts[table.name]
+        first, *later = map(Folder(self.spark, f"{self.folder}/{table.name}").size, parts)
+        kept = 1 if first > sum(later) else 0
         self._write(table, self._current_rows(table, parts[kept:]), after=parts[:kept])
-        return self._parts[table.name]

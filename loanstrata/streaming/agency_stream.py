@@ -34,6 +34,6 @@ def ingest_files(store: TableStore, lines: DataFrame) -> None:
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream agency files into a table of clean applications in which every distinct row appears once."""
-    lines = stream_raw(spark, data_dir, AGENCY_LINES)
-    store = drain_stream(lines, job_folder(spark, output_dir, "stream"), ingest_files)
+    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    drain_stream(stream_raw(spark, data_dir, AGENCY_LINES), store, ingest_files)
     return store.read(AGENCY_APPLICATIONS).drop("raw")

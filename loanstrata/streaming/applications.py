@@ -12,7 +12,7 @@ from loanstrata.operators.cleaning import conform
 from loanstrata.operators.dedup import CHANGE_ORDER
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY
-from loanstrata.operators.skew import salted_join
+from loanstrata.operators.skew import lookup_join
 from loanstrata.operators.timeline import Timeline
 from loanstrata.plans.metrics import APPROVAL_RATE, DIMENSIONS, measure_cells, measure_segments
 from loanstrata.sources.raw import stream_raw
@@ -90,8 +90,8 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
     touched = store.add(OPENINGS, unseen_changes(arrived, store.read(OPENINGS))).select("customer_id").distinct()
 
     openings = store.read(OPENINGS)
-    timeline = Timeline.of(openings, "customer_id", CHANGE_ORDER)
-    rows = salted_join(openings, touched, timeline.hot, "update_id")
+    timeline = Timeline(openings, "customer_id", CHANGE_ORDER)
+    rows = lookup_join(openings, touched, timeline.hot, "update_id", "left_semi")
     rows = timeline.scan(rows, last_before={"previous_at": F.col("updated_at")})
     starts = F.expr(f"if(updated_at - previous_at <= INTERVAL '{BURST_GAP_HOURS}' HOUR, 0, 1)")
     bursts = (
@@ -110,7 +110,9 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
 
 
 def _drain(spark: SparkSession, data_dir: str, output_dir: str | None, handle: BatchHandler) -> TableStore:
-    return drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed), job_folder(spark, output_dir, "stream"), handle)
+    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed), store, handle)
+    return store
 
 
 def stream_application_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,10 +13,10 @@ from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import is_delinquent, is_due
 from loanstrata.operators.changes import STAMP_SCHEMA, unseen_changes, unstamped, winning_changes
 from loanstrata.operators.cleaning import conform, identified_rows
-from loanstrata.operators.dedup import CHANGE_ORDER, first_per_key
+from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.integrity import REASON, check_parents
-from loanstrata.operators.skew import find_hot_keys, salted_join
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.sources.raw import RawTables, read_raw, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder, materialize
@@ -52,16 +52,15 @@ def standing_loans(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every payout after its whole feed is applied, with the ``reason`` if silver would quarantine it."""
     applications = union_all(raw[name].select("application_id") for name in (APPLICATIONS.name, APPLICATIONS.feed))
     images = union_all([raw[DISBURSEMENTS.name], raw[DISBURSEMENTS.feed]])
-    newest_then_greatest = [F.desc(column) for column in (*CHANGE_ORDER, "application_id")]
-    loans = first_per_key(images, ["disbursement_id"], newest_then_greatest)
-    return check_parents(loans, applications.distinct(), find_hot_keys(images, "application_id"), "disbursement_id")
+    loans = newest_per_key(images.select("disbursement_id", "application_id", *CHANGE_ORDER), "disbursement_id")
+    return check_parents(loans, applications.distinct(), HotKeys(images, "application_id"), "disbursement_id")
 
 
 def route_installments(store: TableStore, changes: DataFrame) -> None:
     """Append each first-seen change to the clean output or, with its reason, to the quarantine."""
     seen = union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)])
     fresh = conform(unseen_changes(changes, seen), INSTALLMENTS)
-    hot = find_hot_keys(changes, "disbursement_id")
+    hot = HotKeys(changes, "disbursement_id")
     checked = materialize(check_parents(fresh, store.read(STANDING_LOANS), hot, "update_id"))
     routes = {CLEAN_CHANGES: F.isnull(REASON), QUARANTINED_CHANGES: F.isnotnull(REASON)}
     run_together(store.spark, [partial(store.add, table, checked.where(taken)) for table, taken in routes.items()])
@@ -74,8 +73,8 @@ def stream_installment_quarantine(spark: SparkSession, data_dir: str, output_dir
     """
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
     store.replace(STANDING_LOANS, standing_loans(RawTables(spark, data_dir)))
-    store.commit(**store.progress)
-    store = drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), store.folder, route_installments)
+    store.commit()
+    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), store, route_installments)
     return union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)]).select(
         "update_id",
         "installment_id",
@@ -105,12 +104,12 @@ def _arrears(installments: DataFrame, cutoff: date) -> DataFrame:
 
 def start_loan_arrears(store: TableStore, extract: DataFrame, cutoff: date) -> None:
     """Load the extract into a new store. A store that is loaded already has to have the same cutoff."""
+    store.require(cutoff=str(cutoff))
     if store.is_new:
-        rows = unstamped(conform(identified_rows(extract, INSTALLMENTS), INSTALLMENTS))
+        survivors = identified_rows(extract, INSTALLMENTS, ["disbursement_id", "due_date", "paid_at"])
+        rows = unstamped(conform(survivors, INSTALLMENTS))
         store.replace(LOAN_ARREARS, _arrears(store.replace(CURRENT_INSTALLMENTS, rows), cutoff))
-        store.commit(cutoff=str(cutoff))
-    elif store.progress["cutoff"] != str(cutoff):
-        raise ValueError(f"{store.folder} holds arrears at {store.progress['cutoff']}, not at {cutoff}")
+        store.commit()
 
 
 def update_loan_arrears(store: TableStore, changes: DataFrame) -> None:
@@ -121,8 +120,8 @@ def update_loan_arrears(store: TableStore, changes: DataFrame) -> None:
     earlier = stored.join(written, "installment_id", "left_semi")
     touched = union_all([written, earlier]).select("disbursement_id").distinct()
 
-    hot = find_hot_keys(store.read_all_versions(CURRENT_INSTALLMENTS), "disbursement_id")
-    installments = store.read(CURRENT_INSTALLMENTS, lambda rows: salted_join(rows, touched, hot, "installment_id"))
+    hot = HotKeys(store.read_all_versions(CURRENT_INSTALLMENTS), "disbursement_id")
+    installments = store.read(CURRENT_INSTALLMENTS, lambda rows: lookup_join(rows, touched, hot, "installment_id"))
     store.add(LOAN_ARREARS, _arrears(union_all([installments, touched]), date.fromisoformat(store.progress["cutoff"])))
 
 
@@ -130,7 +129,7 @@ def stream_loan_arrears(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LIVE_CUTOFF
 ) -> DataFrame:
     """Stream payments, bounced payments and new schedules into each loan's arrears at the cutoff."""
-    folder = job_folder(spark, output_dir, "stream")
-    start_loan_arrears(TableStore(spark, folder), read_raw(spark, data_dir, INSTALLMENTS.name), cutoff)
-    store = drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), folder, update_loan_arrears)
+    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    start_loan_arrears(store, read_raw(spark, data_dir, INSTALLMENTS.name), cutoff)
+    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), store, update_loan_arrears)
     return store.read(LOAN_ARREARS).where("installment_count > 0")

@@ -64,4 +64,6 @@ def match_payouts(store: TableStore, events: DataFrame) -> None:
 def stream_disbursement_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both feeds into the pairs of an approval and a payout that followed it, with the wait between."""
     events = approvals_and_payouts(*(stream_raw(spark, data_dir, spec.feed) for spec in (APPLICATIONS, DISBURSEMENTS)))
-    return drain_stream(events, job_folder(spark, output_dir, "stream"), match_payouts).read(MATCHES)
+    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    drain_stream(events, store, match_payouts)
+    return store.read(MATCHES)

@@ -18,29 +18,24 @@ from loanstrata.sources.store import TableStore
 BatchHandler = Callable[[TableStore, DataFrame], object]
 
 
-def start_stream(stream: DataFrame, folder: str, handle: BatchHandler, **trigger: Any) -> StreamingQuery:
+def start_stream(stream: DataFrame, store: TableStore, handle: BatchHandler, **trigger: Any) -> StreamingQuery:
     """Run ``handle`` on each micro-batch and commit its writes together with the micro-batch's id.
 
-    After a stop Spark replays the last micro-batch; if that had been committed it is skipped.
-    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``. Without any, the query stops
-    once it has taken all available files.
+    After a stop Spark replays the last micro-batch; if that had been committed it is skipped. A
+    restart needs a newly opened ``store``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
     """
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
-        store = TableStore(rows.sparkSession, folder)
+        # Batch ids start again if the offsets are lost; skipping by id would then lose rows.
+        store.require(stream_id=rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if batch_id > store.progress.get("batch_id", -1):
             handle(store, rows)
-            store.commit(**{**store.progress, "batch_id": batch_id})
+            store.commit(batch_id=batch_id)
 
-    return (
-        stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{folder}/_offsets")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{store.folder}/_offsets")
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def drain_stream(stream: DataFrame, folder: str, handle: BatchHandler) -> TableStore:
-    """Process everything that has arrived since the last run, and return the resulting store."""
-    start_stream(stream, folder, handle).awaitTermination()
-    return TableStore(stream.sparkSession, folder)
+def drain_stream(stream: DataFrame, store: TableStore, handle: BatchHandler) -> None:
+    """Process everything that has arrived since the last run, then stop."""
+    start_stream(stream, store, handle, availableNow=True).awaitTermination()
