@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.lending import DEFAULT_CUTOFF
 from loanstrata.functions.numbers import rounded_ratio, sum_or_zero, sums
+from loanstrata.operators.cleaning import conform, identified_rows
 from loanstrata.operators.frames import as_rows, named, union_all
 from loanstrata.operators.integrity import REASON
 from loanstrata.operators.segments import is_total
-from loanstrata.plans.metrics import DIMENSIONS, METRICS, all_metrics
+from loanstrata.plans.metrics import (
+    DIMENSIONS,
+    METRICS,
+    all_metrics,
+    measure_cells,
+    measure_segments,
+    silver_arrears,
+    stacked_metrics,
+)
 from loanstrata.plans.silver import Silver
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, EXTRACTS, INSTALLMENTS
 
@@ -132,3 +141,17 @@ def segment_sum_check(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
 def metric_bounds_check(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Whether every published rate and mean is present and plausible."""
     return check_bounds(all_metrics(spark, data_dir, cutoff))
+
+
+def fan_out_impact(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Each metric's total as published, and as it would be if conflicting rows of one application counted once."""
+    silver = Silver.over(spark, data_dir)
+    bases = {
+        "published": silver.survivors(APPLICATIONS),
+        "one_row_per_application": conform(identified_rows(silver.raw[APPLICATIONS.name], APPLICATIONS), APPLICATIONS),
+    }
+    applications = union_all(rows.withColumn("basis", F.lit(basis)) for basis, rows in bases.items())
+    disbursements = silver.survivors(DISBURSEMENTS, "disbursed_at")
+    cells = measure_cells(applications, disbursements, silver_arrears(silver, cutoff), ["basis"])
+    totals = stacked_metrics(measure_segments(cells, ["basis"], with_total=False))
+    return totals.drop("segment_type").withColumnRenamed("segment_value", "basis")

@@ -94,18 +94,19 @@ def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFram
     )
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of every ``text`` in each ``column_name``."""
     return rows.unpivot([], list(columns), "column_name", "text").groupBy("column_name", "text").count()
 
 
 def count_parse_failures(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per typed column, the values that typing turns into null and the commonest of them."""
-    failures = {name: F.when(F.isnull(parse(F.col(name))), F.col(name)) for name, parse in spec.parsers.items()}
+    failures = {name: F.when(F.isnull(kind.parse(F.col(name))), F.col(name)) for name, kind in spec.types.items()}
     outcomes = rows.select(
         as_rows({"column_name": name, "filled": F.isnotnull(name), "failure": text} for name, text in failures.items())
     )
     counts = outcomes.groupBy("column_name", "failure").agg(F.count_if("filled").alias("count"))
-    every_column = constant_rows(rows.sparkSession, [{"column_name": n} for n in spec.parsers], "column_name STRING")
+    every_column = constant_rows(rows.sparkSession, [{"column_name": n} for n in spec.types], "column_name STRING")
     failed = F.isnotnull("failure")
     return (
         union_all([counts, every_column])
@@ -151,7 +152,7 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which formats each raw date column mixes, and the range of dates written in each."""
     raw = RawTables(spark, data_dir)
     texts = union_all(
-        _value_counts(raw[spec.name], [name for name, parse in spec.parsers.items() if parse in (iso_date, mixed_date)])
+        count_values(raw[spec.name], [name for name, kind in spec.types.items() if kind.sql_type == "DATE"])
         for spec in EXTRACTS
     )
     text = F.col("text")

@@ -32,3 +32,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def sums(*columns: str) -> list[Column]:
     """One ``sum_or_zero`` per column, under the column's own name."""
     return [F.expr(f"coalesce(sum(`{column}`), 0) AS `{column}`") for column in columns]
+
+
+def negated(*columns: str) -> dict[str, Column]:
+    """The columns with their signs turned, for withdrawing rows from a stored sum."""
+    return {column: -F.col(column) for column in columns}

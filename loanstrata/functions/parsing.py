@@ -7,13 +7,9 @@ not depend on the session's time zone, ANSI mode or time parser policy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Parser = Callable[[Column], Column]
-
 # The spellings that are accepted: yyyy-MM-dd, dd/MM/yyyy, decimal numbers and whole numbers.
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DAY_FIRST_DATE = r"\d\d/\d\d/(?!0000)\d{4}"

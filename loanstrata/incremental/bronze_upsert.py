@@ -6,6 +6,7 @@ This is the cheapest way to follow a source, and it skips rows that arrive late.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -23,7 +24,9 @@ from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import EXTRACTS, INSTALLMENTS
 
-LOG_SCHEMA = (
+log = logging.getLogger(__name__)
+
+LOAD_SCHEMA = (
     "table_name STRING, batch_no INT, pulled_count BIGINT, skipped_count BIGINT, inserted_count BIGINT, "
     "updated_count BIGINT, stored_count BIGINT, watermark STRING"
 )
@@ -40,8 +43,8 @@ class BronzeMirror:
     def rows(self) -> DataFrame:
         return self._store.read(self._table)
 
-    def log(self) -> list[dict[str, object]]:
-        """One record per merged batch, with the fields of ``LOG_SCHEMA``."""
+    def loads(self) -> list[dict[str, object]]:
+        """One record per merged batch, with the fields of ``LOAD_SCHEMA``."""
         return [{"table_name": self._spec.name, **entry} for entry in self._store.journal() if "batch_no" in entry]
 
     def catch_up(self, extract: DataFrame, feed: DataFrame) -> None:
@@ -51,6 +54,7 @@ class BronzeMirror:
             self._store.commit(stored_count=stored.count())
         for batch_no in pending_batches(feed, self._store.progress.get("batch_no")):
             self._merge(batch_no, feed.where(F.col("batch_no") == batch_no))
+            log.info("merged a batch into %s: %s", self._spec.name, self._store.progress)
 
     def _merge(self, batch_no: int, batch: DataFrame) -> None:
         key, before = self._spec.key, self._store.progress
@@ -91,8 +95,8 @@ def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str
     """Bring all four stored bronze tables up to date with their feeds, and return the log of every load."""
     raw, folder = RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze")
     mirrors = run_together(spark, [partial(_caught_up, spark, raw, folder, spec) for spec in EXTRACTS])
-    log = constant_rows(spark, [entry for mirror in mirrors for entry in mirror.log()], LOG_SCHEMA)
-    return log.withColumn("watermark", F.col("watermark").cast("timestamp_ntz"))
+    loads = constant_rows(spark, [entry for mirror in mirrors for entry in mirror.loads()], LOAD_SCHEMA)
+    return loads.withColumn("watermark", F.col("watermark").cast("timestamp_ntz"))
 
 
 def incremental_installment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

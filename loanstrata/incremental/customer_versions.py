@@ -13,7 +13,6 @@ from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstampe
 from loanstrata.operators.cleaning import conform, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
-from loanstrata.operators.skew import lookup_join
 from loanstrata.operators.timeline import Timeline
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
@@ -56,8 +55,7 @@ def merge_customer_changes(store: TableStore, changes: DataFrame) -> None:
     """Merge feed rows, however late, into the stored history. Only rows that change are written."""
     arrived = _states(changes).withColumn("is_new", F.lit(True))
     timeline = Timeline(union_all([store.read_all_versions(HISTORY), arrived]), "customer_id", ["updated_at"])
-    touched = arrived.select("customer_id").distinct()
-    stored = store.read(HISTORY, lambda rows: lookup_join(rows, touched, timeline.hot, "updated_at", "left_semi"))
+    stored = store.read(HISTORY, having=changes.select("customer_id"))
     states = newest_per_key(union_all([stored, arrived]), "customer_id", "updated_at")
 
     version = {

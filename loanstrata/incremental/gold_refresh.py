@@ -1,13 +1,15 @@
 """Keeping the three metrics equal to a full reload while taking only each new batch of changes.
 
 Installments outnumber everything else, so they are never recounted: the rows that a batch replaces
-are subtracted from stored per-loan counts and its new rows are added. The metrics are then summed
-from those counts and the stored payouts and applications, which lets a corrected application take
-all its installments to another segment without any of them being read.
+are subtracted from stored per-loan counts and its new rows are added. The metrics follow in the same
+way one level up. What the applications touched by the batch contributed before it is withdrawn, and
+what they contribute now is added. A corrected application thus takes all its installments to another
+segment without any of them being read.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -17,31 +19,50 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
-from loanstrata.functions.numbers import sum_or_zero, sums
+from loanstrata.functions.numbers import negated, sum_or_zero, sums
 from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
-from loanstrata.operators.changes import pending_batches
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches
 from loanstrata.operators.frames import named, union_all
-from loanstrata.plans.metrics import arrears_per_loan, measure_cells, measure_segments, stacked_metrics
+from loanstrata.operators.segments import SEGMENT_KEY, is_total
+from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
+from loanstrata.operators.skew import having_keys
+from loanstrata.plans.metrics import (
+    MEASURES,
+    METRICS,
+    arrears_per_loan,
+    measure_cells,
+    measure_segments,
+    stacked_metrics,
+    with_figures,
+)
 from loanstrata.plans.silver import Silver
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
+log = logging.getLogger(__name__)
+
 # Signed entries; a loan's counts are the sum of its entries.
 LOAN_COUNTS = StoredTable("loan_counts", "disbursement_id STRING, due_count BIGINT, delinquent_count BIGINT")
+# One row per batch and segment, with the three figures beside the measures behind them.
 PUBLISHED_METRICS = StoredTable(
     "metrics",
-    "batch_no INT, metric STRING, segment_type STRING, segment_value STRING, "
-    "hit_count BIGINT, base_count BIGINT, metric_value DOUBLE",
+    "batch_no INT, segment_type STRING, segment_value STRING, "
+    + ", ".join([f"{name} BIGINT" for name in MEASURES] + [f"{metric.value} DOUBLE" for metric in METRICS]),
 )
 
+# Steps of the batch in hand. Once stored they are computed only once, and their size is known.
+_ARRIVING = StoredTable("arriving_installments", f"{INSTALLMENTS.clean_schema}, {STAMP_SCHEMA}")
+_TOUCHED_APPLICATIONS = StoredTable("touched_applications", "application_id STRING")
+_TOUCHED_LOANS = StoredTable("touched_loans", "disbursement_id STRING")
+
 
 def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF) -> None:
     """Load the extracts if the store is new, then apply and publish each batch that it has not seen."""
-    silver = LiveSilver(store)
     store.require(cutoff=str(cutoff))
     if store.is_new:
+        silver = LiveSilver(store)
         silver.load(Silver(raw))
         store.replace(LOAN_COUNTS, arrears_per_loan(silver.read(INSTALLMENTS), cutoff))
         store.commit()
@@ -49,27 +70,62 @@ def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date =
     feeds = {spec: raw[spec.feed] for spec in FACT_TABLES}
     for batch_no in pending_batches(union_all(feeds.values()), store.progress.get("batch_no")):
         batch = {spec: feed.where(F.col("batch_no") == batch_no) for spec, feed in feeds.items()}
-        # Orphans drop out of the metrics by themselves, so counting does not have to wait for routing.
-        recount = partial(_recount_loans, store, silver, batch, cutoff)
-        loans, _ = run_together(store.spark, [partial(silver.merge_loans, batch), recount])
-        publish = partial(_publish_metrics, store, silver, batch_no)
-        run_together(store.spark, [partial(silver.merge_installments, batch, loans), publish])
+        _apply_batch(store, batch_no, batch, cutoff)
         store.commit(batch_no=batch_no)
+        log.info("published the metrics of batch %s", batch_no)
+
+
+def _apply_batch(store: TableStore, batch_no: int, batch: Changes, cutoff: date) -> None:
+    """Write everything that one batch changes. Orphans drop out of the metrics, so counting need not await routing."""
+    before, silver = store.snapshot(), LiveSilver(store)
+    written_loans, (arriving, entries) = run_together(
+        store.spark, [partial(silver.merge_loans, batch), partial(_recount_loans, store, batch, cutoff)]
+    )
+
+    def publish() -> None:
+        segments = _segments_after(store, before, batch, entries)
+        store.add(PUBLISHED_METRICS, with_figures(segments).withColumn("batch_no", F.lit(batch_no)))
 
+    run_together(store.spark, [publish, partial(silver.merge_installments, arriving, written_loans)])
 
-def _recount_loans(store: TableStore, silver: LiveSilver, batch: Changes, cutoff: date) -> None:
-    """Enter what a batch changes in the per-loan counts. Its installments must not have been merged yet."""
-    arriving = silver.winners(INSTALLMENTS, batch)
-    replaced = silver.read(INSTALLMENTS, lambda rows: rows.join(arriving, "installment_id", "left_semi"))
+
+def _recount_loans(store: TableStore, batch: Changes, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """Enter what a batch changes in the per-loan counts. Returns its winning installments and the new entries."""
+    silver = LiveSilver(store)
+    arriving = store.replace(_ARRIVING, silver.winners(INSTALLMENTS, batch))
+    replaced = silver.read(INSTALLMENTS, having=arriving.select("installment_id"))
     signed = union_all([arriving.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
     shifts = named(due_count=F.sum("sign"), delinquent_count=sum_or_zero(F.when(is_open(cutoff), F.col("sign"))))
-    store.add(LOAN_COUNTS, signed.where(is_due(cutoff)).groupBy("disbursement_id").agg(*shifts))
+    return arriving, store.add(LOAN_COUNTS, signed.where(is_due(cutoff)).groupBy("disbursement_id").agg(*shifts))
+
+
+def _segments_after(store: TableStore, before: TableStore, batch: Changes, entries: DataFrame) -> DataFrame:
+    """The measures per segment once the batch is applied."""
+    silver, previous_batch = LiveSilver(store), before.progress.get("batch_no")
+    # While each task's share is small, summing all applications again is quicker than finding the touched ones.
+    if previous_batch is None or fits_in_memory(silver.versions(APPLICATIONS), shuffle_partitions(entries)):
+        return _measure(store)
 
+    # A corrected payout touches the application it leaves as well as the one it joins.
+    ids = ("disbursement_id", "application_id")
+    links = union_all(rows.select(*ids) for rows in (LiveSilver(before).versions(DISBURSEMENTS), batch[DISBURSEMENTS]))
+    changed_loans = union_all(rows.select("disbursement_id") for rows in (batch[DISBURSEMENTS], entries))
+    touched = union_all([batch[APPLICATIONS], having_keys(links, changed_loans)]).select("application_id")
+    applications = store.replace(_TOUCHED_APPLICATIONS, touched.distinct())
+    loans = store.replace(_TOUCHED_LOANS, having_keys(links, applications))
 
-def _publish_metrics(store: TableStore, silver: LiveSilver, batch_no: int) -> None:
-    arrears = store.read(LOAN_COUNTS).groupBy("disbursement_id").agg(*sums("due_count", "delinquent_count"))
-    cells = measure_cells(silver.read(APPLICATIONS), silver.read(DISBURSEMENTS), arrears)
-    store.add(PUBLISHED_METRICS, stacked_metrics(measure_segments(cells)).withColumn("batch_no", F.lit(batch_no)))
+    previous = store.read(PUBLISHED_METRICS).where(F.col("batch_no") == previous_batch)
+    withdrawn = _measure(before, applications, loans).withColumns(negated(*MEASURES))
+    segments = union_all([previous, withdrawn, _measure(store, applications, loans)]).groupBy(*SEGMENT_KEY)
+    return segments.agg(*sums(*MEASURES)).where(is_total() | (F.col("total_count") > 0))
+
+
+def _measure(store: TableStore, applications: DataFrame | None = None, loans: DataFrame | None = None) -> DataFrame:
+    """The measures per segment of all applications, or of those whose ids are given with the ids of their loans."""
+    silver = LiveSilver(store)
+    arrears = store.read(LOAN_COUNTS, loans).groupBy("disbursement_id").agg(*sums("due_count", "delinquent_count"))
+    cells = measure_cells(silver.read(APPLICATIONS, applications), silver.read(DISBURSEMENTS, applications), arrears)
+    return measure_segments(cells)
 
 
 def incremental_gold_refresh(
@@ -78,4 +134,4 @@ def incremental_gold_refresh(
     """Bring stored silver and gold up to date with the feeds, and return the metrics as published after each batch."""
     store = TableStore(spark, job_folder(spark, output_dir, "refresh"))
     refresh_gold(store, RawTables(spark, data_dir), cutoff)
-    return store.read(PUBLISHED_METRICS)
+    return stacked_metrics(store.read(PUBLISHED_METRICS), "batch_no")

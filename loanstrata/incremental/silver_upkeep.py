@@ -18,16 +18,20 @@ from loanstrata.operators.cleaning import TableSpec, conform
 from loanstrata.operators.dedup import newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import HotKeys, lookup_join
-from loanstrata.plans.silver import CHECKED_TABLES, Silver, silver_schema
+from loanstrata.operators.skew import HotKeys
+from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.raw import RawTables
-from loanstrata.sources.store import Narrowing, StoredTable, TableStore
+from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
 # Raw feed rows for each of the three fact tables.
 Changes = Mapping[TableSpec, DataFrame]
 
+_TABLES = {
+    spec: StoredTable(spec.name, f"{spec.clean_schema}, {REASON} STRING, {STAMP_SCHEMA}", key=(spec.key,))
+    for spec in FACT_TABLES
+}
 _FIRST_QUARANTINE = StoredTable("first_quarantine", f"source_table STRING, record_id STRING, {REASON} STRING")
 
 
@@ -40,16 +44,14 @@ class LiveSilver:
 
     def __init__(self, store: TableStore):
         self._store = store
-        self._tables = {
-            spec: StoredTable(
-                spec.name, f"{silver_schema(store.spark, spec)}, {REASON} STRING, {STAMP_SCHEMA}", (spec.key,)
-            )
-            for spec in FACT_TABLES
-        }
-
-    def read(self, spec: TableSpec, narrow: Narrowing | None = None) -> DataFrame:
+
+    def read(self, spec: TableSpec, having: DataFrame | None = None) -> DataFrame:
         """A table's clean and quarantined rows with their ``reason``; see ``TableStore.read``."""
-        return self._store.read(self._tables[spec], narrow)
+        return self._store.read(_TABLES[spec], having)
+
+    def versions(self, spec: TableSpec) -> DataFrame:
+        """A plain scan of a table that may include superseded rows."""
+        return self._store.read_all_versions(_TABLES[spec])
 
     def split(self, spec: TableSpec) -> Split:
         """A table's clean rows and its quarantine, as a full reload would give them."""
@@ -66,49 +68,40 @@ class LiveSilver:
 
     def load(self, silver: Silver) -> None:
         """Start from the extracts."""
-        loads = [partial(self._store.replace, self._tables[s], unstamped(silver.checked(s))) for s in FACT_TABLES]
+        loads = [partial(self._store.replace, _TABLES[spec], unstamped(silver.checked(spec))) for spec in FACT_TABLES]
         run_together(self._store.spark, loads)
 
     def winners(self, spec: TableSpec, changes: Changes) -> DataFrame:
         """The changes to a table that are newer than what is stored, one per id and typed."""
-        return conform(winning_changes(changes[spec], self._versions(spec), spec.key), spec)
+        return conform(winning_changes(changes[spec], self.versions(spec), spec.key), spec)
 
     def merge_loans(self, changes: Changes) -> DataFrame:
         """Merge applications and payouts, releasing payouts whose application came. Returns the payouts written."""
         # Applications are never deleted, so every id ever stored or sent exists from now on.
-        known = self._stored_and_sent(APPLICATIONS, changes, APPLICATIONS.key).distinct()
-        applications = self.winners(APPLICATIONS, changes).withColumn(REASON, F.lit(None))
+        stored_and_sent = (self.versions(APPLICATIONS), changes[APPLICATIONS])
+        known = union_all(rows.select("application_id") for rows in stored_and_sent).distinct()
+
+        def merge_applications() -> None:
+            self._store.add(_TABLES[APPLICATIONS], self.winners(APPLICATIONS, changes).withColumn(REASON, F.lit(None)))
 
         def merge_disbursements() -> DataFrame:
             waiting = self.read(DISBURSEMENTS).where(F.isnotnull(REASON))
-            return self._route(DISBURSEMENTS, changes, waiting, known, self._hot_parents(DISBURSEMENTS, changes))
+            return self._route(DISBURSEMENTS, self.winners(DISBURSEMENTS, changes), waiting, known)
 
-        merge_applications = partial(self._store.add, self._tables[APPLICATIONS], applications)
         return run_together(self._store.spark, [merge_disbursements, merge_applications])[0]
 
-    def merge_installments(self, changes: Changes, written_loans: DataFrame) -> None:
-        """Merge installments, and check the stored ones of the payouts that ``merge_loans`` wrote again."""
-        hot, loans = self._hot_parents(INSTALLMENTS, changes), written_loans.select(DISBURSEMENTS.key)
-        affected = self.read(INSTALLMENTS, lambda rows: lookup_join(rows, loans, hot, INSTALLMENTS.key, "left_semi"))
-        self._route(INSTALLMENTS, changes, affected, self.read(DISBURSEMENTS), hot)
-
-    def _versions(self, spec: TableSpec) -> DataFrame:
-        return self._store.read_all_versions(self._tables[spec])
-
-    def _stored_and_sent(self, spec: TableSpec, changes: Changes, column: str) -> DataFrame:
-        return self._versions(spec).select(column).union(changes[spec].select(column))
-
-    def _hot_parents(self, spec: TableSpec, changes: Changes) -> HotKeys:
-        return HotKeys(self._stored_and_sent(spec, changes, spec.parent.key), spec.parent.key)
+    def merge_installments(self, winners: DataFrame, written_loans: DataFrame) -> None:
+        """Merge the installments' ``winners``, and check the stored ones of the payouts just written again."""
+        affected = self.read(INSTALLMENTS, having=written_loans.select("disbursement_id"))
+        self._route(INSTALLMENTS, winners, affected, self.read(DISBURSEMENTS))
 
-    def _route(
-        self, spec: TableSpec, changes: Changes, affected: DataFrame, parents: DataFrame, hot: HotKeys
-    ) -> DataFrame:
+    def _route(self, spec: TableSpec, winners: DataFrame, affected: DataFrame, parents: DataFrame) -> DataFrame:
         """Check new rows and stored rows whose parent may have changed; write the new and the re-routed ones."""
-        new = self.winners(spec, changes).withColumn("_was", F.lit("new"))
-        rows = newest_per_key(union_all([new, affected.withColumnRenamed(REASON, "_was")]), spec.key)
-        checked = check_parents(rows, parents, hot, spec.key)
-        return self._store.add(self._tables[spec], checked.where(f"NOT {REASON} <=> _was"))
+        key = spec.parent.key
+        hot = HotKeys(self.versions(spec).select(key).union(winners.select(key)), key)
+        rows = union_all([winners.withColumn("_was", F.lit("new")), affected.withColumnRenamed(REASON, "_was")])
+        checked = check_parents(newest_per_key(rows, spec.key), parents, hot, spec.key)
+        return self._store.add(_TABLES[spec], checked.where(f"NOT {REASON} <=> _was"))
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +120,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
     if batches := pending_batches(union_all(raw[spec.feed] for spec in FACT_TABLES), store.progress.get("batch_no")):
         is_pending = F.col("batch_no").between(batches[0], batches[-1])
         changes = {spec: raw[spec.feed].where(is_pending) for spec in FACT_TABLES}
-        silver.merge_installments(changes, silver.merge_loans(changes))
+        silver.merge_installments(silver.winners(INSTALLMENTS, changes), silver.merge_loans(changes))
         store.commit(batch_no=batches[-1])
 
     before = store.read(_FIRST_QUARANTINE).withColumnRenamed(REASON, "reason_before")

@@ -57,19 +57,28 @@ class Segmentation:
         return cls(*spark.read.schema(_SCHEMA).json(f"{model_dir}/segmentation").first())
 
 
+def _k_means(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    # Spark fails unless its seeding finds k distinct points, and among many equal ones a step may add only one.
+    fitted = KMeans(k=k, initSteps=k, featuresCol="point", seed=seed, maxIter=40, tol=0.01).fit(points)
+    return [center.tolist() for center in fitted.clusterCenters()]
+
+
 def fit_segmentation(customers: DataFrame, clusters: int, seed: int) -> Segmentation:
     """Cluster customers, who are read several times. No cluster stays empty while distinct points remain."""
     logs = [F.log1p(name) for name in MEASURES]
-    count, offsets, deviations = customers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    count, distinct_count, offsets, deviations = customers.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.array(*logs)),
+        F.array(*map(F.avg, logs)),
+        F.array(*map(F.stddev_pop, logs)),
     ).first()
     origin = [0.0] * len(MEASURES)
     if not count:
         return Segmentation(origin, origin, [origin], [0])
     model = Segmentation(offsets, [1 / value if value > 1e-12 else 0.0 for value in deviations], [origin], [count])
     points = model.with_point(customers).select("point")
-    fitted = KMeans(k=clusters, featuresCol="point", seed=seed, maxIter=40, tol=0.01).fit(points)
-    means = [center.tolist() for center in fitted.clusterCenters()]
+    k = min(clusters, distinct_count)
+    means = _k_means(points, k, seed) if k > 1 else [origin]
 
     # Each pass drops the means that attract nobody and seeds one at the worst-served point.
     while True:

@@ -17,8 +17,8 @@ def unstamped(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at")
 
 
-def _recent(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """At least those stored rows whose stamp column is not below that of all the changes.
+def recent_rows(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """At least those stored rows whose stamp column is not below its least value among the changes.
 
     Stamps mostly grow, so on a long history this bound lets Parquet statistics skip nearly every file.
     """
@@ -30,18 +30,21 @@ def _recent(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
 def winning_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Each key's newest change, unless a row at least as new is stored. ``stored`` may hold superseded rows too."""
     stamp = F.struct(*CHANGE_ORDER)
-    rivals = _recent(stored, changes, "updated_at").select(F.col(key).alias("_key"), stamp.alias("_stamp"))
+    rivals = recent_rows(stored, changes, "updated_at").select(F.col(key).alias("_key"), stamp.alias("_stamp"))
     is_outdated = (F.col(key) == F.col("_key")) & (stamp <= F.col("_stamp"))
     return newest_per_key(changes, key).join(rivals, is_outdated, "left_anti")
 
 
 def unseen_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Each change once, and only if its ``update_id`` is not stored yet."""
-    return changes.distinct().join(_recent(stored, changes, "update_id"), "update_id", "left_anti")
+    return changes.distinct().join(recent_rows(stored, changes, "update_id"), "update_id", "left_anti")
 
 
 def pending_batches(feed: DataFrame, applied_up_to: int | None) -> list[int]:
-    """The feed's delivery numbers after the given one, ascending. There is one per delivery, however large."""
+    """The feed's delivery numbers after the given one, ascending. There is one per delivery, however large.
+
+    A delivery has to land whole: rows that join one that was applied already are not looked for.
+    """
     numbers = feed.select("batch_no")
     if applied_up_to is not None:
         numbers = numbers.where(F.col("batch_no") > applied_up_to)

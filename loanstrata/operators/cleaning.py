@@ -6,21 +6,36 @@ and a customer without a province still anchors their loans.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from functools import cache
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.functions.parsing import Parser, is_blank
-from loanstrata.operators.dedup import greatest_per_key
+from loanstrata.functions.parsing import decimal_number, is_blank, iso_date, mixed_date, whole_number
+from loanstrata.operators.dedup import greatest_in_runs, greatest_per_key
+
+
+class ColumnType(NamedTuple):
+    """What a text column becomes, and the parser that gets it there."""
+
+    sql_type: str
+    parse: Callable[[Column], Column]
+
+
+ISO_DATE = ColumnType("DATE", iso_date)
+MIXED_DATE = ColumnType("DATE", mixed_date)
+DECIMAL_NUMBER = ColumnType("DOUBLE", decimal_number)
+WHOLE_NUMBER = ColumnType("INT", whole_number)
 
 
 class Rule(Protocol):
     """A repair of one column, applied after typing. It records what it found in a flag that is never null."""
 
     column: str
+    flag: str
 
     def apply(self, value: Column) -> dict[str, Column]:
         """The columns to replace or add, given the column's typed value."""
@@ -68,15 +83,17 @@ class TableSpec:
 
     A table with a ``parent`` points to it through a column named like the parent's id. With
     ``one_row_per_key`` off, only exact copies are dropped and differing rows of one id all stay.
+    ``ids_in_runs`` says that a parent's rows mostly have consecutive ids; it changes the plan, never a result.
     """
 
     name: str
     columns: tuple[str, ...]
-    parsers: Mapping[str, Parser] = field(default_factory=dict)
+    types: Mapping[str, ColumnType] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     parent: TableSpec | None = None
     feed: str | None = None
     one_row_per_key: bool = True
+    ids_in_runs: bool = False
 
     @property
     def key(self) -> str:
@@ -86,6 +103,12 @@ class TableSpec:
     def raw_schema(self) -> str:
         return ", ".join(f"{column} STRING" for column in self.columns)
 
+    @property
+    def clean_schema(self) -> str:
+        """The columns and types that cleaning gives the table."""
+        typed = [f"{name} {self.types[name].sql_type if name in self.types else 'STRING'}" for name in self.columns]
+        return ", ".join(typed + [f"{rule.flag} BOOLEAN" for rule in self.rules])
+
     def columns_through(self, needed: Collection[str]) -> tuple[str, ...]:
         """The columns from the id up to the last needed one."""
         return self.columns[: 1 + max(map(self.columns.index, needed), default=0)]
@@ -101,7 +124,8 @@ def surviving_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str]) ->
     Columns after the last needed one could only decide between rows that agree in all needed ones,
     so they are neither read nor shuffled.
     """
-    return _keep(greatest_per_key(raw.select(*spec.columns_through(needed)), spec.key), spec, needed)
+    greatest = greatest_in_runs if spec.ids_in_runs else greatest_per_key
+    return _keep(greatest(raw.selectExpr(*spec.columns_through(needed)), spec.key), spec, needed)
 
 
 def identified_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str] | None = None) -> DataFrame:
@@ -109,10 +133,16 @@ def identified_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str] | N
     return surviving_rows(raw.where(F.isnotnull(spec.key)), spec, spec.columns if needed is None else needed)
 
 
+# Columns are immutable and slow to build through the gateway, and incremental jobs need the same ones for every batch.
+@cache
+def _typed(name: str, kind: ColumnType) -> Column:
+    return kind.parse(F.col(name))
+
+
 def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Type those declared columns that are present and apply their rules. Other columns pass through."""
     present = raw.columns
-    rows = raw.withColumns({name: parse(F.col(name)) for name, parse in spec.parsers.items() if name in present})
+    rows = raw.withColumns({name: _typed(name, kind) for name, kind in spec.types.items() if name in present})
     for rule in spec.rules:
         if rule.column in present:
             rows = rows.withColumns(rule.apply(F.col(rule.column)))
@@ -127,4 +157,4 @@ def clean(raw: DataFrame, spec: TableSpec, needed: Collection[str] | None = None
     needed = spec.columns if needed is None else needed
     if spec.one_row_per_key:
         return conform(surviving_rows(raw, spec, needed), spec)
-    return conform(_keep(raw.select(*spec.columns).distinct(), spec, needed), spec)
+    return conform(_keep(raw.selectExpr(*spec.columns).distinct(), spec, needed), spec)

@@ -1,6 +1,6 @@
 """Keeping one row, or a few, per key. An order always decides, so reruns pick the same rows.
 
-All of these reduce each key before the shuffle, so a key with a third of all rows costs no more
+All of these reduce a hot key before the shuffle, so a key with a third of all rows costs no more
 after it than any other.
 """
 
@@ -11,9 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanstrata.operators.skew import summarize_per_key
+
 # The order of changes to one record: the time of the change, then the source's change number.
 CHANGE_ORDER = ("updated_at", "update_id")
 
+# Ids that differ only in this many last characters form a run.
+RUN_CHARACTERS = 2
+
 
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
@@ -33,6 +38,22 @@ def greatest_per_key(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> D
     return _one_per_key(rows, key, order, F.max)
 
 
+def greatest_in_runs(scan: DataFrame, key: str) -> DataFrame:
+    """The rows of ``greatest_per_key`` for a plain scan, with consecutive ids kept side by side.
+
+    Hashing each id would scatter a loan's installments over the whole cluster. Sending whole runs of
+    ids to one task keeps them together, so they collapse before any later shuffle by loan and
+    compress well when stored. Runs only place the rows; ids are still compared in full.
+    """
+    runs = scan.withColumn("_run", F.expr(f"hash(left(`{key}`, length(`{key}`) - {RUN_CHARACTERS}))"))
+    descending = [F.desc(name) for name in scan.columns if name != key] or [F.desc(key)]
+
+    def keep_greatest(rows: DataFrame) -> DataFrame:
+        return top_per_key(rows, ["_run", key], descending, 1, "_place")
+
+    return summarize_per_key(runs, "_run", keep_greatest).drop("_run", "_place")
+
+
 def least_per_key(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> DataFrame:
     """Each key's least row, compared as in ``greatest_per_key``."""
     return _one_per_key(rows, key, order, F.min)
@@ -49,4 +70,4 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], co
     Spark applies a bound of up to 1,000 on ``row_number`` on both sides of the shuffle.
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    return numbered.where(f"`{place}` <= {count:d}")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark's broadcast limit is meant for the columns that are kept, and a lookup keeps about one in three.
+FILE_BYTES_PER_KEPT_BYTE = 3
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of all the files that a frame reads. An input of unknown size counts as huge.
@@ -25,5 +28,13 @@ def fits_in_memory(frame: DataFrame, tasks: int = 1) -> bool:
 
     This is never so where ``spark.sql.autoBroadcastJoinThreshold`` turns broadcasting off.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= limit * tasks
+    return input_bytes(frame) <= _broadcast_limit(frame) * tasks
+
+
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether a frame that has no more rows than its input is small enough to be sent to every executor."""
+    return input_bytes(lookup) <= _broadcast_limit(lookup) * FILE_BYTES_PER_KEPT_BYTE
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

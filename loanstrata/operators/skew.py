@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
+from loanstrata.operators.sizing import can_broadcast, fits_in_memory, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
@@ -95,7 +95,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched parents")
-    if fits_in_memory(parents):
+    if can_broadcast(parents):
         return rows.join(F.broadcast(parents), hot.columns, how)
     # Where each task can hash its share of the parents, the far larger side need not be sorted.
     can_hash = fits_in_memory(parents, shuffle_partitions(parents))
@@ -105,6 +105,13 @@ def lookup_join(
     return rows.join(parents.hint("shuffle_hash") if can_hash else parents, on, how).drop("_salt")
 
 
+def having_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a plain scan that match some row of ``keys`` in its columns. Few keys cost no shuffle."""
+    if can_broadcast(keys):
+        return scan.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup_join(scan, keys.distinct(), HotKeys(scan, *keys.columns), F.struct(*scan.columns), "left_semi")
+
+
 def salted_match(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join of two plain scans in which a key may be hot on either side, or on both."""
     hot_left, hot_right = HotKeys(left, *on), HotKeys(right, *on)
@@ -114,7 +121,7 @@ def salted_match(left: DataFrame, right: DataFrame, on: Sequence[str], left_id:
 
 
 def summarize_per_key(scan: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a chain of aggregations, each grouping by ``key`` and perhaps more, to a plain scan.
+    """Apply a chain of reducing steps, each grouping by ``key`` and perhaps more, to a plain scan.
 
     Ordinary keys are shuffled once for the whole chain. Hot keys take a shuffle per step instead,
     so that they are reduced where they are read and at every step after that.

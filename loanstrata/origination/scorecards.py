@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_open
 from loanstrata.functions.numbers import sums
-from loanstrata.operators.frames import named
+from loanstrata.operators.frames import as_rows, named
+from loanstrata.operators.segments import is_total
 from loanstrata.operators.skew import lookup_join
 from loanstrata.plans.loan_book import open_book
 from loanstrata.plans.metrics import (
     DIMENSIONS,
-    METRICS,
+    MEASURES,
+    all_metrics,
     measure_cells,
     measure_segments,
     silver_arrears,
     silver_cells,
     stacked_metrics,
+    with_figures,
 )
 from loanstrata.plans.silver import Silver
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS
@@ -34,25 +37,20 @@ def cohort_scorecard(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
     """
     cells = silver_cells(Silver.over(spark, data_dir), cutoff)
     flags = {"by_month": "applied_month", "by_product": "product", "by_channel": "channel"}
-    return (
-        cells.cube(*DIMENSIONS)
-        .agg(
-            *[(F.grouping(dimension) == 0).alias(flag) for flag, dimension in flags.items()],
-            *sums(*[column for column in cells.columns if column not in DIMENSIONS]),
-        )
-        .withColumns({metric.value: metric.figure() for metric in METRICS})
-        .select(
-            *flags,
-            *flags.values(),
-            "total_count",
-            "approved_count",
-            "approval_rate",
-            "disbursed_count",
-            "avg_days_to_disbursement",
-            "due_count",
-            "delinquent_count",
-            "delinquency_rate",
-        )
+    groups = cells.cube(*DIMENSIONS).agg(
+        *[(F.grouping(dimension) == 0).alias(flag) for flag, dimension in flags.items()], *sums(*MEASURES)
+    )
+    return with_figures(groups).select(
+        *flags,
+        *flags.values(),
+        "total_count",
+        "approved_count",
+        "approval_rate",
+        "disbursed_count",
+        "avg_days_to_disbursement",
+        "due_count",
+        "delinquent_count",
+        "delinquency_rate",
     )
 
 
@@ -72,6 +70,35 @@ def metrics_by_customer_group(spark: SparkSession, data_dir: str, cutoff: date =
     return stacked_metrics(measure_segments(cells, CUSTOMER_DIMENSIONS, with_total=False))
 
 
+def segment_highlights(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, least_base: int = 30
+) -> DataFrame:
+    """The lowest and the highest product, channel and month of each metric, beside the metric's total.
+
+    Only named segments with a population of ``least_base`` compete, so that stray spellings do not win.
+    """
+    total = F.max(F.when(is_total(), F.col("metric_value"))).over(Window.partitionBy("metric"))
+    segment = F.struct("metric_value", "base_count", "segment_value")
+    ends = [{"extreme": "lowest", "segment": F.min(segment)}, {"extreme": "highest", "segment": F.max(segment)}]
+    return (
+        all_metrics(spark, data_dir, cutoff)
+        .withColumn("total_value", total)
+        .where(~is_total() & (F.col("base_count") >= least_base))
+        .dropna(subset=["segment_value", "metric_value"])
+        .groupBy("metric", "segment_type", "total_value")
+        .agg(as_rows(ends))
+        .select(
+            "metric",
+            "segment_type",
+            "extreme",
+            "segment.segment_value",
+            "segment.base_count",
+            "segment.metric_value",
+            "total_value",
+        )
+    )
+
+
 def application_funnel(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Applications that reached approval, payout, a first payment and full repayment, per cohort and channel."""
     book = open_book(spark, data_dir)

@@ -15,7 +15,7 @@ from loanstrata.functions.parsing import is_blank
 from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.sources.outputs import replace_tables
 from loanstrata.sources.raw import AGENCY_LINES, read_raw
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.workspace import job_folder, materialize
 from loanstrata.tables import APPLICATIONS
 
 # How a line compares with its header.
@@ -100,3 +100,23 @@ def application_file_load(spark: SparkSession, data_dir: str, output_dir: str |
 def agency_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency files whose headers deviate, and how, so that their senders can be told."""
     return check_headers(read_raw(spark, data_dir, AGENCY_LINES))
+
+
+def resent_agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agency files that repeat another line for line, each with the least name that its content has.
+
+    Files are compared by 128 bits combined from the hashes of their numbered lines, which does not
+    need the lines of a file in order or in one place.
+    """
+    line_hashes = (F.xxhash64("line_number", "raw_line"), F.xxhash64("raw_line", "line_number"))
+    files = materialize(
+        read_raw(spark, data_dir, AGENCY_LINES)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("line_count"), F.array(*map(F.bit_xor, line_hashes)).alias("content"))
+    )
+    originals = files.groupBy("content").agg(F.min("file_name").alias("original_file_name"))
+    return (
+        lookup_join(files, originals, HotKeys(files, "content"), "file_name")
+        .where("file_name != original_file_name")
+        .select("file_name", "original_file_name", "line_count")
+    )

@@ -7,6 +7,7 @@ metrics count them. Analyses that join and sum need more: one row per id and amo
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +35,6 @@ class Fact(NamedTuple):
     source: str
     refine: Callable[[Column], Column] | None = None
 
-    def column(self) -> Column:
-        return self.refine(F.col(self.source)) if self.refine else F.col(self.source)
-
 
 def _facts(spec: TableSpec, **refined: Fact) -> dict[str, Fact]:
     return {name: Fact(name) for name in spec.columns[1:]} | refined
@@ -71,10 +69,15 @@ def _sources(spec: TableSpec, columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(FACTS[spec][name].source for name in columns))
 
 
+@cache
+def _fact_column(spec: TableSpec, name: str) -> Column:
+    source, refine = FACTS[spec][name]
+    return (refine(F.col(source)) if refine else F.col(source)).alias(name)
+
+
 def as_facts(raw: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
     """The id and the named columns of the book, derived from raw rows one by one."""
-    typed = conform(raw.select(spec.key, *_sources(spec, columns)), spec)
-    return typed.select(spec.key, *[FACTS[spec][name].column().alias(name) for name in columns])
+    return conform(raw, spec).select(spec.key, *[_fact_column(spec, name) for name in columns])
 
 
 def _own_and_inherited(spec: TableSpec, columns: Sequence[str]) -> tuple[list[str], list[str]]:

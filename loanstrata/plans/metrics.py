@@ -64,6 +64,9 @@ TIME_TO_DISBURSEMENT = Metric(
 DELINQUENCY_RATE = Metric("delinquency_rate", "delinquency_rate", "delinquent_count", "due_count", "due_count", 4)
 METRICS = (APPROVAL_RATE, TIME_TO_DISBURSEMENT, DELINQUENCY_RATE)
 
+# Everything that is summed for them.
+MEASURES = tuple(dict.fromkeys(name for m in METRICS for name in (m.base, m.denominator, m.numerator)))
+
 
 def arrears_per_loan(installments: DataFrame, cutoff: date) -> DataFrame:
     """Due and delinquent installments counted per ``disbursement_id``."""
@@ -136,16 +139,21 @@ def silver_cells(silver: Silver, cutoff: date) -> DataFrame:
     return measure_cells(silver.survivors(APPLICATIONS), disbursements, silver_arrears(silver, cutoff))
 
 
-def stacked_metrics(segments: DataFrame) -> DataFrame:
+def with_figures(measures: DataFrame) -> DataFrame:
+    """Add the value of each of the three metrics to rows of summed measures."""
+    return measures.withColumns({metric.value: metric.figure() for metric in METRICS})
+
+
+def stacked_metrics(segments: DataFrame, *keys: str) -> DataFrame:
     """All three metrics in one long table of ``metric``, segment, ``hit_count``, ``base_count`` and value."""
     figures = as_rows(
         {"metric": m.name, "hit_count": m.hits(), "base_count": F.col(m.base), "metric_value": m.figure()}
         for m in METRICS
     )
     return (
-        segments.select(*SEGMENT_KEY, figures)
+        segments.select(*keys, *SEGMENT_KEY, figures)
         .where(is_total() | (F.col("base_count") > 0))
-        .select("metric", *SEGMENT_KEY, "hit_count", "base_count", "metric_value")
+        .select(*keys, "metric", *SEGMENT_KEY, "hit_count", "base_count", "metric_value")
     )
 
 
@@ -164,7 +172,7 @@ def approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of days from an approved application to its payout."""
     silver = Silver.over(spark, data_dir)
-    approved = silver.survivors(APPLICATIONS).where(has_status(APPROVED))
+    approved = silver.survivors(APPLICATIONS).where(F.col("status") == APPROVED)
     cells = measure_cells(approved, silver.survivors(DISBURSEMENTS, "disbursed_at"))
     return TIME_TO_DISBURSEMENT.table(measure_segments(cells))
 

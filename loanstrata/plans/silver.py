@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.operators.cleaning import TableSpec, clean, conform
-from loanstrata.operators.frames import no_rows, union_all
+from loanstrata.operators.cleaning import TableSpec, clean
+from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
 from loanstrata.operators.skew import HotKeys
 from loanstrata.sources.outputs import read_table, replace_tables
@@ -74,11 +74,6 @@ def _by_name(splits: Mapping[TableSpec, Split]) -> dict[str, DataFrame]:
     return {spec.name: split.clean for spec, split in splits.items()} | quarantines
 
 
-def silver_schema(spark: SparkSession, spec: TableSpec) -> str:
-    """The columns and types that cleaning gives a table."""
-    return ", ".join(f"{name} {kind}" for name, kind in conform(no_rows(spark, spec.raw_schema), spec).dtypes)
-
-
 def _split_by_route(stored: DataFrame) -> Split:
     return Split(*(stored.where(F.col("route") == route).drop("route") for route in ("clean", "quarantine")))
 
@@ -97,8 +92,8 @@ def write_silver(spark: SparkSession, silver: Silver, silver_dir: str) -> dict[s
 
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     """The six tables of a layer stored by ``write_silver``, by name."""
-    schemas = {spec: f"{silver_schema(spark, spec)}, route STRING" for spec in EXTRACTS}
-    return _by_name({spec: _split_by_route(read_table(spark, silver_dir, spec.name, schemas[spec])) for spec in EXTRACTS})
+    stored = {spec: read_table(spark, silver_dir, spec.name, f"{spec.clean_schema}, route STRING") for spec in EXTRACTS}
+    return _by_name({spec: _split_by_route(rows) for spec, rows in stored.items()})
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

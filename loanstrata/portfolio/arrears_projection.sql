@@ -1,16 +1,9 @@
--- uses: roll_rates, loan_snapshot
-WITH RECURSIVE states AS (SELECT unnest(['current', '1-30', '31-60', '61-90', '91+', 'closed']) AS state),
-chances AS MATERIALIZED (
-    SELECT a.state AS source, b.state AS target,
-           coalesce(sum(CASE WHEN to_state = b.state THEN loan_count ELSE 0 END) / sum(loan_count),
-                    (a.state = b.state)::INT) AS chance
-    FROM states a CROSS JOIN states b LEFT JOIN roll_rates ON from_state = a.state
-    GROUP BY a.state, b.state
-),
+-- uses: pooled_roll_rates, loan_snapshot
+WITH RECURSIVE chances AS MATERIALIZED (FROM pooled_roll_rates),
 path (months_ahead, loan_state, expected_loans) AS (
-    SELECT 0, state, count(disbursement_id)::DOUBLE
-    FROM states LEFT JOIN loan_snapshot ON loan_state = state AND state <> 'closed'
-    GROUP BY state
+    SELECT 0, source, count(disbursement_id)::DOUBLE
+    FROM (SELECT DISTINCT source FROM chances) LEFT JOIN loan_snapshot ON loan_state = source AND source <> 'closed'
+    GROUP BY source
     UNION ALL
     SELECT months_ahead + 1, target, sum(expected_loans * chance)
     FROM path JOIN chances ON source = loan_state

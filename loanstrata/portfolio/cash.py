@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.functions.discounting import annual_growth_factor
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_open
-from loanstrata.functions.numbers import sums
+from loanstrata.functions.numbers import sum_or_zero, sums
 from loanstrata.functions.periods import month_start
 from loanstrata.operators.frames import as_rows, named, union_all
 from loanstrata.plans.loan_book import open_book
@@ -47,6 +47,30 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
     )
 
 
+def payment_shortfalls(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Per product and month of payment, the installments settled with less or more money than was due.
+
+    Any payment clears an installment of delinquency, so money missing from it shows nowhere else.
+    """
+    excess = F.col("paid_amount") - F.col("due_amount")
+    return (
+        open_book(spark, data_dir)
+        .installments("product", "due_amount", "paid_at", "paid_amount")
+        .where(~is_open(cutoff))
+        .groupBy("product", month_start("paid_at").alias("paid_month"))
+        .agg(
+            *named(
+                payment_count=F.count("*"),
+                unreadable_count=F.count_if(F.isnull(excess)),
+                short_count=F.count_if(excess < 0),
+                short_amount=sum_or_zero(F.when(excess < 0, -excess)),
+                excess_count=F.count_if(excess > 0),
+                excess_amount=sum_or_zero(F.when(excess > 0, excess)),
+            )
+        )
+    )
+
+
 def effective_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's true yearly cost, solved from its payout and schedule, beside the stated flat rate.
 

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanstrata.functions.lending import CLOSED, DEFAULT_CUTOFF, OPEN_STATES, arrears_state, oldest_open_due_date
+from loanstrata.functions.lending import (
+    CLOSED,
+    DEFAULT_CUTOFF,
+    OPEN_STATES,
+    WORST_BUCKET,
+    arrears_state,
+    oldest_open_due_date,
+)
+from loanstrata.functions.numbers import sums
 from loanstrata.functions.periods import shift_months
 from loanstrata.operators.frames import as_rows, constant_rows
 from loanstrata.plans.loan_book import LoanBook, open_book
+from loanstrata.portfolio.positions import loan_positions
 
 DEFAULT_YEAR = 2025
 PROJECTED_STATES = (*OPEN_STATES, CLOSED)
@@ -62,28 +72,71 @@ def roll_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) ->
     )
 
 
-def transition_matrix(moves: np.ndarray) -> np.ndarray:
-    """Each state's chances of being in each state a month later. A state never seen to move keeps its loans."""
-    totals = moves.sum(axis=1, keepdims=True)
-    return np.divide(moves, totals, out=np.eye(len(moves)), where=totals > 0)
+class LoanChain(NamedTuple):
+    """A Markov chain over ``PROJECTED_STATES``: the open loans in each, and where they go in a month."""
 
+    loans: np.ndarray
+    chances: np.ndarray
 
-def arrears_projection(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, year: int = DEFAULT_YEAR, months: int = 36
-) -> DataFrame:
-    """The loans open at the cutoff, run month by month through the year's pooled roll rates as a Markov chain."""
+    def loans_after(self, months: int) -> np.ndarray:
+        return self.loans @ np.linalg.matrix_power(self.chances, months)
+
+    def chances_of_reaching(self, state: str, months: int) -> np.ndarray:
+        """From each state, the chance of being in the given one at least once within that many months."""
+        target = PROJECTED_STATES.index(state)
+        absorbing = self.chances.copy()
+        absorbing[target] = np.eye(len(absorbing))[target]
+        return np.linalg.matrix_power(absorbing, months)[:, target]
+
+
+def observe_chain(book: LoanBook, cutoff: date, year: int) -> LoanChain:
+    """The loans open at the cutoff with the year's pooled roll rates. A state never seen to move keeps its loans."""
     # A step of no length counts the loans per state at the cutoff, in the same pass as the moves.
-    steps = count_moves(open_book(spark, data_dir), [*month_end_steps(year), (cutoff, cutoff)])
+    steps = count_moves(book, [*month_end_steps(year), (cutoff, cutoff)])
     pooled = steps.groupBy(F.expr("from_day < to_day"), "from_state", "to_state").sum("loan_count")
 
     # What is left of the data is two counts per pair of the six states.
     standing, moved = np.zeros((2, len(PROJECTED_STATES), len(PROJECTED_STATES)))
     for is_move, from_state, to_state, count in pooled.collect():
         (moved if is_move else standing)[PROJECTED_STATES.index(from_state), PROJECTED_STATES.index(to_state)] = count
-    loans, chances = standing.diagonal(), transition_matrix(moved)
+    totals = moved.sum(axis=1, keepdims=True)
+    return LoanChain(standing.diagonal(), np.divide(moved, totals, out=np.eye(len(moved)), where=totals > 0))
+
+
+def arrears_projection(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, year: int = DEFAULT_YEAR, months: int = 36
+) -> DataFrame:
+    """The loans open at the cutoff, run month by month through the year's pooled roll rates as a Markov chain."""
+    chain = observe_chain(open_book(spark, data_dir), cutoff, year)
     projection = [
         {"months_ahead": ahead, "loan_state": state, "expected_loans": expected}
         for ahead in range(months + 1)
-        for state, expected in zip(PROJECTED_STATES, loans @ np.linalg.matrix_power(chances, ahead))
+        for state, expected in zip(PROJECTED_STATES, chain.loans_after(ahead))
     ]
     return constant_rows(spark, projection, "months_ahead INT, loan_state STRING, expected_loans DOUBLE")
+
+
+def expected_credit_loss(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    year: int = DEFAULT_YEAR,
+    months: int = 12,
+    loss_share: float = 0.6,
+) -> DataFrame:
+    """The provision per product and arrears bucket: open balance times chance of default times the share lost.
+
+    A loan defaults if it reaches the worst bucket within ``months`` under the year's roll rates. The
+    tables record no recoveries, so ``loss_share`` is an assumption for the caller to set.
+    """
+    book = open_book(spark, data_dir)
+    chances = observe_chain(book, cutoff, year).chances_of_reaching(WORST_BUCKET, months)
+    by_state = F.map_from_arrays(F.lit(list(PROJECTED_STATES)), F.lit(chances.tolist()))
+    return (
+        loan_positions(book, cutoff, "product")
+        .where(F.col("loan_state").isin(*OPEN_STATES))
+        .groupBy("product", "loan_state")
+        .agg(F.count("*").alias("loan_count"), *sums("open_amount"))
+        .withColumn("default_chance", by_state[F.col("loan_state")])
+        .withColumn("expected_loss", F.col("open_amount") * F.col("default_chance") * loss_share)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -23,17 +24,31 @@ QUERY_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# On one machine tasks are cheap, and Spark's least sizes would leave most cores idle on small tables.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    ``QUERY_DEFAULTS`` fill in only what neither ``settings`` nor the cluster's configuration sets.
+    The defaults fill in only what neither ``settings`` nor the cluster's configuration sets.
     """
     conf = SparkConf().setAppName("loanstrata").setAll({**STARTUP_SETTINGS, **(settings or {})}.items())
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for name, value in QUERY_DEFAULTS.items():
+    defaults = dict(QUERY_DEFAULTS)
+    if is_local(spark):
+        defaults |= {**LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

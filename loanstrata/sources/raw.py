@@ -25,8 +25,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_raw(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One raw table as a stream that picks up new files. ``options`` go to Spark's file source."""
+def stream_raw(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One raw table as a stream that picks up new files; ``files_per_batch`` cuts a backlog into micro-batches."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # Given a pattern, the file source accepts a single file as well as a folder.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{folder}/{{{name}}}.parquet")

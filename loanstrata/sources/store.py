@@ -11,9 +11,9 @@ come apart from the record of having applied it. Nothing is deleted here; see ``
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanstrata.operators.frames import no_rows
+from loanstrata.operators.skew import having_keys
 from loanstrata.sources.files import Folder
 
 # A table with this many parts is compacted before the next one is added.
@@ -29,8 +30,6 @@ MOST_PARTS = 12
 
 _SEQUENCE = "_sequence"
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -74,13 +73,19 @@ class TableStore:
             if self.progress.setdefault(name, value) != value:
                 raise ValueError(f"{self.folder} was built with {name} {self.progress[name]}, not {value}")
 
-    def read(self, table: StoredTable, narrow: Narrowing | None = None) -> DataFrame:
+    def snapshot(self) -> TableStore:
+        """A copy for reading the tables as they are now, whatever is written to this store afterwards."""
+        frozen = copy.copy(self)
+        frozen._parts = dict(self._parts)
+        return frozen
+
+    def read(self, table: StoredTable, having: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 
-        ``narrow`` may filter or semi-join the rows. It runs before superseded rows are removed, so
-        that only the rows it keeps take part in that step.
+        With ``having``, only the rows that match one of its rows in its columns. They are picked
+        before superseded rows are removed, so a small batch never shuffles a large table.
         """
-        return self._current_rows(table, self._parts.get(table.name, []), narrow)
+        return self._current_rows(table, self._parts.get(table.name, []), having)
 
     def read_all_versions(self, table: StoredTable) -> DataFrame:
         """A plain scan that may include superseded rows: enough to learn which keys exist."""
@@ -117,10 +122,10 @@ class TableStore:
             return no_rows(self.spark, table.part_schema)
         return self.spark.read.schema(table.part_schema).parquet(*[f"{self.folder}/{table.name}/{p}" for p in parts])
 
-    def _current_rows(self, table: StoredTable, parts: list[str], narrow: Narrowing | None = None) -> DataFrame:
+    def _current_rows(self, table: StoredTable, parts: list[str], having: DataFrame | None = None) -> DataFrame:
         rows = self._scan(table, parts)
-        if narrow:
-            rows = narrow(rows)
+        if having is not None:
+            rows = having_keys(rows, having)
         if table.key and len(parts) > 1:
             changed = self._scan(table, parts[1:]).selectExpr(*[f"{n} AS _new{n}" for n in (*table.key, _SEQUENCE)])
             superseded = [f"{name} <=> _new{name}" for name in table.key] + [f"{_SEQUENCE} < _new{_SEQUENCE}"]

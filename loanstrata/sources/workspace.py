@@ -6,12 +6,13 @@ session without that setting falls back to a temporary folder.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     known = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or known
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="loanstrata-")
     if known is None:

@@ -12,28 +12,31 @@ from loanstrata.operators.cleaning import conform
 from loanstrata.plans.agency_files import BROKEN, parse_lines
 from loanstrata.sources.raw import AGENCY_LINES, SCHEMAS, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder, materialize
-from loanstrata.streaming.applications import CLEAN_APPLICATION_SCHEMA
+from loanstrata.sources.workspace import job_folder
 from loanstrata.streaming.sink import drain_stream
 from loanstrata.tables import APPLICATIONS
 
 # Copies are recognised by their raw text, which is therefore kept beside the typed values.
-AGENCY_APPLICATIONS = StoredTable("applications", f"{CLEAN_APPLICATION_SCHEMA}, raw STRUCT<{APPLICATIONS.raw_schema}>")
+AGENCY_APPLICATIONS = StoredTable("applications", f"{APPLICATIONS.clean_schema}, raw STRUCT<{APPLICATIONS.raw_schema}>")
 BROKEN_LINES = StoredTable("broken_lines", SCHEMAS[AGENCY_LINES], key=("file_name", "line_number"))
+_PARSED_LINES = StoredTable("parsed_lines", f"{SCHEMAS[AGENCY_LINES]}, {APPLICATIONS.raw_schema}, shape STRING")
 
 
 def ingest_files(store: TableStore, lines: DataFrame) -> None:
     """Append the applications not stored yet and quarantine the broken lines. Each file has to be whole."""
-    parsed = materialize(parse_lines(lines))
+    parsed = store.replace(_PARSED_LINES, parse_lines(lines))
     is_broken = F.col("shape") == BROKEN
-    sent = parsed.where(~is_broken).select(*APPLICATIONS.columns).distinct().withColumn("raw", F.struct("*"))
-    fresh = sent.join(store.read(AGENCY_APPLICATIONS).select("raw"), "raw", "left_anti")
+    sent = parsed.where(~is_broken).select(F.struct(*APPLICATIONS.columns).alias("raw"))
+    known = store.read(AGENCY_APPLICATIONS, having=sent)
+    fresh = sent.distinct().join(known, "raw", "left_anti").select("raw.*", "raw")
     outputs = {AGENCY_APPLICATIONS: conform(fresh, APPLICATIONS), BROKEN_LINES: parsed.where(is_broken)}
     run_together(store.spark, [partial(store.add, table, rows) for table, rows in outputs.items()])
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream agency files into a table of clean applications in which every distinct row appears once."""
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
-    drain_stream(stream_raw(spark, data_dir, AGENCY_LINES), store, ingest_files)
+    drain_stream(stream_raw(spark, data_dir, AGENCY_LINES, files_per_batch), store, ingest_files)
     return store.read(AGENCY_APPLICATIONS).drop("raw")

@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.functions.lending import APPROVED, PENDING, REJECTED, has_status
-from loanstrata.functions.numbers import sums
+from loanstrata.functions.numbers import negated, sums
 from loanstrata.operators.changes import STAMP_SCHEMA, unseen_changes, winning_changes
 from loanstrata.operators.cleaning import conform
 from loanstrata.operators.dedup import CHANGE_ORDER
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY
-from loanstrata.operators.skew import lookup_join
 from loanstrata.operators.timeline import Timeline
-from loanstrata.plans.metrics import APPROVAL_RATE, DIMENSIONS, measure_cells, measure_segments
+from loanstrata.plans.metrics import APPROVAL_RATE, measure_cells, measure_segments
 from loanstrata.sources.raw import stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.streaming.sink import BatchHandler, drain_stream
 from loanstrata.tables import APPLICATIONS
 
-CLEAN_APPLICATION_SCHEMA = (
-    "application_id STRING, customer_id STRING, applied_at DATE, product STRING, channel STRING, "
-    "requested_amount DOUBLE, term_months INT, credit_score INT, status STRING, is_requested_amount_invalid BOOLEAN"
-)
-
-CURRENT_APPLICATIONS = StoredTable("applications", f"{CLEAN_APPLICATION_SCHEMA}, {STAMP_SCHEMA}", ("application_id",))
+CURRENT_APPLICATIONS = StoredTable("applications", f"{APPLICATIONS.clean_schema}, {STAMP_SCHEMA}", ("application_id",))
 APPROVAL_SEGMENTS = StoredTable(
     "approval_rate",
     "segment_type STRING, segment_value STRING, approved_count BIGINT, total_count BIGINT, approval_rate DOUBLE",
@@ -55,11 +49,10 @@ def upsert_applications(store: TableStore, changes: DataFrame) -> DataFrame:
 
 def update_approval_rate(store: TableStore, changes: DataFrame) -> None:
     """Withdraw what the replaced rows contributed to the stored metric and add the rows that replace them."""
-    before = store.read(CURRENT_APPLICATIONS)
+    before = store.snapshot()
     written = upsert_applications(store, changes)
-    withdrawn = measure_cells(before.join(written, "application_id", "left_semi")).selectExpr(
-        *DIMENSIONS, "-total_count AS total_count", "-approved_count AS approved_count"
-    )
+    replaced = before.read(CURRENT_APPLICATIONS, having=written.select("application_id"))
+    withdrawn = measure_cells(replaced).withColumns(negated("total_count", "approved_count"))
     shifts = measure_segments(union_all([measure_cells(written), withdrawn]))
     segments = union_all([store.read(APPROVAL_SEGMENTS), shifts]).groupBy(*SEGMENT_KEY)
     store.replace(APPROVAL_SEGMENTS, APPROVAL_RATE.table(segments.agg(*sums("total_count", "approved_count"))))
@@ -87,12 +80,10 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
     """Record new PENDING rows and work out their customers' bursts again, since a late row can join two."""
     pending = changes.where(has_status(PENDING) & F.isnotnull("customer_id"))
     arrived = pending.select("customer_id", "application_id", *CHANGE_ORDER)
-    touched = store.add(OPENINGS, unseen_changes(arrived, store.read(OPENINGS))).select("customer_id").distinct()
+    touched = store.add(OPENINGS, unseen_changes(arrived, store.read(OPENINGS))).select("customer_id")
 
-    openings = store.read(OPENINGS)
-    timeline = Timeline(openings, "customer_id", CHANGE_ORDER)
-    rows = lookup_join(openings, touched, timeline.hot, "update_id", "left_semi")
-    rows = timeline.scan(rows, last_before={"previous_at": F.col("updated_at")})
+    timeline = Timeline(store.read(OPENINGS), "customer_id", CHANGE_ORDER)
+    rows = timeline.scan(store.read(OPENINGS, having=touched), last_before={"previous_at": F.col("updated_at")})
     starts = F.expr(f"if(updated_at - previous_at <= INTERVAL '{BURST_GAP_HOURS}' HOUR, 0, 1)")
     bursts = (
         timeline.scan(rows, sum_before={"bursts_before": starts})
@@ -109,27 +100,37 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
     store.add(BURSTS, bursts.where("application_count >= 2"))
 
 
-def _drain(spark: SparkSession, data_dir: str, output_dir: str | None, handle: BatchHandler) -> TableStore:
+def _drain(
+    handle: BatchHandler, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int | None
+) -> TableStore:
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
-    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed), store, handle)
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, handle)
     return store
 
 
-def stream_application_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_application_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the feed into a clean, typed table of each application's newest state."""
-    return _drain(spark, data_dir, output_dir, upsert_applications).read(CURRENT_APPLICATIONS)
+    return _drain(upsert_applications, spark, data_dir, output_dir, files_per_batch).read(CURRENT_APPLICATIONS)
 
 
-def stream_approval_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_approval_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the feed into an approval rate per segment that follows decisions and corrections."""
-    return _drain(spark, data_dir, output_dir, update_approval_rate).read(APPROVAL_SEGMENTS)
+    return _drain(update_approval_rate, spark, data_dir, output_dir, files_per_batch).read(APPROVAL_SEGMENTS)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the feed into daily counts of copies, invalid amounts, unreadable dates and unknown statuses."""
-    return _drain(spark, data_dir, output_dir, update_feed_quality).read(DAILY_QUALITY)
+    return _drain(update_feed_quality, spark, data_dir, output_dir, files_per_batch).read(DAILY_QUALITY)
 
 
-def stream_application_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_application_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the feed into the periods in which a customer opened several applications in quick succession."""
-    return _drain(spark, data_dir, output_dir, update_bursts).read(BURSTS)
+    return _drain(update_bursts, spark, data_dir, output_dir, files_per_batch).read(BURSTS)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import is_delinquent, is_due
+from loanstrata.functions.numbers import sum_or_zero, sums
 from loanstrata.operators.changes import STAMP_SCHEMA, unseen_changes, unstamped, winning_changes
 from loanstrata.operators.cleaning import conform, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.integrity import REASON, check_parents
-from loanstrata.operators.skew import HotKeys, lookup_join
+from loanstrata.operators.skew import HotKeys
 from loanstrata.sources.raw import RawTables, read_raw, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder, materialize
@@ -26,10 +27,7 @@ from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, INSTALLMENTS
 # The day on which live arrears are reported unless the caller names another.
 LIVE_CUTOFF = date(2026, 3, 14)
 
-_CHANGE_SCHEMA = (
-    f"{STAMP_SCHEMA}, installment_id STRING, disbursement_id STRING, installment_number STRING, due_date DATE, "
-    "due_amount DOUBLE, paid_at DATE, paid_amount DOUBLE, is_paid BOOLEAN"
-)
+_CHANGE_SCHEMA = f"{STAMP_SCHEMA}, {INSTALLMENTS.clean_schema}"
 STANDING_LOANS = StoredTable("standing_loans", f"disbursement_id STRING, {REASON} STRING")
 CLEAN_CHANGES = StoredTable("clean", _CHANGE_SCHEMA)
 QUARANTINED_CHANGES = StoredTable("quarantine", f"{_CHANGE_SCHEMA}, {REASON} STRING")
@@ -39,6 +37,10 @@ CURRENT_INSTALLMENTS = StoredTable(
     f"installment_id STRING, disbursement_id STRING, due_date DATE, paid_at DATE, {STAMP_SCHEMA}",
     key=("installment_id",),
 )
+# Signed entries that sum to a loan's installments. ``open_since`` is the due date of delinquent ones, else null.
+LOAN_ENTRIES = StoredTable(
+    "loan_entries", "disbursement_id STRING, open_since DATE, installment_count BIGINT, due_count BIGINT"
+)
 # A loan that has lost all its installments stays, with an installment_count of 0.
 LOAN_ARREARS = StoredTable(
     "loan_arrears",
@@ -60,13 +62,15 @@ def route_installments(store: TableStore, changes: DataFrame) -> None:
     """Append each first-seen change to the clean output or, with its reason, to the quarantine."""
     seen = union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)])
     fresh = conform(unseen_changes(changes, seen), INSTALLMENTS)
-    hot = HotKeys(changes, "disbursement_id")
-    checked = materialize(check_parents(fresh, store.read(STANDING_LOANS), hot, "update_id"))
+    loans = store.read(STANDING_LOANS, having=changes.select("disbursement_id"))
+    checked = materialize(check_parents(fresh, loans, HotKeys(changes, "disbursement_id"), "update_id"))
     routes = {CLEAN_CHANGES: F.isnull(REASON), QUARANTINED_CHANGES: F.isnotnull(REASON)}
     run_together(store.spark, [partial(store.add, table, checked.where(taken)) for table, taken in routes.items()])
 
 
-def stream_installment_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_installment_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream installment changes past the stored payouts, and list every change with the route it took.
 
     The payouts are brought up to date at the start of each run. A change is routed once, on arrival.
@@ -74,7 +78,7 @@ def stream_installment_quarantine(spark: SparkSession, data_dir: str, output_dir
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
     store.replace(STANDING_LOANS, standing_loans(RawTables(spark, data_dir)))
     store.commit()
-    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), store, route_installments)
+    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed, files_per_batch), store, route_installments)
     return union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)]).select(
         "update_id",
         "installment_id",
@@ -86,19 +90,22 @@ def stream_installment_quarantine(spark: SparkSession, data_dir: str, output_dir
     )
 
 
-def _arrears(installments: DataFrame, cutoff: date) -> DataFrame:
-    delinquent = is_delinquent(cutoff)
+def _entries(installments: DataFrame, cutoff: date) -> DataFrame:
+    """``LOAN_ENTRIES`` for installments that each carry a ``sign``: 1 to add it, -1 to withdraw it."""
     return (
         installments.where("disbursement_id IS NOT NULL")
-        .groupBy("disbursement_id")
-        .agg(
-            *named(
-                installment_count=F.count("installment_id"),
-                due_count=F.count_if(is_due(cutoff)),
-                delinquent_count=F.count_if(delinquent),
-                oldest_open_due_date=F.min(F.when(delinquent, F.col("due_date"))),
-            )
-        )
+        .groupBy("disbursement_id", F.when(is_delinquent(cutoff), F.col("due_date")).alias("open_since"))
+        .agg(*named(installment_count=F.sum("sign"), due_count=sum_or_zero(F.when(is_due(cutoff), F.col("sign")))))
+    )
+
+
+def _arrears(entries: DataFrame) -> DataFrame:
+    """``LOAN_ARREARS`` from all entries of some loans. A due date whose entries cancel out is no longer open."""
+    net = entries.groupBy("disbursement_id", "open_since").agg(*sums("installment_count", "due_count"))
+    return net.groupBy("disbursement_id").agg(
+        *sums("installment_count", "due_count"),
+        F.expr("sum(if(open_since IS NULL, 0, installment_count)) AS delinquent_count"),
+        F.expr("min(open_since) FILTER (WHERE installment_count > 0) AS oldest_open_due_date"),
     )
 
 
@@ -107,29 +114,32 @@ def start_loan_arrears(store: TableStore, extract: DataFrame, cutoff: date) -> N
     store.require(cutoff=str(cutoff))
     if store.is_new:
         survivors = identified_rows(extract, INSTALLMENTS, ["disbursement_id", "due_date", "paid_at"])
-        rows = unstamped(conform(survivors, INSTALLMENTS))
-        store.replace(LOAN_ARREARS, _arrears(store.replace(CURRENT_INSTALLMENTS, rows), cutoff))
+        stored = store.replace(CURRENT_INSTALLMENTS, unstamped(conform(survivors, INSTALLMENTS)))
+        entries = store.replace(LOAN_ENTRIES, _entries(stored.withColumn("sign", F.lit(1)), cutoff))
+        store.replace(LOAN_ARREARS, _arrears(entries))
         store.commit()
 
 
 def update_loan_arrears(store: TableStore, changes: DataFrame) -> None:
-    """Merge the changes, then recount the loans that gained, lost or changed an installment."""
-    stored = store.read_all_versions(CURRENT_INSTALLMENTS)
-    winners = conform(winning_changes(changes, stored, "installment_id"), INSTALLMENTS)
-    written = store.add(CURRENT_INSTALLMENTS, winners)
-    earlier = stored.join(written, "installment_id", "left_semi")
-    touched = union_all([written, earlier]).select("disbursement_id").distinct()
-
-    hot = HotKeys(store.read_all_versions(CURRENT_INSTALLMENTS), "disbursement_id")
-    installments = store.read(CURRENT_INSTALLMENTS, lambda rows: lookup_join(rows, touched, hot, "installment_id"))
-    store.add(LOAN_ARREARS, _arrears(union_all([installments, touched]), date.fromisoformat(store.progress["cutoff"])))
+    """Merge the changes and enter their effect on each loan. Not even a pooled loan's schedule is counted again."""
+    before = store.snapshot()
+    winners = winning_changes(changes, before.read_all_versions(CURRENT_INSTALLMENTS), "installment_id")
+    written = store.add(CURRENT_INSTALLMENTS, conform(winners, INSTALLMENTS))
+    replaced = before.read(CURRENT_INSTALLMENTS, having=written.select("installment_id"))
+    signed = union_all([written.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+    entered = store.add(LOAN_ENTRIES, _entries(signed, date.fromisoformat(store.progress["cutoff"])))
+    store.add(LOAN_ARREARS, _arrears(store.read(LOAN_ENTRIES, having=entered.select("disbursement_id"))))
 
 
 def stream_loan_arrears(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LIVE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff: date = LIVE_CUTOFF,
 ) -> DataFrame:
     """Stream payments, bounced payments and new schedules into each loan's arrears at the cutoff."""
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
     start_loan_arrears(store, read_raw(spark, data_dir, INSTALLMENTS.name), cutoff)
-    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed), store, update_loan_arrears)
+    drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed, files_per_batch), store, update_loan_arrears)
     return store.read(LOAN_ARREARS).where("installment_count > 0")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import APPROVED
 from loanstrata.functions.periods import time_slot, whole_seconds_between
-from loanstrata.operators.changes import STAMP_SCHEMA, unseen_changes
+from loanstrata.operators.changes import STAMP_SCHEMA, recent_rows, unseen_changes
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.skew import salted_match
 from loanstrata.sources.raw import stream_raw
@@ -55,15 +58,26 @@ def _pairs(approvals: DataFrame, payouts: DataFrame) -> DataFrame:
 
 def match_payouts(store: TableStore, events: DataFrame) -> None:
     """Store the first-seen events and append exactly the pairs in which at least one side is new."""
-    old_approvals, old_payouts = store.read(APPROVALS), store.read(PAYOUTS)
-    new_approvals = store.add(APPROVALS, unseen_changes(events.where("NOT is_payout"), old_approvals))
-    new_payouts = store.add(PAYOUTS, unseen_changes(events.where("is_payout"), old_payouts))
-    store.add(MATCHES, union_all([_pairs(new_approvals, store.read(PAYOUTS)), _pairs(old_approvals, new_payouts)]))
+    old_approvals = store.read(APPROVALS)
+
+    def keep_unseen(table: StoredTable, condition: str) -> DataFrame:
+        return store.add(table, unseen_changes(events.where(condition), store.read(table)))
+
+    new_approvals, new_payouts = run_together(
+        store.spark, [partial(keep_unseen, APPROVALS, "NOT is_payout"), partial(keep_unseen, PAYOUTS, "is_payout")]
+    )
+    # Stored events too old to pair with any new one are not read.
+    payouts = recent_rows(store.read(PAYOUTS), new_approvals, "updated_at")
+    earliest = new_payouts.selectExpr(f"updated_at - INTERVAL '{MATCH_DAYS}' DAY AS updated_at")
+    approvals = recent_rows(old_approvals, earliest, "updated_at")
+    store.add(MATCHES, union_all([_pairs(new_approvals, payouts), _pairs(approvals, new_payouts)]))
 
 
-def stream_disbursement_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_disbursement_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream both feeds into the pairs of an approval and a payout that followed it, with the wait between."""
-    events = approvals_and_payouts(*(stream_raw(spark, data_dir, spec.feed) for spec in (APPLICATIONS, DISBURSEMENTS)))
+    feeds = (stream_raw(spark, data_dir, spec.feed, files_per_batch) for spec in (APPLICATIONS, DISBURSEMENTS))
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
-    drain_stream(events, store, match_payouts)
+    drain_stream(approvals_and_payouts(*feeds), store, match_payouts)
     return store.read(MATCHES)

@@ -7,6 +7,7 @@ salted, and it takes no executor memory between micro-batches.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanstrata.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[TableStore, DataFrame], object]
 
 
@@ -24,6 +27,8 @@ def start_stream(stream: DataFrame, store: TableStore, handle: BatchHandler, **t
     After a stop Spark replays the last micro-batch; if that had been committed it is skipped. A
     restart needs a newly opened ``store``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
     """
+    # Another job would take this one's offsets for its own and skip those rows.
+    store.require(handler=handle.__name__)
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again if the offsets are lost; skipping by id would then lose rows.
@@ -31,6 +36,7 @@ def start_stream(stream: DataFrame, store: TableStore, handle: BatchHandler, **t
         if batch_id > store.progress.get("batch_id", -1):
             handle(store, rows)
             store.commit(batch_id=batch_id)
+            log.info("committed micro-batch %s to %s", batch_id, store.folder)
 
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{store.folder}/_offsets")
     return (writer.trigger(**trigger) if trigger else writer).start()

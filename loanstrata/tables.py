@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from loanstrata.functions.parsing import decimal_number, iso_date, mixed_date, whole_number
-from loanstrata.operators.cleaning import FlagPresent, ImputeBlank, NullNegative, TableSpec
+from loanstrata.operators.cleaning import (
+    DECIMAL_NUMBER,
+    ISO_DATE,
+    MIXED_DATE,
+    WHOLE_NUMBER,
+    FlagPresent,
+    ImputeBlank,
+    NullNegative,
+    TableSpec,
+)
 
 # What stands in for a missing province.
 UNKNOWN_PROVINCE = "UNKNOWN"
@@ -11,7 +19,7 @@ UNKNOWN_PROVINCE = "UNKNOWN"
 CUSTOMERS = TableSpec(
     name="customers",
     columns=("customer_id", "created_at", "birth_date", "province", "segment"),
-    parsers={"created_at": iso_date, "birth_date": iso_date},
+    types={"created_at": ISO_DATE, "birth_date": ISO_DATE},
     rules=(ImputeBlank("province", UNKNOWN_PROVINCE, flag="is_province_imputed"),),
     feed="customer_updates",
 )
@@ -29,11 +37,11 @@ APPLICATIONS = TableSpec(
         "credit_score",
         "status",
     ),
-    parsers={
-        "applied_at": iso_date,
-        "requested_amount": decimal_number,
-        "term_months": whole_number,
-        "credit_score": whole_number,
+    types={
+        "applied_at": ISO_DATE,
+        "requested_amount": DECIMAL_NUMBER,
+        "term_months": WHOLE_NUMBER,
+        "credit_score": WHOLE_NUMBER,
     },
     rules=(NullNegative("requested_amount", flag="is_requested_amount_invalid"),),
     parent=CUSTOMERS,
@@ -51,11 +59,11 @@ DISBURSEMENTS = TableSpec(
         "annual_interest_rate",
         "term_months",
     ),
-    parsers={
-        "disbursed_at": mixed_date,
-        "disbursed_amount": decimal_number,
-        "annual_interest_rate": decimal_number,
-        "term_months": whole_number,
+    types={
+        "disbursed_at": MIXED_DATE,
+        "disbursed_amount": DECIMAL_NUMBER,
+        "annual_interest_rate": DECIMAL_NUMBER,
+        "term_months": WHOLE_NUMBER,
     },
     parent=APPLICATIONS,
     feed="disbursement_updates",
@@ -72,10 +80,11 @@ INSTALLMENTS = TableSpec(
         "paid_at",
         "paid_amount",
     ),
-    parsers={"due_date": iso_date, "due_amount": decimal_number, "paid_at": iso_date, "paid_amount": decimal_number},
+    types={"due_date": ISO_DATE, "due_amount": DECIMAL_NUMBER, "paid_at": ISO_DATE, "paid_amount": DECIMAL_NUMBER},
     rules=(FlagPresent("paid_at", flag="is_paid"),),
     parent=DISBURSEMENTS,
     feed="installment_updates",
+    ids_in_runs=True,
 )
 
 # Parents come before their children.

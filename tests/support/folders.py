@@ -1,4 +1,4 @@
-"""Writing small raw tables into a data folder."""
+"""Small tables for the tests, as frames or as the raw tables of a data folder."""
 
 from __future__ import annotations
 
@@ -8,21 +8,39 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from loanstrata.sources.raw import SCHEMAS
 
-_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "INT": pa.int32(), "TIMESTAMP_NTZ": pa.timestamp("us")}
+_TYPES = {
+    "STRING": pa.string(),
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "DATE": pa.date32(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+}
 
 Record = Mapping[str, object] | Sequence[object]
 
 
-def add_file(folder: Path | str, table: str, records: Iterable[Record]) -> None:
-    """Add one file to a table. A record is a tuple in column order or a dict; absent values are null."""
-    schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", ")))
+def _table(records: Iterable[Record], columns: str) -> pa.Table:
+    schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, columns.split(", ")))
     rows = [record if isinstance(record, Mapping) else dict(zip(schema.names, record)) for record in records]
+    return pa.Table.from_pylist(rows, schema)
+
+
+def frame(spark: SparkSession, records: Iterable[Record], columns: str) -> DataFrame:
+    """A record is a tuple in column order or a dict; absent values are null."""
+    return spark.createDataFrame(_table(records, columns), columns)
+
+
+def add_file(folder: Path | str, table: str, records: Iterable[Record]) -> None:
+    """Add one file to a raw table. Records are given as for ``frame``."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_table(records, SCHEMAS[table]), path / f"{uuid.uuid4().hex}.parquet")
 
 
 def data_folder(folder: Path, **tables: Iterable[Record]) -> str:

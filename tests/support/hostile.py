@@ -1,7 +1,7 @@
 """A small lender whose data is as bad as the schemas allow. Every value here is made up for the tests.
 
 Ids are drawn from small ranges, so that copies, conflicts and orphans are the rule. One customer,
-one application, one loan and one agency file are large enough to be treated as hot keys.
+one application, one loan, one installment and one agency file are large enough to be treated as hot keys.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ EDGE_DATES = ["2026-01-14", "2026-01-15", "2026-01-16", "2025-12-16", "2025-12-3
 ODD_AMOUNTS = [None, "", " ", "0", "-0", "-12.5", " 75.25 ", "1.250E+04", "1250,00", "NaN", "nan", "Infinity",
                "-Infinity", "+Infinity", "inf", "1d", "0x1p3", "\t5", "5\n", ".5", "5.", "+7", "1e", "1 2", "n/a"]
 ODD_INTEGERS = [None, "", "12.7", " 12 ", "+6", "-1", "0", "007", "2147483647", "2147483648", "1e1", "\t9", "tbd"]
-ODD_LABELS = [None, "", "  ", " ", "ALL", "UNKNOWN", "cash ", "Río", "Río", 'a, "b" \\', "two\nlines",
-              "￮", "\U0001f4b0", "#1"]
-ODD_LINES = ["", "   ", "\r", " \r", "\r\r", ",", '"', '""', 'a"b', '"a"b', '"a""', '"a" ,b', "﻿x,y", '"a\nb",c']
+ODD_LABELS = [None, "", "  ", "\u00a0", "ALL", "UNKNOWN", "cash ", "R\u00edo", "Ri\u0301o", 'a, "b" \\', "two\nlines",
+              "\uffee", "\U0001f4b0", "#1"]
+ODD_LINES = ["", "   ", "\r", " \r", "\r\r", ",", '"', '""', 'a"b', '"a"b', '"a""', '"a" ,b', "\ufeffx,y", '"a\nb",c']
 
 
 class HostileLender:
@@ -34,7 +34,7 @@ class HostileLender:
             CUSTOMERS: (self._customer, 400, 6000),
             APPLICATIONS: (self._application, 7000, 9000),
             DISBURSEMENTS: (self._disbursement, 7000, 900),
-            INSTALLMENTS: (self._installment, 12000, 7000),
+            INSTALLMENTS: (self._installment, 16000, 7000),
         }
         tables = {AGENCY_LINES: self._agency_lines()}
         for spec, (make, extract_rows, feed_rows) in makers.items():
@@ -97,7 +97,7 @@ class HostileLender:
         is_plain = due not in BAD_DATES
         paid = str(date.fromisoformat(due) + timedelta(days=days_late)) if is_plain else self._date()
         return (
-            self._id("I", 15000 if grown else 12000),
+            self._id("I", 15000, hot_share=0.01) if grown else self._id("I", 12000, hot_share=0.25),
             self._id("D", self._mostly(1200, [4600]), hot_share=0.45),
             self._mostly(self._integer(1, 4), ["63", "64", "65", "128"], 0.05),
             due,
@@ -131,8 +131,8 @@ class HostileLender:
         lines = []
         for file_no in range(60):
             names = self._mostly(usual, layouts, 0.5) if file_no else usual
-            header = self._random.choice(["", "﻿"]) + self._csv_line(names)
-            texts = {1: self._mostly(header, [None, "﻿ \r", '"application_id'], 0.2) if file_no else header}
+            header = self._random.choice(["", "\ufeff"]) + self._csv_line(names)
+            texts = {1: self._mostly(header, [None, "\ufeff \r", '"application_id'], 0.2) if file_no else header}
             for line_number in [0, *range(2, self._random.randrange(20) if file_no else 3500)]:
                 record = self._random.choice(applications)
                 line = self._csv_line(record.get(name, "x") for name in names)
