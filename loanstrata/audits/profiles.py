@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.functions.numbers import sum_or_zero
 from loanstrata.functions.parsing import day_first_date, iso_date, mixed_date
-from loanstrata.operators.cleaning import TableSpec
+from loanstrata.operators.cleaning import TableSpec, typed
 from loanstrata.operators.frames import as_rows, constant_rows, named, summarize_columns, union_all
-from loanstrata.operators.skew import summarize_per_key
+from loanstrata.operators.skew import HotKeys, summarize_per_key
 from loanstrata.sources.raw import RawTables
 from loanstrata.tables import EXTRACTS, FACT_TABLES
 
@@ -42,36 +42,37 @@ def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _varies(column: str) -> Column:
-    """Aggregate: whether a column holds two different values, counting null as a value."""
-    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+def _name_if_varying(name: str) -> Column:
+    """Aggregate: a column's name if it holds two different values, counting null as a value."""
+    return F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
 
 
 def find_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """The ids that have differing rows, with the columns in which they differ."""
-    differing = F.concat_ws(",", *[F.when(_varies(name), name) for name in rows.columns if name != key])
-    figures = named(row_count=F.sum("_copies"), version_count=F.count("*"), differing_columns=differing)
-
-    def compare_versions(part: DataFrame) -> DataFrame:
-        return _distinct_rows(part).groupBy(key).agg(*figures)
-
-    per_key = summarize_per_key(rows.where(F.isnotnull(key)), key, compare_versions)
-    return per_key.where("version_count > 1").withColumnRenamed(key, "record_id")
+    # Comparing text column by column is slow, so it is kept for the few ids that occur more than once.
+    # Hot ids do so anyway and bypass the window.
+    identified = rows.where(F.isnotnull(key))
+    is_hot = HotKeys(identified, key).is_hot
+    counted = identified.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
+    repeated = counted.where("_rows > 1").drop("_rows").unionByName(identified.where(is_hot))
+    differing = F.concat_ws(",", *[_name_if_varying(name) for name in rows.columns if name != key])
+    return (
+        _distinct_rows(repeated)
+        .groupBy(F.col(key).alias("record_id"))
+        .agg(*named(row_count=F.sum("_copies"), version_count=F.count("*"), differing_columns=differing))
+        .where("version_count > 1")
+    )
 
 
 def count_gaps(rows: DataFrame) -> DataFrame:
     """Null, blank and space-padded values and the greatest length of each text column."""
-
-    def padded_count(text: Column) -> Column:
-        return F.count_if(F.octet_length(F.trim(text)).between(1, F.octet_length(text) - 1))
-
     return summarize_columns(
         rows,
-        row_count=lambda _: F.count("*"),
-        null_count=lambda text: F.count_if(F.isnull(text)),
-        blank_count=lambda text: F.count_if(F.trim(text) == ""),
-        padded_count=padded_count,
-        max_length=lambda text: F.max(F.length(text)),
+        row_count="count(*)",
+        null_count="count(*) - count({column})",
+        blank_count="count_if(trim({column}) = '')",
+        padded_count="count_if(trim({column}) NOT IN ('', {column}))",
+        max_length="max(length({column}))",
     ).drop("column_position")
 
 
@@ -101,7 +102,7 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def count_parse_failures(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per typed column, the values that typing turns into null and the commonest of them."""
-    failures = {name: F.when(F.isnull(kind.parse(F.col(name))), F.col(name)) for name, kind in spec.types.items()}
+    failures = {name: F.when(F.isnull(typed(name, kind)), F.col(name)) for name, kind in spec.types.items()}
     outcomes = rows.select(
         as_rows({"column_name": name, "filled": F.isnotnull(name), "failure": text} for name, text in failures.items())
     )

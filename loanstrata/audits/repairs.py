@@ -31,10 +31,10 @@ def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     book = open_book(spark, data_dir)
     repairs = []
     for spec in FACT_TABLES:
-        children = book.facts(spec, spec.parent.key)
-        suggestions = suggest_parents(children, book.facts(spec.parent), spec.parent.key)
-        ids = named(source_table=F.lit(spec.name), record_id=F.col(spec.key), parent_id=F.col(spec.parent.key))
-        repairs.append(book.join_parents(spec, children, suggestions).select(*ids, "suggested_parent_id"))
+        key = spec.parent.key
+        suggestions = suggest_parents(book.guide(spec, key), book.facts(spec.parent), key)
+        ids = named(source_table=F.lit(spec.name), record_id=F.col(spec.key), parent_id=F.col(key))
+        repairs.append(book.join_parents(spec, book.facts(spec, key), suggestions).select(*ids, "suggested_parent_id"))
     return union_all(repairs)
 
 

@@ -1,4 +1,4 @@
-"""The command line: the full reload, commands on its stored layers, and one command per job.
+"""The command line: the full reload, commands on stored layers and models, and one command per job.
 
 A command's arguments are the parameters of its function after ``spark``. Those without a default
 are positional and the others become options.
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 import loanstrata
 from loanstrata.catalog import Job, find_jobs
 from loanstrata.functions.lending import DEFAULT_CUTOFF
+from loanstrata.models.clusters import assign_clusters
+from loanstrata.models.predictions import score_applications, score_loans
 from loanstrata.operators.frames import constant_rows
 from loanstrata.plans.full_run import run_full_reload
 from loanstrata.plans.gold import preview, run_gold
@@ -99,7 +101,8 @@ def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and save or print its result."""
-    commands = {function.__name__: function for function in (run, gold, sql, unused_parts)} | find_jobs()
+    tools = (run, gold, sql, score_applications, score_loans, assign_clusters, unused_parts)
+    commands = {function.__name__: function for function in tools} | find_jobs()
     given = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(loanstrata.__name__).setLevel(logging.INFO)

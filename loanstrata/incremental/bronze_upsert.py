@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
@@ -18,7 +19,7 @@ from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstampe
 from loanstrata.operators.cleaning import TableSpec, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import constant_rows, union_all
-from loanstrata.operators.skew import HotKeys, lookup_join
+from loanstrata.operators.skew import HotKeys, having_keys, lookup_join
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
@@ -59,30 +60,36 @@ class BronzeMirror:
     def _merge(self, batch_no: int, batch: DataFrame) -> None:
         key, before = self._spec.key, self._store.progress
         watermark = F.lit(before.get("watermark")).cast("timestamp_ntz")
-        batch = batch.withColumn("is_pulled", watermark.isNull() | (F.col("updated_at") > watermark))
-
-        def upsert() -> Row:
-            stored = self._store.read_all_versions(self._table)
-            merged = self._store.add(self._table, newest_per_key(batch.where("is_pulled"), key))
-            # With the batch on the right, the stored ids are only scanned as long as the batch is small.
-            replaced = stored.join(merged, key, "left_semi").select(F.col(key).alias("replaced_id")).distinct()
-            return union_all([merged, replaced]).agg(F.count(key), F.count("replaced_id")).first()
-
-        changes = batch.select(*CHANGE_ORDER, "is_pulled").distinct()
-        tally = changes.agg(
-            F.count_if("is_pulled").alias("pulled_count"),
-            F.count_if(~F.col("is_pulled")).alias("skipped_count"),
-            F.greatest(F.max("updated_at"), watermark).cast("string").alias("watermark"),
-        )
-        (merged_count, updated_count), counts = run_together(self._store.spark, [upsert, tally.first])
-        inserted_count = merged_count - updated_count
-        self._store.commit(
-            batch_no=batch_no,
-            inserted_count=inserted_count,
-            updated_count=updated_count,
-            stored_count=before["stored_count"] + inserted_count,
-            **counts.asDict(),
+        batch = batch.withColumn("is_pulled", F.coalesce(F.col("updated_at") > watermark, F.lit(True)))
+
+        upsert = partial(self._store.add, self._table, newest_per_key(batch.where("is_pulled"), key))
+        tally = partial(_tally, batch, self._store.read_all_versions(self._table), key, watermark)
+        _, counts = run_together(self._store.spark, [upsert, tally])
+        self._store.commit(batch_no=batch_no, stored_count=before["stored_count"] + counts["inserted_count"], **counts)
+
+
+def _tally(batch: DataFrame, stored: DataFrame, key: str, watermark: Column) -> dict[str, Any]:
+    """What merging a batch does to the stored rows, and the watermark after it."""
+    changes = batch.select(key, *CHANGE_ORDER, "is_pulled").distinct()
+    present = having_keys(stored, batch.select(key)).selectExpr(key, "true AS is_stored")
+    per_id = (
+        union_all([changes, present])
+        .groupBy(key)
+        .agg(
+            F.expr("count_if(is_pulled) AS pulled"),
+            F.expr("count_if(NOT is_pulled) AS skipped"),
+            F.expr("count(is_stored) > 0 AS is_stored"),
+            F.expr("max(updated_at) AS latest"),
         )
+    )
+    totals = per_id.agg(
+        F.expr("sum(pulled) AS pulled_count"),
+        F.expr("sum(skipped) AS skipped_count"),
+        F.expr("count_if(pulled > 0 AND NOT is_stored) AS inserted_count"),
+        F.expr("count_if(pulled > 0 AND is_stored) AS updated_count"),
+        F.greatest(F.max("latest"), watermark).cast("string").alias("watermark"),
+    )
+    return totals.first().asDict()
 
 
 def _caught_up(spark: SparkSession, raw: RawTables, bronze_dir: str, spec: TableSpec) -> BronzeMirror:
@@ -91,6 +98,11 @@ def _caught_up(spark: SparkSession, raw: RawTables, bronze_dir: str, spec: Table
     return mirror
 
 
+def mirrored_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
+    """The four tables that ``incremental_bronze_load`` keeps, by name and in the shape of the extracts."""
+    return {spec.name: BronzeMirror(spark, bronze_dir, spec).rows().select(*spec.columns) for spec in EXTRACTS}
+
+
 def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring all four stored bronze tables up to date with their feeds, and return the log of every load."""
     raw, folder = RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze")

@@ -24,7 +24,7 @@ from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
 from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY, is_total
-from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
+from loanstrata.operators.sizing import fits_in_memory
 from loanstrata.operators.skew import having_keys
 from loanstrata.plans.metrics import (
     MEASURES,
@@ -102,13 +102,12 @@ def _recount_loans(store: TableStore, batch: Changes, cutoff: date) -> tuple[Dat
 def _segments_after(store: TableStore, before: TableStore, batch: Changes, entries: DataFrame) -> DataFrame:
     """The measures per segment once the batch is applied."""
     silver, previous_batch = LiveSilver(store), before.progress.get("batch_no")
-    # While each task's share is small, summing all applications again is quicker than finding the touched ones.
-    if previous_batch is None or fits_in_memory(silver.versions(APPLICATIONS), shuffle_partitions(entries)):
+    # While there are few applications, summing all of them again is quicker than finding the touched ones.
+    if previous_batch is None or fits_in_memory(silver.versions(APPLICATIONS)):
         return _measure(store)
 
     # A corrected payout touches the application it leaves as well as the one it joins.
-    ids = ("disbursement_id", "application_id")
-    links = union_all(rows.select(*ids) for rows in (LiveSilver(before).versions(DISBURSEMENTS), batch[DISBURSEMENTS]))
+    links = silver.versions(DISBURSEMENTS).select("disbursement_id", "application_id")
     changed_loans = union_all(rows.select("disbursement_id") for rows in (batch[DISBURSEMENTS], entries))
     touched = union_all([batch[APPLICATIONS], having_keys(links, changed_loans)]).select("application_id")
     applications = store.replace(_TOUCHED_APPLICATIONS, touched.distinct())

@@ -18,7 +18,7 @@ from loanstrata.operators.cleaning import TableSpec, conform
 from loanstrata.operators.dedup import newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import HotKeys
+from loanstrata.operators.skew import HotKeys, having_keys
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
@@ -77,23 +77,24 @@ class LiveSilver:
 
     def merge_loans(self, changes: Changes) -> DataFrame:
         """Merge applications and payouts, releasing payouts whose application came. Returns the payouts written."""
-        # Applications are never deleted, so every id ever stored or sent exists from now on.
-        stored_and_sent = (self.versions(APPLICATIONS), changes[APPLICATIONS])
-        known = union_all(rows.select("application_id") for rows in stored_and_sent).distinct()
+        # Applications are never deleted, so any stored version proves an id, and only a new id can release a payout.
+        named_by_payouts = having_keys(self.versions(APPLICATIONS), changes[DISBURSEMENTS].select("application_id"))
+        known = named_by_payouts.select("application_id").union(changes[APPLICATIONS].select("application_id"))
 
         def merge_applications() -> None:
             self._store.add(_TABLES[APPLICATIONS], self.winners(APPLICATIONS, changes).withColumn(REASON, F.lit(None)))
 
         def merge_disbursements() -> DataFrame:
             waiting = self.read(DISBURSEMENTS).where(F.isnotnull(REASON))
-            return self._route(DISBURSEMENTS, self.winners(DISBURSEMENTS, changes), waiting, known)
+            return self._route(DISBURSEMENTS, self.winners(DISBURSEMENTS, changes), waiting, known.distinct())
 
         return run_together(self._store.spark, [merge_disbursements, merge_applications])[0]
 
     def merge_installments(self, winners: DataFrame, written_loans: DataFrame) -> None:
         """Merge the installments' ``winners``, and check the stored ones of the payouts just written again."""
         affected = self.read(INSTALLMENTS, having=written_loans.select("disbursement_id"))
-        self._route(INSTALLMENTS, winners, affected, self.read(DISBURSEMENTS))
+        loans = union_all(rows.select("disbursement_id") for rows in (winners, written_loans))
+        self._route(INSTALLMENTS, winners, affected, self.read(DISBURSEMENTS, having=loans))
 
     def _route(self, spec: TableSpec, winners: DataFrame, affected: DataFrame, parents: DataFrame) -> DataFrame:
         """Check new rows and stored rows whose parent may have changed; write the new and the re-routed ones."""

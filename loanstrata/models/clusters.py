@@ -92,6 +92,11 @@ def fit_segmentation(customers: DataFrame, clusters: int, seed: int) -> Segmenta
         means.append(point)
 
 
+def _borrowers(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    customers = customer_positions(open_book(spark, data_dir), cutoff)
+    return customers.where("loan_count > 0").select("customer_id", *MEASURES)
+
+
 def customer_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -101,8 +106,12 @@ def customer_clusters(
     seed: int = 0,
 ) -> DataFrame:
     """Group the customers who have loans into behavioural segments, and store the segmentation for new ones."""
-    borrowers = customer_positions(open_book(spark, data_dir), cutoff).where("loan_count > 0")
-    borrowers = materialize(borrowers.select("customer_id", *MEASURES))
+    borrowers = materialize(_borrowers(spark, data_dir, cutoff))
     model = fit_segmentation(borrowers, clusters, seed)
     model.save(spark, job_folder(spark, output_dir, "model"))
     return model.assign(borrowers)
+
+
+def assign_clusters(spark: SparkSession, data_dir: str, model_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Place every customer who has loans in one of the stored behavioural segments."""
+    return Segmentation.load(spark, model_dir).assign(_borrowers(spark, data_dir, cutoff))

@@ -1,7 +1,7 @@
 """Three scorecards, each learned from older rows and applied to the newer ones.
 
-The split is by date, so the returned rows are held out. Each job stores ``scorecard`` (see
-``Scorecard.load``) and ``quality``, which compares the model on those rows with a simple rule.
+The split is by date, so the returned rows are held out. Each job stores its ``scorecard``, for
+``score_applications`` or ``score_loans``, and its ``quality`` on those rows beside that of a simple rule.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions import lending
 from loanstrata.functions.lending import APPROVED, DEFAULT_CUTOFF, HIGHEST_SCORE, LOWEST_SCORE, REJECTED
-from loanstrata.models.scorecard import BINOMIAL, POISSON, fit_scorecard
+from loanstrata.models.scorecard import BINOMIAL, POISSON, Scorecard, fit_scorecard
 from loanstrata.operators.frames import as_rows, named
 from loanstrata.operators.separation import class_separation
 from loanstrata.plans.loan_book import open_book
@@ -159,3 +159,16 @@ def disbursement_delay_model(
     folder = job_folder(spark, output_dir, "model")
     scored = _learn_and_apply(rows, "disbursement_id", POISSON, DELAY_EFFECTS, error_quality, folder)
     return scored.withColumnsRenamed({"label": "days_to_disbursement", "prediction": "predicted_days"})
+
+
+def score_applications(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Apply a stored approval or delay scorecard to every application."""
+    rows = open_book(spark, data_dir).applications(*REQUEST_COLUMNS, "term_months").withColumns(request_features())
+    return rows.select("application_id", Scorecard.load(spark, model_dir).prediction().alias("prediction"))
+
+
+def score_loans(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Apply a stored early default scorecard to every loan."""
+    loans = open_book(spark, data_dir).loans(*REQUEST_COLUMNS, "term_months", "annual_interest_rate")
+    prediction = Scorecard.load(spark, model_dir).prediction()
+    return loans.withColumns(loan_features()).select("disbursement_id", prediction.alias("prediction"))

@@ -133,16 +133,16 @@ def identified_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str] | N
     return surviving_rows(raw.where(F.isnotnull(spec.key)), spec, spec.columns if needed is None else needed)
 
 
-# Columns are immutable and slow to build through the gateway, and incremental jobs need the same ones for every batch.
 @cache
-def _typed(name: str, kind: ColumnType) -> Column:
+def typed(name: str, kind: ColumnType) -> Column:
+    """A text column as its type. Expressions are slow to build, and every batch of a job needs the same ones."""
     return kind.parse(F.col(name))
 
 
 def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Type those declared columns that are present and apply their rules. Other columns pass through."""
     present = raw.columns
-    rows = raw.withColumns({name: _typed(name, kind) for name, kind in spec.types.items() if name in present})
+    rows = raw.withColumns({name: typed(name, kind) for name, kind in spec.types.items() if name in present})
     for rule in spec.rules:
         if rule.column in present:
             rows = rows.withColumns(rule.apply(F.col(rule.column)))

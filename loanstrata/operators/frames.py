@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ def named(**columns: Column) -> list[Column]:
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns one input row into one row per record. Values are columns or constants."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
+    structs = [F.named_struct(*[F.lit(part) for field in record.items() for part in field]) for record in records]
     return F.inline(F.array(*structs))
 
 
@@ -37,11 +37,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return constant_rows(spark, [], schema).limit(0)
 
 
-def summarize_columns(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
-    """One row per column with its name, its position from 1 and the given aggregates, from a single scan."""
-    records = (
-        {"column_name": name, "column_position": position}
-        | {measure: aggregate(rows[position - 1]) for measure, aggregate in measures.items()}
-        for position, name in enumerate(rows.columns, start=1)
+def summarize_columns(rows: DataFrame, **measures: str) -> DataFrame:
+    """One row per column with its name, its position from 1 and the given measures, from a single scan.
+
+    A measure is a SQL aggregate in which ``{column}`` stands for the column.
+    """
+    # Names come from file headers and may hold anything, so the SQL sees only numbered columns.
+    numbered = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
+    summary = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures.items())
+    summaries = F.array(*[F.expr(f"struct({summary.format(column=column)})") for column in numbered.columns])
+    return numbered.select(F.posexplode(summaries)).select(
+        *named(column_name=F.get(F.lit(rows.columns), "pos"), column_position=F.col("pos") + 1), "col.*"
     )
-    return rows.select(as_rows(records))

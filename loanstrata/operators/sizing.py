@@ -1,8 +1,9 @@
-"""What is known of a frame's size before it runs, for choosing between a cheap plan and one that scales."""
+"""How large a frame is, for choosing between a cheap plan and one that scales."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark's broadcast limit is meant for the columns that are kept, and a lookup keeps about one in three.
 FILE_BYTES_PER_KEPT_BYTE = 3
@@ -23,7 +24,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_in_memory(frame: DataFrame, tasks: int = 1) -> bool:
+def fits_in_memory(frame: DataFrame, tasks: float = 1) -> bool:
     """Whether a frame's input, divided among that many tasks, is within the session's broadcast limit.
 
     This is never so where ``spark.sql.autoBroadcastJoinThreshold`` turns broadcasting off.
@@ -36,5 +37,12 @@ def can_broadcast(lookup: DataFrame) -> bool:
     return input_bytes(lookup) <= _broadcast_limit(lookup) * FILE_BYTES_PER_KEPT_BYTE
 
 
+def measures_small(frame: DataFrame) -> bool:
+    """Whether a frame's rows, as text, are within the broadcast limit. This runs a job that reads them."""
+    limit = _broadcast_limit(frame)
+    size = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
+    return limit > 0 and frame.agg(size).first()[0] <= limit
+
+
 def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -15,15 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.sizing import can_broadcast, fits_in_memory, shuffle_partitions
+from loanstrata.operators.sizing import can_broadcast, fits_in_memory, measures_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 LEAST_SAMPLE_HITS = 20
 # Keys beyond this many hold under 0.1% of the rows each. They are processed unsalted, and still in full.
 MOST_HOT_KEYS = 1000
-# A key is hot if it fills half a shuffle partition, and is then cut into pieces of an eighth of one.
-HOT_SHARE_OF_PARTITION, PIECES_PER_PARTITION = 0.5, 8
+# A key is hot if it has more rows than an average shuffle partition. It is cut into pieces this much smaller than one.
+PIECES_PER_PARTITION = 8
 
 
 class Load(NamedTuple):
@@ -38,16 +38,18 @@ class HotKeys:
 
     They are measured on first use, by a job over a sample of ``guide``. That should be a plain scan
     with about the same keys as the rows to be processed, such as the table before it was cleaned.
+    ``row_cost`` says how many times dearer a row is than in a join, so that smaller tables are examined too.
     """
 
-    def __init__(self, guide: DataFrame, *columns: str):
+    def __init__(self, guide: DataFrame, *columns: str, row_cost: int = 1):
         self.guide = guide
         self.columns = list(columns)
+        self._row_cost = row_cost
 
     @cached_property
     def loads(self) -> dict[int, Load]:
         """The hot keys by their hash, heaviest first. A table that one task can hold has none."""
-        if fits_in_memory(self.guide):
+        if fits_in_memory(self.guide, tasks=1 / self._row_cost):
             return {}
         sample = self.guide.sample(SAMPLE_FRACTION, seed=0).select(self._hash.alias("key"))
         counts = sample.rollup("key").count().where(F.col("count") >= LEAST_SAMPLE_HITS)
@@ -57,7 +59,7 @@ class HotKeys:
         return {
             key: Load(round(count / SAMPLE_FRACTION), math.ceil(count / piece_hits))
             for key, count in hits.items()
-            if count > partition_hits * HOT_SHARE_OF_PARTITION
+            if count > partition_hits
         }
 
     @property
@@ -106,10 +108,13 @@ def lookup_join(
 
 
 def having_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a plain scan that match some row of ``keys`` in its columns. Few keys cost no shuffle."""
-    if can_broadcast(keys):
+    """The rows of a plain scan that match some row of ``keys`` in its columns.
+
+    Few keys cost no shuffle, even if they are one small batch picked out of a large feed.
+    """
+    if can_broadcast(keys) or measures_small(keys):
         return scan.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(scan, keys.distinct(), HotKeys(scan, *keys.columns), F.struct(*scan.columns), "left_semi")
+    return lookup_join(scan, keys.distinct(), HotKeys(scan, *keys.columns), F.struct("*"), "left_semi")
 
 
 def salted_match(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:

@@ -101,7 +101,7 @@ class LoanBook:
         return as_facts(identified_rows(self._tables[spec.name], spec, _sources(spec, columns)), spec, *columns)
 
     def guide(self, spec: TableSpec, *columns: str) -> DataFrame:
-        """Nearly the same rows as ``facts`` from a plain scan, for measuring how values are distributed."""
+        """The rows of ``facts`` and their repeats from a plain scan, for learning which values occur and how often."""
         return as_facts(self._tables[spec.name], spec, *columns)
 
     def customers(self, *columns: str) -> DataFrame:

@@ -87,7 +87,8 @@ def effective_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = F.struct((F.datediff("due_date", "disbursed_at") / DAYS_PER_YEAR).alias("years"), "amount")
     return (
         book.loans("disbursed_at", "disbursed_amount", "annual_interest_rate")
-        .join(days, "disbursement_id")
+        # A broadcast of the days would leave all the solving to the few tasks that hold the loans.
+        .join(days.hint("merge"), "disbursement_id")
         .where("disbursed_amount > 0 AND due_date > disbursed_at")
         .groupBy("disbursement_id")
         .agg(

@@ -10,24 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from loanstrata.concurrency import run_together
 from loanstrata.sources.files import Folder
 
-
-def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``<folder>/<name>`` in place of its earlier version, and return it as read back."""
-    path = f"{folder}/{name}"
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+_COMPLETE = "_COMPLETE"
 
 
 def replace_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    """``replace_table`` for several tables at the same time."""
-    writes = [partial(replace_table, rows, folder, name, partition_by) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, writes)))
+    """Write each ``<folder>/<name>`` in place of its earlier version, and return the tables as read back.
+
+    They are marked complete only once all are written, so a stop cannot leave a readable mix of old and new.
+    """
+
+    def write(name: str) -> DataFrame:
+        writer = tables[name].write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{folder}/{name}", mode="overwrite")
+        return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+
+    stored = run_together(spark, [partial(write, name) for name in tables])
+    for name in tables:
+        Folder(spark, f"{folder}/{name}").publish_text(_COMPLETE, "")
+    return dict(zip(tables, stored))
+
+
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``replace_tables`` for a single table."""
+    return replace_tables(rows.sparkSession, {name: rows}, folder)[name]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """A table stored by ``replace_table``. One whose write did not finish is refused."""
-    if not Folder(spark, folder).has(f"{name}/_SUCCESS"):
+    """A table stored by ``replace_tables``. One whose job did not finish is refused."""
+    if not Folder(spark, f"{folder}/{name}").has(_COMPLETE):
         raise FileNotFoundError(f"{folder}/{name} is missing or incomplete; build it again")
     return spark.read.load(f"{folder}/{name}", format="parquet", schema=schema)

@@ -101,7 +101,9 @@ def _entries(installments: DataFrame, cutoff: date) -> DataFrame:
 
 def _arrears(entries: DataFrame) -> DataFrame:
     """``LOAN_ARREARS`` from all entries of some loans. A due date whose entries cancel out is no longer open."""
-    net = entries.groupBy("disbursement_id", "open_since").agg(*sums("installment_count", "due_count"))
+    # A batch adds at most one entry per loan and calendar day, so a loan's entries fit in one task.
+    by_loan = entries.repartition("disbursement_id")
+    net = by_loan.groupBy("disbursement_id", "open_since").agg(*sums("installment_count", "due_count"))
     return net.groupBy("disbursement_id").agg(
         *sums("installment_count", "due_count"),
         F.expr("sum(if(open_since IS NULL, 0, installment_count)) AS delinquent_count"),

@@ -11,18 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanstrata.models.anomalies import application_anomalies
-from loanstrata.models.clusters import MEASURES, Segmentation, customer_clusters, fit_segmentation
+from loanstrata.models.clusters import MEASURES, Segmentation, assign_clusters, customer_clusters, fit_segmentation
 from loanstrata.models.forecast import collections_forecast
 from loanstrata.models.predictions import (
-    REQUEST_COLUMNS,
     approval_model,
     disbursement_delay_model,
     early_default_model,
-    request_features,
+    score_applications,
+    score_loans,
 )
-from loanstrata.models.scorecard import BINOMIAL, Scorecard, fit_scorecard
-from loanstrata.plans.loan_book import open_book
-from loanstrata.portfolio.positions import customer_exposure
+from loanstrata.models.scorecard import BINOMIAL, fit_scorecard
 from loanstrata.tables import EXTRACTS
 from tests.support.compare import Result, assert_rows, rows_of, stated_result
 from tests.support.folders import data_folder, frame, read_records
@@ -35,6 +33,11 @@ def auc(scores, labels) -> float:
     return np.mean(np.sign(scores[labels, None] - scores[None, ~labels]) + 1) / 2
 
 
+def assert_scored_alike(rescored, scored) -> None:
+    predictions = dict(rows_of(rescored))
+    assert [predictions[key] for key, _, _ in scored] == [prediction for _, _, prediction in scored]
+
+
 def edited_copy(data_dir, folder, table, edit) -> str:
     """The four extracts with the values that ``edit`` returns for a row of one table put in its place."""
     tables = {spec.name: read_records(data_dir, spec.name) for spec in EXTRACTS}
@@ -83,10 +86,7 @@ def test_the_approval_model_is_calibrated_beats_the_score_and_reports_so(spark,
 
 def test_the_stored_scorecard_gives_the_same_probabilities(spark, sample_dir, approvals):
     folder, scored = approvals
-    rows = open_book(spark, sample_dir).applications(*REQUEST_COLUMNS, "term_months", "applied_at")
-    recent = rows.where("year(applied_at) >= 2025").withColumns(request_features())
-    rescored = recent.select("application_id", Scorecard.load(spark, folder).prediction().alias("probability"))
-    assert_rows(rescored, [(key, probability) for key, _, probability in scored])
+    assert_scored_alike(score_applications(spark, sample_dir, folder), scored)
 
 
 def test_held_out_decisions_influence_no_probability(spark, sample_dir, approvals, tmp_path):
@@ -100,7 +100,7 @@ def test_held_out_decisions_influence_no_probability(spark, sample_dir, approval
 
 
 def test_the_early_default_model_is_calibrated_and_keeps_up_with_the_score(
-    spark, sample_dir, applications, loans, installments
+    spark, sample_dir, applications, loans, installments, tmp_path
 ):
     defaulted = {
         row["disbursement_id"]
@@ -115,8 +115,9 @@ def test_the_early_default_model_is_calibrated_and_keeps_up_with_the_score(
         for key, loan in loans.items()
         if (loan["disbursed_at"] or date.min) >= date(2024, 7, 1)
     ]
-    scored = rows_of(early_default_model(spark, sample_dir))
+    scored = rows_of(early_default_model(spark, sample_dir, str(tmp_path)))
     assert_rows([row[:2] for row in scored], expected)
+    assert_scored_alike(score_loans(spark, sample_dir, str(tmp_path)), scored)
 
     keys, labels, probabilities = zip(*(row for row in scored if row[1] is not None))
     scores = [applications[loans[key]["application_id"]]["credit_score"] or NEUTRAL_SCORE for key in keys]
@@ -167,9 +168,8 @@ def test_clusters_are_compact_and_the_stored_model_assigns_alike(spark, sample_d
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.95
     assert ((points - means[clusters]) ** 2).sum() <= 0.4 * (points**2).sum()
 
-    stored = Segmentation.load(spark, str(tmp_path))
-    assert stored.sizes == np.bincount(clusters).tolist()
-    assert_rows(stored.assign(customer_exposure(spark, sample_dir).where("loan_count > 0")), assigned.items())
+    assert Segmentation.load(spark, str(tmp_path)).sizes == np.bincount(clusters).tolist()
+    assert_rows(assign_clusters(spark, sample_dir, str(tmp_path)), assigned.items())
 
 
 @pytest.mark.parametrize("distinct_points", [1, 3, 5])

@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanstrata.catalog import find_jobs
+from loanstrata.incremental.bronze_upsert import incremental_bronze_load, mirrored_tables, missed_update_audit
+from loanstrata.incremental.customer_versions import customer_history
 from loanstrata.incremental.silver_upkeep import LiveSilver, quarantine_release
 from loanstrata.sources.raw import AGENCY_LINES
 from loanstrata.sources.store import TableStore
 from loanstrata.streaming.agency_stream import BROKEN_LINES, stream_file_ingest
-from loanstrata.streaming.applications import stream_application_upsert, stream_feed_quality
+from loanstrata.streaming.applications import stream_application_bursts, stream_application_upsert, stream_feed_quality
 from loanstrata.tables import DISBURSEMENTS, EXTRACTS, INSTALLMENTS
 from tests.support.compare import Result, assert_rows, assert_same_result, stated_result
 from tests.support.folders import add_file, data_folder, read_records
@@ -91,8 +93,13 @@ def resumed(request, large_scale_spark, hostile_dir, planned_stops, tmp_path_fac
     yield from run_ahead(request, run_in_pieces)
 
 
-def change(number: int, **image: str) -> dict[str, object]:
-    return {"update_id": number, "batch_no": 1, "updated_at": datetime(2026, 2, number), **image}
+def february(day: int) -> datetime:
+    return datetime(2026, 2, day)
+
+
+def change(day: int, batch_no: int = 1, **image: str) -> dict[str, object]:
+    """A feed row made on that day of February, which also serves as its change number."""
+    return {"update_id": day, "batch_no": batch_no, "updated_at": february(day), **image}
 
 
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
@@ -102,6 +109,42 @@ def test_stops_before_and_after_a_commit_and_an_idle_rerun_change_nothing(resume
         assert_same_result(result, stated)
 
 
+def test_a_watermark_load_skips_a_late_row_and_the_audit_names_it(spark, tmp_path):
+    feed = [
+        change(5, batch_no=1, customer_id="c1", segment="ELITE"),
+        change(4, batch_no=2, customer_id="late", segment="BASIC"),
+        change(9, batch_no=2, customer_id="c2", segment="BASIC"),
+    ]
+    data_dir = data_folder(tmp_path, customers=[{"customer_id": "c1", "segment": "BASIC"}], customer_updates=feed)
+
+    assert_rows(
+        incremental_bronze_load(spark, data_dir, f"{tmp_path}/state"),
+        [("customers", 1, 1, 0, 0, 1, 1, february(5)), ("customers", 2, 1, 1, 1, 0, 2, february(9))],
+    )
+    customers = mirrored_tables(spark, f"{tmp_path}/state")["customers"]
+    assert_rows(customers, [("c1", None, None, None, "ELITE"), ("c2", None, None, None, "BASIC")])
+    assert_rows(missed_update_audit(spark, data_dir), [("customer_updates", 4, 2, "late", 24 * 3600, True)])
+
+
+def test_a_late_move_turns_a_later_unchanged_image_into_a_version(spark, tmp_path):
+    feed = [change(9, 1, customer_id="c", province="North"), change(4, 2, customer_id="c", province="South")]
+    data_dir = data_folder(tmp_path, customers=[{"customer_id": "c", "province": "North"}], customer_updates=feed)
+    assert_rows(
+        customer_history(spark, data_dir).select("version_no", "province", "valid_from", "valid_to"),
+        [(1, "North", None, february(4)), (2, "South", february(4), february(9)), (3, "North", february(9), None)],
+    )
+
+
+def test_a_late_application_joins_two_bursts_into_one(spark, tmp_path):
+    def bursts_after(*days: int):
+        openings = [change(day, application_id=f"a{day}", customer_id="c", status="PENDING") for day in days]
+        add_file(tmp_path, "application_updates", openings)
+        return stream_application_bursts(spark, str(tmp_path), f"{tmp_path}/state").drop("customer_id")
+
+    assert_rows(bursts_after(1, 4, 10, 11), [(february(1), february(4), 2), (february(10), february(11), 2)])
+    assert_rows(bursts_after(7), [(february(1), february(11), 5)])
+
+
 def test_a_release_moves_rows_between_the_stored_tables_in_both_directions(spark, tmp_path):
     data_dir = data_folder(
         tmp_path,

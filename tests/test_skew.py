@@ -63,6 +63,13 @@ def test_picking_rows_by_repeated_keys_multiplies_nothing(skewed):
     assert_rows(picked.select(*skewed.columns), rows_of(skewed.where("key < 10")))
 
 
+def test_few_keys_out_of_a_large_table_are_measured_and_broadcast(spark, capsys):
+    large = spark.range(5_000_000)
+    for condition, is_broadcast in [("id < 100", True), ("id >= 100", False)]:
+        having_keys(large, large.where(condition)).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_match_with_hot_keys_on_both_sides_equals_a_plain_join(skewed):
     left = skewed.where("key = 7 OR id < 3").selectExpr("id", "coalesce(key, 1) AS key")
     right = left.selectExpr("id AS other_id", "8 - key AS key")

@@ -5,6 +5,8 @@ The hostile tables are processed with the plans meant for a cluster, so salting
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from loanstrata.catalog import find_jobs
@@ -55,3 +57,8 @@ def test_job_gives_what_its_statement_says(outcomes, name):
 
 def test_only_estimates_and_models_lack_a_statement():
     assert set(JOBS) - set(STATEMENT_FILES) == WITHOUT_STATEMENT
+
+
+def test_the_readme_lists_every_job(pytestconfig):
+    listed = re.findall(r"^\| `(\w+)`", (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8"), re.MULTILINE)
+    assert not set(JOBS) - set(listed)
