@@ -32,15 +32,21 @@ SHOWN_ROWS, SHOWN_CHARACTERS = 150, 120
 
 _CONVERTERS = {date: date.fromisoformat, int: int, int | None: int, float: float}
 
-
-def run(
-    spark: SparkSession, input_dir: str, layers_dir: str, cutoff: date = DEFAULT_CUTOFF, multi_line: bool = True
-) -> DataFrame:
-    """Rebuild bronze, silver and the metric files from four CSV extracts; show row counts and metrics.
-
-    With --no-multi-line, large files are split among tasks, and no value may hold a line feed.
-    """
-    result = run_full_reload(spark, input_dir, layers_dir, cutoff, multi_line)
+# Help for the parameters that many commands share. A command's description explains its others.
+_MEANINGS = {
+    "input_dir": "folder with <table>.csv for each of the four extracts",
+    "layers_dir": "folder that holds the bronze, silver and gold layers",
+    "data_dir": "folder with <table>.parquet for each raw table",
+    "model_dir": "the output folder of the job that fitted the model",
+    "output_dir": "folder for the job's stored tables, from which a later run resumes",
+    "cutoff": "the day on which arrears are reported, as yyyy-mm-dd",
+    "files_per_batch": "the most input files in one micro-batch",
+}
+
+
+def run(spark: SparkSession, input_dir: str, layers_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Rebuild bronze, silver and the metric files from four CSV extracts; show row counts and metrics."""
+    result = run_full_reload(spark, input_dir, layers_dir, cutoff)
     result.row_counts.show(truncate=False)
     return preview(result.metrics).orderBy("metric", "row_no")
 
@@ -71,14 +77,15 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_arguments(command: argparse.ArgumentParser, function: Job) -> None:
     types = typing.get_type_hints(function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        option, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is parameter.empty:
-            command.add_argument(name)
-        elif types[name] is bool:
-            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        if parameter.default is parameter.empty:
+            command.add_argument(name, help=_MEANINGS.get(name))
         else:
-            convert = _CONVERTERS.get(types[name], str)
-            command.add_argument(option, type=convert, default=default, help="default: %(default)s")
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=_CONVERTERS.get(types[name], str),
+                default=parameter.default,
+                help=f"{_MEANINGS.get(name, '')} (default: %(default)s)",
+            )
 
 
 def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:

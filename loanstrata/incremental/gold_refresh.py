@@ -21,7 +21,7 @@ from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
 from loanstrata.functions.numbers import negated, sum_or_zero, sums
 from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, with_signs
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY, is_total
 from loanstrata.operators.sizing import fits_in_memory
@@ -94,9 +94,9 @@ def _recount_loans(store: TableStore, batch: Changes, cutoff: date) -> tuple[Dat
     silver = LiveSilver(store)
     arriving = store.replace(_ARRIVING, silver.winners(INSTALLMENTS, batch))
     replaced = silver.read(INSTALLMENTS, having=arriving.select("installment_id"))
-    signed = union_all([arriving.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+    due = with_signs(arriving, replaced).where(is_due(cutoff))
     shifts = named(due_count=F.sum("sign"), delinquent_count=sum_or_zero(F.when(is_open(cutoff), F.col("sign"))))
-    return arriving, store.add(LOAN_COUNTS, signed.where(is_due(cutoff)).groupBy("disbursement_id").agg(*shifts))
+    return arriving, store.add(LOAN_COUNTS, due.groupBy("disbursement_id").agg(*shifts))
 
 
 def _segments_after(store: TableStore, before: TableStore, batch: Changes, entries: DataFrame) -> DataFrame:

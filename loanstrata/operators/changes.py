@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
+from loanstrata.operators.frames import union_all
 from loanstrata.operators.sizing import fits_in_memory
 
 # The columns with which a stored row remembers the change it came from; null for a row of the extract.
@@ -40,6 +41,11 @@ def unseen_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.distinct().join(recent_rows(stored, changes, "update_id"), "update_id", "left_anti")
 
 
+def with_signs(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """New rows and the rows they replace, with a ``sign`` of 1 and -1. Its sum is the change of a count."""
+    return union_all([added.withColumn("sign", F.lit(1)), withdrawn.withColumn("sign", F.lit(-1))])
+
+
 def pending_batches(feed: DataFrame, applied_up_to: int | None) -> list[int]:
     """The feed's delivery numbers after the given one, ascending. There is one per delivery, however large.
 

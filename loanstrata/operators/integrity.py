@@ -13,6 +13,10 @@ from loanstrata.operators.skew import HotKeys, lookup_join
 REASON = "reason"
 NULL_PARENT, MISSING_PARENT, QUARANTINED_PARENT = "null_parent", "missing_parent", "quarantined_parent"
 
+# The column that says on which side of a check a stored row lies, and its values.
+ROUTE = "route"
+_CLEAN, _QUARANTINE = "clean", "quarantine"
+
 
 class Split(NamedTuple):
     """The two outputs of a check. They have the same columns, and every input row is in exactly one."""
@@ -40,3 +44,13 @@ def check_parents(children: DataFrame, parents: DataFrame, hot: HotKeys, child_i
 def split_by_reason(checked: DataFrame) -> Split:
     """Separate the result of ``check_parents``."""
     return Split(checked.where(F.isnull(REASON)).drop(REASON), checked.where(F.isnotnull(REASON)).drop(REASON))
+
+
+def with_route(checked: DataFrame) -> DataFrame:
+    """Replace ``reason`` by ``ROUTE``. Partitioned by that, both sides of a check are stored in one pass."""
+    return checked.withColumn(ROUTE, F.when(F.isnull(REASON), _CLEAN).otherwise(_QUARANTINE)).drop(REASON)
+
+
+def split_by_route(routed: DataFrame) -> Split:
+    """Separate the result of ``with_route``."""
+    return Split(*(routed.where(f"{ROUTE} = '{route}'").drop(ROUTE) for route in (_CLEAN, _QUARANTINE)))

@@ -80,12 +80,14 @@ def measure_cells(
     disbursements: DataFrame | None = None,
     arrears: DataFrame | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
+    how: str = "left",
 ) -> DataFrame:
     """The additive measures per combination of ``dimensions``, which are columns of ``applications``.
 
     Applications alone give the approval measures, ``disbursements`` adds the payout measures and
     ``arrears`` (see ``arrears_per_loan``) the delinquency measures. Orphans need not be removed
-    first, since they find no application.
+    first, since they find no application. ``how="inner"`` leaves out parents without children,
+    which is cheaper and enough if only the measures of the last given table are wanted.
 
     Silver keeps differing rows of one application, and each of them counts with each of its
     payouts. Such pairs are counted by multiplying the two sides' totals; they are never listed.
@@ -111,12 +113,12 @@ def measure_cells(
         "lag_days": "dated_approvals * payout_days - dated_payouts * applied_days",
     }
     if arrears is not None:
-        disbursements = disbursements.join(arrears, "disbursement_id", "left")
+        disbursements = disbursements.join(arrears, "disbursement_id", how)
         totals += sums("due_count", "delinquent_count")
         measures |= {"due_count": "total_count * due_count", "delinquent_count": "total_count * delinquent_count"}
 
     return (
-        requests.join(disbursements.groupBy("application_id").agg(*totals), "application_id", "left")
+        requests.join(disbursements.groupBy("application_id").agg(*totals), "application_id", how)
         .groupBy(*dimensions)
         .agg(*[F.expr(f"coalesce(sum({product}), 0) AS {name}") for name, product in measures.items()])
     )
@@ -133,10 +135,10 @@ def silver_arrears(silver: Silver, cutoff: date) -> DataFrame:
     return arrears_per_loan(silver.survivors(INSTALLMENTS, "due_date", "paid_at"), cutoff)
 
 
-def silver_cells(silver: Silver, cutoff: date) -> DataFrame:
-    """The measures of all three metrics per product, channel and month."""
+def silver_cells(silver: Silver, cutoff: date, how: str = "left") -> DataFrame:
+    """``measure_cells`` of all three tables per product, channel and month."""
     disbursements = silver.survivors(DISBURSEMENTS, "disbursed_at")
-    return measure_cells(silver.survivors(APPLICATIONS), disbursements, silver_arrears(silver, cutoff))
+    return measure_cells(silver.survivors(APPLICATIONS), disbursements, silver_arrears(silver, cutoff), how=how)
 
 
 def with_figures(measures: DataFrame) -> DataFrame:
@@ -173,13 +175,14 @@ def time_to_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of days from an approved application to its payout."""
     silver = Silver.over(spark, data_dir)
     approved = silver.survivors(APPLICATIONS).where(F.col("status") == APPROVED)
-    cells = measure_cells(approved, silver.survivors(DISBURSEMENTS, "disbursed_at"))
+    cells = measure_cells(approved, silver.survivors(DISBURSEMENTS, "disbursed_at"), how="inner")
     return TIME_TO_DISBURSEMENT.table(measure_segments(cells))
 
 
 def delinquency_rate(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The share of the installments due by the cutoff that were still unpaid on that day."""
-    return DELINQUENCY_RATE.table(measure_segments(silver_cells(Silver.over(spark, data_dir), cutoff)))
+    cells = silver_cells(Silver.over(spark, data_dir), cutoff, how="inner")
+    return DELINQUENCY_RATE.table(measure_segments(cells))
 
 
 def all_metrics(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.operators.frames import union_all
-from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
+from loanstrata.operators.integrity import REASON, ROUTE, check_parents, split_by_route, with_route
 from loanstrata.plans.loan_book import FACTS, LoanBook, open_book
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.files import Folder
+from loanstrata.sources.outputs import replace_tables
 from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
@@ -52,18 +51,11 @@ def quarantine_landing(spark: SparkSession, data_dir: str, output_dir: str | Non
     return landed.select("source_table", "record_id", "parent_id", REASON)
 
 
-class CustomerCascade(NamedTuple):
-    """The three facts, each split into what remains and what falls with an unknown customer."""
-
-    applications: Split
-    loans: Split
-    installments: Split
-
+def check_customers(book: LoanBook, ids_only: bool = False) -> dict[str, DataFrame]:
+    """The three facts by name, with the ``reason`` if the application at their root has no known customer.
 
-def enforce_customers(book: LoanBook, ids_only: bool = False) -> CustomerCascade:
-    """Check the one foreign key that silver leaves alone, and carry the outcome down to installments.
-
-    Every row names the application and customer at its root. With ``ids_only`` nothing else is read.
+    This is the one foreign key that silver leaves alone. Every row names that application and its
+    customer. With ``ids_only`` nothing else is read.
     """
     facts = {spec: book.facts(spec, *([spec.parent.key] if ids_only else FACTS[spec])) for spec in FACT_TABLES}
     root = ("application_id", "customer_id", REASON)
@@ -71,14 +63,22 @@ def enforce_customers(book: LoanBook, ids_only: bool = False) -> CustomerCascade
     applications = check_parents(facts[APPLICATIONS], book.customers(), hot, "application_id")
     loans = book.join_parents(DISBURSEMENTS, facts[DISBURSEMENTS], applications.select(*root))
     installments = book.join_parents(INSTALLMENTS, facts[INSTALLMENTS], loans.select("disbursement_id", *root))
-    return CustomerCascade(*map(split_by_reason, (applications, loans, installments)))
+    return {APPLICATIONS.name: applications, DISBURSEMENTS.name: loans, INSTALLMENTS.name: installments}
+
 
+def customer_quarantine_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The applications of unknown customers, and the loans and installments that would fall with them.
 
-def customer_quarantine_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications of unknown customers, and the loans and installments that would fall with them."""
+    Given an ``output_dir``, the remaining and the rejected rows are both stored with all their
+    columns, under ``customer_cascade/<table>/route=clean`` and ``route=quarantine``.
+    """
+    checked = check_customers(open_book(spark, data_dir), ids_only=not output_dir)
+    routed = {name: with_route(rows) for name, rows in checked.items()}
+    if output_dir:
+        routed = replace_tables(spark, routed, f"{output_dir}/customer_cascade", partition_by=[ROUTE])
     return union_all(
-        split.quarantined.select(
+        split_by_route(routed[spec.name]).quarantined.select(
             F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("record_id"), "application_id", "customer_id"
         )
-        for spec, split in zip(FACT_TABLES, enforce_customers(open_book(spark, data_dir), ids_only=True))
+        for spec in FACT_TABLES
     )

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from loanstrata.operators.cleaning import TableSpec, clean
 from loanstrata.operators.frames import union_all
-from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
+from loanstrata.operators.integrity import (
+    REASON,
+    ROUTE,
+    Split,
+    check_parents,
+    split_by_reason,
+    split_by_route,
+    with_route,
+)
 from loanstrata.operators.skew import HotKeys
 from loanstrata.sources.outputs import read_table, replace_tables
 from loanstrata.sources.raw import RawTables
@@ -74,26 +82,24 @@ def _by_name(splits: Mapping[TableSpec, Split]) -> dict[str, DataFrame]:
     return {spec.name: split.clean for spec, split in splits.items()} | quarantines
 
 
-def _split_by_route(stored: DataFrame) -> Split:
-    return Split(*(stored.where(F.col("route") == route).drop("route") for route in ("clean", "quarantine")))
-
-
 def write_silver(spark: SparkSession, silver: Silver, silver_dir: str) -> dict[str, DataFrame]:
     """Store the layer as Parquet, replacing the previous one, and return its six tables as read back.
 
     A clean table and its quarantine come from one pass and are committed together, as the folders
     ``<table>/route=clean`` and ``<table>/route=quarantine``.
     """
-    route = F.when(F.isnull(REASON), "clean").otherwise("quarantine")
-    routed = {spec.name: silver.checked(spec).withColumn("route", route).drop(REASON) for spec in EXTRACTS}
-    stored = replace_tables(spark, routed, silver_dir, partition_by=["route"])
-    return _by_name({spec: _split_by_route(stored[spec.name]) for spec in EXTRACTS})
+    routed = {spec.name: with_route(silver.checked(spec)) for spec in EXTRACTS}
+    stored = replace_tables(spark, routed, silver_dir, partition_by=[ROUTE])
+    return _by_name({spec: split_by_route(stored[spec.name]) for spec in EXTRACTS})
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     """The six tables of a layer stored by ``write_silver``, by name."""
-    stored = {spec: read_table(spark, silver_dir, spec.name, f"{spec.clean_schema}, route STRING") for spec in EXTRACTS}
-    return _by_name({spec: _split_by_route(rows) for spec, rows in stored.items()})
+
+    def read_split(spec: TableSpec) -> Split:
+        return split_by_route(read_table(spark, silver_dir, spec.name, f"{spec.clean_schema}, {ROUTE} STRING"))
+
+    return _by_name({spec: read_split(spec) for spec in EXTRACTS})
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from loanstrata.tables import EXTRACTS
 
 AGENCY_LINES = "application_lines"
 
+# How many files of a feed go into one micro-batch, which bounds the work that a stop can lose.
+FILES_PER_BATCH = 1000
+
 # A feed row is the whole new image of one record, behind these columns.
 CHANGE_SCHEMA = "update_id BIGINT, batch_no INT, updated_at TIMESTAMP_NTZ"
 

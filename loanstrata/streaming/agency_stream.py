@@ -36,7 +36,10 @@ def ingest_files(store: TableStore, lines: DataFrame) -> None:
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream agency files into a table of clean applications in which every distinct row appears once."""
+    """Stream agency files into a table of clean applications in which every distinct row appears once.
+
+    Set ``files_per_batch`` only if no agency file is spread over several Parquet files of the table.
+    """
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
     drain_stream(stream_raw(spark, data_dir, AGENCY_LINES, files_per_batch), store, ingest_files)
     return store.read(AGENCY_APPLICATIONS).drop("raw")

@@ -14,7 +14,7 @@ from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY
 from loanstrata.operators.timeline import Timeline
 from loanstrata.plans.metrics import APPROVAL_RATE, measure_cells, measure_segments
-from loanstrata.sources.raw import stream_raw
+from loanstrata.sources.raw import FILES_PER_BATCH, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.streaming.sink import BatchHandler, drain_stream
@@ -101,7 +101,7 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
 
 
 def _drain(
-    handle: BatchHandler, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int | None
+    handle: BatchHandler, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int
 ) -> TableStore:
     store = TableStore(spark, job_folder(spark, output_dir, "stream"))
     drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, handle)
@@ -109,28 +109,28 @@ def _drain(
 
 
 def stream_application_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the feed into a clean, typed table of each application's newest state."""
     return _drain(upsert_applications, spark, data_dir, output_dir, files_per_batch).read(CURRENT_APPLICATIONS)
 
 
 def stream_approval_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the feed into an approval rate per segment that follows decisions and corrections."""
     return _drain(update_approval_rate, spark, data_dir, output_dir, files_per_batch).read(APPROVAL_SEGMENTS)
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the feed into daily counts of copies, invalid amounts, unreadable dates and unknown statuses."""
     return _drain(update_feed_quality, spark, data_dir, output_dir, files_per_batch).read(DAILY_QUALITY)
 
 
 def stream_application_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the feed into the periods in which a customer opened several applications in quick succession."""
     return _drain(update_bursts, spark, data_dir, output_dir, files_per_batch).read(BURSTS)

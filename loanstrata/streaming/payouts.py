@@ -13,7 +13,7 @@ from loanstrata.functions.periods import time_slot, whole_seconds_between
 from loanstrata.operators.changes import STAMP_SCHEMA, recent_rows, unseen_changes
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.skew import salted_match
-from loanstrata.sources.raw import stream_raw
+from loanstrata.sources.raw import FILES_PER_BATCH, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
 from loanstrata.streaming.sink import drain_stream
@@ -74,7 +74,7 @@ def match_payouts(store: TableStore, events: DataFrame) -> None:
 
 
 def stream_disbursement_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream both feeds into the pairs of an approval and a payout that followed it, with the wait between."""
     feeds = (stream_raw(spark, data_dir, spec.feed, files_per_batch) for spec in (APPLICATIONS, DISBURSEMENTS))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from loanstrata.catalog import find_jobs
 from loanstrata.cli import build_parser, main
@@ -14,6 +15,7 @@ from loanstrata.plans.bronze import describe_bronze, load_bronze, read_extract
 from loanstrata.plans.full_run import run_full_reload
 from loanstrata.plans.gold import stack_tables
 from loanstrata.plans.metrics import METRICS
+from loanstrata.sources import csv_files
 from loanstrata.sources.csv_files import read_csv, write_csv
 from loanstrata.tables import CUSTOMERS, EXTRACTS
 from tests.support.compare import Result, assert_rows, assert_same_result, stated_result
@@ -116,12 +118,26 @@ def test_written_csv_reads_back_unchanged_however_it_is_split(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out"), rows)
 
 
-def test_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [0, csv_files.LARGE_FILE_BYTES])
+def test_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     lines = ["segment,customer_id,created_at,birth_date,province", "ELITE,c1", ",c2,,,P,surplus"]
-    (tmp_path / "customers.csv").write_text("\n".join(lines))
-    for multi_line in (True, False):
-        rows = read_extract(spark, str(tmp_path), CUSTOMERS, multi_line)
-        assert_rows(rows.select("customer_id", "province", "segment"), [("c1", None, "ELITE"), ("c2", "P", None)])
+    (tmp_path / "customers.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    rows = read_extract(spark, str(tmp_path), CUSTOMERS)
+    assert_rows(rows.select("customer_id", "province", "segment"), [("c1", None, "ELITE"), ("c2", "P", None)])
+
+
+@pytest.mark.parametrize(("text", "is_split"), [("one line", True), ("two\nlines", False), ("lone\rreturn", False)])
+def test_a_large_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    texts = [other for other in AWKWARD_TEXTS if other.isprintable() and len(other) < 100] * 5 + [text]
+    write_extracts(tmp_path, customers=[dict.fromkeys(CUSTOMERS.columns, value) for value in texts])
+
+    rows = read_extract(session, str(tmp_path), CUSTOMERS)
+    assert_rows(rows, [(value,) * len(CUSTOMERS.columns) for value in texts])
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
 def test_an_extract_that_lacks_a_column_stops_the_load_before_anything_is_written(spark, tmp_path):

@@ -9,18 +9,21 @@ import re
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanstrata.functions.csv_text import field_value, split_fields
 from loanstrata.functions.numbers import rounded_ratio
 from loanstrata.functions.parsing import decimal_number, is_blank, iso_date, mixed_date, whole_number
 from loanstrata.functions.periods import shift_months
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.folders import frame
 
 NOT_DATES = [None, "", "2025-2-3", "2025-02-30", "2023-02-29", " 2025-03-01", "2025-03-01 ", "2025-03-01\n",
              "2025-03-01 10:00", "0000-01-01", "31/02/2025", "1/5/2025", "05/14/2025", "2025", "soon"]
 NOT_NUMBERS = [None, "", " ", "1250,00", "64.0%", "1d", "0x10", "\t5", "5\n", "1 2", "nan", "inf", "+Infinity", "-"]
+INT32 = st.integers(-(2**31), 2**31 - 1)
 
 CASES = {
     iso_date: dict.fromkeys([*NOT_DATES, "14/05/2025"]) | {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min},
@@ -42,6 +45,16 @@ def test_text_is_read_strictly_whatever_the_ansi_mode(spark, parse, ansi):
     assert_rows(texts.select("text", parse(F.col("text"))), CASES[parse].items())
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(values=st.lists(st.tuples(st.dates(), st.floats(allow_nan=False, allow_infinity=False), INT32), min_size=20))
+def test_any_day_and_number_is_read_back_from_its_text(spark, values):
+    texts = [(str(day), f"{day:%d/%m}/{day.year:04d}", f" {real!r}", f"{whole:+d} ") for day, real, whole in values]
+    rows = frame(spark, texts, "iso STRING, day_first STRING, real STRING, whole STRING")
+    parsers = (iso_date, mixed_date, decimal_number, whole_number)
+    parsed = rows.select(*[parse(rows[name]).alias(name) for parse, name in zip(parsers, rows.columns)])
+    assert rows_of(parsed) == [(day, day, real, whole) for day, real, whole in values]
+
+
 def test_ratios_round_half_away_from_zero_and_survive_a_zero_divisor(spark):
     cases = [(1, 32, 0.0313), (-1, 32, -0.0313), (3, 20000, 0.0002), (2, 3, 0.6667), (1, 0, None), (None, 5, None)]
     ratios = frame(spark, cases, "hits BIGINT, base BIGINT").withColumn("ratio", rounded_ratio("hits", "base"))

@@ -8,8 +8,8 @@ from datetime import date
 import pytest
 
 from loanstrata.operators.cleaning import clean
-from loanstrata.plans.loan_book import loan_book_build, open_book
-from loanstrata.plans.quarantine import enforce_customers, quarantine_landing
+from loanstrata.plans.loan_book import loan_book_build
+from loanstrata.plans.quarantine import customer_quarantine_cascade, quarantine_landing
 from loanstrata.plans.silver import Silver, read_silver, silver_build
 from loanstrata.portfolio.behaviour import late_payment_streaks
 from loanstrata.portfolio.positions import customer_exposure
@@ -120,11 +120,13 @@ def test_landing_again_adds_only_new_records_and_keeps_their_columns(spark, chai
     assert_rows(one_reason.select("disbursement_id", "disbursed_amount"), [("d2", 900.0)])
 
 
-def test_an_unknown_customer_takes_loans_and_installments_along(spark, chain_dir):
-    cascade = enforce_customers(open_book(spark, chain_dir))
-    for spec, split, kept, rejected in zip(FACT_TABLES, cascade, ["a1", "d1", "i1"], ["a2", "d4", "i5"]):
-        assert_rows(split.clean.select(spec.key, "customer_id"), [(kept, "c1")])
-        assert_rows(split.quarantined.select(spec.key, "customer_id"), [(rejected, "stranger")])
+def test_an_unknown_customer_takes_loans_and_installments_along_and_the_rest_remain(spark, chain_dir, tmp_path):
+    rejected = customer_quarantine_cascade(spark, chain_dir, str(tmp_path))
+    assert_rows(rejected.drop("source_table"), [(key, "a2", "stranger") for key in ("a2", "d4", "i5")])
+    for spec, key in zip(FACT_TABLES, ["a1", "d1", "i1"]):
+        remaining = spark.read.parquet(f"{tmp_path}/customer_cascade/{spec.name}/route=clean")
+        assert set(spec.columns) <= set(remaining.columns)
+        assert_rows(remaining.select(spec.key, "customer_id"), [(key, "c1")])
 
 
 def test_building_silver_again_replaces_it_and_empties_a_resolved_quarantine(spark, chain_dir, tmp_path):
