@@ -20,25 +20,31 @@ def _labelled(rows: DataFrame, spec: TableSpec, label: str = "table_name") -> Da
     return rows.select(F.lit(spec.name).alias(label), "*")
 
 
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+def _versions_of_repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, each with its ``_copies``, of the ids that occur more than once. Null counts as an id.
+
+    Grouping by whole rows of text is slow, so it is kept for these few. Hot ids are among them
+    anyway and bypass the window that finds the others.
+    """
+    is_hot = HotKeys(rows, key).is_hot
+    counted = rows.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
+    repeated = counted.where("_rows > 1").drop("_rows").unionByName(rows.where(is_hot))
+    return repeated.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
 
 def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     """One row with a table's exact copies, null ids, distinct ids and ids whose rows conflict."""
 
     def count_versions(part: DataFrame) -> DataFrame:
-        return _distinct_rows(part).groupBy(key).agg(*named(_rows=F.sum("_copies"), _versions=F.count("*")))
-
-    per_key = summarize_per_key(rows, key, count_versions)
-    return per_key.agg(
-        *named(
-            row_count=sum_or_zero("_rows"),
-            copy_count=sum_or_zero(F.col("_rows") - F.col("_versions")),
-            null_id_count=sum_or_zero(F.when(F.isnull(key), F.col("_rows"))),
-            id_count=F.count(key),
-            conflicting_id_count=F.count_if(F.isnotnull(key) & (F.col("_versions") > 1)),
-        )
+        versions = part.groupBy(*part.columns).count()
+        return versions.groupBy(key).agg(*named(_rows=F.sum("count"), _versions=F.count("*")))
+
+    return summarize_per_key(rows, key, count_versions).selectExpr(
+        "coalesce(sum(_rows), 0) AS row_count",
+        "coalesce(sum(_rows - _versions), 0) AS copy_count",
+        f"coalesce(sum(_rows) FILTER (WHERE {key} IS NULL), 0) AS null_id_count",
+        f"count({key}) AS id_count",
+        f"count({key}) FILTER (WHERE _versions > 1) AS conflicting_id_count",
     )
 
 
@@ -49,15 +55,9 @@ def _name_if_varying(name: str) -> Column:
 
 def find_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """The ids that have differing rows, with the columns in which they differ."""
-    # Comparing text column by column is slow, so it is kept for the few ids that occur more than once.
-    # Hot ids do so anyway and bypass the window.
-    identified = rows.where(F.isnotnull(key))
-    is_hot = HotKeys(identified, key).is_hot
-    counted = identified.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
-    repeated = counted.where("_rows > 1").drop("_rows").unionByName(identified.where(is_hot))
     differing = F.concat_ws(",", *[_name_if_varying(name) for name in rows.columns if name != key])
     return (
-        _distinct_rows(repeated)
+        _versions_of_repeated_ids(rows.where(F.isnotnull(key)), key)
         .groupBy(F.col(key).alias("record_id"))
         .agg(*named(row_count=F.sum("_copies"), version_count=F.count("*"), differing_columns=differing))
         .where("version_count > 1")

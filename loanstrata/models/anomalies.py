@@ -16,16 +16,20 @@ from loanstrata.functions.numbers import or_zero
 from loanstrata.operators.frames import named
 from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.operators.timeline import Timeline
-from loanstrata.plans.loan_book import open_book
+from loanstrata.plans.loan_book import LoanBook, open_book
 from loanstrata.sources.workspace import materialize
 from loanstrata.tables import APPLICATIONS
 
+SHOWN_COLUMNS = ("application_id", "customer_id", "product", "requested_amount", "term_months", "credit_score")
+
 # What is measured on each application. asinh is a logarithm that also takes zero and negative values.
 MEASURES = {
     "amount": "asinh(requested_amount)",
     "term": "asinh(term_months)",
-    "score": "credit_score / 100D",
-    "applicant_age": "datediff(applied_at, birth_date) / 3652.5D",
+    # The score as entered. An impossible one stands out, but not so far that it swamps the covariance.
+    "score": "CASE WHEN credit_score < 0 THEN 0 WHEN credit_score > 1300 THEN 1300 ELSE credit_score END / 100D",
+    # A placeholder for the birth date is a fault of the customer's record, not of their applications.
+    "applicant_age": "CASE WHEN age_years BETWEEN 0 AND 100 THEN age_years / 10 END",
     "account_age": "asinh(datediff(applied_at, created_at) / 30D)",
 }
 # The measures that are also taken over the customer's other applications.
@@ -42,6 +46,18 @@ _OUTLIER_DISTANCE = 24.3
 _DIGITS = 8
 
 
+def _measure(book: LoanBook) -> DataFrame:
+    """Every application with ``SHOWN_COLUMNS`` and ``MEASURES``. A measure is null if a value is missing."""
+    entered = ("customer_id", "applied_at", "product", "requested_amount", "term_months", "entered_score")
+    customers = book.customers("created_at", "birth_date")
+    return (
+        book.join_parents(APPLICATIONS, book.applications(*entered), customers, "left")
+        .withColumnRenamed("entered_score", "credit_score")
+        .withColumn("age_years", F.datediff("applied_at", "birth_date") / 365.25)
+        .selectExpr(*SHOWN_COLUMNS, *[f"{sql} AS {name}" for name, sql in MEASURES.items()])
+    )
+
+
 def _center_on_product(rows: DataFrame) -> DataFrame:
     """Replace each measure by its difference from the mean of the application's product."""
     means = rows.rollup("product").agg(
@@ -88,17 +104,14 @@ def _contributions(rows: DataFrame) -> list[Column]:
 def application_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application ranked by how unusual it is, from 1, with the signal that adds most to its score."""
     book = open_book(spark, data_dir)
-    shown = ("application_id", "customer_id", "product", "requested_amount", "term_months", "credit_score")
-    customers = book.customers("created_at", "birth_date")
-    applications = book.join_parents(APPLICATIONS, book.applications(*shown[1:], "applied_at"), customers, "left")
-    measured = materialize(applications.selectExpr(*shown, *[f"{sql} AS {name}" for name, sql in MEASURES.items()]))
-    in_context = _add_history(_center_on_product(measured), book.hot_parents(APPLICATIONS))
-    signals = materialize(in_context.select(*shown, *SIGNALS).fillna(0.0, list(SIGNALS)))
+    in_context = _add_history(_center_on_product(materialize(_measure(book))), book.hot_parents(APPLICATIONS))
+    signals = materialize(in_context.select(*SHOWN_COLUMNS, *SIGNALS).fillna(0.0, list(SIGNALS)))
 
-    parts = _contributions(signals.where(sum(_contributions(signals)) <= _OUTLIER_DISTANCE))
+    ordinary = signals.where(sum(_contributions(signals)) <= _OUTLIER_DISTANCE)
+    parts = _contributions(ordinary)
     score = F.round(F.sqrt(F.greatest(sum(parts), F.lit(0.0))), 6)
     strongest = F.greatest(*[F.struct(*named(part=part, name=F.lit(name))) for part, name in zip(parts, SIGNALS)])
-    scored = signals.select(*shown, score.alias("anomaly_score"), strongest["name"].alias("main_signal"))
+    scored = signals.select(*SHOWN_COLUMNS, score.alias("anomaly_score"), strongest["name"].alias("main_signal"))
 
     # All rows share one key, which the timeline cuts into slices like any other hot key.
     queue = scored.withColumns({"queue": F.lit(0), "usualness": -F.col("anomaly_score")})

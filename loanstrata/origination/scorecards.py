@@ -71,21 +71,21 @@ def metrics_by_customer_group(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def segment_highlights(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, least_base: int = 30
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, least_share: float = 0.005
 ) -> DataFrame:
     """The lowest and the highest product, channel and month of each metric, beside the metric's total.
 
-    Only named segments with a population of ``least_base`` compete, so that stray spellings do not win.
+    Only named segments with ``least_share`` of the population compete, so that stray spellings do not win.
     """
-    total = F.max(F.when(is_total(), F.col("metric_value"))).over(Window.partitionBy("metric"))
     segment = F.struct("metric_value", "base_count", "segment_value")
+    total = F.max(F.when(is_total(), segment)).over(Window.partitionBy("metric"))
     ends = [{"extreme": "lowest", "segment": F.min(segment)}, {"extreme": "highest", "segment": F.max(segment)}]
     return (
         all_metrics(spark, data_dir, cutoff)
-        .withColumn("total_value", total)
-        .where(~is_total() & (F.col("base_count") >= least_base))
+        .withColumn("total", total)
+        .where(~is_total() & (F.col("base_count") >= F.col("total.base_count") * least_share))
         .dropna(subset=["segment_value", "metric_value"])
-        .groupBy("metric", "segment_type", "total_value")
+        .groupBy("metric", "segment_type", F.col("total.metric_value").alias("total_value"))
         .agg(as_rows(ends))
         .select(
             "metric",

@@ -1,10 +1,14 @@
 -- uses: all_metrics
-WITH placed AS (
+WITH totals AS (
+    SELECT metric, base_count AS total_base, metric_value AS total_value FROM all_metrics WHERE segment_type = 'total'
+),
+placed AS (
     SELECT *, count(*) OVER (PARTITION BY metric, segment_type) AS places,
            row_number() OVER (
                PARTITION BY metric, segment_type ORDER BY metric_value, base_count, segment_value) AS place
-    FROM all_metrics
-    WHERE segment_type <> 'total' AND base_count >= 30 AND segment_value IS NOT NULL AND metric_value IS NOT NULL
+    FROM all_metrics JOIN totals USING (metric)
+    WHERE segment_type <> 'total' AND base_count >= total_base * 0.005::DOUBLE
+      AND segment_value IS NOT NULL AND metric_value IS NOT NULL
 )
 SELECT metric, segment_type, extreme, segment_value, base_count, metric_value, total_value
 FROM (
@@ -12,4 +16,3 @@ FROM (
     UNION ALL
     SELECT *, 'highest' FROM placed WHERE place = places
 )
-JOIN (SELECT metric, metric_value AS total_value FROM all_metrics WHERE segment_type = 'total') USING (metric)

@@ -106,13 +106,14 @@ def resent_agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency files that repeat another line for line, each with the least name that its content has.
 
     Files are compared by 128 bits combined from the hashes of their numbered lines, which does not
-    need the lines of a file in order or in one place.
+    need the lines of a file in order or in one place. Files that hold only a header are alike by nature.
     """
     line_hashes = (F.xxhash64("line_number", "raw_line"), F.xxhash64("raw_line", "line_number"))
     files = materialize(
         read_raw(spark, data_dir, AGENCY_LINES)
         .groupBy("file_name")
         .agg(F.count("*").alias("line_count"), F.array(*map(F.bit_xor, line_hashes)).alias("content"))
+        .where("line_count > 1")
     )
     originals = files.groupBy("content").agg(F.min("file_name").alias("original_file_name"))
     return (

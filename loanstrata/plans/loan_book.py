@@ -50,6 +50,7 @@ FACTS = {
         applied_month=Fact("applied_at", month_start),
         is_approved=Fact("status", is_approval),
         requested_term_months=Fact("term_months"),
+        entered_score=Fact("credit_score"),
     ),
     DISBURSEMENTS: _facts(
         DISBURSEMENTS,

@@ -37,6 +37,31 @@ def first_payment_default(
     )
 
 
+def early_settlement_rate(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, early_days: int = 30
+) -> DataFrame:
+    """Per cohort and product, the share of loans repaid in full more than ``early_days`` before their last due date.
+
+    Only loans that were paid out by the cutoff and have a dated schedule are counted.
+    """
+    book = open_book(spark, data_dir)
+    schedules = book.per_loan(
+        ["due_date", "paid_at"],
+        last_due=F.max("due_date"),
+        last_paid=F.max("paid_at"),
+        any_open=F.bool_or(is_open(cutoff)),
+    )
+    days_ahead = F.datediff("last_due", "last_paid")
+    days_saved = F.when(~F.col("any_open") & (days_ahead > early_days), days_ahead)
+    return (
+        book.loans("applied_month", "product", "disbursed_at", totals=schedules)
+        .where(F.isnotnull("last_due") & (F.col("disbursed_at") <= F.lit(cutoff)))
+        .groupBy("applied_month", "product")
+        .agg(*named(loan_count=F.count("*"), early_count=F.count(days_saved), mean_days_early=F.avg(days_saved)))
+        .withColumn("early_rate", rounded_ratio("early_count", "loan_count"))
+    )
+
+
 def late_payment_streaks(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Runs of two or more consecutive late installments of a loan.
 

@@ -201,18 +201,17 @@ def test_the_forecast_beats_the_schedule_without_seeing_later_payments(spark, sa
     assert_rows(blind.drop("scheduled_amount", "actual_amount"), [(*row[:2], row[4]) for row in forecast])
 
 
-def test_amounts_with_three_zeros_too_many_rank_among_the_most_unusual(
-    large_scale_spark, sample_dir, applications, tmp_path
-):
-    mistyped = sorted(key for key, row in applications.items() if row["requested_amount"])[::400]
-
-    def add_zeros(row):
-        key = row["application_id"]
-        return {"requested_amount": str(applications[key]["requested_amount"] * 1000)} if key in mistyped else {}
+def test_mistyped_amounts_and_scores_rank_among_the_most_unusual(large_scale_spark, sample_dir, applications, tmp_path):
+    # The typing errors are made up for the test.
+    keys = sorted(key for key, row in applications.items() if row["requested_amount"])
+    amounts = {key: {"requested_amount": str(applications[key]["requested_amount"] * 1000)} for key in keys[::800]}
+    scores = {key: {"credit_score": "7000"} for key in keys[400::800]}
+    typos = amounts | scores
+    data_dir = edited_copy(sample_dir, tmp_path, "loan_applications", lambda row: typos.get(row["application_id"], {}))
 
-    data_dir = edited_copy(sample_dir, tmp_path, "loan_applications", add_zeros)
     ranked = Result.of(application_anomalies(large_scale_spark, data_dir).orderBy("anomaly_rank")).records()
     assert [row["anomaly_rank"] for row in ranked] == list(range(1, len(applications) + 1))
     assert ranked == sorted(ranked, key=lambda row: -row["anomaly_score"])
     suspects = {row["application_id"]: row["main_signal"] for row in ranked[: len(ranked) // 50]}
-    assert {key: suspects.get(key) for key in mistyped} == dict.fromkeys(mistyped, "amount")
+    assert {suspects.get(key) for key in amounts} == {"amount"}
+    assert {suspects.get(key) for key in scores} == {"score"}
