@@ -124,22 +124,34 @@ def check_bounds(metrics: DataFrame) -> DataFrame:
 
 
 def row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proof that each raw row was kept, dropped as a repeat or quarantined."""
+    """Proof that each raw row was kept, dropped as a repeat or quarantined.
+
+    ``is_balanced`` turns false if cleaning ever loses or invents a row.
+    """
     return balance_rows(Silver.over(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many silver rows were imputed, flagged, left without a date or quarantined."""
+    """How many silver rows were imputed, flagged, left without a date or quarantined.
+
+    A rate that jumps between two runs points to a change in the source. A row can meet several rules.
+    """
     return count_rule_hits(Silver.over(spark, data_dir))
 
 
 def segment_sum_check(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Whether every segmentation of every metric sums back to its total."""
+    """Whether every segmentation of every metric sums back to its total.
+
+    A failure means that rows fell out of a grouping or were counted in two of its segments.
+    """
     return check_segment_sums(all_metrics(spark, data_dir, cutoff))
 
 
 def metric_bounds_check(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Whether every published rate and mean is present and plausible."""
+    """Whether every published rate and mean is present and plausible.
+
+    A rate has to lie between 0 and 1 and a mean delay above 0. Meant to be read before the figures go out.
+    """
     return check_bounds(all_metrics(spark, data_dir, cutoff))
 
 

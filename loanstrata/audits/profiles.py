@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanstrata.functions.numbers import sum_or_zero
+from loanstrata.functions.numbers import sum_or_zero, sums
 from loanstrata.functions.parsing import day_first_date, iso_date, mixed_date
 from loanstrata.operators.cleaning import TableSpec, typed
 from loanstrata.operators.frames import as_rows, constant_rows, named, summarize_columns, union_all
-from loanstrata.operators.skew import HotKeys, summarize_per_key
+from loanstrata.operators.skew import HotKeys
 from loanstrata.sources.raw import RawTables
 from loanstrata.tables import EXTRACTS, FACT_TABLES
 
@@ -34,17 +34,24 @@ def _versions_of_repeated_ids(rows: DataFrame, key: str) -> DataFrame:
 
 def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     """One row with a table's exact copies, null ids, distinct ids and ids whose rows conflict."""
-
-    def count_versions(part: DataFrame) -> DataFrame:
-        versions = part.groupBy(*part.columns).count()
-        return versions.groupBy(key).agg(*named(_rows=F.sum("count"), _versions=F.count("*")))
-
-    return summarize_per_key(rows, key, count_versions).selectExpr(
-        "coalesce(sum(_rows), 0) AS row_count",
-        "coalesce(sum(_rows - _versions), 0) AS copy_count",
-        f"coalesce(sum(_rows) FILTER (WHERE {key} IS NULL), 0) AS null_id_count",
-        f"count({key}) AS id_count",
-        f"count({key}) FILTER (WHERE _versions > 1) AS conflicting_id_count",
+    sizes = rows.selectExpr("count(*) AS row_count", f"count({key}) AS identified_count")
+    repeats = (
+        _versions_of_repeated_ids(rows, key)
+        .groupBy(key)
+        .agg(*named(_rows=F.sum("_copies"), _versions=F.count("*")))
+        .selectExpr(
+            "sum(_rows - _versions) AS copy_count",
+            f"sum(_rows - 1) FILTER (WHERE {key} IS NOT NULL) AS surplus_count",
+            f"count({key}) FILTER (WHERE _versions > 1) AS conflicting_id_count",
+        )
+    )
+    totals = union_all([sizes, repeats]).agg(*sums(*sizes.columns, *repeats.columns))
+    return totals.selectExpr(
+        "row_count",
+        "copy_count",
+        "row_count - identified_count AS null_id_count",
+        "identified_count - surplus_count AS id_count",
+        "conflicting_id_count",
     )
 
 
@@ -123,7 +130,10 @@ def count_parse_failures(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact copies, null ids and ids with conflicting rows in each extract."""
+    """Exact copies, null ids and ids with conflicting rows in each extract.
+
+    Copies are harmless once dropped. Conflicts need a choice, and ``key_conflicts`` lists them.
+    """
     raw = RawTables(spark, data_dir)
     return union_all(_labelled(count_repeats(raw[spec.name], spec.key), spec) for spec in EXTRACTS)
 
@@ -135,13 +145,19 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, blank, padded and overlong values in every raw column."""
+    """Null, blank, padded and overlong values in every raw column.
+
+    Every raw row counts, repeats included. Only the plain space makes a value blank or padded.
+    """
     raw = RawTables(spark, data_dir)
     return union_all(_labelled(count_gaps(raw[spec.name]), spec) for spec in EXTRACTS)
 
 
 def profile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and unmatched values in the three foreign keys, each against its raw parent table."""
+    """Null and unmatched values in the three foreign keys, each against its raw parent table.
+
+    Nothing cascades here. Many orphans of few missing parents point to a gap in the parent's extract.
+    """
     raw = RawTables(spark, data_dir)
     return union_all(
         _labelled(count_orphans(raw[spec.name], raw[spec.parent.name], spec.parent.key), spec, "child_table")
@@ -150,7 +166,10 @@ def profile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which formats each raw date column mixes, and the range of dates written in each."""
+    """Which formats each raw date column mixes, and the range of dates written in each.
+
+    Both known formats are looked for in every column, to show where a parser would need the second one.
+    """
     raw = RawTables(spark, data_dir)
     texts = union_all(
         count_values(raw[spec.name], [name for name, kind in spec.types.items() if kind.sql_type == "DATE"])
@@ -170,6 +189,10 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that typing would silently turn into null, counted per column."""
+    """The raw values that typing would silently turn into null, counted per column.
+
+    Each column is judged by its own parser. The commonest failing text usually shows which format the source
+    has started to send.
+    """
     raw = RawTables(spark, data_dir)
     return union_all(_labelled(count_parse_failures(raw[spec.name], spec), spec) for spec in EXTRACTS)

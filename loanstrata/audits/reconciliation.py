@@ -25,7 +25,10 @@ def children_histogram(parents: DataFrame, children: DataFrame, key: str) -> Dat
 
 
 def disbursement_parent_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payouts counted by their application's status, to show whether money only follows approval."""
+    """Payouts counted by their application's status, to show whether money only follows approval.
+
+    Quarantined payouts are included, under ``parent_found`` false, so the shares sum to 1.
+    """
     payouts = Silver.over(spark, data_dir).survivors(DISBURSEMENTS, "application_id").groupBy("application_id").count()
     statuses = open_book(spark, data_dir).applications("status").withColumn("found", F.lit(True))
     counts = (
@@ -38,7 +41,11 @@ def disbursement_parent_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Children per parent in each relation, marking applications that were paid out more than once."""
+    """Children per parent in each relation, marking applications that were paid out more than once.
+
+    The model allows one payout per application, and a second one counts twice in the metrics. Parents without
+    children appear under a count of 0.
+    """
     book = open_book(spark, data_dir)
     relations = {
         "customer_applications": children_histogram(book.customers(), book.applications("customer_id"), "customer_id"),
@@ -50,7 +57,10 @@ def fk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications that were paid without approval, paid twice, overpaid, or approved and never paid."""
+    """Applications that were paid without approval, paid twice, overpaid, or approved and never paid.
+
+    An application with several of these faults is listed once, under the first of them.
+    """
     book = open_book(spark, data_dir)
     totals = named(loan_count=F.count("*"), disbursed_total=F.sum("disbursed_amount"))
     paid = book.payouts("disbursed_amount").groupBy("application_id").agg(*totals)
@@ -73,7 +83,11 @@ def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans whose installments are not numbered 1 to their term, once each."""
+    """Loans whose installments are not numbered 1 to their term, once each.
+
+    Gaps understate what is due and repeats overstate it. A number is stray if it is unreadable or outside the
+    term; a loan without a usable term expects none.
+    """
     book = open_book(spark, data_dir)
     terms = book.loans("term_months").drop("application_id")
     expected = F.expr("CASE WHEN installment_number BETWEEN 1 AND term_months THEN installment_number END")
@@ -111,7 +125,11 @@ def _too_early(rows: DataFrame, key: str, **rules: tuple[str, str]) -> DataFrame
 
 
 def timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records dated before the event they depend on, such as a payout before its application."""
+    """Records dated before the event they depend on, such as a payout before its application.
+
+    Such dates parse, so no cleaning rule notices them, yet they distort the metrics. Equal or missing dates
+    break no rule.
+    """
     book = open_book(spark, data_dir)
     customers = book.customers("created_at", "birth_date")
     applications = book.join_parents(APPLICATIONS, book.applications("customer_id", "applied_at"), customers)

@@ -39,7 +39,11 @@ def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that split a segment: they differ from a commoner one only in case, padding or Unicode form."""
+    """Spellings that split a segment: they differ from a commoner one only in case, padding or Unicode form.
+
+    Text is compared exactly everywhere else, so each of these appears in the metrics as a tiny segment of its
+    own.
+    """
     counts = union_all(
         count_values(read_raw(spark, data_dir, spec.name), columns) for spec, columns in LABEL_COLUMNS.items()
     )

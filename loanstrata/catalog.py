@@ -19,8 +19,10 @@ JOB_PACKAGES = ("plans", "audits", "incremental", "streaming", "origination", "p
 Job = Callable[..., DataFrame]
 
 
-def _is_job(function: Callable[..., object]) -> bool:
-    signature = inspect.signature(function)
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
 
@@ -31,7 +33,6 @@ def find_jobs() -> dict[str, Job]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            members = vars(importlib.import_module(found.name))
+            jobs |= {name: member for name, member in members.items() if _is_job(member, found.name)}
     return jobs

@@ -38,7 +38,7 @@ _MEANINGS = {
     "layers_dir": "folder that holds the bronze, silver and gold layers",
     "data_dir": "folder with <table>.parquet for each raw table",
     "model_dir": "the output folder of the job that fitted the model",
-    "output_dir": "folder for the job's stored tables, from which a later run resumes",
+    "output_dir": "folder for what the job stores; jobs that follow a feed resume from it",
     "cutoff": "the day on which arrears are reported, as yyyy-mm-dd",
     "files_per_batch": "the most input files in one micro-batch",
 }

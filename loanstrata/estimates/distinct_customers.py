@@ -36,7 +36,10 @@ def customer_sketch(condition: Column | None = None) -> Column:
 
 
 def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many customers applied and were approved, in total and by product, channel and month."""
+    """About how many customers applied and were approved, in total and by product, channel and month.
+
+    Distinct counts do not add up across segments, and exact ones would shuffle every id once per segmentation.
+    """
     # Sketches ignore repeats, so the shuffle that drops exact copies is not needed.
     applications = conform(read_raw(spark, data_dir, APPLICATIONS.name), APPLICATIONS)
     estimates = named(
@@ -83,6 +86,9 @@ def payer_trend(summaries: DataFrame) -> DataFrame:
 
 
 def approx_active_payers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly summaries of paying customers and report their trend from those."""
+    """Store monthly summaries of paying customers and report their trend from those.
+
+    ``payers_between`` answers any other range of months from the same summaries.
+    """
     folder = job_folder(spark, output_dir, "payers")
     return payer_trend(write_payer_summaries(open_book(spark, data_dir), folder))

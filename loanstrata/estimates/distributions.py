@@ -50,7 +50,11 @@ def count_candidates(values: DataFrame, least_share: float) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
-    """The foreign key values that dominate an extract, such as house accounts and pooled loans."""
+    """The foreign key values that dominate an extract, such as house accounts and pooled loans.
+
+    They skew averages as well as joins. Every value that holds at least ``least_share`` of its column is
+    reported.
+    """
     counts = union_all(
         count_candidates(
             read_raw(spark, data_dir, spec.name).select(F.col(spec.parent.key).alias("key_value")).dropna(), least_share
@@ -67,7 +71,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, least_share: float = 0.0
 def loan_audit_sample(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, one_in: int = 50, seed: int = 0
 ) -> DataFrame:
-    """A repeatable random sample of loans per product and state, with weights to scale findings up."""
+    """A repeatable random sample of loans per product and state, with weights to scale findings up.
+
+    Of each such stratum one loan in ``one_in`` is drawn, rounded up so that rare ones are seen too. The same
+    ``seed`` draws the same loans.
+    """
     strata = ["product", "loan_state"]
     loans = loan_positions(open_book(spark, data_dir), cutoff, "product").select("disbursement_id", *strata)
     return stratified_sample(materialize(loans), strata, "disbursement_id", one_in, seed)

@@ -104,7 +104,11 @@ def mirrored_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame
 
 
 def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring all four stored bronze tables up to date with their feeds, and return the log of every load."""
+    """Bring all four stored bronze tables up to date with their feeds, and return the log of every load.
+
+    The first run starts from the extracts. The log counts the rows that each batch pulled and skipped and the
+    ids it inserted and updated.
+    """
     raw, folder = RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze")
     mirrors = run_together(spark, [partial(_caught_up, spark, raw, folder, spec) for spec in EXTRACTS])
     loads = constant_rows(spark, [entry for mirror in mirrors for entry in mirror.loads()], LOAD_SCHEMA)
@@ -112,7 +116,11 @@ def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def incremental_installment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored bronze installments up to date with their feed, and return the table."""
+    """Bring the stored bronze installments up to date with their feed, and return the table.
+
+    This is the table whose full reload hurts most. A change replaces the whole row, and rows that still come
+    from the extract have no ``update_id``.
+    """
     return _caught_up(spark, RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze"), INSTALLMENTS).rows()
 
 

@@ -15,8 +15,7 @@ from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.timeline import Timeline
 from loanstrata.sources.raw import RawTables
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.tables import APPLICATIONS, CUSTOMERS
 
 TRACKED = ("province", "segment")
@@ -76,9 +75,13 @@ def read_customer_history(store: TableStore) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored customer history up to date, batch by batch, and return all its versions."""
+    """Bring the stored customer history up to date, batch by batch, and return all its versions.
+
+    Reports on the past need the customer as they were then. A version lasts from ``valid_from`` until just
+    before ``valid_to``, and a late change corrects the versions around it.
+    """
     raw = RawTables(spark, data_dir)
-    store = TableStore(spark, job_folder(spark, output_dir, "history"))
+    store = open_store(spark, output_dir, "customer_history")
     if store.is_new:
         first_versions = {"version_no": F.lit(1), "valid_to": F.lit(None)}
         store.replace(HISTORY, _extract_states(raw[CUSTOMERS.name]).withColumns(first_versions))

@@ -17,7 +17,11 @@ from loanstrata.tables import APPLICATIONS
 
 
 def approval_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly cohort's approval rate in the extract, and after all decisions and corrections in the feed."""
+    """Each monthly cohort's approval rate in the extract, and after all decisions and corrections in the feed.
+
+    It shows how far published figures will move. A corrected date takes an application to another cohort, while
+    ``decided_count`` stays with the cohort in which it was pending.
+    """
     columns = ("applied_month", "status")
     newest = newest_per_key(read_raw(spark, data_dir, APPLICATIONS.feed), "application_id")
     old = open_book(spark, data_dir).applications(*columns).select("application_id", F.struct(*columns).alias("old"))
@@ -45,7 +49,10 @@ def approval_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_decision_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel, how long applications wait from their first PENDING row to the first decision after it."""
+    """Per channel, how long applications wait from their first PENDING row to the first decision after it.
+
+    The channel is that of the first PENDING row. Undecided applications count as opened but have no wait.
+    """
     feed = read_raw(spark, data_dir, APPLICATIONS.feed)
     pending = feed.where(F.col("status") == PENDING).select("application_id", *CHANGE_ORDER, "channel")
     openings = least_per_key(pending, "application_id", order=CHANGE_ORDER).withColumnsRenamed(

@@ -37,8 +37,7 @@ from loanstrata.plans.metrics import (
 )
 from loanstrata.plans.silver import Silver
 from loanstrata.sources.raw import RawTables
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
 log = logging.getLogger(__name__)
@@ -131,6 +130,6 @@ def incremental_gold_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring stored silver and gold up to date with the feeds, and return the metrics as published after each batch."""
-    store = TableStore(spark, job_folder(spark, output_dir, "refresh"))
+    store = open_store(spark, output_dir, "gold_refresh")
     refresh_gold(store, RawTables(spark, data_dir), cutoff)
     return stacked_metrics(store.read(PUBLISHED_METRICS), "batch_no")

@@ -21,8 +21,7 @@ from loanstrata.operators.integrity import REASON, Split, check_parents, split_b
 from loanstrata.operators.skew import HotKeys, having_keys
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.raw import RawTables
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, FACT_TABLES, INSTALLMENTS
 
 # Raw feed rows for each of the three fact tables.
@@ -112,7 +111,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
     a foreign key sends them the other way.
     """
     raw = RawTables(spark, data_dir)
-    store = TableStore(spark, job_folder(spark, output_dir, "release"))
+    store = open_store(spark, output_dir, "quarantine_release")
     silver = LiveSilver(store)
     if store.is_new:
         silver.load(Silver(raw))

@@ -102,7 +102,10 @@ def _contributions(rows: DataFrame) -> list[Column]:
 
 
 def application_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application ranked by how unusual it is, from 1, with the signal that adds most to its score."""
+    """Every application ranked by how unusual it is, from 1, with the signal that adds most to its score.
+
+    The top of the list is for a clerk to check against the paperwork. A missing value counts as ordinary.
+    """
     book = open_book(spark, data_dir)
     in_context = _add_history(_center_on_product(materialize(_measure(book))), book.hot_parents(APPLICATIONS))
     signals = materialize(in_context.select(*SHOWN_COLUMNS, *SIGNALS).fillna(0.0, list(SIGNALS)))

@@ -105,7 +105,11 @@ def customer_clusters(
     clusters: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Group the customers who have loans into behavioural segments, and store the segmentation for new ones."""
+    """Group the customers who have loans into behavioural segments, and store the segmentation for new ones.
+
+    There are ``clusters`` of them, numbered from the least to the most in arrears. ``seed`` picks where k-means
+    starts.
+    """
     borrowers = materialize(_borrowers(spark, data_dir, cutoff))
     model = fit_segmentation(borrowers, clusters, seed)
     model.save(spark, job_folder(spark, output_dir, "model"))

@@ -81,7 +81,11 @@ def _expected_yield(month: int) -> Column:
 
 
 def collections_forecast(spark: SparkSession, data_dir: str, origin: date = date(2025, 9, 30)) -> DataFrame:
-    """Per product and month of the quarter after ``origin``: cash scheduled, actually received and forecast."""
+    """Per product and month of the quarter after ``origin``: cash scheduled, actually received and forecast.
+
+    The schedule overstates cash, because some pay late or never. What was received stands beside the forecast
+    to test it, and never enters it.
+    """
     first_month = origin + timedelta(days=1)
     if first_month.day != 1:
         raise ValueError(f"the origin has to be the last day of a month, not {origin}")

@@ -108,7 +108,10 @@ def _learn_and_apply(
 def approval_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The probability of approval of every application from ``split`` on, learned from earlier decisions."""
+    """The probability of approval of every application from ``split`` on, learned from earlier decisions.
+
+    Pending applications are scored too, which tells how an open cohort's approval rate is likely to end.
+    """
     applications = open_book(spark, data_dir).applications(*REQUEST_COLUMNS, "term_months", "applied_at", "status")
     rows = applications.withColumns(
         request_features()
@@ -150,7 +153,10 @@ def early_default_model(
 def disbursement_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The expected days to payout of the loans applied for from ``split`` on, learned from earlier ones."""
+    """The expected days to payout of the loans applied for from ``split`` on, learned from earlier ones.
+
+    It uses only what is known when the customer applies, so the figure can be quoted to them then.
+    """
     loans = open_book(spark, data_dir).timed_loans(*REQUEST_COLUMNS, "requested_term_months", "applied_month")
     rows = loans.where("days_to_disbursement >= 0").withColumns(
         request_features("requested_term_months")

@@ -27,7 +27,11 @@ _BIN_SMOOTHING = 0.5
 
 
 def score_band_performance(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Approval and delinquency per score band, and the delinquency that a minimum score would have left."""
+    """Approval and delinquency per score band, and the delinquency that a minimum score would have left.
+
+    ``delinquency_rate_from_band`` covers a band and all above it, which is what a credit policy has to weigh
+    against the business it would turn away.
+    """
     book = open_book(spark, data_dir)
     arrears = (
         book.payouts()
@@ -57,7 +61,11 @@ def score_band_performance(spark: SparkSession, data_dir: str, cutoff: date = DE
 
 
 def score_drift(spark: SparkSession, data_dir: str, baseline_months: int = 12) -> DataFrame:
-    """The population stability index of each month's scores against the first ``baseline_months``."""
+    """The population stability index of each month's scores against the first ``baseline_months``.
+
+    A rising index warns that applicants no longer resemble those on whom policy was set. Missing scores form a
+    band of their own.
+    """
     bands = [*range(LOWEST_SCORE, HIGHEST_SCORE + 1, SCORE_BAND_WIDTH), None]
     bins = (
         open_book(spark, data_dir)
@@ -90,7 +98,11 @@ def score_drift(spark: SparkSession, data_dir: str, baseline_months: int = 12) -
 
 
 def score_discrimination(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """How well the score separates loans more than 90 days in arrears from the others, per product."""
+    """How well the score separates loans more than 90 days in arrears from the others, per product.
+
+    An ``auc`` near 0.5 means that the score says nothing about that product. Loans without a score or with
+    nothing due yet are left out.
+    """
     positions = loan_positions(open_book(spark, data_dir), cutoff, "product", "credit_score")
     loans = positions.where("due_count > 0 AND credit_score IS NOT NULL")
     separation = class_separation(loans, ["product"], F.col("credit_score"), F.col("loan_state") != WORST_BUCKET)

@@ -55,7 +55,10 @@ def cohort_scorecard(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_
 
 
 def metrics_by_customer_group(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The three metrics by province, customer segment and decade of birth. Unknown customers count under null."""
+    """The three metrics by province, customer segment and decade of birth. Unknown customers count under null.
+
+    Counting and rounding are those of the published metrics, so each grouping sums to their totals.
+    """
     silver = Silver.over(spark, data_dir)
     groups = silver.survivors(CUSTOMERS).withColumn("birth_decade", F.expr("year(birth_date) div 10 * 10"))
     applications = lookup_join(
@@ -100,7 +103,10 @@ def segment_highlights(
 
 
 def application_funnel(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Applications that reached approval, payout, a first payment and full repayment, per cohort and channel."""
+    """Applications that reached approval, payout, a first payment and full repayment, per cohort and channel.
+
+    Each stage is counted within the one before, as of the cutoff, so the counts show where business is lost.
+    """
     book = open_book(spark, data_dir)
     payments = book.per_loan(["paid_at"], any_paid=F.bool_or(~is_open(cutoff)), any_open=F.bool_or(is_open(cutoff)))
     progress = (

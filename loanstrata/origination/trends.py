@@ -14,7 +14,10 @@ LAG_PERCENTS = (50, 90, 99)
 
 
 def rolling_approval_rate(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Each channel's approval rate over the trailing ``days``, for every day on which that period is not empty."""
+    """Each channel's approval rate over the trailing ``days``, for every day on which that period is not empty.
+
+    It shows a change of policy or of applicants weeks before a monthly cohort does.
+    """
     daily = materialize(
         open_book(spark, data_dir)
         .applications("channel", "applied_at", "is_approved")
@@ -33,7 +36,10 @@ def rolling_approval_rate(spark: SparkSession, data_dir: str, days: int = 30) ->
 
 
 def disbursement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and tail of days to payout per product and channel, read off a histogram of the lags."""
+    """The exact median and tail of days to payout per product and channel, read off a histogram of the lags.
+
+    A mean hides the slow cases. Each percentile is a lag that really occurred; nothing is interpolated.
+    """
     group = Window.partitionBy("product", "channel")
     histogram = (
         open_book(spark, data_dir)

@@ -90,7 +90,12 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def application_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read agency files by their headers into a stored text table, beside a report of deviating headers."""
+    """Read agency files by their headers into a stored text table, beside a report of deviating headers.
+
+    Agencies reorder, omit and add columns, so position alone cannot be trusted. A line's ``shape`` says whether
+    it has fewer or more fields than its header, or is broken by bad quoting; the stored table keeps the raw
+    text of all such lines.
+    """
     lines = read_raw(spark, data_dir, AGENCY_LINES)
     tables = {"agency_applications": parse_lines(lines), "agency_headers": check_headers(lines)}
     stored = replace_tables(spark, tables, job_folder(spark, output_dir, "agency"))
@@ -103,7 +108,7 @@ def agency_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agency files that repeat another line for line, each with the least name that its content has.
+    """The agency files that repeat another line for line. Of equal files, the first by name is the original.
 
     Files are compared by 128 bits combined from the hashes of their numbered lines, which does not
     need the lines of a file in order or in one place. Files that hold only a header are alike by nature.

@@ -166,13 +166,21 @@ def in_stacked_form(table: DataFrame, metric: Metric, *keys: str) -> DataFrame:
 
 
 def approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all applications, pending ones included, that were approved."""
+    """The share of all applications, pending ones included, that were approved.
+
+    Reported in total and by product, channel and month of application; a missing value is a segment of its own.
+    An invalid amount or an unknown customer excludes nothing.
+    """
     cells = measure_cells(Silver.over(spark, data_dir).survivors(APPLICATIONS))
     return APPROVAL_RATE.table(measure_segments(cells))
 
 
 def time_to_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of days from an approved application to its payout."""
+    """The mean number of days from an approved application to its payout.
+
+    Segmented like ``approval_rate``. A payout counts even if a date is missing, but then stays out of the mean.
+    Payouts dated before their application are kept in it.
+    """
     silver = Silver.over(spark, data_dir)
     approved = silver.survivors(APPLICATIONS).where(F.col("status") == APPROVED)
     cells = measure_cells(approved, silver.survivors(DISBURSEMENTS, "disbursed_at"), how="inner")
@@ -180,7 +188,11 @@ def time_to_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquency_rate(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The share of the installments due by the cutoff that were still unpaid on that day."""
+    """The share of the installments due by the cutoff that were still unpaid on that day.
+
+    Segmented like ``approval_rate``, by the application behind each installment. Because it is a snapshot, the
+    figure for a past day does not change when a late payment finally comes in.
+    """
     cells = silver_cells(Silver.over(spark, data_dir), cutoff, how="inner")
     return DELINQUENCY_RATE.table(measure_segments(cells))
 

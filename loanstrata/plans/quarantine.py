@@ -45,7 +45,11 @@ def land_quarantine(rows: DataFrame, output_dir: str) -> DataFrame:
 
 
 def quarantine_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the quarantined payouts and installments, and list what the quarantine table then holds."""
+    """Land the quarantined payouts and installments, and list what the quarantine table then holds.
+
+    It tells auditors what the metrics left out and why: the row names no parent, an unknown one, or one that is
+    quarantined itself.
+    """
     rows = quarantined_rows(Silver.over(spark, data_dir))
     landed = land_quarantine(rows, job_folder(spark, output_dir, "landing"))
     return landed.select("source_table", "record_id", "parent_id", REASON)

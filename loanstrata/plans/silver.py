@@ -103,12 +103,19 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer, with typed dates and a missing province imputed and flagged."""
+    """One row per customer, with typed dates and a missing province imputed and flagged.
+
+    No customer is dropped for a bad value, since their applications and loans would lose their dimension row.
+    """
     return Silver.over(spark, data_dir).survivors(CUSTOMERS)
 
 
 def silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications without exact copies, typed, with invalid amounts nulled and flagged."""
+    """Applications without exact copies, typed, with invalid amounts nulled and flagged.
+
+    The row of an invalid amount stays, because its decision still counts in the approval rate. Rows that share
+    an id but differ all stay too; ``key_conflicts`` lists them.
+    """
     return Silver.over(spark, data_dir).survivors(APPLICATIONS)
 
 
@@ -123,7 +130,10 @@ def quarantined_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per installment of a clean payout, flagged as paid or not."""
+    """One typed row per installment of a clean payout, flagged as paid or not.
+
+    ``is_paid`` depends only on a readable payment date. A missing one is no fault: the installment is open.
+    """
     return Silver.over(spark, data_dir).split(INSTALLMENTS).clean
 
 
@@ -133,7 +143,10 @@ def quarantined_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the silver layer and report each stored table's rows, distinct ids and rows without nulls."""
+    """Store the silver layer and report each stored table's rows, distinct ids and rows without nulls.
+
+    The figures are read back from the stored tables, so they describe what later jobs will really find.
+    """
     stored = write_silver(spark, Silver.over(spark, data_dir), f"{job_folder(spark, output_dir, 'layers')}/silver")
     return union_all(
         rows.agg(

@@ -23,7 +23,11 @@ SCHEDULE_ORDER = ("due_date", "installment_id")
 def first_payment_default(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, grace_days: int = 30
 ) -> DataFrame:
-    """The share of loans whose very first installment stayed unpaid for ``grace_days``, per cohort and channel."""
+    """The share of loans whose very first installment stayed unpaid for ``grace_days``, per cohort and channel.
+
+    A borrower who never starts paying points to fraud or poor underwriting. A loan is counted once that period
+    has fully passed by the cutoff.
+    """
     book = open_book(spark, data_dir)
     observable = book.schedule("due_date", "paid_at").where(is_due(cutoff - timedelta(days=grace_days)))
     first = least_per_key(observable, "disbursement_id", order=SCHEDULE_ORDER)

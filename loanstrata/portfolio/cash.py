@@ -18,7 +18,11 @@ DAYS_PER_YEAR = 365
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Money paid out, scheduled, still open and collected per product and month, future months included."""
+    """Money paid out, scheduled, still open and collected per product and month, future months included.
+
+    Payouts and collections count in the month they happened, up to the cutoff. Scheduled and open amounts count
+    in the month they fall due.
+    """
     book = open_book(spark, data_dir)
     loans = book.loans("product", "disbursed_at", "disbursed_amount")
     paid_out = loans.where(F.col("disbursed_at") <= F.lit(cutoff)).select(

@@ -107,7 +107,11 @@ def delinquency_backfill(
 
 
 def daily_overdue_balance(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The number and amount of overdue installments per product on every day up to the cutoff."""
+    """The number and amount of overdue installments per product on every day up to the cutoff.
+
+    An installment is overdue from its due date until the day before it is paid. Days without arrears have a row
+    of zeros.
+    """
     last_day = F.least(F.date_sub("paid_at", 1), F.lit(cutoff))
     spells = (
         open_book(spark, data_dir)
@@ -126,7 +130,11 @@ def daily_overdue_balance(spark: SparkSession, data_dir: str, cutoff: date = DEF
 def vintage_curves(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, grace_days: int = 30
 ) -> DataFrame:
-    """Per cohort and age in months, the share of loans that have ever been more than ``grace_days`` overdue."""
+    """Per cohort and age in months, the share of loans that have ever been more than ``grace_days`` overdue.
+
+    Young cohorts always look better in a snapshot; this compares them at equal age. A loan that went bad stays
+    bad, and only months that ended by the cutoff are reported.
+    """
     book = open_book(spark, data_dir)
     bad_day = F.date_add("due_date", grace_days + 1)
     first_bad_days = book.per_loan(["due_date", "paid_at"], went_bad=F.min(F.when(is_open(bad_day), bad_day)))

@@ -61,7 +61,11 @@ def count_moves(book: LoanBook, steps: Sequence[tuple[date, date]]) -> DataFrame
 
 
 def roll_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The share of each bucket's loans found in each state one month end later, over a year."""
+    """The share of each bucket's loans found in each state one month end later, over a year.
+
+    The moves are those of the twelve month ends of ``year``. A loan takes part if it was open at the start of
+    the month, and counts once whatever its size.
+    """
     bucket_size = F.sum("loan_count").over(Window.partitionBy("to_day", "from_state"))
     return count_moves(open_book(spark, data_dir), month_end_steps(year)).select(
         F.col("to_day").alias("month_end"),
@@ -106,7 +110,11 @@ def observe_chain(book: LoanBook, cutoff: date, year: int) -> LoanChain:
 def arrears_projection(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, year: int = DEFAULT_YEAR, months: int = 36
 ) -> DataFrame:
-    """The loans open at the cutoff, run month by month through the year's pooled roll rates as a Markov chain."""
+    """The loans open at the cutoff, run month by month through the year's pooled roll rates as a Markov chain.
+
+    It shows where the book is heading over ``months`` if borrowers keep behaving as in ``year`` and nothing new
+    is lent.
+    """
     chain = observe_chain(open_book(spark, data_dir), cutoff, year)
     projection = [
         {"months_ahead": ahead, "loan_state": state, "expected_loans": expected}
@@ -126,8 +134,8 @@ def expected_credit_loss(
 ) -> DataFrame:
     """The provision per product and arrears bucket: open balance times chance of default times the share lost.
 
-    A loan defaults if it reaches the worst bucket within ``months`` under the year's roll rates. The
-    tables record no recoveries, so ``loss_share`` is an assumption for the caller to set.
+    A loan defaults if it reaches the worst bucket within ``months`` under the roll rates of ``year``.
+    The tables record no recoveries, so ``loss_share`` is an assumption for the caller to set.
     """
     book = open_book(spark, data_dir)
     chances = observe_chain(book, cutoff, year).chances_of_reaching(WORST_BUCKET, months)

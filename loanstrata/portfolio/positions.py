@@ -61,7 +61,11 @@ def customer_positions(book: LoanBook, cutoff: date) -> DataFrame:
 
 
 def loan_snapshot(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Each loan's open balance, overdue amount and arrears bucket at the cutoff."""
+    """Each loan's open balance, overdue amount and arrears bucket at the cutoff.
+
+    A loan is as late as its oldest unpaid installment. It is ``closed`` if none is unpaid, and ``no_schedule``
+    if none has a due date.
+    """
     return loan_positions(open_book(spark, data_dir), cutoff, "customer_id", "product").select(
         "disbursement_id",
         "application_id",
@@ -76,7 +80,11 @@ def loan_snapshot(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUT
 
 
 def overdue_aging(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Portfolio at risk: a loan's whole open balance counts in the bucket of its oldest arrears."""
+    """Portfolio at risk: a loan's whole open balance counts in the bucket of its oldest arrears.
+
+    Once one installment is late, the rest of that loan is in doubt too. ``open_share`` is the bucket's part of
+    its product's open balance.
+    """
     buckets = (
         loan_positions(open_book(spark, data_dir), cutoff, "customer_id", "product")
         .where(F.col("loan_state").isin(*OPEN_STATES))
@@ -88,14 +96,21 @@ def overdue_aging(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUT
 
 
 def customer_exposure(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """One line per customer: applications, loans, open balance and worst arrears."""
+    """One line per customer: applications, loans, open balance and worst arrears.
+
+    Customers without activity have a line of zeros, and the activity of unknown customers is left out.
+    """
     return customer_positions(open_book(spark, data_dir), cutoff)
 
 
 def collections_worklist(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, loans_per_province: int = 25
 ) -> DataFrame:
-    """The loans with the largest overdue amounts in each province, for its collections team."""
+    """The loans with the largest overdue amounts in each province, for its collections team.
+
+    Each team gets ``loans_per_province`` of them, the longer overdue first among equal amounts. Loans of
+    unknown customers go to the province UNKNOWN.
+    """
     book = open_book(spark, data_dir)
     urgency = [F.desc("overdue_amount"), F.desc("days_past_due"), F.asc("disbursement_id")]
     overdue = (

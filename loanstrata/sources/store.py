@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from loanstrata.operators.frames import no_rows
 from loanstrata.operators.skew import having_keys
 from loanstrata.sources.files import Folder
+from loanstrata.sources.workspace import job_folder
 
 # A table with this many parts is compacted before the next one is added.
 MOST_PARTS = 12
@@ -145,3 +146,13 @@ class TableStore:
         first, *later = map(Folder(self.spark, f"{self.folder}/{table.name}").size, parts)
         kept = 1 if first > sum(later) else 0
         self._write(table, self._current_rows(table, parts[kept:]), after=parts[:kept])
+
+
+def open_store(spark: SparkSession, output_dir: str | None, job: str) -> TableStore:
+    """A job's store, in the folder its caller chose or else in a new one.
+
+    A folder that another job has used is refused, since its progress would make this one skip rows.
+    """
+    store = TableStore(spark, job_folder(spark, output_dir, job))
+    store.require(job=job)
+    return store

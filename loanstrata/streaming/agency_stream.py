@@ -11,8 +11,7 @@ from loanstrata.concurrency import run_together
 from loanstrata.operators.cleaning import conform
 from loanstrata.plans.agency_files import BROKEN, parse_lines
 from loanstrata.sources.raw import AGENCY_LINES, SCHEMAS, stream_raw
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.streaming.sink import drain_stream
 from loanstrata.tables import APPLICATIONS
 
@@ -40,6 +39,6 @@ def stream_file_ingest(
 
     Set ``files_per_batch`` only if no agency file is spread over several Parquet files of the table.
     """
-    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    store = open_store(spark, output_dir, "file_ingest")
     drain_stream(stream_raw(spark, data_dir, AGENCY_LINES, files_per_batch), store, ingest_files)
     return store.read(AGENCY_APPLICATIONS).drop("raw")

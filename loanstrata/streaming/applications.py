@@ -15,9 +15,8 @@ from loanstrata.operators.segments import SEGMENT_KEY
 from loanstrata.operators.timeline import Timeline
 from loanstrata.plans.metrics import APPROVAL_RATE, measure_cells, measure_segments
 from loanstrata.sources.raw import FILES_PER_BATCH, stream_raw
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
-from loanstrata.streaming.sink import BatchHandler, drain_stream
+from loanstrata.sources.store import StoredTable, TableStore, open_store
+from loanstrata.streaming.sink import drain_stream
 from loanstrata.tables import APPLICATIONS
 
 CURRENT_APPLICATIONS = StoredTable("applications", f"{APPLICATIONS.clean_schema}, {STAMP_SCHEMA}", ("application_id",))
@@ -100,37 +99,50 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
     store.add(BURSTS, bursts.where("application_count >= 2"))
 
 
-def _drain(
-    handle: BatchHandler, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int
-) -> TableStore:
-    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
-    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, handle)
-    return store
-
-
 def stream_application_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the feed into a clean, typed table of each application's newest state."""
-    return _drain(upsert_applications, spark, data_dir, output_dir, files_per_batch).read(CURRENT_APPLICATIONS)
+    """Stream the feed into a clean, typed table of each application's newest state.
+
+    Changes are ordered by when they were made, so an old one that arrives late overwrites nothing.
+    """
+    store = open_store(spark, output_dir, "application_upsert")
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, upsert_applications)
+    return store.read(CURRENT_APPLICATIONS)
 
 
 def stream_approval_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the feed into an approval rate per segment that follows decisions and corrections."""
-    return _drain(update_approval_rate, spark, data_dir, output_dir, files_per_batch).read(APPROVAL_SEGMENTS)
+    """Stream the feed into an approval rate per segment that follows decisions and corrections.
+
+    Each application counts once, in its newest state. A segment that all its applications have left disappears.
+    """
+    store = open_store(spark, output_dir, "live_approval_rate")
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, update_approval_rate)
+    return store.read(APPROVAL_SEGMENTS)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the feed into daily counts of copies, invalid amounts, unreadable dates and unknown statuses."""
-    return _drain(update_feed_quality, spark, data_dir, output_dir, files_per_batch).read(DAILY_QUALITY)
+    """Stream the feed into daily counts of copies, invalid amounts, unreadable dates and unknown statuses.
+
+    A row counts on the day of its change, however late it arrives. Copies count as received and nowhere else.
+    """
+    store = open_store(spark, output_dir, "feed_quality")
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, update_feed_quality)
+    return store.read(DAILY_QUALITY)
 
 
 def stream_application_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the feed into the periods in which a customer opened several applications in quick succession."""
-    return _drain(update_bursts, spark, data_dir, output_dir, files_per_batch).read(BURSTS)
+    """Stream the feed into the periods in which a customer opened several applications in quick succession.
+
+    Such bursts can mean fraud or distress. One holds at least two applications and ends at a pause of more than
+    three days.
+    """
+    store = open_store(spark, output_dir, "application_bursts")
+    drain_stream(stream_raw(spark, data_dir, APPLICATIONS.feed, files_per_batch), store, update_bursts)
+    return store.read(BURSTS)

@@ -19,8 +19,8 @@ from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.integrity import REASON, check_parents
 from loanstrata.operators.skew import HotKeys
 from loanstrata.sources.raw import FILES_PER_BATCH, RawTables, read_raw, stream_raw
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder, materialize
+from loanstrata.sources.store import StoredTable, TableStore, open_store
+from loanstrata.sources.workspace import materialize
 from loanstrata.streaming.sink import drain_stream
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, INSTALLMENTS
 
@@ -37,12 +37,15 @@ CURRENT_INSTALLMENTS = StoredTable(
     f"installment_id STRING, disbursement_id STRING, due_date DATE, paid_at DATE, {STAMP_SCHEMA}",
     key=("installment_id",),
 )
-# ``tallies`` counts a loan's delinquent installments per due date, and all its others under a null date. It has at
-# most one element per calendar day, however large the loan. A loan left without installments keeps a row of zeros.
+# Signed entries that sum to a loan's installments. ``open_since`` is the due date of delinquent ones, else null.
+LOAN_ENTRIES = StoredTable(
+    "loan_entries", "disbursement_id STRING, open_since DATE, installment_count BIGINT, due_count BIGINT"
+)
+# A loan that has lost all its installments stays, with an installment_count of 0.
 LOAN_ARREARS = StoredTable(
     "loan_arrears",
     "disbursement_id STRING, installment_count BIGINT, due_count BIGINT, delinquent_count BIGINT, "
-    "oldest_open_due_date DATE, tallies ARRAY<STRUCT<open_since DATE, installment_count BIGINT, due_count BIGINT>>",
+    "oldest_open_due_date DATE",
     key=("disbursement_id",),
 )
 
@@ -72,7 +75,7 @@ def stream_installment_quarantine(
 
     The payouts are brought up to date at the start of each run. A change is routed once, on arrival.
     """
-    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    store = open_store(spark, output_dir, "installment_routing")
     store.replace(STANDING_LOANS, standing_loans(RawTables(spark, data_dir)))
     store.commit()
     drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed, files_per_batch), store, route_installments)
@@ -87,8 +90,8 @@ def stream_installment_quarantine(
     )
 
 
-def _tallies(installments: DataFrame, cutoff: date) -> DataFrame:
-    """One row per loan and ``open_since``. Each installment has a ``sign``: 1 to add it, -1 to withdraw it."""
+def _entries(installments: DataFrame, cutoff: date) -> DataFrame:
+    """One entry per loan and ``open_since``. Each installment has a ``sign``: 1 to add it, -1 to withdraw it."""
     return (
         installments.where("disbursement_id IS NOT NULL")
         .groupBy("disbursement_id", F.when(is_delinquent(cutoff), F.col("due_date")).alias("open_since"))
@@ -96,14 +99,12 @@ def _tallies(installments: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _arrears(tallies: DataFrame) -> DataFrame:
-    """The rows of ``LOAN_ARREARS``. A due date whose tally has fallen to zero is no longer open."""
-    remains = "FILTER (WHERE installment_count > 0)"
-    return tallies.groupBy("disbursement_id").agg(
+def _arrears(net_entries: DataFrame) -> DataFrame:
+    """``LOAN_ARREARS`` from one entry per loan and ``open_since``. A date whose entries cancel out is not open."""
+    return net_entries.groupBy("disbursement_id").agg(
         *sums("installment_count", "due_count"),
         F.expr("sum(if(open_since IS NULL, 0, installment_count)) AS delinquent_count"),
-        F.expr(f"min(open_since) {remains} AS oldest_open_due_date"),
-        F.expr(f"collect_list(struct(open_since, installment_count, due_count)) {remains} AS tallies"),
+        F.expr("min(open_since) FILTER (WHERE installment_count > 0) AS oldest_open_due_date"),
     )
 
 
@@ -113,22 +114,22 @@ def start_loan_arrears(store: TableStore, extract: DataFrame, cutoff: date) -> N
     if store.is_new:
         survivors = identified_rows(extract, INSTALLMENTS, ["disbursement_id", "due_date", "paid_at"])
         stored = store.replace(CURRENT_INSTALLMENTS, unstamped(conform(survivors, INSTALLMENTS)))
-        store.replace(LOAN_ARREARS, _arrears(_tallies(stored.withColumn("sign", F.lit(1)), cutoff)))
+        entries = store.replace(LOAN_ENTRIES, _entries(stored.withColumn("sign", F.lit(1)), cutoff))
+        store.replace(LOAN_ARREARS, _arrears(entries))
         store.commit()
 
 
 def update_loan_arrears(store: TableStore, changes: DataFrame) -> None:
-    """Merge the changes and adjust the tallies of their loans. Not even a pooled loan's schedule is counted again."""
+    """Merge the changes and enter their effect on each loan. Not even a pooled loan's schedule is counted again."""
     before = store.snapshot()
     winners = winning_changes(changes, before.read_all_versions(CURRENT_INSTALLMENTS), "installment_id")
     written = store.add(CURRENT_INSTALLMENTS, conform(winners, INSTALLMENTS))
     replaced = before.read(CURRENT_INSTALLMENTS, having=written.select("installment_id"))
-    shifts = materialize(_tallies(with_signs(written, replaced), date.fromisoformat(store.progress["cutoff"])))
 
-    touched = store.read(LOAN_ARREARS, having=shifts.select("disbursement_id"))
-    tallies = union_all([touched.select("disbursement_id", F.inline("tallies")), shifts])
-    net = tallies.groupBy("disbursement_id", "open_since").agg(*sums("installment_count", "due_count"))
-    store.add(LOAN_ARREARS, _arrears(net))
+    cutoff = date.fromisoformat(store.progress["cutoff"])
+    touched = store.add(LOAN_ENTRIES, _entries(with_signs(written, replaced), cutoff)).select("disbursement_id")
+    by_date = store.read(LOAN_ENTRIES, having=touched).groupBy("disbursement_id", "open_since")
+    store.add(LOAN_ARREARS, _arrears(by_date.agg(*sums("installment_count", "due_count"))))
 
 
 def stream_loan_arrears(
@@ -138,8 +139,12 @@ def stream_loan_arrears(
     files_per_batch: int = FILES_PER_BATCH,
     cutoff: date = LIVE_CUTOFF,
 ) -> DataFrame:
-    """Stream payments, bounced payments and new schedules into each loan's arrears at the cutoff."""
-    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    """Stream payments, bounced payments and new schedules into each loan's arrears at the cutoff.
+
+    The first run loads the extract. A change can withdraw a payment or move an installment to another loan, and
+    loans are not checked against the payouts.
+    """
+    store = open_store(spark, output_dir, "loan_arrears")
     start_loan_arrears(store, read_raw(spark, data_dir, INSTALLMENTS.name), cutoff)
     drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed, files_per_batch), store, update_loan_arrears)
-    return store.read(LOAN_ARREARS).where("installment_count > 0").drop("tallies")
+    return store.read(LOAN_ARREARS).where("installment_count > 0")

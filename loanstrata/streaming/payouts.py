@@ -14,8 +14,7 @@ from loanstrata.operators.changes import STAMP_SCHEMA, recent_rows, unseen_chang
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.skew import salted_match
 from loanstrata.sources.raw import FILES_PER_BATCH, stream_raw
-from loanstrata.sources.store import StoredTable, TableStore
-from loanstrata.sources.workspace import job_folder
+from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.streaming.sink import drain_stream
 from loanstrata.tables import APPLICATIONS, DISBURSEMENTS
 
@@ -76,8 +75,12 @@ def match_payouts(store: TableStore, events: DataFrame) -> None:
 def stream_disbursement_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream both feeds into the pairs of an approval and a payout that followed it, with the wait between."""
+    """Stream both feeds into the pairs of an approval and a payout that followed it, with the wait between.
+
+    This is time to disbursement as it happens. A payout pairs with every approval of its application in the
+    three weeks before it, and each pair is appended once.
+    """
     feeds = (stream_raw(spark, data_dir, spec.feed, files_per_batch) for spec in (APPLICATIONS, DISBURSEMENTS))
-    store = TableStore(spark, job_folder(spark, output_dir, "stream"))
+    store = open_store(spark, output_dir, "payout_matching")
     drain_stream(approvals_and_payouts(*feeds), store, match_payouts)
     return store.read(MATCHES)

@@ -27,8 +27,6 @@ def start_stream(stream: DataFrame, store: TableStore, handle: BatchHandler, **t
     After a stop Spark replays the last micro-batch; if that had been committed it is skipped. A
     restart needs a newly opened ``store``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
     """
-    # Another job would take this one's offsets for its own and skip those rows.
-    store.require(handler=handle.__name__)
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again if the offsets are lost; skipping by id would then lose rows.

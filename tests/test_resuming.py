@@ -170,7 +170,7 @@ def test_a_backlog_is_cut_into_micro_batches_and_a_folder_serves_one_job(spark,
 
     assert_rows(current.select("status"), [("state 3",)])
     assert [entry["batch_id"] for entry in TableStore(spark, f"{tmp_path}/state").journal()] == [0, 1, 2]
-    with pytest.raises(ValueError, match="was built with handler"):
+    with pytest.raises(ValueError, match="was built with job application_upsert"):
         stream_feed_quality(spark, str(tmp_path), f"{tmp_path}/state")
 
 
