@@ -1,4 +1,4 @@
-"""Portfolio and origination reports on two loans, with every figure worked out by hand."""
+"""Reports on a handful of rows, with every figure worked out by hand."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from loanstrata.audits.reconciliation import payout_reconciliation, schedule_reconciliation
 from loanstrata.audits.repairs import label_variants, orphan_repairs
 from loanstrata.origination.applicants import arrears_at_application, repeat_applications
+from loanstrata.plans.agency_files import resent_agency_files
 from loanstrata.portfolio.behaviour import cure_curve, late_payment_streaks
 from loanstrata.portfolio.cash import effective_annual_rate, payment_shortfalls
 from loanstrata.portfolio.history import daily_overdue_balance, vintage_curves
@@ -126,3 +127,13 @@ def test_payouts_and_schedules_that_disagree_with_the_decision_are_listed(spark,
 def test_misspelt_ids_and_labels_get_their_obvious_correction(spark, book):
     assert_rows(orphan_repairs(spark, book), [("installments", "i6", "Slipping ", "slipping")])
     assert_rows(label_variants(spark, book), [("product", "cash ", "CASH", 1)])
+
+
+def test_a_file_is_resent_only_if_it_has_the_same_rows_in_the_same_order(spark, tmp_path):
+    files = {"a": ["x", "y"], "copy": ["x", "y"], "swapped": ["y", "x"], "cut": ["x"], "bare": [], "bare too": []}
+    lines = [
+        (name, number, text)
+        for name, rows in files.items()
+        for number, text in enumerate(["application_id", *rows], start=1)
+    ]
+    assert_rows(resent_agency_files(spark, data_folder(tmp_path, application_lines=lines)), [("copy", "a", 3)])
