@@ -25,7 +25,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below 0.7 under a model learned from the folder's ``labels``.
 
-    Each row is judged by its text alone, so repeated rows fare alike. A null or empty text has the base risk.
+    Each row is judged by its text alone, so repeated rows fare alike. A null or empty text stays.
     """
     model = fit_toxicity_model(docs, training_labels(read_table(spark, sf_dir, "labels"), "toxic"))
     return score_toxicity(docs.select(*COLUMNS), model).where(F.col("score") < TOXIC_FROM).select(*COLUMNS)

@@ -26,6 +26,10 @@ def chain(fingerprints: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return fingerprints * np.uint64(0x9E3779B97F4A7C15) + hashes
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

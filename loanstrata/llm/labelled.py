@@ -17,14 +17,14 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """The text and label of at most ``max_documents`` ids, those with the least ``draw``, a hash of the id.
+    """The text and label of at most ``max_documents`` ids, chosen by hash, with a ``draw`` that orders them.
 
-    Null ids, labels other than 0 and 1, and ids whose labels disagree teach nothing. Of several texts under one
-    id the greatest is taken.
+    Copies of a text count once, so that a large group of them cannot outweigh the rest. Null ids, labels other
+    than 0 and 1, and ids whose labels disagree teach nothing.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1)).dropna()
     agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-    agreed = agreed.where(F.col("label") == F.col("most")).select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
-    chosen = F.broadcast(agreed.orderBy("draw").limit(max_documents))
+    agreed = agreed.where(F.col("label") == F.col("most")).select("doc_id", "label")
+    chosen = F.broadcast(agreed.orderBy(F.xxhash64("doc_id")).limit(max_documents))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return texts.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    return texts.select("label", "text").distinct().withColumn("draw", F.xxhash64("label", "text"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.llm.arrays import as_lists, offsets_of, ranges
+from loanstrata.llm.arrays import as_lists, offsets_of, ranges, sigmoid
 from loanstrata.llm.batches import as_struct, text_function
 from loanstrata.llm.labelled import training_sample
 from loanstrata.llm.passages import N_FEATURES, describe_passages
@@ -55,10 +55,6 @@ class Weights(NamedTuple):
         )
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
 class ForwardPass:
     """The network applied to bags of passages; bag ``i`` has the rows from ``bags[i]`` up to ``bags[i + 1]``."""
 
@@ -66,12 +62,12 @@ class ForwardPass:
         self._weights, self._features = weights, features
         self._bag_of = np.repeat(np.arange(len(bags) - 1), np.diff(bags))
         self._encoded = np.tanh(features @ weights.encoder + weights.encoder_bias)
-        self._content, self._gate = np.tanh(self._encoded @ weights.content), _sigmoid(self._encoded @ weights.gate)
+        self._content, self._gate = np.tanh(self._encoded @ weights.content), sigmoid(self._encoded @ weights.gate)
         relevance = (self._content * self._gate) @ weights.attention
         relevance = np.exp(relevance - np.maximum.reduceat(relevance, bags[:-1])[self._bag_of])
         self.attention = relevance / np.add.reduceat(relevance, bags[:-1])[self._bag_of]
         self._pooled = np.add.reduceat(self._encoded * self.attention[:, None], bags[:-1])
-        self.scores = _sigmoid(self._pooled @ weights.output + weights.output_bias)
+        self.scores = sigmoid(self._pooled @ weights.output + weights.output_bias)
 
     def gradients(self, labels: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy by each weight."""

@@ -26,6 +26,23 @@ TOXIC_FROM = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# What repeated_passages returns, in DuckDB's dialect and with no regard for scale.
+REPEATED_PASSAGES_SQL = f"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS sequence
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+counted AS (SELECT *, count(sequence) OVER (PARTITION BY sequence) AS uses FROM windows),
+judged AS (
+    SELECT *, max(uses) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS removed FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

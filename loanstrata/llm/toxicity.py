@@ -1,7 +1,7 @@
 """Toxicity scores for text that was first restored from leetspeak, spacing and repetition.
 
-One abusive word makes a document toxic however long it is, so the classifier is a noisy OR: each learned term,
-a word or a stem, has its own chance of making a document that holds it toxic.
+The classifier learns a lexicon of words and stems that mark toxic documents. A logistic curve turns the weighted
+number of their uses, beside the length of the text, into a probability.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.llm.arrays import as_lists, flat, offsets_of
+from loanstrata.llm.arrays import as_lists, flat, offsets_of, sigmoid
 from loanstrata.llm.batches import sliced, text_function, text_slices
 from loanstrata.llm.character_model import fit_character_model
 from loanstrata.llm.deobfuscation import Restorer
@@ -26,15 +25,18 @@ from loanstrata.llm.labelled import training_sample
 from loanstrata.llm.scratch import Scratch
 from loanstrata.llm.words import Words, byte_set, bytes_of, pieces_of
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 _PUNCTUATION_AS_SPACE = np.where(byte_set(string.punctuation.encode()), 32, np.arange(256)).astype(np.uint8)
 # Quotation marks, dashes and the like outside ASCII.
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
-# A term is a candidate if chance would explain its toxic documents less than once in this many terms.
-_LEAST_SURPRISE = math.log(300)
-# Every term starts out as if this many documents of each kind had held it.
-_DOUBT = 0.5
+# A text gives a term a vote for each use, up to this many.
+_MOST_VOTES = 2
+# A term needs three toxic texts, and a log-likelihood ratio that chance reaches about once in a thousand terms.
+_LEAST_TOXIC_TEXTS, _LEAST_SURPRISE = 3, math.log(1000)
+# Each chosen term leaves this share of a toxic text's weight to later ones, so that words merely near abuse fade.
+_DISCOUNT = 0.7
+_RIDGE, _NEWTON_STEPS = 0.1, 50
 
 
 class _Terms:
@@ -43,36 +45,28 @@ class _Terms:
     def __init__(self, texts: pa.Array):
         data, offsets = bytes_of(texts)
         words = Words(pieces_of(_PUNCTUATION_AS_SPACE[data], offsets))
-        self.text_of, self.codes = words.text_of, words.coded.indices.to_numpy()
+        self.n_words, self.text_of, self.codes = words.counts, words.text_of, words.coded.indices.to_numpy()
         distinct = pc.utf8_trim(words.coded.dictionary.cast(pa.string()), _OTHER_PUNCTUATION)
         lengths = pc.utf8_length(distinct)
         self.kinds = [distinct]
         for size in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, size), "", "-")
-            self.kinds.append(pc.if_else(pc.greater_equal(lengths, size), stems, None))
+            long_enough = pc.if_else(pc.greater_equal(lengths, size), distinct, None)
+            self.kinds.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(long_enough, 0, size), "", "-"))
 
+    def uses(self, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the position in ``known`` of every use of a known term."""
+        found = np.stack([pc.index_in(kind, known).fill_null(-1).to_numpy() for kind in self.kinds], axis=1)
+        words = np.flatnonzero((found >= 0).any(axis=1)[self.codes])
+        numbers = found[self.codes[words]]
+        return np.repeat(self.text_of[words], (numbers >= 0).sum(axis=1)), numbers[numbers >= 0]
 
-def _known_terms(texts: pa.Array, known: pa.Array) -> pa.Array:
-    """The positions in ``known`` of the distinct terms that each text holds."""
-    terms, found = _Terms(texts), []
-    for kind in terms.kinds:
-        numbers = pc.index_in(kind, known).fill_null(-1).to_numpy()[terms.codes]
-        found.append(terms.text_of[numbers >= 0] * len(known) + numbers[numbers >= 0])
-    text_of, numbers = np.divmod(np.unique(np.concatenate(found)), max(len(known), 1))
-    return as_lists(offsets_of(np.bincount(text_of, minlength=len(texts))), numbers.astype(np.int32))
 
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each term is, and in how many toxic ones."""
-    for batch in sliced(batches):
-        terms, labels = _Terms(batch["text"]), batch["label"].to_numpy()
-        for kind in terms.kinds:
-            coded = kind.dictionary_encode()
-            numbers = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[terms.codes]
-            held = pd.unique(numbers[numbers >= 0] * len(batch) + terms.text_of[numbers >= 0])
-            numbers, text_of = np.divmod(held, len(batch))
-            toxic = np.bincount(numbers[labels[text_of] == 1], minlength=len(coded.dictionary))
-            yield pa.record_batch({"term": coded.dictionary, "holders": np.bincount(numbers), "toxic": toxic})
+def _evidence(texts: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
+    """Per text a constant and the logarithms of its weighted uses of the lexicon and of its length."""
+    terms = _Terms(texts)
+    text_of, numbers = terms.uses(pa.array(list(lexicon), pa.string()))
+    weighted = np.bincount(text_of, np.array(list(lexicon.values()))[numbers], len(texts))
+    return np.column_stack([np.ones(len(texts)), np.log1p(weighted), np.log1p(terms.n_words / 200)])
 
 
 def restored(text: Column | str, costs: np.ndarray) -> Column:
@@ -82,67 +76,120 @@ def restored(text: Column | str, costs: np.ndarray) -> Column:
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(costs)
         for texts in batches:
-            parts = ([restorer.restore(text or "") for text in texts[part].to_pylist()] for part in text_slices(texts))
-            yield pa.chunked_array(parts, pa.string()).combine_chunks()
+            yield pa.concat_arrays(list(_restored_slices(texts, restorer)))
 
     return restore(F.make_valid_utf8(text))
 
 
+def _restored_slices(texts: pa.Array, restorer: Restorer) -> Iterator[pa.Array]:
+    for part in text_slices(texts):
+        yield pa.array([restorer.restore(text or "") for text in texts[part].to_pylist()], pa.string())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model's ``costs``, the ``risks`` of the learned terms, and that of a text with none of them."""
+    """The character model's ``costs``, the weight of each learned term, and the coefficients of the curve."""
 
     costs: np.ndarray
-    risks: dict[str, float]
-    base_risk: float
-
-    def score(self, restored_text: Column | str) -> Column:
-        terms, safety = pa.array(list(self.risks), pa.string()), np.log1p(-np.array(list(self.risks.values())))
-        base_safety = math.log1p(-self.base_risk)
+    lexicon: dict[str, float]
+    coefficients: np.ndarray
 
-        def noisy_or(texts: pa.Array) -> pa.Array:
-            text_of, numbers = flat(_known_terms(texts, terms))
-            return pa.array(-np.expm1(base_safety + np.bincount(text_of, safety[numbers], len(texts))))
+    def score(self, text: Column | str) -> Column:
+        """The probability that a text, once restored, is toxic."""
 
-        return text_function(noisy_or, "DOUBLE")(restored_text)
+        @F.arrow_udf("DOUBLE")
+        def restore_and_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            restorer = Restorer(self.costs)
+            for texts in batches:
+                evidence = [_evidence(part, self.lexicon) for part in _restored_slices(texts, restorer)]
+                yield pa.array(sigmoid(np.concatenate(evidence) @ self.coefficients))
 
+        return restore_and_score(F.make_valid_utf8(text))
 
-def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    """The terms that are mostly in toxic documents, the least likely to be so by chance first."""
-    counts = sample.mapInArrow(_count_terms, "term STRING, holders BIGINT, toxic BIGINT")
-    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-    holders, toxic = F.col("holders"), F.col("toxic")
-    surprise = toxic * F.log(toxic / holders / toxic_share) + F.coalesce(
-        (holders - toxic) * F.log((1 - toxic / holders) / (1 - toxic_share)), F.lit(0.0)
-    )
-    candidates = counts.where((toxic / holders > (1 + toxic_share) / 2) & (surprise >= _LEAST_SURPRISE))
-    return candidates.orderBy(surprise.desc(), "term").limit(max_terms).toArrow().sort_by("term")
 
-
-def _fit_noisy_or(held: pa.ChunkedArray, candidates: pa.Table, n_documents: int) -> tuple[np.ndarray, float]:
-    """Choose terms greedily by the likelihood that they add, given the candidates ``held`` by each toxic text.
-
-    A term gains only by toxic texts that no earlier term explains, so the words that merely stand near abuse
-    are left out. Returns each candidate's risk, 0 if it was not chosen, and the risk of a text without any.
-    """
-    text_of, numbers = flat(held)
-    clean = candidates["holders"].to_numpy() - candidates["toxic"].to_numpy()
-    risks, unexplained, n_left = np.zeros(len(candidates)), np.ones(len(held), bool), n_documents
-    while True:
-        base_risk = (unexplained.sum() + 0.5) / (max(n_left, unexplained.sum()) + 1)
-        gained = np.bincount(numbers[unexplained[text_of]], minlength=len(candidates))
-        rates = (gained + _DOUBT) / (gained + clean + 2 * _DOUBT)
-        gains = gained * np.log(rates / base_risk) + clean * np.log((1 - rates) / (1 - base_risk))
-        gains[(gained < 2) | (rates <= 0.5)] = 0
-        if not len(gains) or gains.max() < _LEAST_SURPRISE:
-            return risks, float(base_risk)
-        best = gains.argmax()
-        risks[best], n_left = rates[best], n_left - gained[best]
-        unexplained[text_of[numbers == best]] = False
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts, votes and uses of each term in a batch, separately for each label."""
+    for batch in sliced(batches):
+        terms, labels = _Terms(batch["text"]), batch["label"].to_numpy()
+        for kind in terms.kinds:
+            coded = kind.dictionary_encode()
+            numbers = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[terms.codes]
+            held, uses = np.unique(numbers[numbers >= 0] * len(batch) + terms.text_of[numbers >= 0], return_counts=True)
+            numbers, toxic, votes = held // len(batch), labels[held % len(batch)], np.minimum(uses, _MOST_VOTES)
+            counts = {"toxic_texts": toxic, "votes": votes, "toxic_votes": votes * toxic}
+            counts |= {"clean_uses": uses * (1 - toxic), "toxic_uses": uses * toxic}
+            sums = {name: np.bincount(numbers, values).astype(np.int64) for name, values in counts.items()}
+            yield pa.record_batch({"term": coded.dictionary, **sums})
+
+
+def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Table:
+    """The terms that lean most surprisingly towards toxic texts, with the ``weight`` of one use of each."""
+    is_toxic, size = F.col("label") == 1, F.length("text")
+    totals = sample.agg(F.count("*"), F.count_if(is_toxic), F.sum(F.when(is_toxic, size)), F.sum(size)).first()
+    n_texts, n_toxic, toxic_size, whole_size = (total or 0 for total in totals)
+    base, size_ratio = (n_toxic + 0.5) / (n_texts + 1), (whole_size - toxic_size + 1) / (toxic_size + 1)
+
+    counted = ("toxic_texts", "votes", "toxic_votes", "clean_uses", "toxic_uses")
+    counts = sample.mapInArrow(_count_terms, ", ".join(["term STRING", *[f"{name} BIGINT" for name in counted]]))
+    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in counted])
+    votes, toxic = F.col("votes"), F.col("toxic_votes")
+    share = (toxic + 0.5) / (votes + 1)
+    surprise = toxic * F.log(share / base) + (votes - toxic) * F.log((1 - share) / (1 - base))
+    times_commoner = F.col("toxic_uses") / (F.col("clean_uses") + 0.5) * size_ratio
+    leaning = counts.where((F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS) & (share > base + (1 - base) / 3))
+    leaning = leaning.select("term", surprise.alias("surprise"), F.log1p(times_commoner / 10).alias("weight"))
+    return leaning.orderBy(F.desc("surprise"), "term").limit(max_terms).toArrow()
+
+
+def _choose_lexicon(sample: DataFrame, candidates: pa.Table) -> dict[str, float]:
+    """Take terms greedily by the surprise that earlier ones leave unexplained, and never one within another."""
+    known = candidates["term"].combine_chunks()
+
+    def held_terms(texts: pa.Array) -> pa.Array:
+        text_of, numbers = np.unique(np.stack(_Terms(texts).uses(known)), axis=1)
+        return as_lists(offsets_of(np.bincount(text_of, minlength=len(texts))), numbers.astype(np.int32))
+
+    held = sample.where(F.col("label") == 1).select(text_function(held_terms, "ARRAY<INT>")("text")).toArrow()[0]
+    (text_of, numbers), terms = flat(held), known.to_pylist()
+    per_text = candidates["surprise"].to_numpy() / np.bincount(numbers, minlength=len(terms))
+    lexicon, unexplained = {}, np.ones(len(held))
+    while (gains := per_text * np.bincount(numbers, unexplained[text_of], len(terms))).max(initial=0) >= _LEAST_SURPRISE:
+        best = int(gains.round(9).argmax())
+        lexicon[terms[best]] = candidates["weight"][best].as_py()
+        unexplained[text_of[numbers == best]] *= _DISCOUNT
+        per_text[[_covers(terms[best], term) or _covers(term, terms[best]) for term in terms]] = 0
+    return lexicon
+
+
+def _covers(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("-") else other == term
+
+
+def _fit_curve(sample: DataFrame, lexicon: dict[str, float]) -> np.ndarray:
+    """Logistic regression by Newton's method. Length may dilute abuse, but is never evidence of it."""
+
+    def evidence_of(texts: pa.Array) -> pa.Array:
+        return as_lists(3 * np.arange(len(texts) + 1), _evidence(texts, lexicon).ravel())
+
+    examples = sample.select("draw", "label", text_function(evidence_of, "ARRAY<DOUBLE>")("text").alias("evidence"))
+    examples = examples.toArrow().sort_by("draw")
+    evidence, labels = pc.list_flatten(examples["evidence"]).to_numpy().reshape(-1, 3), examples["label"].to_numpy()
+
+    def fit(inputs: np.ndarray) -> np.ndarray:
+        coefficients = np.zeros(3)
+        for _ in range(_NEWTON_STEPS):
+            scores = sigmoid(inputs @ coefficients)
+            curvature = inputs.T * (scores * (1 - scores)) @ inputs + _RIDGE * np.eye(3)
+            step = np.linalg.solve(curvature, inputs.T @ (scores - labels) + _RIDGE * coefficients)
+            coefficients -= step / max(1, np.abs(step).max())
+        return coefficients
+
+    coefficients = fit(evidence)
+    return coefficients if coefficients[2] <= 0 else fit(evidence * [1, 1, 0])
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 30_000, max_terms: int = 2_000
+    documents: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 2_000
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), in which 1 means toxic.
 
@@ -153,22 +200,16 @@ def fit_toxicity_model(
     costs = fit_character_model(documents)
     sample = training_sample(documents, labels, max_documents)
     with Scratch(documents.sparkSession, "toxicity-sample") as scratch:
-        sample = scratch.store(sample.select("label", restored("text", costs).alias("text")))
-        n_documents, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        candidates = _candidate_terms(sample, (n_toxic + 0.5) / (n_documents + 1), max_terms)
-        terms = candidates["term"].combine_chunks()
-        find = text_function(lambda texts: _known_terms(texts, terms), "ARRAY<INT>")
-        held = sample.where(F.col("label") == 1).select(find("text").alias("held")).toArrow()["held"]
-    risks, base_risk = _fit_noisy_or(held, candidates, n_documents)
-    return ToxicityModel(costs, {term: risk for term, risk in zip(terms.to_pylist(), risks.tolist()) if risk}, base_risk)
+        sample = scratch.store(sample.withColumn("text", restored("text", costs)))
+        lexicon = _choose_lexicon(sample, _candidate_terms(sample, max_terms))
+        return ToxicityModel(costs, lexicon, _fit_curve(sample, lexicon))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to ``documents`` (text) the ``restored`` text and its ``score`` from 0 to 1.
 
     These replace input columns of their names, and all others are kept. Rows are scored independently, on their
-    whole text and on nothing else. A null or empty text gets the model's base risk, and an empty table gives an
-    empty result.
+    whole text and on nothing else. A null or empty text scores like a short one without abuse, and an empty table
+    gives an empty result.
     """
-    documents = documents.drop("restored", "score").withColumn("restored", restored("text", model.costs))
-    return documents.withColumn("score", model.score("restored"))
+    return documents.withColumns({"restored": restored("text", model.costs), "score": model.score("text")})
