@@ -88,6 +88,7 @@ class _PreTokens:
         # The pattern runs once per distinct stretch between places where a word is sure to begin.
         begins = np.zeros(len(data) + 1, bool)
         begins[: len(data[1:])] = (data[:-1] == 32) & ~_MAY_BEGIN_SPACE[data[1:]]
+        begins[text_offsets - 1] = False
         begins[text_offsets] = True
         cuts = np.flatnonzero(begins)
         stretches = pieces_of(data, cuts).dictionary_encode()
