@@ -94,14 +94,16 @@ def _tiles(places: DataFrame, limits: Limits, scratch: Scratch) -> DataFrame:
         ),
     )
     earlier = [F.filter(name, lambda other: other < F.col("region")).alias(name) for name in ("homes", "regions")]
-    return members.select("item", F.coalesce("clique", "item").alias("kin"), *earlier, tiles.alias("tiles"))
+    tiled = members.withColumn("tiles", tiles)
+    return tiled.select("item", F.coalesce("clique", "item").alias("kin"), *earlier, "tiles")
 
 
 def _compare_tile(tile: pa.Table, space: Space) -> Iterator[pa.Table]:
     left_rows, right_rows = np.flatnonzero(tile["left"].to_numpy()), np.flatnonzero(tile["right"].to_numpy())
     left, right = tile.take(left_rows), tile.take(right_rows)
     # A pair that meets in several regions counts in the first of them, and a pair within a clique in none.
-    due = (left["kin"].to_numpy()[:, None] != right["kin"].to_numpy()) & (overlaps(left["homes"], right["regions"]) == 0)
+    met_before = overlaps(left["homes"], right["regions"]) > 0
+    due = ~met_before & (left["kin"].to_numpy()[:, None] != right["kin"].to_numpy())
     if not due.any():
         return
     linked = due & space.links(left["value"], right["value"])
