@@ -75,12 +75,13 @@ def classes_of(ids: Sequence[int | None], pairs: Iterable[tuple[int, int]]) -> l
 
 
 def jaccard_classes(rows: Sequence[tuple[int | None, str | None]], percent: int = 75, size: int = 5) -> list[tuple]:
-    sets, holders = [shingles_of(text, size) for _, text in rows], defaultdict(list)
+    sets, holders, shared = [shingles_of(text, size) for _, text in rows], defaultdict(list), Counter()
     for row, shingles in enumerate(sets):
         for shingle in shingles:
             holders[shingle].append(row)
-    touching = {pair for group in set(map(tuple, holders.values())) for pair in itertools.combinations(group, 2)}
-    pairs = [(a, b) for a, b in touching if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for group, n_shingles in Counter(map(tuple, holders.values())).items():
+        shared.update(dict.fromkeys(itertools.combinations(group, 2), n_shingles))
+    pairs = [(a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     ids = [doc_id for doc_id, _ in rows]
     return [(doc_id, len(shingles), *found) for doc_id, shingles, found in zip(ids, sets, classes_of(ids, pairs))]
 
