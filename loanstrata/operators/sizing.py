@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's broadcast limit is meant for the columns that are kept, and a lookup keeps about one in three.
-FILE_BYTES_PER_KEPT_BYTE = 3
-
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of all the files that a frame reads. An input of unknown size counts as huge.
@@ -34,7 +31,7 @@ def fits_in_memory(frame: DataFrame, tasks: float = 1) -> bool:
 
 def can_broadcast(lookup: DataFrame) -> bool:
     """Whether a frame that has no more rows than its input is small enough to be sent to every executor."""
-    return input_bytes(lookup) <= _broadcast_limit(lookup) * FILE_BYTES_PER_KEPT_BYTE
+    return fits_in_memory(lookup)
 
 
 def measures_small(frame: DataFrame) -> bool:

@@ -15,16 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.sizing import can_broadcast, fits_in_memory, measures_small, shuffle_partitions
+from loanstrata.operators.sizing import can_broadcast, fits_in_memory, input_bytes, measures_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-# A key seen less often than this in the sample is too small to matter, whatever its share.
-LEAST_SAMPLE_HITS = 20
-# Keys beyond this many hold under 0.1% of the rows each. They are processed unsalted, and still in full.
-MOST_HOT_KEYS = 1000
+# A key with fewer rows is too small to matter, whatever its share.
+LEAST_HOT_ROWS = 2000
 # A key is hot if it has more rows than an average shuffle partition. It is cut into pieces this much smaller than one.
 PIECES_PER_PARTITION = 8
 
+_MOST_REMEMBERED = 1024
+
 
 class Load(NamedTuple):
     """About how many rows a hot key has, and into how many pieces it is cut."""
@@ -33,6 +33,24 @@ class Load(NamedTuple):
     pieces: int
 
 
+def _loads(counts: DataFrame, fraction: float) -> dict[int, Load]:
+    """The hot keys by the ``count`` of each hashed ``key`` in a fraction of the rows. A null key has their total."""
+    counts = counts.where(F.col("count") >= LEAST_HOT_ROWS * fraction).orderBy(F.desc("count"), "key")
+    # Fewer keys than there are partitions can each outweigh an average partition.
+    hits = dict(counts.limit(shuffle_partitions(counts)).collect())
+    partition_hits = hits.pop(None, 0) / shuffle_partitions(counts)
+    piece_hits = max(partition_hits / PIECES_PER_PARTITION, 1)
+    return {
+        key: Load(round(count / fraction), math.ceil(count / piece_hits))
+        for key, count in hits.items()
+        if count > partition_hits
+    }
+
+
+# What samples have shown so far, by the plan and size of what was sampled and the number of partitions.
+_measured: dict[tuple[int, int, int], dict[int, Load]] = {}
+
+
 class HotKeys:
     """The heavy values of a key; null is a value like any other. They decide where rows go, never a result.
 
@@ -48,19 +66,29 @@ class HotKeys:
 
     @cached_property
     def loads(self) -> dict[int, Load]:
-        """The hot keys by their hash, heaviest first. A table that one task can hold has none."""
+        """The hot keys by their hash, heaviest first. A table that one task can hold has none.
+
+        The same key of the same files is sampled only once in a process, however many jobs and batches ask.
+        """
         if fits_in_memory(self.guide, tasks=1 / self._row_cost):
             return {}
-        sample = self.guide.sample(SAMPLE_FRACTION, seed=0).select(self._hash.alias("key"))
-        counts = sample.rollup("key").count().where(F.col("count") >= LEAST_SAMPLE_HITS)
-        hits = dict(counts.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS + 1).collect())
-        partition_hits = hits.pop(None, 0) / shuffle_partitions(self.guide)
-        piece_hits = max(partition_hits / PIECES_PER_PARTITION, 1)
-        return {
-            key: Load(round(count / SAMPLE_FRACTION), math.ceil(count / piece_hits))
-            for key, count in hits.items()
-            if count > partition_hits
-        }
+        keys = self.guide.select(self._hash.alias("key"))
+        name = (keys._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(keys), shuffle_partitions(keys))
+        loads = _measured.get(name)
+        if loads is None:
+            if len(_measured) >= _MOST_REMEMBERED:
+                _measured.clear()
+            sample = keys.sample(SAMPLE_FRACTION, seed=0)
+            loads = _measured[name] = _loads(sample.rollup("key").count(), SAMPLE_FRACTION)
+        return loads
+
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
+        """The hot keys by a table that already has each key's number of rows, so that no sample is needed."""
+        hot = cls(counts, key)
+        total = counts.agg(F.lit(None).cast("long"), F.sum(count))
+        hot.loads = _loads(counts.select(hot._hash, count).union(total).toDF("key", "count"), fraction=1)
+        return hot
 
     @property
     def is_hot(self) -> Column:
@@ -107,12 +135,17 @@ def lookup_join(
     return rows.join(parents.hint("shuffle_hash") if can_hash else parents, on, how).drop("_salt")
 
 
-def having_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a plain scan that match some row of ``keys`` in its columns.
+def are_few(keys: DataFrame) -> bool:
+    """Whether keys can be broadcast, even if they are one small batch picked out of a large feed."""
+    return can_broadcast(keys) or measures_small(keys)
+
+
+def having_keys(scan: DataFrame, keys: DataFrame, few: bool | None = None) -> DataFrame:
+    """The rows of a plain scan that match some row of ``keys`` in its columns. Few keys cost no shuffle.
 
-    Few keys cost no shuffle, even if they are one small batch picked out of a large feed.
+    ``few`` passes on the answer of ``are_few`` if the caller has it already.
     """
-    if can_broadcast(keys) or measures_small(keys):
+    if are_few(keys) if few is None else few:
         return scan.join(F.broadcast(keys), keys.columns, "left_semi")
     return lookup_join(scan, keys.distinct(), HotKeys(scan, *keys.columns), F.struct("*"), "left_semi")
 

@@ -39,3 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, for plans that read it several times."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that the result's size is known and its columns can be read alone."""
+    path = job_folder(rows.sparkSession, None, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,6 +27,25 @@ def start_session() -> SparkSession:
     return build_session("local[*]", settings)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the ``rows_read`` and ``rows_shuffled`` by all stages that ran in it."""
+    context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
+
+    def next_stage() -> int:
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    yield cost
+    # Spark soon forgets stages that it skipped.
+    ran = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, next_stage()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in ran]
+    cost.rows_read = sum(stage.inputRecords() for stage in stages)
+    cost.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_ahead(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """The body of a fixture that starts ``work`` for the ``name`` parameter of every selected test that uses it.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from loanstrata.operators.dedup import greatest_in_runs, greatest_per_key
 from loanstrata.operators.skew import HotKeys, having_keys, lookup_join, salted_match
 from loanstrata.operators.timeline import SLICE, Timeline
+from loanstrata.plans.metrics import all_metrics
 from tests.support.compare import assert_rows, rows_of
+from tests.support.sessions import measured
 
 ROWS, TASKS = 30_000, 16
 
@@ -46,6 +48,13 @@ def test_only_heavy_keys_are_hot_and_null_is_one_of_them(skewed):
     assert_rows(skewed.where(hot.is_hot).select("key").distinct(), [(7,), (None,)])
 
 
+def test_a_table_is_sampled_once_for_all_jobs_that_read_it(session, sample_dir):
+    all_metrics(session, sample_dir)
+    with measured(session) as cost:
+        all_metrics(session, sample_dir)
+    assert cost.rows_read == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join_and_is_balanced(skewed, parents, how):
     joined = lookup_join(skewed, parents, HotKeys(skewed, "key"), "id", how)
