@@ -18,7 +18,7 @@ from loanstrata.functions.numbers import usable_amount
 from loanstrata.functions.parsing import whole_number
 from loanstrata.functions.periods import month_start
 from loanstrata.operators.cleaning import TableSpec, conform, identified_rows
-from loanstrata.operators.frames import named, union_all
+from loanstrata.operators.frames import constant_rows, named, union_all
 from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.sources.files import Folder
 from loanstrata.sources.outputs import read_table, replace_tables
@@ -27,6 +27,7 @@ from loanstrata.sources.workspace import job_folder
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, EXTRACTS, INSTALLMENTS
 
 BOOK_FOLDER = "loan_book"
+_BUILT_FROM = "built_from"
 
 
 class Fact(NamedTuple):
@@ -168,20 +169,35 @@ class StoredLoanBook(LoanBook):
     guide = facts
 
 
+def _describe_extracts(spark: SparkSession, data_dir: str) -> str:
+    """Which extracts a folder holds, and in which version. It is empty if there are none."""
+    folder = Folder(spark, data_dir)
+    names = [name for spec in EXTRACTS if folder.has(name := f"{spec.name}.parquet")]
+    return "\n".join(f"{name}: {folder.signature(name)}" for name in names)
+
+
 def open_book(spark: SparkSession, data_dir: str) -> LoanBook:
-    """The book stored in a folder if there is one, else a book over the folder's raw tables."""
+    """The book stored in a folder if there is one, else a book over the folder's raw tables.
+
+    A stored book is refused if extracts lie beside it that it was not built from.
+    """
     if not Folder(spark, data_dir).has(BOOK_FOLDER):
         return LoanBook(RawTables(spark, data_dir))
-    return StoredLoanBook({spec.name: read_table(spark, f"{data_dir}/{BOOK_FOLDER}", spec.name) for spec in EXTRACTS})
+    book_dir = f"{data_dir}/{BOOK_FOLDER}"
+    beside = _describe_extracts(spark, data_dir)
+    if beside and beside != read_table(spark, book_dir, _BUILT_FROM).first().extracts:
+        raise ValueError(f"{book_dir} was not built from the extracts beside it; run loan_book_build again")
+    return StoredLoanBook({spec.name: read_table(spark, book_dir, spec.name) for spec in EXTRACTS})
 
 
-def write_book(spark: SparkSession, book: LoanBook, output_dir: str) -> LoanBook:
-    """Store the facts, replacing an earlier book, and return the stored one.
+def write_book(spark: SparkSession, data_dir: str, output_dir: str) -> LoanBook:
+    """Store the facts of a data folder, replacing an earlier book, and return the stored one.
 
     Children are laid out in ranges of (parent, id). A parent's rows then lie together and collapse
     before the shuffle of any per-parent aggregate, while a pooled loan still spans many files.
     """
-    tables = {}
+    book = LoanBook(RawTables(spark, data_dir))
+    tables = {_BUILT_FROM: constant_rows(spark, [{"extracts": _describe_extracts(spark, data_dir)}], "extracts STRING")}
     for spec in EXTRACTS:
         layout = (spec.parent.key, spec.key) if spec.parent else (spec.key,)
         tables[spec.name] = book.facts(spec, *FACTS[spec]).repartitionByRange(*layout).sortWithinPartitions(*layout)
@@ -190,7 +206,7 @@ def write_book(spark: SparkSession, book: LoanBook, output_dir: str) -> LoanBook
 
 def loan_book_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw tables once into a stored loan book that analyses can use as their ``data_dir``."""
-    book = write_book(spark, LoanBook(RawTables(spark, data_dir)), job_folder(spark, output_dir, "book"))
+    book = write_book(spark, data_dir, job_folder(spark, output_dir, "book"))
     return union_all(
         book.facts(spec).agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count")) for spec in EXTRACTS
     )

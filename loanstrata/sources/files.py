@@ -28,6 +28,10 @@ class Folder:
         """The bytes in a file, or in all files below a subfolder."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
+    def signature(self, name: str) -> str:
+        """A text that changes when a file or subfolder is replaced or added to."""
+        return f"{self.size(name)} bytes at {self._fs.getFileStatus(self._child(name)).getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -11,6 +11,8 @@ from loanstrata.concurrency import run_together
 from loanstrata.sources.files import Folder
 
 _COMPLETE = "_COMPLETE"
+# Left beside a table before it is first written. From then on it counts only while it is marked complete.
+_REBUILT = "_REBUILT_"
 
 
 def replace_tables(
@@ -26,6 +28,10 @@ def replace_tables(
         writer.parquet(f"{folder}/{name}", mode="overwrite")
         return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
 
+    files = Folder(spark, folder)
+    for name in tables:
+        if not files.has(_REBUILT + name):
+            files.publish_text(_REBUILT + name, "")
     stored = run_together(spark, [partial(write, name) for name in tables])
     for name in tables:
         Folder(spark, f"{folder}/{name}").publish_text(_COMPLETE, "")
@@ -42,3 +48,10 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     if not Folder(spark, f"{folder}/{name}").has(_COMPLETE):
         raise FileNotFoundError(f"{folder}/{name} is missing or incomplete; build it again")
     return spark.read.load(f"{folder}/{name}", format="parquet", schema=schema)
+
+
+def refuse_unfinished(spark: SparkSession, folder: str, name: str) -> None:
+    """Fail if ``replace_tables`` or another Spark job began to write ``<folder>/<name>`` and has not finished."""
+    files = Folder(spark, folder)
+    if files.has(f"{name}/_temporary") or (files.has(_REBUILT + name) and not files.has(f"{name}/{_COMPLETE}")):
+        raise FileNotFoundError(f"{folder}/{name} is incomplete; build it again")

@@ -6,9 +6,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanstrata.sources.outputs import refuse_unfinished
 from loanstrata.tables import EXTRACTS
 
 AGENCY_LINES = "application_lines"
+LOSS_LEDGER = "loss_ledger"
 
 # How many files of a feed go into one micro-batch, which bounds the work that a stop can lose.
 FILES_PER_BATCH = 1000
@@ -20,11 +22,17 @@ SCHEMAS = {
     **{spec.name: spec.raw_schema for spec in EXTRACTS},
     **{spec.feed: f"{CHANGE_SCHEMA}, {spec.raw_schema}" for spec in EXTRACTS},
     AGENCY_LINES: "file_name STRING, line_number BIGINT, raw_line STRING",
+    LOSS_LEDGER: "entry_id BIGINT, disbursement_id STRING, entry_type STRING, booked_at STRING, amount STRING",
 }
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table. Its schema is declared, so no file is opened before the query runs."""
+    """One raw table. Its schema is declared, so no file is opened before the query runs.
+
+    An extract is replaced as a whole, so a half-written one is refused. Feeds may be read while they grow.
+    """
+    if any(name == spec.name for spec in EXTRACTS):
+        refuse_unfinished(spark, data_dir, f"{name}.parquet")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -44,7 +44,7 @@ def add_file(folder: Path | str, table: str, records: Iterable[Record]) -> None:
 
 
 def data_folder(folder: Path, **tables: Iterable[Record]) -> str:
-    """A folder with all nine raw tables; those not given are empty."""
+    """A folder with all raw tables; those not given are empty."""
     for table in SCHEMAS:
         add_file(folder, table, tables.pop(table, []))
     assert not tables, f"unknown tables: {list(tables)}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from loanstrata.sources.raw import AGENCY_LINES
+from loanstrata.sources.raw import AGENCY_LINES, LOSS_LEDGER
 from loanstrata.tables import APPLICATIONS, CUSTOMERS, DISBURSEMENTS, INSTALLMENTS
 
 BAD_DATES = [None, "", " ", "2025-2-3", "2025-02-30", "31/02/2025", "14/05/2025", " 2025-03-01", "2025-03-1 ",
@@ -29,7 +29,7 @@ class HostileLender:
         self._random = random.Random(seed)
 
     def tables(self) -> dict[str, list[tuple]]:
-        """All nine raw tables by name."""
+        """All raw tables by name."""
         makers = {
             CUSTOMERS: (self._customer, 400, 6000),
             APPLICATIONS: (self._application, 7000, 9000),
@@ -41,6 +41,7 @@ class HostileLender:
             tables[spec.name] = self._with_copies([make() for _ in range(extract_rows)])
             images = [image for image in (make(grown=True) for _ in range(feed_rows)) if image[0] is not None]
             tables[spec.feed] = self._with_copies([self._change(n) + image for n, image in enumerate(images)])
+        tables[LOSS_LEDGER] = self._with_copies([self._ledger_entry(number) for number in range(6000)])
         return tables
 
     def _mostly(self, usual, odd, odd_share=0.12):
@@ -106,6 +107,10 @@ class HostileLender:
             self._amount(500),
         )
 
+    def _ledger_entry(self, number: int):
+        loan = self._id("D", 4600, hot_share=0.45)
+        return number, loan, self._label("WRITE_OFF", "RECOVERY"), self._date(), self._amount(500)
+
     def _change(self, number: int):
         """Times fall on a coarse grid, so that ties and gaps of exactly whole days are common."""
         week, batch_no = self._random.choice(list(enumerate([-2, 0, 7])))

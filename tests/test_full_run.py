@@ -14,15 +14,16 @@ from loanstrata.cli import build_parser, main
 from loanstrata.plans.bronze import describe_bronze, load_bronze, read_extract
 from loanstrata.plans.full_run import run_full_reload
 from loanstrata.plans.gold import stack_tables
-from loanstrata.plans.metrics import METRICS
-from loanstrata.sources import csv_files
-from loanstrata.sources.csv_files import read_csv, write_csv
+from loanstrata.plans.loan_book import loan_book_build, open_book
+from loanstrata.plans.metrics import METRICS, delinquency_rate
+from loanstrata.sources.csv_files import SURPLUS, read_csv, write_csv
+from loanstrata.sources.outputs import replace_tables
 from loanstrata.tables import CUSTOMERS, EXTRACTS
 from tests.support.compare import Result, assert_rows, assert_same_result, stated_result
-from tests.support.folders import frame, read_records
+from tests.support.folders import add_file, data_folder, frame, read_records
 
 AWKWARD_TEXTS = [" padded ", "   ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "\n", "cr\r\nlf",
-                 "lone\rreturn", "#hash", "null", "\\N", "province", "Río", "Río", "\U0001f4b0",
+                 "lone\rreturn", "#hash", "null", "\\N", "province", "Río", "Ri\u0301o", "\U0001f4b0",
                  "x" * 100_000]
 
 
@@ -56,6 +57,26 @@ def test_a_run_from_csv_gives_the_stated_metrics_and_row_counts(sample_run, samp
     assert_same_result(Result.of(result.row_counts), stated_result("layer_row_counts", sample_dir))
 
 
+def test_the_sample_tables_keep_their_known_totals(sample_run):
+    _, result = sample_run
+    assert dict(result.row_counts.where("layer = 'silver'").select("table_name", "row_count").collect()) == {
+        "customers": 2_500,
+        "loan_applications": 6_976,
+        "disbursements": 3_417,
+        "installments": 42_028,
+        "quarantine_disbursements": 53,
+        "quarantine_installments": 714,
+    }
+    assert_rows(
+        stack_tables(result.metrics).where("segment_type = 'total'").drop("segment_type", "segment_value"),
+        [
+            ("approval_rate", 3623, 6976, 0.5194),
+            ("delinquency_rate", 2640, 33463, 0.0789),
+            ("time_to_disbursement", None, 3397, 5.9),
+        ],
+    )
+
+
 @pytest.mark.parametrize("name", [metric.name for metric in METRICS])
 def test_each_metric_is_one_ordered_file_with_a_header(sample_run, sample_dir, name):
     header, *rows = metric_file(sample_run[0], name)
@@ -100,13 +121,11 @@ def test_bronze_keeps_every_row_and_character(spark, tmp_path, encoding, line_en
     customers = [dict.fromkeys(CUSTOMERS.columns, text) for text in texts]
     bronze = load_bronze(spark, write_extracts(tmp_path, encoding, line_end, customers=customers), f"{tmp_path}/bronze")
 
-    # Spark reads the file's own line end as a line feed, inside quotes too.
-    filled = [text.replace(line_end, "\n") for text in AWKWARD_TEXTS]
-    assert_rows(bronze["customers"], [(text,) * len(CUSTOMERS.columns) for text in [*filled, None, None]])
+    assert_rows(bronze["customers"], [(text,) * len(CUSTOMERS.columns) for text in texts])
     assert_rows(
         describe_bronze(bronze).where("column_name IN ('province', 'status')"),
         [
-            ("customers", "province", 4, len(texts), len(filled), sum(map(len, filled))),
+            ("customers", "province", 4, len(texts), len(AWKWARD_TEXTS), sum(map(len, AWKWARD_TEXTS))),
             ("loan_applications", "status", 9, 0, 0, 0),
         ],
     )
@@ -118,26 +137,61 @@ def test_written_csv_reads_back_unchanged_however_it_is_split(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out"), rows)
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, csv_files.LARGE_FILE_BYTES])
-def test_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
-    lines = ["segment,customer_id,created_at,birth_date,province", "ELITE,c1", ",c2,,,P,surplus"]
+def test_columns_are_found_by_name_and_ragged_rows_are_kept_whole(spark, tmp_path):
+    lines = ["segment,customer_id,created_at,birth_date,province", "ELITE,c1", ',c2,,,5" P,more,"x,y"', "", "  "]
     (tmp_path / "customers.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
-    rows = read_extract(spark, str(tmp_path), CUSTOMERS)
-    assert_rows(rows.select("customer_id", "province", "segment"), [("c1", None, "ELITE"), ("c2", "P", None)])
-
-
-@pytest.mark.parametrize(("text", "is_split"), [("one line", True), ("two\nlines", False), ("lone\rreturn", False)])
-def test_a_large_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    texts = [other for other in AWKWARD_TEXTS if other.isprintable() and len(other) < 100] * 5 + [text]
-    write_extracts(tmp_path, customers=[dict.fromkeys(CUSTOMERS.columns, value) for value in texts])
-
-    rows = read_extract(session, str(tmp_path), CUSTOMERS)
-    assert_rows(rows, [(value,) * len(CUSTOMERS.columns) for value in texts])
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    rows = read_extract(spark, str(tmp_path), CUSTOMERS).select("customer_id", "province", "segment", SURPLUS)
+    assert_rows(rows, [("c1", None, "ELITE", None), ("c2", '5" P', None, 'more,"x,y"')])
+
+
+@pytest.mark.parametrize("last_value", ["plain", "two\r\n\n lines"])
+def test_rows_appended_with_other_line_ends_are_all_read(spark, tmp_path, last_value):
+    appended = "".join(f"{number},x\n" for number in range(1, 99))
+    (tmp_path / "export.csv").write_bytes(f'a,b\r\n0,x\r\n{appended} \n99,"{last_value}"\r\n'.encode())
+    assert_rows(read_csv(spark, str(tmp_path)), [*((str(number), "x") for number in range(99)), ("99", last_value)])
+
+
+def test_every_file_is_split_among_tasks_and_only_one_with_line_breaks_is_shuffled(large_scale_spark, tmp_path):
+    session = large_scale_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    short = [text for text in AWKWARD_TEXTS if len(text) < 100]
+    files = {"spanning é.csv": [*short * 200, "a\n" * 15_000], "plain.csv": [t for t in short if t.isprintable()] * 300}
+    for name, texts in files.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("a", "b"), *zip(texts, texts)])
+
+    rows = read_csv(session, str(tmp_path))
+    assert_rows(rows, [(text, text) for texts in files.values() for text in texts])
+    assembled = session.read.parquet(*[file for file in rows.inputFiles() if file.endswith(".parquet")])
+    assert assembled.count() == 1 + len(files["spanning é.csv"])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("line", ['1,"never closed', '1,"closed"early'])
+def test_a_broken_quote_fails_the_read_instead_of_swallowing_rows(spark, tmp_path, line):
+    (tmp_path / "export.csv").write_text(f"a,b\n{line}\n2,y\n")
+    with pytest.raises(ValueError, match="export.csv has a quoted field"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_half_written_bronze_layer_is_refused(spark, tmp_path):
+    extracts, bronze_dir = write_extracts(tmp_path / "in"), f"{tmp_path}/bronze"
+    load_bronze(spark, extracts, bronze_dir)
+    failing = spark.range(1).select(F.raise_error(F.lit("stopped by the test")).cast("string").alias("installment_id"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_tables(spark, {"installments.parquet": failing}, bronze_dir)
+    with pytest.raises(FileNotFoundError, match="installments.parquet is incomplete"):
+        delinquency_rate(spark, bronze_dir)
+
+
+def test_a_loan_book_older_than_the_extracts_beside_it_is_refused(spark, tmp_path):
+    data_dir = data_folder(tmp_path, customers=[("c1",)])
+    loan_book_build(spark, data_dir, data_dir)
+    assert open_book(spark, data_dir).customers().count() == 1
+    add_file(data_dir, "customers", [("c2",)])
+    with pytest.raises(ValueError, match="was not built from the extracts beside it"):
+        open_book(spark, data_dir)
 
 
 def test_an_extract_that_lacks_a_column_stops_the_load_before_anything_is_written(spark, tmp_path):
