@@ -17,7 +17,7 @@ from loanstrata.operators.frames import named
 from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.operators.timeline import Timeline
 from loanstrata.plans.loan_book import LoanBook, open_book
-from loanstrata.sources.workspace import materialize
+from loanstrata.sources.workspace import materialize, stored_table
 from loanstrata.tables import APPLICATIONS
 
 SHOWN_COLUMNS = ("application_id", "customer_id", "product", "requested_amount", "term_months", "credit_score")
@@ -36,8 +36,8 @@ MEASURES = {
 HISTORY = {"customer_amounts": "amount", "customer_scores": "score"}
 SIGNALS = (*MEASURES, *HISTORY)
 
-# Rarer products are compared with all applications instead of with their own kind.
-LEAST_PRODUCT_ROWS, MOST_PRODUCTS = 30, 100
+# A product's mean leans on that of all applications, which counts as this many of its rows.
+_PRIOR_ROWS = 10
 
 # One error should not make a customer's other applications look odd, so history counts it only this far.
 _HISTORY_CLIP = 2.0
@@ -59,19 +59,12 @@ def _measure(book: LoanBook) -> DataFrame:
 
 
 def _center_on_product(rows: DataFrame) -> DataFrame:
-    """Replace each measure by its difference from the mean of the application's product."""
-    means = rows.rollup("product").agg(
-        F.grouping("product").alias("is_all"),
-        F.count("*").alias("size"),
-        F.array(*[or_zero(F.round(F.avg(name), _DIGITS)) for name in MEASURES]).alias("means"),
-    )
-    common = means.where(f"is_all = 1 OR (product IS NOT NULL AND size >= {LEAST_PRODUCT_ROWS})")
-    typical = F.lit([0.0] * len(MEASURES))
-    for group in common.orderBy(F.desc("is_all"), F.desc("size"), "product").limit(MOST_PRODUCTS + 1).collect():
-        applies = F.lit(True) if group.is_all else F.col("product") == group.product
-        typical = F.when(applies, F.lit(group.means)).otherwise(typical)
-    return rows.withColumn("typical", typical).withColumns(
-        {name: F.expr(f"{name} - typical[{index}]") for index, name in enumerate(MEASURES)}
+    """Replace each measure by its difference from the mean of the application's product, or of all if it has none."""
+    overall = rows.agg(*[or_zero(F.round(F.avg(name), _DIGITS)).alias(name) for name in MEASURES]).first()
+    shifts = [F.round(F.sum(F.col(name) - overall[name]) / (F.count(name) + _PRIOR_ROWS), _DIGITS) for name in MEASURES]
+    products = stored_table(rows.groupBy("product").agg(F.array(*shifts).alias("shifts")))
+    return lookup_join(rows, products, HotKeys(rows, "product"), "application_id", "left").withColumns(
+        {name: F.col(name) - overall[name] - or_zero(F.get("shifts", index)) for index, name in enumerate(MEASURES)}
     )
 
 

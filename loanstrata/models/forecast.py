@@ -1,7 +1,7 @@
 """Next quarter's cash from the loans that exist today, learned from how earlier quarters turned out.
 
 An open installment is described by when it falls due and by its loan's recent record: the share of
-the last quarter's installments that are still unpaid. Standing at earlier quarter ends, the job
+the last quarter's installments that are still unpaid. Standing at every earlier quarter end, the job
 measures how much of such an installment came in during each of the next three months, and applies
 those yields to what is open at the origin. Every earlier quarter ends by the origin, so later
 payments cannot influence a forecast.
@@ -21,7 +21,6 @@ from loanstrata.operators.frames import as_rows
 from loanstrata.plans.loan_book import open_book
 
 HORIZONS = (1, 2, 3)
-LEARNING_QUARTERS = 6
 
 # Installments due further away than this many months, in either direction, are treated alike.
 _FARTHEST_MONTHS = 4
@@ -33,10 +32,15 @@ _GREATEST_YIELD = 2
 
 def _outlooks(installments: DataFrame, origin: date) -> DataFrame:
     """Totals per product, loan record and months until due, as seen from the origin and from earlier quarter ends."""
-    first_month = origin + timedelta(days=1)
-    days = [shift_months(first_month, -3 * back) - timedelta(days=1) for back in range(LEARNING_QUARTERS + 1)]
+    last_month = month_number(F.lit(origin))
+    # An installment is seen from its payout on, for as long as it is open or belongs to the quarter just ended.
+    settled = F.greatest(month_number("due_date") + 2, F.coalesce(month_number("paid_at"), last_month))
+    oldest = F.floor((last_month - month_number("disbursed_at")) / 3)
+    newest = F.least(oldest, F.greatest(F.floor((last_month - settled) / 3), F.lit(0)))
+    quarters_back = F.array_union(F.array(F.lit(0)), F.sequence(newest.cast("int"), oldest.cast("int")))
+    seen = installments.where(F.col("disbursed_at") <= F.lit(origin)).withColumn("back", F.explode(quarters_back))
     due_in = month_number("due_date") - month_number("seen_from")
-    seen = installments.withColumn("seen_from", F.explode(F.lit(days))).withColumns(
+    seen = seen.withColumn("seen_from", F.last_day(F.add_months(F.lit(origin), -3 * F.col("back")))).withColumns(
         {
             "due_in": F.greatest(F.least(due_in, F.lit(_FARTHEST_MONTHS)), F.lit(-_FARTHEST_MONTHS)),
             "paid_in": month_number("paid_at") - month_number("seen_from"),
@@ -57,7 +61,7 @@ def _outlooks(installments: DataFrame, origin: date) -> DataFrame:
     # Long settled installments teach nothing. At the origin they stay, so that their product is reported.
     is_present = F.col("seen_from") == F.lit(origin)
     return (
-        seen.where(F.expr("disbursed_at <= seen_from") & (is_present | F.expr("is_open OR due_in >= -2")))
+        seen.where(is_present | F.expr("is_open OR due_in >= -2"))
         .groupBy("disbursement_id", "product", "seen_from", "due_in")
         .agg(
             F.count("*").alias("installments"),

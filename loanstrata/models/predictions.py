@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions import lending
 from loanstrata.functions.lending import APPROVED, DEFAULT_CUTOFF, HIGHEST_SCORE, LOWEST_SCORE, REJECTED
-from loanstrata.models.scorecard import BINOMIAL, POISSON, Scorecard, fit_scorecard
+from loanstrata.models.scorecard import BINOMIAL, Scorecard, fit_beyond_means, fit_scorecard
 from loanstrata.operators.frames import as_rows, named
 from loanstrata.operators.separation import class_separation
 from loanstrata.plans.loan_book import open_book
-from loanstrata.sources.workspace import job_folder, materialize
+from loanstrata.sources.workspace import job_folder, stored_table
 
 # The features of each model with the expected size of their weights; see fit_scorecard.
 APPROVAL_EFFECTS = {"credit_score": 2.0, "log_amount": 0.2, "log_term": 0.1, "product": 0.4, "channel": 0.4}
@@ -40,6 +40,9 @@ REQUEST_COLUMNS = ("product", "channel", "requested_amount", "credit_score")
 # A loan defaults early if an installment due in its first WATCH_DAYS is not paid within GRACE_DAYS.
 WATCH_DAYS, GRACE_DAYS = 180, 30
 
+_fit_probability = partial(fit_scorecard, family=BINOMIAL)
+_fit_delay = partial(fit_beyond_means, group="product")
+
 
 def request_features(term: str = "term_months") -> dict[str, Column]:
     """The derived columns that the scorecards need beside an application's own."""
@@ -90,16 +93,16 @@ def error_quality(scored: DataFrame) -> DataFrame:
 def _learn_and_apply(
     rows: DataFrame,
     key: str,
-    family: str,
+    fit: Callable[..., Scorecard],
     effects: Mapping[str, float],
     quality: Callable[[DataFrame], DataFrame],
     model_dir: str,
 ) -> DataFrame:
     """Fit on the labelled rows with ``is_training``, store the model and its quality, and score the others."""
     spark = rows.sparkSession
-    examples = materialize(rows.select(key, *effects, "label", "is_training"))
-    scorecard = fit_scorecard(examples.where("is_training AND label IS NOT NULL"), "label", family, effects)
-    scored = examples.withColumn("prediction", scorecard.prediction())
+    examples = stored_table(rows.select(key, *effects, "label", "is_training"))
+    scorecard = fit(examples.where("is_training AND label IS NOT NULL"), label="label", effects=effects)
+    scored = scorecard.score(examples)
     report = partial(quality(scored).write.json, f"{model_dir}/quality", mode="overwrite")
     run_together(spark, [partial(scorecard.save, spark, model_dir), report])
     return scored.where("NOT is_training").select(key, "label", "prediction")
@@ -121,7 +124,7 @@ def approval_model(
         }
     )
     folder, quality = job_folder(spark, output_dir, "model"), partial(ranking_quality, score_sign=1)
-    scored = _learn_and_apply(rows, "application_id", BINOMIAL, APPROVAL_EFFECTS, quality, folder)
+    scored = _learn_and_apply(rows, "application_id", _fit_probability, APPROVAL_EFFECTS, quality, folder)
     return scored.withColumnRenamed("prediction", "probability")
 
 
@@ -146,7 +149,7 @@ def early_default_model(
         loan_features() | {"label": F.when(is_observed, defaulted), "is_training": F.col("disbursed_at") < F.lit(split)}
     )
     folder, quality = job_folder(spark, output_dir, "model"), partial(ranking_quality, score_sign=-1)
-    scored = _learn_and_apply(rows, "disbursement_id", BINOMIAL, EARLY_DEFAULT_EFFECTS, quality, folder)
+    scored = _learn_and_apply(rows, "disbursement_id", _fit_probability, EARLY_DEFAULT_EFFECTS, quality, folder)
     return scored.withColumnRenamed("prediction", "probability")
 
 
@@ -155,7 +158,8 @@ def disbursement_delay_model(
 ) -> DataFrame:
     """The expected days to payout of the loans applied for from ``split`` on, learned from earlier ones.
 
-    It uses only what is known when the customer applies, so the figure can be quoted to them then.
+    It uses only what is known when the customer applies, so the figure can be quoted to them then. The
+    estimate is the mean of the loan's product, adjusted by the other attributes if they prove to help.
     """
     loans = open_book(spark, data_dir).timed_loans(*REQUEST_COLUMNS, "requested_term_months", "applied_month")
     rows = loans.where("days_to_disbursement >= 0").withColumns(
@@ -163,18 +167,18 @@ def disbursement_delay_model(
         | {"label": F.col("days_to_disbursement"), "is_training": F.col("applied_month") < F.lit(split)}
     )
     folder = job_folder(spark, output_dir, "model")
-    scored = _learn_and_apply(rows, "disbursement_id", POISSON, DELAY_EFFECTS, error_quality, folder)
+    scored = _learn_and_apply(rows, "disbursement_id", _fit_delay, DELAY_EFFECTS, error_quality, folder)
     return scored.withColumnsRenamed({"label": "days_to_disbursement", "prediction": "predicted_days"})
 
 
 def score_applications(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Apply a stored approval or delay scorecard to every application."""
     rows = open_book(spark, data_dir).applications(*REQUEST_COLUMNS, "term_months").withColumns(request_features())
-    return rows.select("application_id", Scorecard.load(spark, model_dir).prediction().alias("prediction"))
+    return Scorecard.load(spark, model_dir).score(rows).select("application_id", "prediction")
 
 
 def score_loans(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Apply a stored early default scorecard to every loan."""
     loans = open_book(spark, data_dir).loans(*REQUEST_COLUMNS, "term_months", "annual_interest_rate")
-    prediction = Scorecard.load(spark, model_dir).prediction()
-    return loans.withColumns(loan_features()).select("disbursement_id", prediction.alias("prediction"))
+    scored = Scorecard.load(spark, model_dir).score(loans.withColumns(loan_features()))
+    return scored.select("disbursement_id", "prediction")

@@ -1,124 +1,177 @@
-"""A generalised linear model in the form lenders know as a scorecard: a short table of terms and weights.
+"""A generalised linear model in the form lenders know as a scorecard: tables of terms and weights.
 
-Spark ML fits it in a handful of passes. It is stored as a table that an auditor can read, and it
-scores as a plain column expression.
+Spark ML fits the numeric terms. Every value of a text feature gets a weight from one aggregate; these stay in a
+table that is joined for scoring, so there can be any number of them. An auditor can read the stored model.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.concurrency import run_together
+from loanstrata.functions.numbers import or_zero
 from loanstrata.operators.frames import constant_rows
+from loanstrata.operators.skew import HotKeys, lookup_join
+from loanstrata.sources.outputs import read_table, replace_tables
+from loanstrata.sources.workspace import stored_table
 
 # The two kinds of label: a yes or no with a logit link, and a count with a log link.
 BINOMIAL, POISSON = "binomial", "poisson"
 
-# Rarer text values get no term of their own and score like unseen ones.
-LEAST_LEVEL_ROWS, MOST_LEVELS = 20, 200
-
 _CLIP_DEVIATIONS = 4.0
 _GREATEST_LINK = 20.0
 # Sums differ in their last bits from run to run. Rounding what is learned makes refits repeatable.
 _DIGITS = 8
+# One example in this many validates, and features help if they gain this many standard errors there.
+_VALIDATION_EVERY, _LEAST_GAIN = 3, 2.0
 
-_SCHEMA = "family STRING, intercept DOUBLE, terms ARRAY<STRUCT<{}>>".format(
-    "feature STRING, level STRING, center DOUBLE, spread DOUBLE, weight DOUBLE"
+_SCHEMA = "family STRING, intercept DOUBLE, text_features ARRAY<STRING>, terms ARRAY<STRUCT<{}>>".format(
+    "feature STRING, center DOUBLE, spread DOUBLE, weight DOUBLE"
 )
 
 
 @dataclass(frozen=True)
 class Term:
-    """Points for one ``level`` of a text feature, or per standard deviation of a numeric one."""
+    """Points per standard deviation of a numeric feature."""
 
     feature: str
-    level: str | None
     center: float
     spread: float
     weight: float
 
     def points(self) -> Column:
-        """The term's contribution. A null or unseen value contributes nothing, and outliers are clipped."""
-        if self.level is not None:
-            return F.when(F.col(self.feature) == self.level, self.weight).otherwise(0.0)
+        """The term's contribution. A null value contributes nothing, and outliers are clipped."""
         deviations = f"coalesce((`{self.feature}` - {self.center!r}D) / {self.spread!r}D, 0)"
         return F.expr(f"{self.weight!r}D * greatest(least({deviations}, {_CLIP_DEVIATIONS}), -{_CLIP_DEVIATIONS})")
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A fitted model."""
+    """A fitted model. ``levels`` has for each text feature a table of its values with their ``weight``."""
 
     family: str
     intercept: float
     terms: tuple[Term, ...] = ()
+    levels: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def prediction(self) -> Column:
-        """The expected label of a row. It is finite and never null."""
-        points = sum((term.points() for term in self.terms), F.lit(self.intercept))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, the expected label, which is finite and never null. Null or unseen text adds nothing."""
+        points = sum((term.points() for term in self.terms), F.col("_level_points") + self.intercept)
         link = F.greatest(F.least(points, F.lit(_GREATEST_LINK)), F.lit(-_GREATEST_LINK))
-        return 1 / (1 + F.exp(-link)) if self.family == BINOMIAL else F.exp(link)
+        prediction = 1 / (1 + F.exp(-link)) if self.family == BINOMIAL else F.exp(link)
+        return _with_level_points(rows, self.levels).withColumn("prediction", prediction).drop("_level_points")
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        constant_rows(spark, [asdict(self)], _SCHEMA).write.json(f"{model_dir}/scorecard", mode="overwrite")
+        card = {"family": self.family, "intercept": self.intercept, "text_features": list(self.levels)}
+        tables = {"terms": constant_rows(spark, [card | {"terms": list(map(asdict, self.terms))}], _SCHEMA)}
+        tables |= {f"levels_{name}": weights for name, weights in self.levels.items()}
+        replace_tables(spark, tables, f"{model_dir}/scorecard")
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Scorecard:
-        family, intercept, terms = spark.read.schema(_SCHEMA).json(f"{model_dir}/scorecard").first()
-        return cls(family, intercept, tuple(Term(*term) for term in terms))
+        card = read_table(spark, f"{model_dir}/scorecard", "terms", _SCHEMA).first()
+        levels = {name: read_table(spark, f"{model_dir}/scorecard", f"levels_{name}") for name in card.text_features}
+        return cls(card.family, card.intercept, tuple(Term(*term) for term in card.terms), levels)
+
 
+def _with_level_points(rows: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
+    scored = rows.withColumn("_level_points", F.lit(0.0))
+    for name, weights in levels.items():
+        scored = lookup_join(scored, weights.toDF(name, "_weight"), HotKeys(rows, name), F.struct("*"), "left")
+        scored = scored.withColumn("_level_points", F.col("_level_points") + or_zero("_weight")).drop("_weight")
+    return scored
 
-def fit_scorecard(examples: DataFrame, label: str, family: str, effects: Mapping[str, float]) -> Scorecard:
+
+def fit_scorecard(
+    examples: DataFrame, label: str, family: str, effects: Mapping[str, float], start: Scorecard | None = None
+) -> Scorecard:
     """Fit a scorecard to labelled examples, which are read several times.
 
     ``effects`` names the features, each with the size that its weights are expected to have. It is
-    the standard deviation of a normal prior, so with few examples a weak feature stays near zero
-    and with many the data decides. If the label never varies, the result predicts its value.
+    the standard deviation of a normal prior, so with few examples a weak feature or a rare value stays
+    near zero and with many the data decides. If the label never varies, the result predicts its value.
+    The levels of ``start`` are taken over as they are.
     """
-    spark = examples.sparkSession
-    examples = examples.select(*effects, F.col(label).cast("double").alias("_label"))
-    texts = [name for name, kind in examples.dtypes if kind == "string"]
-    numbers = [name for name in examples.columns if name not in texts]
-    moments = examples.agg(
-        F.count("*").alias("_rows"),
-        *[F.array(F.round(F.avg(n), _DIGITS), F.round(F.stddev_pop(n), _DIGITS)).alias(n) for n in numbers],
-    )
-    summary, levels = run_together(spark, [moments.first, lambda: _common_levels(examples, texts)])
+    examples = examples.withColumn("_label", F.col(label).cast("double"))
+    texts = [name for name in effects if dict(examples.dtypes)[name] == "string"]
+    numbers = [name for name in effects if name not in texts]
+    moments = [F.array(*(F.round(f(n), _DIGITS) for f in (F.avg, F.stddev_pop))).alias(n) for n in [*numbers, "_label"]]
+    summary = examples.agg(F.count("*").alias("_rows"), *moments).first()
 
     mean_label, label_spread = summary["_label"]
-    priors = [Term(name, None, *summary[name], effects[name]) for name in numbers[:-1] if summary[name][1]]
-    priors += [Term(name, level, 0.0, 1.0, effects[name]) for name, level in levels]
-    if not label_spread or not priors:
-        return Scorecard(family, _link(family, mean_label))
-
-    # Features are scaled by their priors, so that one ridge penalty serves them all. The solver divides
-    # its loss by the total working weight, which is about the rows times the model's variance.
-    names = [f"_x{index}" for index in range(len(priors))]
-    scaled = examples.select("_label", *[term.points().alias(name) for term, name in zip(priors, names)])
+    card = start or Scorecard(family, _link(family, mean_label))
+    if not label_spread:
+        return card
     variance = mean_label * (1 - mean_label) if family == BINOMIAL else mean_label
     dispersion = label_spread**2 / variance
+    priors = [Term(name, *summary[name], effects[name]) for name in numbers if summary[name][1]]
+
+    # The solver divides its loss by the total working weight, which is about the rows times the model's variance.
+    ridge = dispersion / (summary["_rows"] * variance)
+    card = _fit_terms(card, examples, priors, ridge)
+    for name in texts:
+        card = _fit_levels(card, examples, name, dispersion / effects[name] ** 2)
+    return _fit_terms(card, examples, priors, ridge) if texts else card
+
+
+def _fit_terms(card: Scorecard, examples: DataFrame, priors: list[Term], ridge: float) -> Scorecard:
+    """Fit the intercept and the numeric terms, given the levels. Scaled by their priors, all share one penalty."""
+    if not priors:
+        return card
+    names = [f"_x{index}" for index in range(len(priors))]
+    scaled = [term.points().alias(name) for term, name in zip(priors, names)]
+    scaled = _with_level_points(examples, card.levels).select("_label", "_level_points", *scaled)
     solver = GeneralizedLinearRegression(
-        labelCol="_label", family=family, regParam=dispersion / (summary["_rows"] * variance), tol=1e-4
+        labelCol="_label", offsetCol="_level_points", family=card.family, regParam=ridge, tol=1e-4
     )
     fitted = solver.fit(VectorAssembler(inputCols=names, outputCol="features").transform(scaled))
     weights = [round(term.weight * float(factor), _DIGITS) for term, factor in zip(priors, fitted.coefficients)]
     terms = tuple(replace(term, weight=weight) for term, weight in zip(priors, weights))
-    return Scorecard(family, round(fitted.intercept, _DIGITS), terms)
+    return replace(card, intercept=round(fitted.intercept, _DIGITS), terms=terms)
+
+
+def _fit_levels(card: Scorecard, examples: DataFrame, feature: str, prior_weight: float) -> Scorecard:
+    """Give each value of a text feature the weight that explains what the card so far gets wrong about it."""
+    observed, expected = F.sum("_label"), F.sum("prediction")
+    if card.family == BINOMIAL:
+        weight = (observed - expected) / (F.sum(F.col("prediction") * (1 - F.col("prediction"))) + prior_weight)
+    else:
+        weight = F.ln((observed + prior_weight) / (expected + prior_weight))
+    values = card.score(examples).where(F.isnotnull(feature)).groupBy(feature)
+    weights = stored_table(values.agg(F.round(weight, _DIGITS).alias("weight")))
+    return replace(card, levels={**card.levels, feature: weights})
 
 
-def _common_levels(examples: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
-    if not columns:
-        return []
-    counts = examples.unpivot([], columns, "feature", "level").dropna().groupBy("feature", "level").count()
-    commonest = counts.where(f"count >= {LEAST_LEVEL_ROWS}").orderBy(F.desc("count"), "feature", "level")
-    return sorted((row.feature, row.level) for row in commonest.limit(MOST_LEVELS).collect())
+def _group_means(examples: DataFrame, label: str, group: str) -> Scorecard:
+    """The scorecard that predicts each group's mean count, and the overall mean for a null or unseen group."""
+    intercept = _link(POISSON, examples.agg(F.avg(label)).first()[0])
+    weight = F.ln(F.greatest(F.avg(label), F.exp(F.lit(-_GREATEST_LINK)))) - intercept
+    means = examples.where(F.isnotnull(group)).groupBy(group).agg(weight.alias("weight"))
+    return Scorecard(POISSON, intercept, levels={group: stored_table(means)})
+
+
+def fit_beyond_means(examples: DataFrame, label: str, group: str, effects: Mapping[str, float]) -> Scorecard:
+    """Predict a count by the mean of its ``group``, adjusted by the other features only if they clearly help.
+
+    That is judged by the squared error on a third of the examples, under both models as learned from the rest.
+    """
+    others = {name: effect for name, effect in effects.items() if name != group}
+    validates = F.pmod(F.xxhash64(*examples.columns), F.lit(_VALIDATION_EVERY)) == 0
+    learning = examples.where(~validates)
+    plain = _group_means(learning, label, group)
+    adjusted = fit_scorecard(learning, label, POISSON, others, plain)
+
+    compared = adjusted.score(plain.score(examples.where(validates)).withColumnRenamed("prediction", "_mean"))
+    gain = (F.col(label) - F.col("_mean")) ** 2 - (F.col(label) - F.col("prediction")) ** 2
+    helps = compared.agg(F.avg(gain) * F.sqrt(F.count("*")) > _LEAST_GAIN * F.stddev_pop(gain)).first()[0]
+    means = _group_means(examples, label, group)
+    return fit_scorecard(examples, label, POISSON, others, means) if helps else means
 
 
 def _link(family: str, mean: float | None) -> float:

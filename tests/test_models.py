@@ -146,13 +146,52 @@ def test_the_delay_model_beats_the_mean_of_each_product_and_reports_so(spark, sa
     assert_rows(reported, [(error, rule_error)])
 
 
+def test_the_delay_model_keeps_up_with_the_product_means_of_300_products(spark, tmp_path):
+    products, is_training = np.arange(18_000) % 300, np.arange(18_000) < 12_000
+    delays = 2 + products % 23 + np.random.default_rng(0).integers(-2, 3, len(products))
+    applications, payouts = [], []
+    for number, (product, delay) in enumerate(zip(products.tolist(), delays.tolist())):
+        day = date(2024 if is_training[number] else 2025, 3, 1)
+        request = (f"P{product}", f"C{number % 7}", str(100 + number % 91), "12", str(400 + number % 311))
+        applications.append((f"a{number}", "c", str(day), *request, "APPROVED"))
+        payouts.append((f"d{number}", f"a{number}", str(day + timedelta(days=delay))))
+    data_dir = data_folder(tmp_path, loan_applications=applications, disbursements=payouts)
+    scored = disbursement_delay_model(spark, data_dir)
+
+    means = np.bincount(products[is_training], delays[is_training]) / 40
+    error = np.mean([(actual - predicted) ** 2 for _, actual, predicted in rows_of(scored)])
+    assert error <= np.mean((delays - means[products])[~is_training] ** 2) + 1e-9
+
+
+def test_every_product_is_centred_on_its_own_mean_however_many_there_are(spark, tmp_path):
+    def application(number: int) -> dict[str, str]:
+        product = min(number // 60, 110)
+        amount = (1000 + 100 * (number % 20)) * (8 if product == 110 else 1)
+        return {"application_id": f"a{number}", "product": f"P{product}", "requested_amount": str(amount)}
+
+    ranked = application_anomalies(spark, data_folder(tmp_path, loan_applications=map(application, range(6659))))
+    assert ranked.where("product = 'P110'").agg(F.avg("anomaly_score")).first()[0] < 1.5
+
+
+def test_the_forecast_learns_from_quarters_long_past(spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path,
+        loan_applications=[("a",)],
+        disbursements=[("old", "a", "2021-09-15"), ("new", "a", "2025-09-15")],
+        installments=[(f"i{n}", "old", "1", "2021-10-15", "100", "2021-10-15", "50") for n in range(95)]
+        + [("next", "new", "1", "2025-10-15", "1000")],
+    )
+    # Ninety-five installments paid half. Each of the two refinements keeps a twentieth of the schedule's excess.
+    assert collections_forecast(spark, data_dir).orderBy("forecast_month").first().forecast_amount == 500 + 500 / 20**2
+
+
 @pytest.mark.parametrize("labels", [[], [True] * 60, [True] * 30 + [False] * 30], ids=["none", "alike", "separable"])
 def test_a_scorecard_from_degenerate_examples_scores_any_row(spark, labels):
     columns = "size DOUBLE, kind STRING, label BOOLEAN"
     examples = frame(spark, [(float(label), str(label), label) for label in labels], columns)
     scorecard = fit_scorecard(examples, "label", BINOMIAL, {"size": 2.0, "kind": 2.0})
     unseen = frame(spark, [(None, None), (1e300, "new"), (-1e300, "True")], columns)
-    assert all(0 < probability < 1 for (probability,) in rows_of(unseen.select(scorecard.prediction())))
+    assert all(0 < probability < 1 for (probability,) in rows_of(scorecard.score(unseen).select("prediction")))
 
 
 def test_clusters_are_compact_and_the_stored_model_assigns_alike(spark, sample_dir, tmp_path):
