@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
 from loanstrata.functions.periods import whole_seconds_between
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstamped
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, unstamped
 from loanstrata.operators.cleaning import TableSpec, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
-from loanstrata.operators.frames import constant_rows, union_all
-from loanstrata.operators.skew import HotKeys, having_keys, lookup_join
+from loanstrata.operators.frames import union_all
+from loanstrata.operators.skew import HotKeys, lookup_join
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder
@@ -27,51 +27,66 @@ from loanstrata.tables import EXTRACTS, INSTALLMENTS
 
 log = logging.getLogger(__name__)
 
-LOAD_SCHEMA = (
-    "table_name STRING, batch_no INT, pulled_count BIGINT, skipped_count BIGINT, inserted_count BIGINT, "
-    "updated_count BIGINT, stored_count BIGINT, watermark STRING"
+_LOAD_SCHEMA = (
+    "batch_no INT, pulled_count BIGINT, skipped_count BIGINT, inserted_count BIGINT, updated_count BIGINT, "
+    "stored_count BIGINT, watermark STRING"
 )
 
+# The store that records at which version each table stood when all four had last caught up.
+_FINISHED_LOADS = "finished_loads"
+
 
 class BronzeMirror:
-    """One source table stored as raw text, one row per id, with its watermark and its log of loads."""
+    """One source table stored as raw text, one row per id, with its watermark and perhaps a log of its loads."""
 
-    def __init__(self, spark: SparkSession, bronze_dir: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, bronze_dir: str, spec: TableSpec, version: int | None = None):
+        self.store = TableStore(spark, f"{bronze_dir}/{spec.name}", version)
         self._spec = spec
-        self._store = TableStore(spark, f"{bronze_dir}/{spec.name}")
         self._table = StoredTable("rows", f"{spec.raw_schema}, {STAMP_SCHEMA}", (spec.key,))
 
     def rows(self) -> DataFrame:
-        return self._store.read(self._table)
-
-    def loads(self) -> list[dict[str, object]]:
-        """One record per merged batch, with the fields of ``LOAD_SCHEMA``."""
-        return [{"table_name": self._spec.name, **entry} for entry in self._store.journal() if "batch_no" in entry]
-
-    def catch_up(self, extract: DataFrame, feed: DataFrame) -> None:
-        """Load the extract if this is the first run, then merge every batch that has not been merged yet."""
-        if self._store.is_new:
-            stored = self._store.replace(self._table, unstamped(identified_rows(extract, self._spec)))
-            self._store.commit(stored_count=stored.count())
-        for batch_no in pending_batches(feed, self._store.progress.get("batch_no")):
-            self._merge(batch_no, feed.where(F.col("batch_no") == batch_no))
-            log.info("merged a batch into %s: %s", self._spec.name, self._store.progress)
-
-    def _merge(self, batch_no: int, batch: DataFrame) -> None:
-        key, before = self._spec.key, self._store.progress
-        watermark = F.lit(before.get("watermark")).cast("timestamp_ntz")
+        return self.store.read(self._table)
+
+    def loads(self) -> DataFrame:
+        """One row per merged batch."""
+        entries = self.store.journal(_LOAD_SCHEMA).where(F.isnotnull("batch_no"))
+        entries = entries.withColumn("watermark", F.col("watermark").cast("timestamp_ntz"))
+        return entries.select(F.lit(self._spec.name).alias("table_name"), "*")
+
+    def catch_up(self, raw: RawTables, keep_log: bool) -> None:
+        """Load the extract if this is the first run, then merge every batch that has not been merged yet.
+
+        Only the log needs to look ids up. Without it, a merge does not read the stored table at all.
+        """
+        store, feed = self.store, raw[self._spec.feed]
+        store.require(log="kept" if keep_log else "none")
+        if store.is_new:
+            stored = store.replace(self._table, unstamped(identified_rows(raw[self._spec.name], self._spec)))
+            store.commit(stored_count=stored.count() if keep_log else None)
+        for batch_no, rows in pending_batches(feed, store.progress, store.progress.get("batch_no")).items():
+            figures = self._merge(feed.where(F.col("batch_no") == batch_no), keep_log)
+            store.commit(**progress_after(store.progress, {batch_no: rows}), **figures)
+            log.info("merged batch %s into %s: %s", batch_no, self._spec.name, figures)
+
+    def _merge(self, batch: DataFrame, keep_log: bool) -> dict[str, Any]:
+        key, before = self._spec.key, self.store.snapshot()
+        watermark = F.lit(before.progress.get("watermark")).cast("timestamp_ntz")
         batch = batch.withColumn("is_pulled", F.coalesce(F.col("updated_at") > watermark, F.lit(True)))
 
-        upsert = partial(self._store.add, self._table, newest_per_key(batch.where("is_pulled"), key))
-        tally = partial(_tally, batch, self._store.read_all_versions(self._table), key, watermark)
-        _, counts = run_together(self._store.spark, [upsert, tally])
-        self._store.commit(batch_no=batch_no, stored_count=before["stored_count"] + counts["inserted_count"], **counts)
+        def describe() -> dict[str, Any]:
+            if not keep_log:
+                return {"watermark": batch.agg(F.greatest(F.max("updated_at"), watermark).cast("string")).first()[0]}
+            counts = _tally(batch, before.read_all_versions(self._table, batch.select(key)), key, watermark)
+            return counts | {"stored_count": before.progress["stored_count"] + counts["inserted_count"]}
+
+        upsert = partial(self.store.add, self._table, newest_per_key(batch.where("is_pulled"), key))
+        return run_together(self.store.spark, [describe, upsert])[0]
 
 
 def _tally(batch: DataFrame, stored: DataFrame, key: str, watermark: Column) -> dict[str, Any]:
-    """What merging a batch does to the stored rows, and the watermark after it."""
+    """What merging a batch does to the ``stored`` rows of its ids, and the watermark after it."""
     changes = batch.select(key, *CHANGE_ORDER, "is_pulled").distinct()
-    present = having_keys(stored, batch.select(key)).selectExpr(key, "true AS is_stored")
+    present = stored.selectExpr(key, "true AS is_stored")
     per_id = (
         union_all([changes, present])
         .groupBy(key)
@@ -92,15 +107,16 @@ def _tally(batch: DataFrame, stored: DataFrame, key: str, watermark: Column) ->
     return totals.first().asDict()
 
 
-def _caught_up(spark: SparkSession, raw: RawTables, bronze_dir: str, spec: TableSpec) -> BronzeMirror:
-    mirror = BronzeMirror(spark, bronze_dir, spec)
-    mirror.catch_up(raw[spec.name], raw[spec.feed])
-    return mirror
-
-
 def mirrored_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
-    """The four tables that ``incremental_bronze_load`` keeps, by name and in the shape of the extracts."""
-    return {spec.name: BronzeMirror(spark, bronze_dir, spec).rows().select(*spec.columns) for spec in EXTRACTS}
+    """The four tables as the last finished ``incremental_bronze_load`` left them, in the shape of the extracts.
+
+    Batches of a load that is still running, or was stopped with some tables ahead of others, do not show.
+    """
+    versions = TableStore(spark, f"{bronze_dir}/{_FINISHED_LOADS}").progress
+    if not versions:
+        raise FileNotFoundError(f"no load into {bronze_dir} has finished")
+    mirrors = {spec: BronzeMirror(spark, bronze_dir, spec, versions[spec.name]) for spec in EXTRACTS}
+    return {spec.name: mirror.rows().select(*spec.columns) for spec, mirror in mirrors.items()}
 
 
 def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,9 +126,13 @@ def incremental_bronze_load(spark: SparkSession, data_dir: str, output_dir: str
     ids it inserted and updated.
     """
     raw, folder = RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze")
-    mirrors = run_together(spark, [partial(_caught_up, spark, raw, folder, spec) for spec in EXTRACTS])
-    loads = constant_rows(spark, [entry for mirror in mirrors for entry in mirror.loads()], LOAD_SCHEMA)
-    return loads.withColumn("watermark", F.col("watermark").cast("timestamp_ntz"))
+    mirrors = {spec.name: BronzeMirror(spark, folder, spec) for spec in EXTRACTS}
+    run_together(spark, [partial(mirror.catch_up, raw, keep_log=True) for mirror in mirrors.values()])
+    versions = {name: mirror.store.version for name, mirror in mirrors.items()}
+    finished = TableStore(spark, f"{folder}/{_FINISHED_LOADS}")
+    if finished.progress != versions:
+        finished.commit(**versions)
+    return union_all(mirror.loads() for mirror in mirrors.values())
 
 
 def incremental_installment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +141,9 @@ def incremental_installment_upsert(spark: SparkSession, data_dir: str, output_di
     This is the table whose full reload hurts most. A change replaces the whole row, and rows that still come
     from the extract have no ``update_id``.
     """
-    return _caught_up(spark, RawTables(spark, data_dir), job_folder(spark, output_dir, "bronze"), INSTALLMENTS).rows()
+    mirror = BronzeMirror(spark, job_folder(spark, output_dir, "bronze"), INSTALLMENTS)
+    mirror.catch_up(RawTables(spark, data_dir), keep_log=False)
+    return mirror.rows()
 
 
 def missed_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:

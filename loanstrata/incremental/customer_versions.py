@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstamped
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, unstamped
 from loanstrata.operators.cleaning import conform, identified_rows
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
@@ -27,6 +27,8 @@ HISTORY = StoredTable(
     f"customer_id STRING, province STRING, segment STRING, {STAMP_SCHEMA}, version_no INT, valid_to TIMESTAMP_NTZ",
     key=("customer_id", "updated_at"),
 )
+# All states of the customers in the batch in hand.
+_TOUCHED = StoredTable("touched_states", f"{HISTORY.schema}, is_new BOOLEAN")
 
 
 def _states(rows: DataFrame) -> DataFrame:
@@ -53,9 +55,9 @@ def _follow_versions(timeline: Timeline, rows: DataFrame) -> DataFrame:
 def merge_customer_changes(store: TableStore, changes: DataFrame) -> None:
     """Merge feed rows, however late, into the stored history. Only rows that change are written."""
     arrived = _states(changes).withColumn("is_new", F.lit(True))
-    timeline = Timeline(union_all([store.read_all_versions(HISTORY), arrived]), "customer_id", ["updated_at"])
     stored = store.read(HISTORY, having=changes.select("customer_id"))
-    states = newest_per_key(union_all([stored, arrived]), "customer_id", "updated_at")
+    states = store.replace(_TOUCHED, newest_per_key(union_all([stored, arrived]), "customer_id", "updated_at"))
+    timeline = Timeline(states, "customer_id", ["updated_at"])
 
     version = {
         "version_no": F.expr("CASE WHEN opens THEN int(versions_before + 1) END"),
@@ -86,9 +88,9 @@ def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None
         first_versions = {"version_no": F.lit(1), "valid_to": F.lit(None)}
         store.replace(HISTORY, _extract_states(raw[CUSTOMERS.name]).withColumns(first_versions))
         store.commit()
-    for batch_no in pending_batches(raw[CUSTOMERS.feed], store.progress.get("batch_no")):
+    for batch_no, rows in pending_batches(raw[CUSTOMERS.feed], store.progress).items():
         merge_customer_changes(store, raw[CUSTOMERS.feed].where(F.col("batch_no") == batch_no))
-        store.commit(batch_no=batch_no)
+        store.commit(**progress_after(store.progress, {batch_no: rows}))
     return read_customer_history(store)
 
 

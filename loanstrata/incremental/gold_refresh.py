@@ -21,11 +21,9 @@ from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
 from loanstrata.functions.numbers import negated, sum_or_zero, sums
 from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, with_signs
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, with_signs
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY, is_total
-from loanstrata.operators.sizing import fits_in_memory
-from loanstrata.operators.skew import having_keys
 from loanstrata.plans.metrics import (
     MEASURES,
     METRICS,
@@ -44,11 +42,13 @@ log = logging.getLogger(__name__)
 
 # Signed entries; a loan's counts are the sum of its entries.
 LOAN_COUNTS = StoredTable("loan_counts", "disbursement_id STRING, due_count BIGINT, delinquent_count BIGINT")
-# One row per batch and segment, with the three figures beside the measures behind them.
+# One row per batch and segment, with the three figures beside the measures behind them. The extracts' rows have
+# no batch_no.
 PUBLISHED_METRICS = StoredTable(
     "metrics",
     "batch_no INT, segment_type STRING, segment_value STRING, "
     + ", ".join([f"{name} BIGINT" for name in MEASURES] + [f"{metric.value} DOUBLE" for metric in METRICS]),
+    key=("batch_no",),
 )
 
 # Steps of the batch in hand. Once stored they are computed only once, and their size is known.
@@ -58,22 +58,32 @@ _TOUCHED_LOANS = StoredTable("touched_loans", "disbursement_id STRING")
 
 
 def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF) -> None:
-    """Load the extracts if the store is new, then apply and publish each batch that it has not seen."""
+    """Load the extracts if the store is new, then apply and publish each batch that it has not seen.
+
+    If the last batch has grown since, because its feeds landed one by one, it is completed and published again.
+    Rows that join an earlier one would falsify what was published after it, and are refused.
+    """
     store.require(cutoff=str(cutoff))
     if store.is_new:
         silver = LiveSilver(store)
         silver.load(Silver(raw))
         store.replace(LOAN_COUNTS, arrears_per_loan(silver.read(INSTALLMENTS), cutoff))
+        _publish(store, _measure(store), None)
         store.commit()
 
-    feeds = {spec: raw[spec.feed] for spec in FACT_TABLES}
-    for batch_no in pending_batches(union_all(feeds.values()), store.progress.get("batch_no")):
+    feeds, last = {spec: raw[spec.feed] for spec in FACT_TABLES}, store.progress.get("batch_no")
+    pending = pending_batches(union_all(feeds.values()), store.progress, None if last is None else last - 1)
+    for batch_no, rows in pending.items():
         batch = {spec: feed.where(F.col("batch_no") == batch_no) for spec, feed in feeds.items()}
         _apply_batch(store, batch_no, batch, cutoff)
-        store.commit(batch_no=batch_no)
+        store.commit(**progress_after(store.progress, {batch_no: rows}))
         log.info("published the metrics of batch %s", batch_no)
 
 
+def _publish(store: TableStore, segments: DataFrame, batch_no: int | None) -> None:
+    store.add(PUBLISHED_METRICS, with_figures(segments).withColumn("batch_no", F.lit(batch_no)))
+
+
 def _apply_batch(store: TableStore, batch_no: int, batch: Changes, cutoff: date) -> None:
     """Write everything that one batch changes. Orphans drop out of the metrics, so counting need not await routing."""
     before, silver = store.snapshot(), LiveSilver(store)
@@ -82,8 +92,7 @@ def _apply_batch(store: TableStore, batch_no: int, batch: Changes, cutoff: date)
     )
 
     def publish() -> None:
-        segments = _segments_after(store, before, batch, entries)
-        store.add(PUBLISHED_METRICS, with_figures(segments).withColumn("batch_no", F.lit(batch_no)))
+        _publish(store, _segments_after(store, before, batch, entries), batch_no)
 
     run_together(store.spark, [publish, partial(silver.merge_installments, arriving, written_loans)])
 
@@ -100,19 +109,14 @@ def _recount_loans(store: TableStore, batch: Changes, cutoff: date) -> tuple[Dat
 
 def _segments_after(store: TableStore, before: TableStore, batch: Changes, entries: DataFrame) -> DataFrame:
     """The measures per segment once the batch is applied."""
-    silver, previous_batch = LiveSilver(store), before.progress.get("batch_no")
-    # While there are few applications, summing all of them again is quicker than finding the touched ones.
-    if previous_batch is None or fits_in_memory(silver.versions(APPLICATIONS)):
-        return _measure(store)
-
+    silver = LiveSilver(store)
     # A corrected payout touches the application it leaves as well as the one it joins.
-    links = silver.versions(DISBURSEMENTS).select("disbursement_id", "application_id")
     changed_loans = union_all(rows.select("disbursement_id") for rows in (batch[DISBURSEMENTS], entries))
-    touched = union_all([batch[APPLICATIONS], having_keys(links, changed_loans)]).select("application_id")
+    touched = union_all([batch[APPLICATIONS], silver.versions(DISBURSEMENTS, changed_loans)]).select("application_id")
     applications = store.replace(_TOUCHED_APPLICATIONS, touched.distinct())
-    loans = store.replace(_TOUCHED_LOANS, having_keys(links, applications))
+    loans = store.replace(_TOUCHED_LOANS, silver.versions(DISBURSEMENTS, applications))
 
-    previous = store.read(PUBLISHED_METRICS).where(F.col("batch_no") == previous_batch)
+    previous = before.read(PUBLISHED_METRICS).where(F.col("batch_no").eqNullSafe(before.progress.get("batch_no")))
     withdrawn = _measure(before, applications, loans).withColumns(negated(*MEASURES))
     segments = union_all([previous, withdrawn, _measure(store, applications, loans)]).groupBy(*SEGMENT_KEY)
     return segments.agg(*sums(*MEASURES)).where(is_total() | (F.col("total_count") > 0))
@@ -132,4 +136,4 @@ def incremental_gold_refresh(
     """Bring stored silver and gold up to date with the feeds, and return the metrics as published after each batch."""
     store = open_store(spark, output_dir, "gold_refresh")
     refresh_gold(store, RawTables(spark, data_dir), cutoff)
-    return stacked_metrics(store.read(PUBLISHED_METRICS), "batch_no")
+    return stacked_metrics(store.read(PUBLISHED_METRICS).where(F.isnotnull("batch_no")), "batch_no")

@@ -6,19 +6,19 @@ the newest change of an id wins whenever it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, unstamped, winning_changes
+from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, unstamped, winning_changes
 from loanstrata.operators.cleaning import TableSpec, conform
 from loanstrata.operators.dedup import newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import HotKeys, having_keys
+from loanstrata.operators.skew import HotKeys
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore, open_store
@@ -48,9 +48,9 @@ class LiveSilver:
         """A table's clean and quarantined rows with their ``reason``; see ``TableStore.read``."""
         return self._store.read(_TABLES[spec], having)
 
-    def versions(self, spec: TableSpec) -> DataFrame:
-        """A plain scan of a table that may include superseded rows."""
-        return self._store.read_all_versions(_TABLES[spec])
+    def versions(self, spec: TableSpec, having: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but it may include superseded rows."""
+        return self._store.read_all_versions(_TABLES[spec], having)
 
     def split(self, spec: TableSpec) -> Split:
         """A table's clean rows and its quarantine, as a full reload would give them."""
@@ -65,10 +65,11 @@ class LiveSilver:
             for spec in CHECKED_TABLES
         )
 
-    def load(self, silver: Silver) -> None:
-        """Start from the extracts."""
-        loads = [partial(self._store.replace, _TABLES[spec], unstamped(silver.checked(spec))) for spec in FACT_TABLES]
-        run_together(self._store.spark, loads)
+    def load(self, silver: Silver, tables: Sequence[TableSpec] = FACT_TABLES) -> None:
+        """Start from the extracts. Waiting payouts are stored together, so that a scan for them skips the others."""
+        rows = {spec: unstamped(silver.checked(spec)) for spec in tables}
+        rows[DISBURSEMENTS] = rows[DISBURSEMENTS].sortWithinPartitions(REASON, DISBURSEMENTS.key)
+        run_together(self._store.spark, [partial(self._store.replace, _TABLES[spec], rows[spec]) for spec in tables])
 
     def winners(self, spec: TableSpec, changes: Changes) -> DataFrame:
         """The changes to a table that are newer than what is stored, one per id and typed."""
@@ -77,7 +78,7 @@ class LiveSilver:
     def merge_loans(self, changes: Changes) -> DataFrame:
         """Merge applications and payouts, releasing payouts whose application came. Returns the payouts written."""
         # Applications are never deleted, so any stored version proves an id, and only a new id can release a payout.
-        named_by_payouts = having_keys(self.versions(APPLICATIONS), changes[DISBURSEMENTS].select("application_id"))
+        named_by_payouts = self.versions(APPLICATIONS, having=changes[DISBURSEMENTS].select("application_id"))
         known = named_by_payouts.select("application_id").union(changes[APPLICATIONS].select("application_id"))
 
         def merge_applications() -> None:
@@ -97,13 +98,22 @@ class LiveSilver:
 
     def _route(self, spec: TableSpec, winners: DataFrame, affected: DataFrame, parents: DataFrame) -> DataFrame:
         """Check new rows and stored rows whose parent may have changed; write the new and the re-routed ones."""
-        key = spec.parent.key
-        hot = HotKeys(self.versions(spec).select(key).union(winners.select(key)), key)
         rows = union_all([winners.withColumn("_was", F.lit("new")), affected.withColumnRenamed(REASON, "_was")])
-        checked = check_parents(newest_per_key(rows, spec.key), parents, hot, spec.key)
+        # Stored first, so that hot keys are sought in these few rows and not by another scan of the table.
+        due = StoredTable(f"{spec.name}_to_check", f"{spec.clean_schema}, {STAMP_SCHEMA}, _was STRING")
+        rows = self._store.replace(due, newest_per_key(rows, spec.key))
+        checked = check_parents(rows, parents, HotKeys(rows, spec.parent.key), spec.key)
         return self._store.add(_TABLES[spec], checked.where(f"NOT {REASON} <=> _was"))
 
 
+def pending_changes(
+    store: TableStore, raw: Mapping[str, DataFrame], tables: Sequence[TableSpec]
+) -> tuple[dict[int, int], Changes]:
+    """The ``pending_batches`` of some tables' feeds, and their rows. Merging a row again changes nothing."""
+    batches = pending_batches(union_all(raw[spec.feed] for spec in tables), store.progress)
+    return batches, {spec: raw[spec.feed].where(F.col("batch_no").isin(*batches)) for spec in tables if batches}
+
+
 def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feeds to the stored silver tables and report how the quarantine differs from that of the extracts.
 
@@ -117,11 +127,10 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
         silver.load(Silver(raw))
         store.replace(_FIRST_QUARANTINE, silver.quarantine())
         store.commit()
-    if batches := pending_batches(union_all(raw[spec.feed] for spec in FACT_TABLES), store.progress.get("batch_no")):
-        is_pending = F.col("batch_no").between(batches[0], batches[-1])
-        changes = {spec: raw[spec.feed].where(is_pending) for spec in FACT_TABLES}
+    batches, changes = pending_changes(store, raw, FACT_TABLES)
+    if batches:
         silver.merge_installments(silver.winners(INSTALLMENTS, changes), silver.merge_loans(changes))
-        store.commit(batch_no=batches[-1])
+        store.commit(**progress_after(store.progress, batches))
 
     before = store.read(_FIRST_QUARANTINE).withColumnRenamed(REASON, "reason_before")
     after = silver.quarantine().withColumnRenamed(REASON, "reason_after")

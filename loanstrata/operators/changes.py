@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
-from loanstrata.operators.sizing import fits_in_memory
 
 # The columns with which a stored row remembers the change it came from; null for a row of the extract.
 STAMP_SCHEMA = "update_id BIGINT, updated_at TIMESTAMP_NTZ"
@@ -23,8 +25,6 @@ def recent_rows(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame
 
     Stamps mostly grow, so on a long history this bound lets Parquet statistics skip nearly every file.
     """
-    if fits_in_memory(stored):
-        return stored.where(F.isnotnull(column))
     return stored.where(F.col(column) >= changes.agg(F.min(column)).scalar())
 
 
@@ -46,12 +46,24 @@ def with_signs(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
     return union_all([added.withColumn("sign", F.lit(1)), withdrawn.withColumn("sign", F.lit(-1))])
 
 
-def pending_batches(feed: DataFrame, applied_up_to: int | None) -> list[int]:
-    """The feed's delivery numbers after the given one, ascending. There is one per delivery, however large.
+def pending_batches(feed: DataFrame, progress: Mapping[str, Any], closed_up_to: int | None = None) -> dict[int, int]:
+    """The row count of each delivery that a job has not applied, or not with the rows it has now, in order.
 
-    A delivery has to land whole: rows that join one that was applied already are not looked for.
+    A job whose earlier results depend on what each delivery held names the last that may no longer change in
+    ``closed_up_to``. Rows that join such a one stop the job, so that they are never skipped in silence.
     """
-    numbers = feed.select("batch_no")
-    if applied_up_to is not None:
-        numbers = numbers.where(F.col("batch_no") > applied_up_to)
-    return sorted(row.batch_no for row in numbers.distinct().collect())
+    applied = progress.get("applied_rows", {})
+    counts = sorted(feed.groupBy("batch_no").count().collect())
+    pending = {batch_no: rows for batch_no, rows in counts if rows != applied.get(str(batch_no))}
+    if pending and closed_up_to is not None and min(pending) <= closed_up_to:
+        raise ValueError(
+            f"batch {min(pending)} has changed since the job went past it; "
+            "deliver its new rows under a later batch_no, or start again in a new output folder"
+        )
+    return pending
+
+
+def progress_after(progress: Mapping[str, Any], batches: Mapping[int, int]) -> dict[str, Any]:
+    """What to commit once some of the ``pending_batches`` are applied."""
+    applied = progress.get("applied_rows", {}) | {str(batch_no): rows for batch_no, rows in batches.items()}
+    return {"batch_no": max(map(int, applied)), "applied_rows": applied}

@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanstrata.operators.frames import no_rows
-from loanstrata.operators.skew import having_keys
+from loanstrata.operators.sizing import can_broadcast
+from loanstrata.operators.skew import HotKeys, are_few, having_keys, lookup_join
+from loanstrata.sources.buckets import bucketed_lookup
 from loanstrata.sources.files import Folder
 from loanstrata.sources.workspace import job_folder
 
 # A table with this many parts is compacted before the next one is added.
 MOST_PARTS = 12
+# Compaction leaves the first part alone while it is this many times as large as all later ones.
+_FIRST_PART_LEAD = 4
 
 _SEQUENCE = "_sequence"
 
@@ -49,13 +53,14 @@ class TableStore:
     """One job's tables in one folder. Reads see this object's writes; others see them after ``commit``.
 
     Only one job may write to a folder at a time. Different tables may be written from different threads.
+    Opened at an earlier ``version``, the store shows the tables as they were then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = folder
         self._commits = Folder(spark, f"{folder}/_commits")
-        self._commit_names = [name for name in self._commits.names() if name.endswith(".json")]
+        self._commit_names = [name for name in self._commits.names() if name.endswith(".json")][:version]
         last = json.loads(self._commits.read_text(self._commit_names[-1])) if self._commit_names else {}
         self.progress: dict[str, Any] = last.get("progress", {})
         self._parts: dict[str, list[str]] = last.get("parts", {})
@@ -64,9 +69,15 @@ class TableStore:
     def is_new(self) -> bool:
         return not self._commit_names
 
-    def journal(self) -> list[dict[str, Any]]:
-        """The progress as of every commit, oldest first."""
-        return [json.loads(self._commits.read_text(name))["progress"] for name in self._commit_names]
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return len(self._commit_names)
+
+    def journal(self, schema: str) -> DataFrame:
+        """The given fields of the progress as of every commit, of which there has to be one."""
+        commits = self.spark.read.schema(f"progress STRUCT<{schema}>").json(f"{self.folder}/_commits/*.json")
+        return commits.select("progress.*")
 
     def require(self, **settings: str) -> None:
         """Tie the stored tables to settings on which they depend. A later run has to name the same ones."""
@@ -84,13 +95,13 @@ class TableStore:
         """The table as it is now; later writes do not change the returned frame.
 
         With ``having``, only the rows that match one of its rows in its columns. They are picked
-        before superseded rows are removed, so a small batch never shuffles a large table.
+        before superseded rows are removed, and never by shuffling the table's first and largest part.
         """
         return self._current_rows(table, self._parts.get(table.name, []), having)
 
-    def read_all_versions(self, table: StoredTable) -> DataFrame:
-        """A plain scan that may include superseded rows: enough to learn which keys exist."""
-        return self._scan(table, self._parts.get(table.name, [])).drop(_SEQUENCE)
+    def read_all_versions(self, table: StoredTable, having: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but it may include superseded rows: enough to learn which keys exist."""
+        return self._pick(table, self._parts.get(table.name, []), having).drop(_SEQUENCE)
 
     def add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Upsert into a keyed table or append to another. Returns the added rows as a plain scan."""
@@ -123,15 +134,29 @@ class TableStore:
             return no_rows(self.spark, table.part_schema)
         return self.spark.read.schema(table.part_schema).parquet(*[f"{self.folder}/{table.name}/{p}" for p in parts])
 
+    def _pick(self, table: StoredTable, parts: list[str], having: DataFrame | None) -> DataFrame:
+        if having is None or not parts:
+            return self._scan(table, parts)
+        if are_few(having):
+            return having_keys(self._scan(table, parts), having, few=True)
+        first = bucketed_lookup(self._scan(table, parts[:1]), f"{self.folder}/{table.name}/{parts[0]}", having)
+        return first.unionByName(having_keys(self._scan(table, parts[1:]), having, few=False)) if parts[1:] else first
+
     def _current_rows(self, table: StoredTable, parts: list[str], having: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, parts)
-        if having is not None:
-            rows = having_keys(rows, having)
-        if table.key and len(parts) > 1:
-            changed = self._scan(table, parts[1:]).selectExpr(*[f"{n} AS _new{n}" for n in (*table.key, _SEQUENCE)])
-            superseded = [f"{name} <=> _new{name}" for name in table.key] + [f"{_SEQUENCE} < _new{_SEQUENCE}"]
-            rows = rows.join(changed, F.expr(" AND ".join(superseded)), "left_anti")
-        return rows.drop(_SEQUENCE)
+        rows = self._pick(table, parts, having)
+        if not table.key or len(parts) < 2:
+            return rows.drop(_SEQUENCE)
+        # As a struct, a key matches even where it is null.
+        key = F.struct(*table.key).alias("_key")
+        rows, later = rows.select("*", key), self._scan(table, parts[1:]).select(key, F.col(_SEQUENCE).alias("_later"))
+        if can_broadcast(later):
+            superseded = F.expr(f"_key = _later_key AND {_SEQUENCE} < _later")
+            rows = rows.join(F.broadcast(later.toDF("_later_key", "_later")), superseded, "left_anti")
+        else:
+            latest = later.groupBy("_key").agg(F.max("_later").alias("_later"))
+            hot = HotKeys(self._scan(table, parts[:1]).select(key), "_key")
+            rows = lookup_join(rows, latest, hot, F.struct("*"), "left").where(f"{_SEQUENCE} >= coalesce(_later, 0)")
+        return rows.drop(_SEQUENCE, "_key", "_later")
 
     def _write(self, table: StoredTable, rows: DataFrame, after: list[str]) -> DataFrame:
         part = f"{len(self._commit_names):010d}-{uuid.uuid4().hex}"
@@ -141,10 +166,10 @@ class TableStore:
         return self._scan(table, [part]).drop(_SEQUENCE)
 
     def _compact(self, table: StoredTable) -> None:
-        """Merge the later parts into one. The first is rewritten too only once they have outgrown it."""
+        """Merge the later parts into one. The first is rewritten too only once they have caught up with it."""
         parts = self._parts[table.name]
         first, *later = map(Folder(self.spark, f"{self.folder}/{table.name}").size, parts)
-        kept = 1 if first > sum(later) else 0
+        kept = 1 if first > _FIRST_PART_LEAD * sum(later) else 0
         self._write(table, self._current_rows(table, parts[kept:]), after=parts[:kept])
 
 

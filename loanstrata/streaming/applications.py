@@ -30,6 +30,8 @@ DAILY_QUALITY = StoredTable(
     "daily_quality", f"update_date DATE, received_count BIGINT, update_count BIGINT, {_FAULTS_SCHEMA}"
 )
 OPENINGS = StoredTable("openings", f"customer_id STRING, application_id STRING, {STAMP_SCHEMA}")
+# All openings of the customers in the micro-batch in hand.
+_TOUCHED_OPENINGS = StoredTable("touched_openings", OPENINGS.schema)
 BURSTS = StoredTable(
     "bursts",
     "customer_id STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, application_count BIGINT",
@@ -81,8 +83,9 @@ def update_bursts(store: TableStore, changes: DataFrame) -> None:
     arrived = pending.select("customer_id", "application_id", *CHANGE_ORDER)
     touched = store.add(OPENINGS, unseen_changes(arrived, store.read(OPENINGS))).select("customer_id")
 
-    timeline = Timeline(store.read(OPENINGS), "customer_id", CHANGE_ORDER)
-    rows = timeline.scan(store.read(OPENINGS, having=touched), last_before={"previous_at": F.col("updated_at")})
+    openings = store.replace(_TOUCHED_OPENINGS, store.read(OPENINGS, having=touched))
+    timeline = Timeline(openings, "customer_id", CHANGE_ORDER)
+    rows = timeline.scan(openings, last_before={"previous_at": F.col("updated_at")})
     starts = F.expr(f"if(updated_at - previous_at <= INTERVAL '{BURST_GAP_HOURS}' HOUR, 0, 1)")
     bursts = (
         timeline.scan(rows, sum_before={"bursts_before": starts})

@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import is_delinquent, is_due
 from loanstrata.functions.numbers import sum_or_zero, sums
-from loanstrata.operators.changes import STAMP_SCHEMA, unseen_changes, unstamped, winning_changes, with_signs
+from loanstrata.incremental.silver_upkeep import LiveSilver, pending_changes
+from loanstrata.operators.changes import (
+    STAMP_SCHEMA,
+    progress_after,
+    unseen_changes,
+    unstamped,
+    winning_changes,
+    with_signs,
+)
 from loanstrata.operators.cleaning import conform, identified_rows
-from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.integrity import REASON, check_parents
 from loanstrata.operators.skew import HotKeys
+from loanstrata.plans.silver import Silver
 from loanstrata.sources.raw import FILES_PER_BATCH, RawTables, read_raw, stream_raw
 from loanstrata.sources.store import StoredTable, TableStore, open_store
 from loanstrata.sources.workspace import materialize
@@ -28,7 +36,6 @@ from loanstrata.tables import APPLICATIONS, DISBURSEMENTS, INSTALLMENTS
 LIVE_CUTOFF = date(2026, 3, 14)
 
 _CHANGE_SCHEMA = f"{STAMP_SCHEMA}, {INSTALLMENTS.clean_schema}"
-STANDING_LOANS = StoredTable("standing_loans", f"disbursement_id STRING, {REASON} STRING")
 CLEAN_CHANGES = StoredTable("clean", _CHANGE_SCHEMA)
 QUARANTINED_CHANGES = StoredTable("quarantine", f"{_CHANGE_SCHEMA}, {REASON} STRING")
 
@@ -50,19 +57,23 @@ LOAN_ARREARS = StoredTable(
 )
 
 
-def standing_loans(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Every payout after its whole feed is applied, with the ``reason`` if silver would quarantine it."""
-    applications = union_all(raw[name].select("application_id") for name in (APPLICATIONS.name, APPLICATIONS.feed))
-    images = union_all([raw[DISBURSEMENTS.name], raw[DISBURSEMENTS.feed]])
-    loans = newest_per_key(images.select("disbursement_id", "application_id", *CHANGE_ORDER), "disbursement_id")
-    return check_parents(loans, applications.distinct(), HotKeys(images, "application_id"), "disbursement_id")
+def update_standing_loans(store: TableStore, raw: Mapping[str, DataFrame]) -> None:
+    """Bring the stored applications and payouts up to date with their feeds, writing only what has changed."""
+    silver, tables = LiveSilver(store), (APPLICATIONS, DISBURSEMENTS)
+    if store.is_new:
+        silver.load(Silver(raw), tables)
+        store.commit()
+    batches, changes = pending_changes(store, raw, tables)
+    if batches:
+        silver.merge_loans(changes)
+        store.commit(**progress_after(store.progress, batches))
 
 
 def route_installments(store: TableStore, changes: DataFrame) -> None:
     """Append each first-seen change to the clean output or, with its reason, to the quarantine."""
     seen = union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)])
     fresh = conform(unseen_changes(changes, seen), INSTALLMENTS)
-    loans = store.read(STANDING_LOANS, having=changes.select("disbursement_id"))
+    loans = LiveSilver(store).read(DISBURSEMENTS, having=changes.select("disbursement_id"))
     checked = materialize(check_parents(fresh, loans, HotKeys(changes, "disbursement_id"), "update_id"))
     routes = {CLEAN_CHANGES: F.isnull(REASON), QUARANTINED_CHANGES: F.isnotnull(REASON)}
     run_together(store.spark, [partial(store.add, table, checked.where(taken)) for table, taken in routes.items()])
@@ -76,8 +87,7 @@ def stream_installment_quarantine(
     The payouts are brought up to date at the start of each run. A change is routed once, on arrival.
     """
     store = open_store(spark, output_dir, "installment_routing")
-    store.replace(STANDING_LOANS, standing_loans(RawTables(spark, data_dir)))
-    store.commit()
+    update_standing_loans(store, RawTables(spark, data_dir))
     drain_stream(stream_raw(spark, data_dir, INSTALLMENTS.feed, files_per_batch), store, route_installments)
     return union_all([store.read(CLEAN_CHANGES), store.read(QUARANTINED_CHANGES)]).select(
         "update_id",

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from loanstrata.catalog import find_jobs
 from loanstrata.incremental.bronze_upsert import incremental_bronze_load, mirrored_tables, missed_update_audit
 from loanstrata.incremental.customer_versions import customer_history
+from loanstrata.incremental.gold_refresh import incremental_gold_refresh
 from loanstrata.incremental.silver_upkeep import LiveSilver, quarantine_release
 from loanstrata.sources.raw import AGENCY_LINES
 from loanstrata.sources.store import TableStore
@@ -20,7 +21,7 @@ from loanstrata.streaming.applications import stream_application_bursts, stream_
 from loanstrata.tables import DISBURSEMENTS, EXTRACTS, INSTALLMENTS
 from tests.support.compare import Result, assert_rows, assert_same_result, stated_result
 from tests.support.folders import add_file, data_folder, read_records
-from tests.support.sessions import run_ahead
+from tests.support.sessions import measured, run_ahead
 
 STATEFUL_JOBS = {
     name: job
@@ -126,6 +127,57 @@ def test_a_watermark_load_skips_a_late_row_and_the_audit_names_it(spark, tmp_pat
     assert_rows(missed_update_audit(spark, data_dir), [("customer_updates", 4, 2, "late", 24 * 3600, True)])
 
 
+def test_a_watermark_load_refuses_rows_that_join_an_applied_batch_and_shows_only_finished_loads(spark, tmp_path):
+    data_dir, state = data_folder(tmp_path, customer_updates=[change(5, customer_id="c1")]), f"{tmp_path}/state"
+    incremental_bronze_load(spark, data_dir, state)
+    add_file(data_dir, "customer_updates", [change(6, customer_id="c2")])
+    add_file(data_dir, "application_updates", [change(6, application_id="a1")])
+    with pytest.raises(ValueError, match="batch 1 has changed"):
+        incremental_bronze_load(spark, data_dir, state)
+    assert [rows.count() for rows in mirrored_tables(spark, state).values()] == [1, 0, 0, 0]
+
+
+def test_a_batch_that_lands_feed_by_feed_ends_like_a_fresh_run(spark, tmp_path):
+    due = {"installment_id": "i1", "disbursement_id": "d1", "due_date": "2026-01-01"}
+    data_dir = data_folder(
+        tmp_path,
+        loan_applications=[{"application_id": "a1", "product": "OLD"}],
+        disbursements=[("d1", "a1")],
+        installments=[due],
+        application_updates=[change(1, application_id="a1", product="NEW")],
+    )
+
+    def delinquency_by_product():
+        metrics = incremental_gold_refresh(spark, data_dir, f"{tmp_path}/state")
+        by_product = metrics.where("metric = 'delinquency_rate' AND segment_type = 'product'")
+        return by_product.select("batch_no", "segment_value", "metric_value")
+
+    assert_rows(delinquency_by_product(), [(1, "NEW", 1.0)])
+    add_file(data_dir, "installment_updates", [change(2, **due, paid_at="2026-01-10"), change(9, batch_no=2, **due)])
+    assert_rows(delinquency_by_product(), [(1, "NEW", 0.0), (2, "NEW", 1.0)])
+    add_file(data_dir, "application_updates", [change(3, application_id="a2")])
+    with pytest.raises(ValueError, match="batch 1 has changed"):
+        delinquency_by_product()
+
+
+@pytest.mark.parametrize("name", ["incremental_gold_refresh", "incremental_bronze_load", "stream_loan_arrears"])
+def test_without_broadcasts_a_batch_shuffles_no_stored_table(large_scale_spark, tmp_path, name):
+    n_loans = 20_000
+    data_dir = data_folder(
+        tmp_path,
+        loan_applications=[(f"a{n}",) for n in range(n_loans)],
+        disbursements=[(f"d{n}", f"a{n}") for n in range(n_loans)],
+        installments=[(f"i{n}", f"d{n // 3}", "1", "2026-01-01") for n in range(3 * n_loans)],
+    )
+    for n in (1, 2):
+        add_file(data_dir, "application_updates", [change(n, n, application_id=f"a{n}", status="APPROVED")])
+        add_file(data_dir, "disbursement_updates", [change(n, n, disbursement_id=f"d{n}", application_id="mistyped")])
+        add_file(data_dir, "installment_updates", [change(n, n, installment_id=f"i{n}", disbursement_id="d0")])
+        with measured(large_scale_spark) as cost:
+            STATEFUL_JOBS[name](large_scale_spark, data_dir, f"{tmp_path}/state")
+    assert cost.rows_shuffled < n_loans / 4
+
+
 def test_a_late_move_turns_a_later_unchanged_image_into_a_version(spark, tmp_path):
     feed = [change(9, 1, customer_id="c", province="North"), change(4, 2, customer_id="c", province="South")]
     data_dir = data_folder(tmp_path, customers=[{"customer_id": "c", "province": "North"}], customer_updates=feed)
@@ -169,7 +221,7 @@ def test_a_backlog_is_cut_into_micro_batches_and_a_folder_serves_one_job(spark,
     current = stream_application_upsert(spark, str(tmp_path), f"{tmp_path}/state", files_per_batch=1)
 
     assert_rows(current.select("status"), [("state 3",)])
-    assert [entry["batch_id"] for entry in TableStore(spark, f"{tmp_path}/state").journal()] == [0, 1, 2]
+    assert_rows(TableStore(spark, f"{tmp_path}/state").journal("batch_id INT"), [(0,), (1,), (2,)])
     with pytest.raises(ValueError, match="was built with job application_upsert"):
         stream_feed_quality(spark, str(tmp_path), f"{tmp_path}/state")
 

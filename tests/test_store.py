@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanstrata.concurrency import run_together
@@ -13,6 +14,7 @@ from loanstrata.sources.store import StoredTable, TableStore
 from loanstrata.sources.workspace import job_folder, shared_root
 from tests.support.compare import assert_rows
 from tests.support.folders import frame
+from tests.support.sessions import measured
 
 KEYED = StoredTable("keyed", "id STRING, value INT", key=("id",))
 APPENDED = StoredTable("appended", KEYED.schema)
@@ -46,6 +48,19 @@ def test_picking_rows_by_another_column_does_not_revive_replaced_ones(spark, sto
     assert_rows(ones.select("id"), [("b",)])
 
 
+def test_a_lookup_without_broadcasts_shuffles_its_keys_and_not_the_stored_rows(large_scale_spark, tmp_path):
+    store, rows = TableStore(large_scale_spark, str(tmp_path)), large_scale_spark.range(60_000)
+    store.add(KEYED, rows.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS id", "int(id) AS value"))
+    add(store, KEYED, ("1", -1))
+    keys = frame(large_scale_spark, [("1",), ("2",), ("absent",)], "id STRING")
+    assert store.read(KEYED, having=frame(large_scale_spark, [("hot",)], "id STRING")).count() == 20_000
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*/_buckets*/*.parquet")) < 12_000
+
+    with measured(large_scale_spark) as cost:
+        assert_rows(store.read(KEYED, having=keys), [("1", -1), ("2", 2)])
+    assert cost.rows_shuffled < 1000
+
+
 def test_writes_and_progress_become_visible_together_at_the_commit(store):
     add(store, KEYED, ("a", 1))
     store.commit(batch_no=1)
@@ -57,7 +72,8 @@ def test_writes_and_progress_become_visible_together_at_the_commit(store):
         assert_rows(reader.read(KEYED).union(reader.read(APPENDED)), [("a", 1)])
     store.commit(batch_no=2)
     assert_rows(reopened(store).read(KEYED), [("a", 2)])
-    assert reopened(store).journal() == [{"batch_no": 1}, {"batch_no": 2}]
+    assert_rows(reopened(store).journal("batch_no INT"), [(1,), (2,)])
+    assert_rows(TableStore(store.spark, store.folder, version=1).read(KEYED), [("a", 1)])
 
 
 def test_of_two_writers_only_the_first_commits(store):
