@@ -1,7 +1,8 @@
--- uses: all_metrics, application_facts
+-- uses: all_metrics, application_facts, silver_applications
 WITH keyed (metric, hit_count, base_count, metric_value) AS (
     SELECT 'approval_rate', count(*) FILTER (is_approved) AS hits, count(*), round(10000 * hits / count(*)) / 10000
-    FROM application_facts
+    FROM (SELECT is_approved FROM application_facts
+          UNION ALL SELECT status = 'APPROVED' FROM silver_applications WHERE application_id IS NULL)
     UNION ALL
     SELECT 'time_to_disbursement', NULL, count(*),
            round(100 * sum(disbursed_at - applied_at) / count(disbursed_at - applied_at)) / 100

@@ -156,12 +156,15 @@ def metric_bounds_check(spark: SparkSession, data_dir: str, cutoff: date = DEFAU
 
 
 def fan_out_impact(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Each metric's total as published, and as it would be if conflicting rows of one application counted once."""
+    """Each metric's total as published, and as it would be if conflicting rows of one application counted once.
+
+    Rows without an id conflict with nothing, so they count on both sides.
+    """
     silver = Silver.over(spark, data_dir)
-    bases = {
-        "published": silver.survivors(APPLICATIONS),
-        "one_row_per_application": conform(identified_rows(silver.raw[APPLICATIONS.name], APPLICATIONS), APPLICATIONS),
-    }
+    published = silver.survivors(APPLICATIONS)
+    keyed = conform(identified_rows(silver.raw[APPLICATIONS.name], APPLICATIONS), APPLICATIONS)
+    unidentified = published.where(F.isnull("application_id"))
+    bases = {"published": published, "one_row_per_application": union_all([keyed, unidentified])}
     applications = union_all(rows.withColumn("basis", F.lit(basis)) for basis, rows in bases.items())
     disbursements = silver.survivors(DISBURSEMENTS, "disbursed_at")
     cells = measure_cells(applications, disbursements, silver_arrears(silver, cutoff), ["basis"])

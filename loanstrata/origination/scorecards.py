@@ -74,11 +74,12 @@ def metrics_by_customer_group(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def segment_highlights(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, least_share: float = 0.005
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, small_share: float = 0.005
 ) -> DataFrame:
     """The lowest and the highest product, channel and month of each metric, beside the metric's total.
 
-    Only named segments with ``least_share`` of the population compete, so that stray spellings do not win.
+    Every named segment competes. ``is_small`` warns of one with under ``small_share`` of the population, such as
+    the newest cohort or a stray spelling.
     """
     segment = F.struct("metric_value", "base_count", "segment_value")
     total = F.max(F.when(is_total(), segment)).over(Window.partitionBy("metric"))
@@ -86,9 +87,9 @@ def segment_highlights(
     return (
         all_metrics(spark, data_dir, cutoff)
         .withColumn("total", total)
-        .where(~is_total() & (F.col("base_count") >= F.col("total.base_count") * least_share))
+        .where(~is_total())
         .dropna(subset=["segment_value", "metric_value"])
-        .groupBy("metric", "segment_type", F.col("total.metric_value").alias("total_value"))
+        .groupBy("metric", "segment_type", "total")
         .agg(as_rows(ends))
         .select(
             "metric",
@@ -97,7 +98,8 @@ def segment_highlights(
             "segment.segment_value",
             "segment.base_count",
             "segment.metric_value",
-            "total_value",
+            F.col("total.metric_value").alias("total_value"),
+            (F.col("segment.base_count") < F.col("total.base_count") * small_share).alias("is_small"),
         )
     )
 

@@ -55,13 +55,12 @@ def quarantine_landing(spark: SparkSession, data_dir: str, output_dir: str | Non
     return landed.select("source_table", "record_id", "parent_id", REASON)
 
 
-def check_customers(book: LoanBook, ids_only: bool = False) -> dict[str, DataFrame]:
+def check_customers(book: LoanBook) -> dict[str, DataFrame]:
     """The three facts by name, with the ``reason`` if the application at their root has no known customer.
 
-    This is the one foreign key that silver leaves alone. Every row names that application and its
-    customer. With ``ids_only`` nothing else is read.
+    This is the one foreign key that silver leaves alone. Every row names that application and its customer.
     """
-    facts = {spec: book.facts(spec, *([spec.parent.key] if ids_only else FACTS[spec])) for spec in FACT_TABLES}
+    facts = {spec: book.facts(spec, *FACTS[spec]) for spec in FACT_TABLES}
     root = ("application_id", "customer_id", REASON)
     hot = book.hot_parents(APPLICATIONS)
     applications = check_parents(facts[APPLICATIONS], book.customers(), hot, "application_id")
@@ -73,13 +72,12 @@ def check_customers(book: LoanBook, ids_only: bool = False) -> dict[str, DataFra
 def customer_quarantine_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The applications of unknown customers, and the loans and installments that would fall with them.
 
-    Given an ``output_dir``, the remaining and the rejected rows are both stored with all their
-    columns, under ``customer_cascade/<table>/route=clean`` and ``route=quarantine``.
+    The remaining and the rejected rows are both stored with all their columns, under
+    ``customer_cascade/<table>/route=clean`` and ``route=quarantine``.
     """
-    checked = check_customers(open_book(spark, data_dir), ids_only=not output_dir)
-    routed = {name: with_route(rows) for name, rows in checked.items()}
-    if output_dir:
-        routed = replace_tables(spark, routed, f"{output_dir}/customer_cascade", partition_by=[ROUTE])
+    routed = {name: with_route(rows) for name, rows in check_customers(open_book(spark, data_dir)).items()}
+    folder = job_folder(spark, output_dir, "cascade")
+    routed = replace_tables(spark, routed, f"{folder}/customer_cascade", partition_by=[ROUTE])
     return union_all(
         split_by_route(routed[spec.name]).quarantined.select(
             F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("record_id"), "application_id", "customer_id"
