@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 import loanstrata
 from loanstrata.catalog import Job, find_jobs
 from loanstrata.functions.lending import DEFAULT_CUTOFF
+from loanstrata.incremental.bronze_upsert import mirrored_tables
+from loanstrata.incremental.kept_tables import keeps_silver, kept_silver, report_from_kept_tables
 from loanstrata.models.clusters import assign_clusters
 from loanstrata.models.predictions import score_applications, score_loans
 from loanstrata.operators.frames import constant_rows
+from loanstrata.plans.fact_views import wide_facts
 from loanstrata.plans.full_run import run_full_reload
 from loanstrata.plans.gold import preview, run_gold
+from loanstrata.plans.loan_book import LoanBook
+from loanstrata.plans.publishing import pin_and_publish, publish_if_pinned
 from loanstrata.plans.silver import read_silver
 from loanstrata.plans.star_schema import publish_views
 from loanstrata.session import build_session
+from loanstrata.sources.files import Folder
+from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import TableStore
 
 SHOWN_ROWS, SHOWN_CHARACTERS = 150, 120
@@ -37,6 +44,8 @@ _MEANINGS = {
     "input_dir": "folder with <table>.csv for each of the four extracts",
     "layers_dir": "folder that holds the bronze, silver and gold layers",
     "data_dir": "folder with <table>.parquet for each raw table",
+    "state_dir": "the output folder of an incremental job whose tables are to be read instead",
+    "gate_dir": "folder that holds the pinned totals and the published metrics",
     "model_dir": "the output folder of the job that fitted the model",
     "output_dir": "folder for what the job stores; jobs that follow a feed resume from it",
     "cutoff": "the day on which arrears are reported, as yyyy-mm-dd",
@@ -51,17 +60,42 @@ def run(spark: SparkSession, input_dir: str, layers_dir: str, cutoff: date = DEF
     return preview(result.metrics).orderBy("metric", "row_no")
 
 
-def gold(spark: SparkSession, layers_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Rebuild the metric files from the stored silver layer alone, for example at another cutoff."""
+def gold(
+    spark: SparkSession, layers_dir: str, cutoff: date = DEFAULT_CUTOFF, state_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the metric files from the stored silver layer alone, or from the tables that an incremental job keeps."""
+    if state_dir:
+        return preview(report_from_kept_tables(spark, state_dir, layers_dir, cutoff)).orderBy("metric", "row_no")
     return preview(run_gold(spark, layers_dir, cutoff)).orderBy("metric", "row_no")
 
 
-def sql(spark: SparkSession, layers_dir: str, statement: str) -> DataFrame:
-    """Run a SQL statement on the star schema over the stored silver layer."""
-    publish_views(read_silver(spark, f"{layers_dir}/silver"))
+def sql(
+    spark: SparkSession, layers_dir: str, statement: str, cutoff: date = DEFAULT_CUTOFF, state_dir: str | None = None
+) -> DataFrame:
+    """Run a SQL statement on the star schema over stored silver, or over the tables that an incremental job keeps.
+
+    Where bronze tables are stored too, ``loan_facts`` and ``installment_facts`` are derived from them.
+    """
+    if state_dir:
+        silver = kept_silver(spark, state_dir, layers_dir)
+        bronze = None if keeps_silver(spark, state_dir) else mirrored_tables(spark, state_dir)
+    else:
+        silver = read_silver(spark, f"{layers_dir}/silver")
+        bronze = RawTables(spark, f"{layers_dir}/bronze") if Folder(spark, layers_dir).has("bronze") else None
+    publish_views(silver, None if bronze is None else wide_facts(LoanBook(bronze), cutoff))
     return spark.sql(statement)
 
 
+def pin(spark: SparkSession, data_dir: str, gate_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Accept a run: pin its silver and gold totals and publish its metrics."""
+    return pin_and_publish(spark, RawTables(spark, data_dir), gate_dir, cutoff)
+
+
+def publish(spark: SparkSession, data_dir: str, gate_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish a run's metrics only if all its totals equal the pinned ones, and show the comparison."""
+    return publish_if_pinned(spark, RawTables(spark, data_dir), gate_dir, cutoff)
+
+
 def unused_parts(spark: SparkSession, store_dir: str) -> DataFrame:
     """List the folders that an incremental or streaming job no longer reads. Nothing is removed."""
     return constant_rows(spark, [{"path": path} for path in TableStore(spark, store_dir).unused_parts()], "path STRING")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.operators.cleaning import TableSpec, clean
@@ -102,6 +102,11 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     return _by_name({spec: read_split(spec) for spec in EXTRACTS})
 
 
+def id_count(spec: TableSpec) -> Column:
+    """The number of distinct ids in a silver table. Only where an id can repeat does this need a shuffle."""
+    return F.count(spec.key) if spec.one_row_per_key else F.count_distinct(spec.key)
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with typed dates and a missing province imputed and flagged.
 
@@ -148,11 +153,12 @@ def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The figures are read back from the stored tables, so they describe what later jobs will really find.
     """
     stored = write_silver(spark, Silver.over(spark, data_dir), f"{job_folder(spark, output_dir, 'layers')}/silver")
+    specs = {spec.name: spec for spec in EXTRACTS}
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("id_count"),
+            id_count(specs[name.removeprefix(QUARANTINE_PREFIX)]).alias("id_count"),
             F.expr(f"count({', '.join(rows.columns)}) AS complete_count"),
         )
         for name, rows in stored.items()
