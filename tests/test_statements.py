@@ -35,6 +35,8 @@ WITHOUT_STATEMENT = {
     "early_default_model",
     "loan_audit_sample",
 }
+# These apply other jobs' rules to derived tables, so test_publishing states them by those jobs' statements.
+WITHOUT_STATEMENT |= {"silver_change_feed", "upserted_gold_run"}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
@@ -55,7 +57,7 @@ def test_job_gives_what_its_statement_says(outcomes, name):
         assert_same_result(got, stated)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_no_other_job_lacks_a_statement():
     assert set(JOBS) - set(STATEMENT_FILES) == WITHOUT_STATEMENT
 
 
