@@ -20,13 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, offsets_of, pack, unpack
 from loanstrata.llm.batches import row_key, sliced, slices, text_function
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import WHITE_SPACE, byte_set, bytes_of, pieces_of
+from loanstrata.operators.skew import HotKeys, lookup_join
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,17 +137,12 @@ def encoded_words(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return words.withColumn("ids", text_function(merge, "ARRAY<INT>")("word"))
 
 
-def _most_used(words: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` short words, the most used first. A histogram finds the cutoff without sorting all words."""
-    short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    short = short.withColumn("level", F.floor(8 * F.log2("uses")))
-    levels, room = [], most
-    for level, count in sorted(short.groupBy("level").count().collect(), reverse=True):
-        room -= count
-        if room >= 0:
-            levels.append(level)
-    chosen = short.where(F.col("level").isin(levels)).toArrow()
-    return chosen.sort_by([("uses", "descending"), ("word", "ascending")])
+def _most_used(words: DataFrame, most: int) -> Column:
+    """A condition that at most ``most`` short words meet. A histogram finds it without sorting all words."""
+    is_short, level = F.octet_length("word") <= _LONGEST_FREQUENT_WORD, F.floor(8 * F.log2("uses"))
+    histogram = sorted(words.where(is_short).groupBy(level).count().collect(), reverse=True)
+    fitting = np.cumsum([count for _, count in histogram]) <= most
+    return is_short & level.isin([number for (number, _), fits in zip(histogram, fitting) if fits])
 
 
 def _rare_words(texts: pa.Array, pattern: str, frequent: Broadcast) -> pa.Array:
@@ -186,19 +182,22 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
     rows = documents.drop("ids").select(row_key("doc_id", "text"), "text", others)
     with Scratch(documents.sparkSession, "byte-pairs") as scratch:
         words = scratch.store(encoded_words(rows, vocabulary))
-        common = _most_used(words, frequent_words)
+        is_frequent = _most_used(words, frequent_words)
+        common = words.where(is_frequent).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
         frequent = context.broadcast({word: row + 1 for row, word in enumerate(common["word"].to_numpy())})
         frequent_ids = context.broadcast(common["ids"].combine_chunks())
 
         find_rare = text_function(partial(_rare_words, pattern=pattern, frequent=frequent), "ARRAY<BINARY>")
-        placed = rows.select("key", F.posexplode(find_rare("text")).alias("position", "word")).join(words, "word")
+        placed = rows.select("key", F.posexplode(find_rare("text")).alias("position", "word"))
+        rare = words.where(~is_frequent)
+        placed = lookup_join(placed, rare, HotKeys.counted(rare, "word", "uses"), F.struct("key", "position"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare_ids = stored(placed.groupBy("key").agg(in_order.alias("rare_ids")), "rare-word-ids")
 
     @F.arrow_udf("ARRAY<INT>")
-    def assemble(layouts: pa.Array, rare: pa.Array) -> pa.Array:
+    def assemble(layouts: pa.Array, joined: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(layouts).to_numpy())
-        return pa.concat_arrays([_assemble(layouts[part], rare[part], frequent_ids.value) for part in parts])
+        return pa.concat_arrays([_assemble(layouts[part], joined[part], frequent_ids.value) for part in parts])
 
     lay_out = text_function(partial(_layouts, pattern=pattern, frequent=frequent), "BINARY")
     laid_out = rows.select("key", "others", lay_out("text").alias("layout"))

@@ -157,7 +157,7 @@ def _seeds(rows: DataFrame, matcher: _Matcher, group_size: int) -> DataFrame:
         parts = F.ceil(F.col("count") / group_size)
         group = F.xxhash64("anchor", F.pmod(F.xxhash64(place), parts))
         seed = F.struct("position", group.alias("group"), (parts > 1).alias("divided"))
-        seeds = lookup_join(anchors, counts, HotKeys(anchors, "anchor"), place)
+        seeds = lookup_join(anchors, counts, HotKeys.counted(counts, "anchor", "count"), place)
         return stored(seeds.groupBy("key").agg(F.collect_set(seed).alias("seeds")), "seeds")
 
 
