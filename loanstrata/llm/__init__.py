@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so executors need numpy, pandas and Arrow but not this library.
+# Tasks carry the code they run, so executors need this library's dependencies but not the library itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -62,9 +62,8 @@ def lattice(stretch: str) -> Iterator[list[Reading]]:
     for character, run in itertools.groupby(stretch):
         count = len(list(run))
         letters, cost = (character, 0.0) if character.isalpha() else (LEETSPEAK.get(character, ""), _REPLACED)
-        readings = [
-            (letter * kept, cost + _SHORTENED * (kept < count)) for letter in letters for kept in (1, 2) if kept <= count
-        ]
+        lengths = range(1, min(count, 2) + 1)
+        readings = [(letter * kept, cost + _SHORTENED * (kept < count)) for letter in letters for kept in lengths]
         if character in SPACERS:
             readings.append(("", 0.0))
         if not character.isalpha():

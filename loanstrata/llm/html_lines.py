@@ -85,7 +85,8 @@ class _LineReader(HTMLParser):
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         invisible = parent.invisible or tag in INVISIBLE or hidden or (furniture and tag not in BLOCKS)
         article, link = parent.article or tag == "article", parent.link or "href" in attributes
-        self._open.append(_Element(tag, invisible, (parent.furniture and tag != "main") or furniture, article, main, link))
+        furniture = furniture or (parent.furniture and tag != "main")
+        self._open.append(_Element(tag, invisible, furniture, article, main, link))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

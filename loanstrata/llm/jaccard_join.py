@@ -63,10 +63,8 @@ class JaccardSpace:
         if _pairs_left(trial.argmin(axis=1), self._windows(trial)) > _MOST_PAIRS_LEFT:
             return []
         distances = self.distances(values, pivots)
-        homes = distances.argmin(axis=1)
-        return [
-            Cell(np.flatnonzero(window), homes[window] == cell) for cell, window in enumerate(self._windows(distances).T)
-        ]
+        homes, windows = distances.argmin(axis=1), self._windows(distances)
+        return [Cell(np.flatnonzero(window), homes[window] == cell) for cell, window in enumerate(windows.T)]
 
     def _pivots(self, values: pa.ChunkedArray) -> pa.ChunkedArray:
         """Some values that are too far apart to lie in each other's window."""

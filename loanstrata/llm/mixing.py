@@ -75,7 +75,8 @@ def _cutoffs(draws: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFram
     inside = draws.join(last, ["origin", "range"]).groupBy("origin", "draw", "lacking").agg(F.sum("size").alias("size"))
     inside = inside.withColumn("lacking", still_lacking("draw"))
     crossing = inside.where((F.col("lacking") > 0) & (F.col("lacking") <= F.col("size")))
-    return crossing.select("origin", (F.col("draw") - (2 * F.col("lacking") < F.col("size")).cast("int")).alias("cutoff"))
+    overshoots = 2 * F.col("lacking") < F.col("size")
+    return crossing.select("origin", (F.col("draw") - overshoots.cast("int")).alias("cutoff"))
 
 
 def plan_mix(

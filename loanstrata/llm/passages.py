@@ -9,8 +9,9 @@ import pandas as pd
 import pyarrow as pa
 
 from loanstrata.llm.arrays import offsets_of
-from loanstrata.llm.words import Words
+from loanstrata.llm.words import Words, byte_set
 
+# Kinds of character. All others form one more.
 _BYTE_CLASSES = (
     string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
     string.ascii_uppercase.encode(),
@@ -24,10 +25,7 @@ _BYTE_CLASSES = (
     b"|/\\",
     b"#*$%&<>",
 )
-_CLASS_OF_BYTE = np.array(
-    [next((n for n, members in enumerate(_BYTE_CLASSES) if byte in members), len(_BYTE_CLASSES)) for byte in range(256)],
-    np.int32,
-)
+_CLASS_OF_BYTE = np.argmax([*map(byte_set, _BYTE_CLASSES), np.ones(256, bool)], axis=0).astype(np.int32)
 _LENGTH_BOUNDS = np.array([1, 3, 5, 8, 12, 20])
 
 # Shares of byte classes and word lengths, three kinds of repetition, and two sizes.

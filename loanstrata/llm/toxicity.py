@@ -153,7 +153,10 @@ def _choose_lexicon(sample: DataFrame, candidates: pa.Table) -> dict[str, float]
     (text_of, numbers), terms = flat(held), known.to_pylist()
     per_text = candidates["surprise"].to_numpy() / np.bincount(numbers, minlength=len(terms))
     lexicon, unexplained = {}, np.ones(len(held))
-    while (gains := per_text * np.bincount(numbers, unexplained[text_of], len(terms))).max(initial=0) >= _LEAST_SURPRISE:
+    for _ in terms:
+        gains = per_text * np.bincount(numbers, unexplained[text_of], len(terms))
+        if gains.max() < _LEAST_SURPRISE:
+            break
         best = int(gains.round(9).argmax())
         lexicon[terms[best]] = candidates["weight"][best].as_py()
         unexplained[text_of[numbers == best]] *= _DISCOUNT

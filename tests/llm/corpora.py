@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9004, text(prose("shared id again", 45))),
         (9005, text(prose("repeated", 60))),
         (9005, text(prose("repeated", 60))),
-        (9006, "ÉTÉ İstanbul K 中文 😀 a\x00b\x1c c d\r\n"),
+        (9006, "ÉTÉ\u00a0İstanbul \u212a 中文 😀 a\x00b\x1c c\u2028d\r\n"),
         (9007, text(prose("long", 330_000))),
     ]
 

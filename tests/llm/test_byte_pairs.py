@@ -12,7 +12,7 @@ from loanstrata.llm.queries import production_vocabulary
 from tests.llm.corpora import documents, odd_rows
 from tests.support.compare import assert_rows
 
-PIECES = [*" \n\t\r\x1c\x85  　'.!1٣éß中😀€", "  ", "'s", "'ll", "'S", "the", "<|endoftext|>", "é"]
+PIECES = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000'.!1٣éß中😀€", "  ", "'s", "'ll", "'S", "the", "<|endoftext|>", "e\u0301"]
 
 
 @pytest.fixture(scope="module")

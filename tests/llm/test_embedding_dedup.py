@@ -38,7 +38,8 @@ def test_deep_trees_find_the_links_of_brute_force_and_no_others(large_scale_spar
     one = scattered[0].tolist()
     odd = [None, [], [0.0] * 32, [None, *one[1:]], [math.nan, *one[1:]], [math.inf, *one[1:]]]
     rows += [(3000 + number, vector, 1) for number, vector in enumerate(odd * 2)]
-    rows += [(4000, one, 2), (4001, one, None), (4002, one, None), (None, one, 1), (4003, one[:5], 1), (4003, one[:5], 1)]
+    rows += [(4000, one, 2), (4001, one, None), (4002, one, None)]
+    rows += [(None, one, 1), (4003, one[:5], 1), (4003, one[:5], 1)]
 
     found = embedding_classes(table(large_scale_spark, rows), limits=Limits(region=64, sample=128, piece=500))
     assert_rows(found, brute_force.cosine_classes(rows))

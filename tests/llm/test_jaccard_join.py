@@ -70,7 +70,8 @@ def test_voronoi_cells_shrink_one_large_region_and_count_every_link_once(spark):
 def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
     random = np.random.default_rng(0)
     path = random.permutation(60).tolist()
-    pairs = [*zip(path, path[1:]), *((99, leaf) for leaf in range(60, 99)), *random.integers(100, 200, (70, 2)).tolist()]
+    pairs = [*zip(path, path[1:]), *((99, leaf) for leaf in range(60, 99))]
+    pairs += random.integers(100, 200, (70, 2)).tolist()
     edges = frame(spark, [(max(pair), min(pair)) for pair in pairs if pair[0] != pair[1]], "item BIGINT, root BIGINT")
     wanted = [(item, root) for item, (root, _) in enumerate(brute_force.classes_of(range(200), pairs)) if item != root]
     with Scratch(spark, "test") as scratch:

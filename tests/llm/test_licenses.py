@@ -12,7 +12,7 @@ NOTICE = {template.label: template.text.split() for template in reversed(LICENSE
 ROWS = [
     (1, "MIT License"),
     (2, "cc by cc by, CC-BY; the Apache\nLICENSE and the GNU General Public License"),
-    (3, "submit license, mit licenses, mit license, gnu general license, by cc"),
+    (3, "submit license, mit licenses, mit\u00a0license, gnu general license, by cc"),
     (4, text(prose(4, 30), NOTICE["mit"], prose("after", 30))),
     (5, text(NOTICE["mit"][:20], ["three", "more", "words"], NOTICE["mit"][20:45], NOTICE["mit"][47:])),
     (6, text(NOTICE["mit"][:25])),

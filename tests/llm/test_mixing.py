@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, text
 
 COLUMNS = "doc_id BIGINT, text STRING, source STRING"
-N_DOCUMENTS = {"hot": 900, "Z": 10, "a": 150, "é": 60, "": 200, "😀": 100, "￿": 3, None: 120}
+N_DOCUMENTS = {"hot": 900, "Z": 10, "a": 150, "é": 60, "": 200, "😀": 100, "\uffff": 3, None: 120}
 SOURCES = [source for source, count in N_DOCUMENTS.items() for _ in range(count)]
 ROWS = [(number, text(prose(number, number % 40)), source) for number, source in enumerate(SOURCES)]
 ROWS += [(doc_id, body, "a") for doc_id, body in odd_rows()[:-1]] + [(9100, None, "wordless")]

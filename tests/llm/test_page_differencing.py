@@ -37,9 +37,18 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other, most_cells):
 @pytest.mark.parametrize(
     ("html", "kept"),
     [
-        ("<title>t</title><script>x='</p>'</script><p> a\n &amp;amp; <b>b</b>c<br>d<p>&#233;&lt;p&gt;", ["a &amp; bc d", "é<p>"]),
-        ("<header>Site</header><nav>m</nav><div class='top-ad'>buy</div><div class=read>text</div><form>f</form>", ["text"]),
-        ("<div>x</div><article><header><h1>T</h1></header>b<aside>s</aside><div id=comments>c</div></article>", ["T", "b"]),
+        (
+            "<title>t</title><script>x='</p>'</script><p> a\n &amp;amp; <b>b</b>c<br>d<p>&#233;&lt;p&gt;",
+            ["a &amp; bc d", "é<p>"],
+        ),
+        (
+            "<header>Site</header><nav>m</nav><div class='top-ad'>buy</div><div class=read>text</div><form>f</form>",
+            ["text"],
+        ),
+        (
+            "<div>x</div><article><header><h1>T</h1></header>b<aside>s</aside><div id=comments>c</div></article>",
+            ["T", "b"],
+        ),
         ("<body class='sidebar'><div class='has-sidebar'><ul><li>a<li><a href=/>home</a><li>b</ul>", ["a", "b"]),
         ("<form><main><p>inside<span class=ad>buy</span></p></main></form>", ["inside"]),
         ("<p>one<![if x]><![1]><p hidden>no<p>1 < 2 AT&T", ["one", "1 < 2 AT&T"]),

@@ -76,7 +76,8 @@ def test_near_duplicate_embeddings(spark, sample_dir):
 def test_repeated_passages(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_rows(queries.repeated_passages(spark, sample_dir), connection.sql(queries.REPEATED_PASSAGES_SQL).fetchall())
+        wanted = connection.sql(queries.REPEATED_PASSAGES_SQL).fetchall()
+    assert_rows(queries.repeated_passages(spark, sample_dir), wanted)
 
 
 def test_page_texts(spark, sample_dir):
@@ -84,7 +85,8 @@ def test_page_texts(spark, sample_dir):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
 
-    wanted = [(row["page_id"], row["url"], body := article(row["html"]), len(body)) for row in records(sample_dir, "pages")]
+    pages = records(sample_dir, "pages")
+    wanted = [(row["page_id"], row["url"], body := article(row["html"]), len(body)) for row in pages]
     assert_rows(queries.page_texts(spark, sample_dir).select("page_id", "url", "text", "n_chars"), wanted)
 
 

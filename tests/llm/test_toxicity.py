@@ -45,7 +45,7 @@ def test_the_character_model_is_a_distribution(model):
         ("iiddiioott", "idiot"),
         ("so s t u p i d today", "so stupid today"),
         ("l.o.s.e.r and id!ot and st*pid", "loser and idiot and stupid"),
-        ("id​iot f 0 0 l", "idiot fool"),
+        ("id\u200biot f 0 0 l", "idiot fool"),
         ("a cool list of 2024, 3.14!!", "a cool list of 2024, 3.14!!"),
     ],
 )
