@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,12 +28,15 @@ def _is_job(member: object, module: str) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+
+
 def find_jobs() -> dict[str, Job]:
     """All jobs, package by package."""
     jobs = {}
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs |= {name: member for name, member in members.items() if _is_job(member, found.name)}
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

@@ -141,9 +141,12 @@ def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and save or print its result."""
-    tools = (run, gold, sql, score_applications, score_loans, assign_clusters, unused_parts)
-    commands = {function.__name__: function for function in tools} | find_jobs()
+    tools = (run, gold, sql, pin, publish, score_applications, score_loans, assign_clusters, unused_parts)
+    run_command({function.__name__: function for function in tools} | find_jobs(), argv)
+
+
+def run_command(commands: dict[str, Job], argv: Sequence[str] | None = None) -> None:
+    """Run one of the commands, and save or print its result."""
     given = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(loanstrata.__name__).setLevel(logging.INFO)
