@@ -135,7 +135,7 @@ def expected_credit_loss(
     """The provision per product and arrears bucket: open balance times chance of default times the share lost.
 
     A loan defaults if it reaches the worst bucket within ``months`` under the roll rates of ``year``.
-    The tables record no recoveries, so ``loss_share`` is an assumption for the caller to set.
+    ``loss_share`` is for the caller to set; ``loan_losses`` shows what past defaults have cost.
     """
     book = open_book(spark, data_dir)
     chances = observe_chain(book, cutoff, year).chances_of_reaching(WORST_BUCKET, months)

@@ -351,3 +351,15 @@ def test_a_cleaning_step_that_loses_a_row_upsets_the_balance(spark, lender_dir):
 
     unbalanced = balance_rows(Leaking.over(spark, lender_dir)).where("NOT is_balanced")
     assert_rows(unbalanced, [("installments", 5, 0, 1, 3, False)])
+
+
+def test_rows_without_an_id_are_no_fan_out(spark, tmp_path):
+    applications = [{"application_id": "a1", "status": "APPROVED"}, {"status": "REJECTED"}]
+    impact = JOBS["fan_out_impact"](spark, data_folder(tmp_path, loan_applications=applications))
+    assert_rows(impact.select("basis", "metric_value"), [("published", 0.5), ("one_row_per_application", 0.5)])
+
+
+def test_the_newest_cohort_of_the_large_sample_is_its_most_delinquent(spark, data_root):
+    highlights = JOBS["segment_highlights"](spark, str(data_root / "sf0.1"))
+    worst = highlights.where("metric = 'delinquency_rate' AND segment_type = 'applied_month' AND extreme = 'highest'")
+    assert_rows(worst.select("segment_value", "metric_value", "is_small"), [("2025-12-01", 0.1425, True)])
