@@ -34,7 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a Unicode white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = byte_set(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
-_LONGEST_FREQUENT_WORD = 24
+# A longer word is not broadcast, nor is one that is used less often.
+_MOST_FREQUENT_BYTES, _LEAST_FREQUENT_USES = 24, 8
 _WORDS_COUNTED_AT_ONCE = 500_000
 _IDS_AT_ONCE = 1 << 20
 
@@ -81,21 +82,39 @@ def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stop_of) if stop]
 
 
+def _sure_beginnings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of some texts and for their end, whether it is a space before a visible character of its text."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[: len(data[1:])] = (data[:-1] == 32) & ~_MAY_BEGIN_SPACE[data[1:]]
+    begins[offsets - 1] = False
+    return begins
+
+
+def _split_stretches(stretches: pa.Array, pattern: str) -> pa.ListArray:
+    """The words of each stretch. One call of the pattern runs on through all that begin with a word of their own."""
+    data, offsets = bytes_of(stretches)
+    calls = np.union1d(0, offsets[~_sure_beginnings(data, offsets)[offsets]])
+    find, words = regex.compile(pattern).findall, []
+    for run in pieces_of(data, calls).to_pylist():
+        words += find(run.decode(), concurrent=False)
+    words = pa.array(words, pa.string()).view(pa.binary())
+    _, word_offsets = bytes_of(words)
+    if word_offsets[-1] != len(data):
+        raise ValueError("the split pattern has to match every character")
+    return as_lists(np.searchsorted(word_offsets, offsets), words)
+
+
 class _PreTokens:
     """The words of some texts: the ``distinct`` ones, all as ``codes`` into those, and where each text's begin."""
 
     def __init__(self, texts: pa.Array, pattern: str):
         data, text_offsets = bytes_of(texts)
         # The pattern runs once per distinct stretch between places where a word is sure to begin.
-        begins = np.zeros(len(data) + 1, bool)
-        begins[: len(data[1:])] = (data[:-1] == 32) & ~_MAY_BEGIN_SPACE[data[1:]]
-        begins[text_offsets - 1] = False
+        begins = _sure_beginnings(data, text_offsets)
         begins[text_offsets] = True
         cuts = np.flatnonzero(begins)
         stretches = pieces_of(data, cuts).dictionary_encode()
-        find = regex.compile(pattern).findall
-        raw = stretches.dictionary.to_numpy(zero_copy_only=False)
-        split = pa.array([find(stretch.decode(errors="replace")) for stretch in raw], pa.list_(pa.binary()))
+        split = _split_stretches(stretches.dictionary, pattern)
         coded = split.flatten().dictionary_encode()
         placed = pa.ListArray.from_arrays(split.offsets, coded.indices).take(stretches.indices)
         self.distinct = coded.dictionary
@@ -139,10 +158,11 @@ def encoded_words(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _most_used(words: DataFrame, most: int) -> Column:
     """A condition that at most ``most`` short words meet. A histogram finds it without sorting all words."""
-    is_short, level = F.octet_length("word") <= _LONGEST_FREQUENT_WORD, F.floor(8 * F.log2("uses"))
-    histogram = sorted(words.where(is_short).groupBy(level).count().collect(), reverse=True)
+    qualifies = (F.octet_length("word") <= _MOST_FREQUENT_BYTES) & (F.col("uses") >= _LEAST_FREQUENT_USES)
+    level = F.floor(8 * F.log2("uses"))
+    histogram = sorted(words.where(qualifies).groupBy(level).count().collect(), reverse=True)
     fitting = np.cumsum([count for _, count in histogram]) <= most
-    return is_short & level.isin([number for (number, _), fits in zip(histogram, fitting) if fits])
+    return qualifies & level.isin([number for (number, _), fits in zip(histogram, fitting) if fits])
 
 
 def _rare_words(texts: pa.Array, pattern: str, frequent: Broadcast) -> pa.Array:
@@ -174,12 +194,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
     ``frequent_words`` bounds what is broadcast: that many words of at most 24 bytes. It never changes a result.
 
     Every input row gives one row, repeated rows and null or shared ids included. A null or empty text has no
-    ids, and long texts and words are taken whole. Further columns are kept, except one named ``ids``. An empty
-    table gives an empty result.
+    ids, and long texts and words are taken whole. Bytes that are not UTF-8 count as U+FFFD. Further columns are
+    kept, except one named ``ids``. An empty table gives an empty result.
     """
     context, pattern = documents.sparkSession.sparkContext, vocabulary.pattern
     others = F.struct("*").dropFields("text").alias("others")
-    rows = documents.drop("ids").select(row_key("doc_id", "text"), "text", others)
+    rows = documents.drop("ids").select(row_key("doc_id", "text"), F.make_valid_utf8("text").alias("text"), others)
     with Scratch(documents.sparkSession, "byte-pairs") as scratch:
         words = scratch.store(encoded_words(rows, vocabulary))
         is_frequent = _most_used(words, frequent_words)
