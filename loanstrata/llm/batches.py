@@ -15,6 +15,17 @@ from loanstrata.llm.arrays import offsets_of
 # Text handled at once. Task code needs some tens of bytes of arrays for each byte of it.
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(rows: DataFrame) -> None:
+    """Have the frame's session send Python about one slice at a time, unless it has a limit of its own.
+
+    Spark's default batch is buffered several times over, outside the heap and in every worker.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
 
 def row_key(identifier: str, *content: str) -> Column:
     """A join key that is never null and tells rows apart even where their id is missing or repeated."""

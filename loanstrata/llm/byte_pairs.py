@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, offsets_of, pack, unpack
-from loanstrata.llm.batches import row_key, sliced, slices, text_function
+from loanstrata.llm.batches import limit_batches, row_key, sliced, slices, text_function
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import WHITE_SPACE, byte_set, bytes_of, pieces_of
 from loanstrata.operators.skew import HotKeys, lookup_join
@@ -36,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAY_BEGIN_SPACE = byte_set(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
 # A longer word is not broadcast, nor is one that is used less often.
 _MOST_FREQUENT_BYTES, _LEAST_FREQUENT_USES = 24, 8
-_WORDS_COUNTED_AT_ONCE = 500_000
+_WORDS_COUNTED_AT_ONCE = 1_000_000
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -121,26 +120,30 @@ class _PreTokens:
         self.codes = placed.flatten().to_numpy()
         self.first = placed.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def numbers(self, frequent: Mapping[bytes, int]) -> np.ndarray:
-        """Each word's number among the frequent words, or 0 for a rare one."""
-        found = [frequent.get(word, 0) for word in self.distinct.to_numpy(zero_copy_only=False)]
-        return np.array(found, np.int32)[self.codes]
+    def numbers(self, frequent: pa.Array) -> np.ndarray:
+        """Each word's number from 1 among the frequent words, or 0 for a rare one."""
+        # The hash table is built on the few words at hand and probed with the many frequent ones.
+        found = pc.index_in(frequent, self.distinct).fill_null(-1).to_numpy()
+        numbers = np.zeros(len(self.distinct), np.int32)
+        numbers[found[found >= 0]] = np.flatnonzero(found >= 0) + 1
+        return numbers[self.codes]
 
 
 def _count_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+    counts: list[pa.Table] = []
 
-    def drained() -> pa.RecordBatch:
-        batch = {"word": pa.array(list(counts), pa.binary()), "uses": pa.array(list(counts.values()), pa.int64())}
+    def drained() -> list[pa.RecordBatch]:
+        totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("uses", "sum")])
         counts.clear()
-        return pa.record_batch(batch)
+        return totals.select(["word", "uses_sum"]).rename_columns(["word", "uses"]).to_batches()
 
     for batch in sliced(batches):
         words = _PreTokens(batch["text"], pattern)
-        counts.update(dict(zip(words.distinct.to_numpy(zero_copy_only=False), np.bincount(words.codes).tolist())))
-        if len(counts) >= _WORDS_COUNTED_AT_ONCE:
-            yield drained()
-    yield drained()
+        counts.append(pa.table({"word": words.distinct, "uses": np.bincount(words.codes)}))
+        if sum(map(len, counts)) >= _WORDS_COUNTED_AT_ONCE:
+            yield from drained()
+    if counts:
+        yield from drained()
 
 
 def encoded_words(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -197,6 +200,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
     ids, and long texts and words are taken whole. Bytes that are not UTF-8 count as U+FFFD. Further columns are
     kept, except one named ``ids``. An empty table gives an empty result.
     """
+    limit_batches(documents)
     context, pattern = documents.sparkSession.sparkContext, vocabulary.pattern
     others = F.struct("*").dropFields("text").alias("others")
     rows = documents.drop("ids").select(row_key("doc_id", "text"), F.make_valid_utf8("text").alias("text"), others)
@@ -204,7 +208,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
         words = scratch.store(encoded_words(rows, vocabulary))
         is_frequent = _most_used(words, frequent_words)
         common = words.where(is_frequent).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-        frequent = context.broadcast({word: row + 1 for row, word in enumerate(common["word"].to_numpy())})
+        frequent = context.broadcast(common["word"].combine_chunks())
         frequent_ids = context.broadcast(common["ids"].combine_chunks())
 
         find_rare = text_function(partial(_rare_words, pattern=pattern, frequent=frequent), "ARRAY<BINARY>")
@@ -230,6 +234,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The token-byte table has one row per id, so it is broadcast and joined where the ids are. Null ids, and
     ids of which one is null or not in the vocabulary, give null; no ids give no bytes. Rows are independent.
     """
+    limit_batches(tokens)
     table = tokens.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
     def join_bytes(ids: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import overlaps
-from loanstrata.llm.batches import row_key
+from loanstrata.llm.batches import limit_batches, row_key
 from loanstrata.llm.linking import classes, find_links
 from loanstrata.llm.regions import SLACK, Cell, Limits
 from loanstrata.llm.scratch import Scratch, stored
@@ -130,6 +130,7 @@ def jaccard_classes(
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must be above 0 and at most 1, and a shingle needs a word")
+    limit_batches(documents)
     threshold = Fraction(similarity).limit_denominator(10**6)
     with Scratch(documents.sparkSession, "jaccard-join") as scratch:
         rows = documents.select("doc_id", set_summary("text", shingle_words).alias("set"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.alignment import common_subsequence
-from loanstrata.llm.batches import text_function, text_slices
+from loanstrata.llm.batches import limit_batches, text_function, text_slices
 from loanstrata.llm.html_lines import Line, text_lines
 from loanstrata.llm.ordering import with_neighbours
 from loanstrata.llm.scratch import Scratch, stored
@@ -99,6 +99,7 @@ def extract_main_text(pages: DataFrame, min_own_share: float = 0.05) -> DataFram
     repeated rows, are never each other's partner. Further columns are ignored, and an empty table gives an empty
     result.
     """
+    limit_batches(pages)
     pages = pages.select("page_id", "url", _address("url").alias("address"), F.make_valid_utf8("html").alias("html"))
 
     @F.arrow_udf("text STRING, partner_path STRING, n_shared_lines BIGINT, n_marked_lines BIGINT")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, offsets_of, ranges, sigmoid
-from loanstrata.llm.batches import as_struct, text_function
+from loanstrata.llm.batches import as_struct, limit_batches, text_function
 from loanstrata.llm.labelled import training_sample
 from loanstrata.llm.passages import N_FEATURES, describe_passages
 from loanstrata.llm.scratch import Scratch
@@ -140,6 +140,7 @@ def fit_quality_model(
         features, bags = describe_passages(texts, passage_words)
         return as_lists(bags * N_FEATURES, features.ravel())
 
+    limit_batches(documents)
     sample = training_sample(documents, labels, max_documents)
     with Scratch(documents.sparkSession, "quality-sample") as scratch:
         described = sample.select("draw", "label", text_function(describe, "ARRAY<FLOAT>")("text").alias("features"))
@@ -167,6 +168,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     passages of their text and on nothing else. A null or empty text is scored as one empty passage, and an
     empty table gives an empty result.
     """
+    limit_batches(documents)
     apply = text_function(model.apply, "score DOUBLE, attention ARRAY<FLOAT>")
     scored = documents.drop("score", "attention").select(F.struct("*").alias("row"), apply("text").alias("result"))
     return scored.select("row.*", "result.*")

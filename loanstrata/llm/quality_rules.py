@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.llm.batches import as_struct, text_function
+from loanstrata.llm.batches import as_struct, limit_batches, text_function
 from loanstrata.llm.scratch import stored
 from loanstrata.llm.words import WORD, Words, byte_set
 
@@ -170,6 +170,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_proba
     empty text measures 0 throughout, and long texts are measured whole. Further columns are ignored, and an
     empty table gives an empty result.
     """
+    limit_batches(documents)
     measure = text_function(_measure, ", ".join(f"{name} BIGINT" for name in MEASURES))
     measured = stored(documents.select("doc_id", measure("text").alias("of")).select("doc_id", "of.*"), "measures")
     voted = measured.withColumn("votes", F.array(*[rule.vote for rule in rules]))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, chain, covered, mix, offsets_of, ranges
-from loanstrata.llm.batches import as_struct, map_groups, row_key, sliced, text_function, text_slices
+from loanstrata.llm.batches import as_struct, limit_batches, map_groups, row_key, sliced, text_function, text_slices
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import Words, pieces_of
 from loanstrata.operators.skew import HotKeys, lookup_join
@@ -179,6 +179,7 @@ def remove_repeats(
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor needs between one word and min_words")
+    limit_batches(documents)
     matcher = _Matcher(min_words, anchor_words)
     documents = documents.drop(*ADDED_COLUMNS)
     others = F.struct("*").dropFields("text").alias("others")
@@ -197,6 +198,8 @@ def remove_repeats(
     spans = found.groupBy("key").agg(F.collect_set("span").alias("spans"))
 
     cut = F.arrow_udf(_cut, f"text STRING, n_words BIGINT, n_removed BIGINT, removed_spans {_SPANS}")
+    # Otherwise a filter on the result makes Spark cut every text twice, in two Python workers per task.
+    cut = cut.asNondeterministic()
     result = rows.join(spans, "key", "left").select("others", cut("text", "spans").alias("cut"))
     columns = [F.col("cut" if name.lower() == "text" else "others")[name].alias(name) for name in documents.columns]
     return result.select(*columns, *[f"cut.{name}" for name in ADDED_COLUMNS])

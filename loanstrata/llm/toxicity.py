@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, flat, offsets_of, sigmoid
-from loanstrata.llm.batches import sliced, text_function, text_slices
+from loanstrata.llm.batches import limit_batches, sliced, text_function, text_slices
 from loanstrata.llm.character_model import fit_character_model
 from loanstrata.llm.deobfuscation import Restorer
 from loanstrata.llm.labelled import training_sample
@@ -200,6 +200,7 @@ def fit_toxicity_model(
     ones, restored like those it will score, and chooses among at most ``max_terms`` terms. Without a usable label
     the model scores everything 0.5.
     """
+    limit_batches(documents)
     costs = fit_character_model(documents)
     sample = training_sample(documents, labels, max_documents)
     with Scratch(documents.sparkSession, "toxicity-sample") as scratch:
@@ -215,4 +216,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     whole text and on nothing else. A null or empty text scores like a short one without abuse, and an empty table
     gives an empty result.
     """
+    limit_batches(documents)
     return documents.withColumns({"restored": restored("text", model.costs), "score": model.score("text")})
