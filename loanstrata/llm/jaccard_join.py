@@ -151,5 +151,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, shingle
     keyed = documents.select(row_key("doc_id", "text"), F.struct("*").alias("document"))
     found = jaccard_classes(keyed.select(F.col("key").alias("doc_id"), "document.text"), similarity, shingle_words)
     leaders = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    # With the stored key's exact type, the window below reuses the partitioning of the join.
+    keyed = keyed.withColumn("key", F.col("key").cast(leaders.schema["key"].dataType))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("document").dropFields("text"))))
     return keyed.join(leaders, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("document.*")
