@@ -40,7 +40,8 @@ def find_links(members: DataFrame, items: DataFrame, space: Space, limits: Limit
         for _, positions in grouped(table["tile"].to_numpy()):
             yield from _compare_tile(table.slice(positions[0], len(positions)), space)
 
-    tiles = _tiles(places, limits, scratch).join(items.select("item", "copies", "value"), "item")
+    # Spark takes exploded rows for as small as their input, and might broadcast them if left to choose.
+    tiles = _tiles(places, limits, scratch).hint("merge").join(items.select("item", "copies", "value"), "item")
     compared = map_groups(tiles.select("*", F.inline("tiles")).drop("tiles"), "tile", compare, LINKS)
     return scratch.store(compared.unionByName(_clique_links(places, items)))
 

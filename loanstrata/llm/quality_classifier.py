@@ -132,8 +132,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), in which 1 means good.
 
-    The sample is bounded by ``max_documents`` and, in whole documents, by ``max_passages``; each passage sends
-    about 100 bytes to the driver. Without a usable label the model scores everything 0.5.
+    The sample is bounded by ``max_documents`` and, in whole documents, by ``max_passages``; about 100 bytes are
+    collected per passage. Without a usable label the model scores everything 0.5.
     """
 
     def describe(texts: pa.Array) -> pa.Array:

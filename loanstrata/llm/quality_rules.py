@@ -35,7 +35,7 @@ MEASURES = (
     "n_stutters",
     "n_plain_words",
 )
-# With three possible votes each, this many rules make at most 531,441 vote patterns for the driver.
+# With three possible votes each, this many rules make at most 531,441 vote patterns to collect.
 MOST_RULES = 12
 
 _REPEAT_WINDOW = 5
