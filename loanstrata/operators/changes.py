@@ -23,9 +23,10 @@ def unstamped(rows: DataFrame) -> DataFrame:
 def recent_rows(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
     """At least those stored rows whose stamp column is not below its least value among the changes.
 
-    Stamps mostly grow, so on a long history this bound lets Parquet statistics skip nearly every file.
+    Stamps mostly grow, so few rows pass. Spark pushes conditions on ``update_id`` down to Parquet statistics but
+    none on a zoneless time, so it is the first condition that skips the extract's unstamped rows unread.
     """
-    return stored.where(F.col(column) >= changes.agg(F.min(column)).scalar())
+    return stored.where(F.isnotnull("update_id") & (F.col(column) >= changes.agg(F.min(column)).scalar()))
 
 
 def winning_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
