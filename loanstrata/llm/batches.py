@@ -27,11 +27,6 @@ def limit_batches(rows: DataFrame) -> None:
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
 
 
-def row_key(identifier: str, *content: str) -> Column:
-    """A join key that is never null and tells rows apart even where their id is missing or repeated."""
-    return F.struct(F.col(identifier).alias("id"), F.hash(*content).alias("content")).alias("key")
-
-
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs whose sizes sum to at most ``limit``. A larger row is a run of its own."""
     offsets, start = offsets_of(sizes), 0

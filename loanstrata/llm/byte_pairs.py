@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, offsets_of, pack, unpack
-from loanstrata.llm.batches import limit_batches, row_key, sliced, slices, text_function
+from loanstrata.llm.batches import limit_batches, sliced, slices, text_function
+from loanstrata.llm.row_keys import KeyedRows, row_key
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import WHITE_SPACE, byte_set, bytes_of, pieces_of
 from loanstrata.operators.skew import HotKeys, lookup_join
@@ -212,7 +213,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
         frequent_ids = context.broadcast(common["ids"].combine_chunks())
 
         find_rare = text_function(partial(_rare_words, pattern=pattern, frequent=frequent), "ARRAY<BINARY>")
-        placed = rows.select("key", F.posexplode(find_rare("text")).alias("position", "word"))
+        placed = KeyedRows(rows).thinned(1).select("key", F.posexplode(find_rare("text")).alias("position", "word"))
         rare = words.where(~is_frequent)
         placed = lookup_join(placed, rare, HotKeys.counted(rare, "word", "uses"), F.struct("key", "position"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -225,7 +226,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1
 
     lay_out = text_function(partial(_layouts, pattern=pattern, frequent=frequent), "BINARY")
     laid_out = rows.select("key", "others", lay_out("text").alias("layout"))
-    return laid_out.join(rare_ids, "key", "left").select("others.*", assemble("layout", "rare_ids").alias("ids"))
+    return KeyedRows(laid_out).joined(rare_ids).select("others.*", assemble("layout", "rare_ids").alias("ids"))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:

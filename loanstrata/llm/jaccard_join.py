@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import overlaps
-from loanstrata.llm.batches import limit_batches, row_key
+from loanstrata.llm.batches import limit_batches
 from loanstrata.llm.linking import classes, find_links
 from loanstrata.llm.regions import SLACK, Cell, Limits
+from loanstrata.llm.row_keys import KeyedRows, row_key
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.shingles import overlapping_sets, set_summary
 from loanstrata.operators.skew import HotKeys, lookup_join
@@ -148,10 +149,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, shingle
     A null id counts as the least, rows that share an id are told apart by their text, and of repeated rows one
     stays. Null and wordless texts are in no class with others, so they stay.
     """
-    keyed = documents.select(row_key("doc_id", "text"), F.struct("*").alias("document"))
+    order = F.to_json(F.col("document").dropFields("text"))
+    keyed = KeyedRows(documents.select(row_key("doc_id", "text"), F.struct("*").alias("document"))).thinned(1, order)
     found = jaccard_classes(keyed.select(F.col("key").alias("doc_id"), "document.text"), similarity, shingle_words)
     leaders = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
     # With the stored key's exact type, the window below reuses the partitioning of the join.
     keyed = keyed.withColumn("key", F.col("key").cast(leaders.schema["key"].dataType))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("document").dropFields("text"))))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(order))
     return keyed.join(leaders, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("document.*")

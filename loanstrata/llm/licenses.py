@@ -14,8 +14,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstrata.llm.batches import row_key
 from loanstrata.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES, Template
+from loanstrata.llm.row_keys import row_key
 from loanstrata.operators.frames import constant_rows
 
 # After A-Z are lower-cased, a word is a run of digits, small letters and characters outside ASCII.

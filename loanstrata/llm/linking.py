@@ -16,6 +16,7 @@ from loanstrata.llm.arrays import grouped, overlaps
 from loanstrata.llm.batches import map_groups
 from loanstrata.llm.components import component_roots, local_roots
 from loanstrata.llm.regions import Limits, Space, share_of, split_regions
+from loanstrata.llm.row_keys import with_task
 from loanstrata.llm.scratch import Scratch
 from loanstrata.operators.skew import HotKeys, lookup_join
 
@@ -135,4 +136,5 @@ def classes(rows: DataFrame, links: DataFrame, identifier: str, scratch: Scratch
     names = scratch.store(linked.groupBy("root").agg(F.min("least").alias("component_id")))
     named = lookup_join(linked, names, HotKeys(linked, "root"), "item").select("item", "n_links", "component_id")
     alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", identifier)}
-    return lookup_join(rows, named, HotKeys(rows, "item"), identifier, "left").withColumns(alone).drop("item")
+    classed = lookup_join(rows, named, HotKeys(rows, "item"), with_task(identifier), "left")
+    return classed.withColumns(alone).drop("item")

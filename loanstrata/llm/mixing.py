@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.ordering import ranked
+from loanstrata.llm.row_keys import with_task
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import WORD
 from loanstrata.operators.sizing import shuffle_partitions
@@ -118,7 +119,7 @@ def plan_mix(
         )
         plan = stored(targets.join(_cutoffs(draws, targets, scratch), "origin", "left"), "mix-plan")
     copies = F.col("epochs") + F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0)
-    planned = lookup_join(rows, plan, HotKeys(draws, "origin"), "draw")
+    planned = lookup_join(rows, plan, HotKeys(draws, "origin"), with_task("draw"))
     return planned.select("document.*", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 

@@ -20,6 +20,7 @@ from loanstrata.llm.alignment import common_subsequence
 from loanstrata.llm.batches import limit_batches, text_function, text_slices
 from loanstrata.llm.html_lines import Line, text_lines
 from loanstrata.llm.ordering import with_neighbours
+from loanstrata.llm.row_keys import with_task
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.operators.skew import HotKeys, lookup_join
 
@@ -112,6 +113,6 @@ def extract_main_text(pages: DataFrame, min_own_share: float = 0.05) -> DataFram
         return pa.chunked_array((list(map(of_page, *part)) for part in columns), _EXTRACT).combine_chunks()
 
     read = pages.withColumn("html", text_function(_packed_lines, "BINARY")("html")).withColumnRenamed("html", "lines")
-    paired = lookup_join(read, _partners(pages), HotKeys(pages, "address"), "page_id", "left")
+    paired = lookup_join(read, _partners(pages), HotKeys(pages, "address"), with_task("page_id"), "left")
     extracted = paired.select("page_id", "url", extract("lines", "address.path", "partners").alias("extract"))
     return extracted.select("page_id", "url", "extract.*")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstrata.llm.arrays import as_lists, chain, covered, mix, offsets_of, ranges
-from loanstrata.llm.batches import as_struct, limit_batches, map_groups, row_key, sliced, text_function, text_slices
+from loanstrata.llm.batches import as_struct, limit_batches, map_groups, sliced, text_function, text_slices
+from loanstrata.llm.row_keys import KeyedRows, row_key
 from loanstrata.llm.scratch import Scratch, stored
 from loanstrata.llm.words import Words, pieces_of
 from loanstrata.operators.skew import HotKeys, lookup_join
@@ -187,7 +188,10 @@ def remove_repeats(
     rows = documents.select(row_key("doc_id", "text"), "text", others)
     key = f"key {rows.schema['key'].dataType.simpleString()}"
 
-    seeded = rows.join(_seeds(rows, matcher, group_size), "key", "left")
+    keyed = KeyedRows(rows)
+    # Two copies of a row show as well as any greater number that all its passages repeat.
+    searched = keyed.thinned(copies=2)
+    seeded = searched.join(_seeds(searched, matcher, group_size), "key", "left")
     contexts = seeded.mapInArrow(
         matcher.surroundings, f"{key}, position INT, group BIGINT, divided BOOLEAN, before INT, context BINARY"
     )
@@ -200,6 +204,6 @@ def remove_repeats(
     cut = F.arrow_udf(_cut, f"text STRING, n_words BIGINT, n_removed BIGINT, removed_spans {_SPANS}")
     # Otherwise a filter on the result makes Spark cut every text twice, in two Python workers per task.
     cut = cut.asNondeterministic()
-    result = rows.join(spans, "key", "left").select("others", cut("text", "spans").alias("cut"))
+    result = keyed.joined(spans).select("others", cut("text", "spans").alias("cut"))
     columns = [F.col("cut" if name.lower() == "text" else "others")[name].alias(name) for name in documents.columns]
     return result.select(*columns, *[f"cut.{name}" for name in ADDED_COLUMNS])
