@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings, found with a forest of random-projection spill trees."""
+"""Near-duplicate embeddings, found with a forest of random-projection spill trees.
+
+Every tree moves its members once per level, so the trees grow on *sketches*: the heights of a vector along a few
+random directions, a byte for each. Whole vectors move only to be verified, if their sketch has a neighbour in a leaf.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanstrata.llm.arrays import grouped
+from loanstrata.llm.batches import limit_batches, map_groups
 from loanstrata.llm.linking import classes, find_links
-from loanstrata.llm.regions import Cell, Limits
+from loanstrata.llm.regions import Cell, Limits, split_regions
 from loanstrata.llm.scratch import Scratch, stored
+from loanstrata.llm.words import bytes_of, pieces_of
+from loanstrata.operators.skew import having_keys
+
+SKETCH_BYTES = 32
+# The heights of a unit vector are standard normal. A byte holds them in steps of one over this.
+_STEPS = 32
+# Sketching stretches the squared distance of a pair by more than this factor once in 200,000 pairs.
+_MOST_STRETCH = 2.5
 
 _DIRECTIONS_TRIED = 8
 # A cut is made only if its two sides hold at most this share of the node's pairs.
@@ -39,24 +53,70 @@ class CosineSpace:
         return left @ right.T / lengths >= self.min_cosine
 
     def split(self, values: pa.ChunkedArray, sample: pa.ChunkedArray, parts: float, seed: int) -> list[Cell]:
-        """Grow some levels of a tree on the sample, and send the values down it."""
-        vectors, random = _unit_rows(values), np.random.default_rng(seed)
+        vectors = _unit_rows(values)
         # Along a random direction, two vectors differ by their distance over the root of the dimension.
-        band = self._spill_chord / math.sqrt(vectors.shape[1])
-        leaf_sample = min(max(len(sample) / parts, _LEAST_NODE_SAMPLE), len(sample) - 1)
+        return _grow(vectors, _unit_rows(sample), self._spill_chord / math.sqrt(vectors.shape[1]), parts, seed)
+
+
+class SketchSpace:
+    """Sketches under the Euclidean distance. Two link if their vectors might, allowing for stretch and rounding."""
+
+    def __init__(self, min_cosine: float, spill: float):
+        gap = _STEPS * math.sqrt(2 - 2 * min_cosine)
+        self.radius = math.sqrt(SKETCH_BYTES) * (math.sqrt(_MOST_STRETCH) * gap + 1)
+        self._band = spill * gap + 0.5
+
+    def distances(self, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+        left, right = _heights(left), _heights(right)
+        return np.sqrt((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T)
+
+    def links(self, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+        return self.distances(left, right) <= self.radius
+
+    def split(self, values: pa.ChunkedArray, sample: pa.ChunkedArray, parts: float, seed: int) -> list[Cell]:
+        return _grow(_heights(values), _heights(sample), self._band, parts, seed)
+
 
-        def leaves(rows: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
-            cut = _choose_cut(node, band, random) if len(node) > leaf_sample else None
-            if cut is None:
-                yield rows
-                return
-            direction, threshold = cut
-            heights, node_heights = vectors[rows] @ direction - threshold, node @ direction - threshold
-            yield from leaves(rows[heights <= band], node[node_heights <= band])
-            yield from leaves(rows[heights >= -band], node[node_heights >= -band])
+def sketches_of(vectors: pa.Array, seed: int) -> pa.Array:
+    """The sketch of each vector. The directions depend on the seed and the vector's dimension alone."""
+    heights = np.zeros((len(vectors), SKETCH_BYTES))
+    for dimension, rows in grouped(vectors.value_lengths().to_numpy()):
+        directions = np.random.default_rng([seed % 2**64, dimension]).standard_normal((dimension, SKETCH_BYTES))
+        heights[rows] = _unit_rows(vectors.take(rows)) @ directions
+    steps = np.rint(heights * _STEPS).clip(-127, 127).astype(np.int8)
+    return pieces_of(steps.view(np.uint8).ravel(), SKETCH_BYTES * np.arange(len(vectors) + 1))
 
-        cells = [Cell(rows, np.ones(len(rows), bool)) for rows in leaves(np.arange(len(values)), _unit_rows(sample))]
-        return cells if len(cells) > 1 else []
+
+def _sketch(column: str, seed: int) -> Column:
+    @F.arrow_udf("BINARY")
+    def sketch(vectors: pa.Array) -> pa.Array:
+        return sketches_of(vectors, seed)
+
+    return sketch(column)
+
+
+def _heights(sketches: pa.ChunkedArray) -> np.ndarray:
+    """Sketches as rows of whole numbers, whose sums of products single precision holds exactly."""
+    return bytes_of(sketches.combine_chunks())[0].view(np.int8).reshape(-1, SKETCH_BYTES).astype(np.float32)
+
+
+def _grow(points: np.ndarray, sample: np.ndarray, band: float, parts: float, seed: int) -> list[Cell]:
+    """Grow some levels of a tree on the sample, and send the points down it. Those within ``band`` of a cut spill."""
+    random = np.random.default_rng(seed)
+    leaf_sample = min(max(len(sample) / parts, _LEAST_NODE_SAMPLE), len(sample) - 1)
+
+    def leaves(rows: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
+        cut = _choose_cut(node, band, random) if len(node) > leaf_sample else None
+        if cut is None:
+            yield rows
+            return
+        direction, threshold = cut
+        heights, node_heights = points[rows] @ direction - threshold, node @ direction - threshold
+        yield from leaves(rows[heights <= band], node[node_heights <= band])
+        yield from leaves(rows[heights >= -band], node[node_heights >= -band])
+
+    cells = [Cell(rows, np.ones(len(rows), bool)) for rows in leaves(np.arange(len(points)), sample)]
+    return cells if len(cells) > 1 else []
 
 
 def _choose_cut(node: np.ndarray, band: float, random: np.random.Generator) -> tuple[np.ndarray, float] | None:
@@ -85,6 +145,20 @@ def _unit_rows(values: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _candidates(leaves: DataFrame, sketches: DataFrame, space: SketchSpace, limits: Limits) -> DataFrame:
+    """The region and item of the members with a neighbour in their leaf, and of all in leaves too dense to split."""
+
+    def with_neighbours(table: pa.Table) -> Iterator[pa.Table]:
+        for _, positions in grouped(table["region"].to_numpy()):
+            leaf = table.slice(positions[0], len(positions))
+            yield leaf.select(["region", "item"]).filter(space.links(leaf["value"], leaf["value"]).sum(axis=1) > 1)
+
+    is_dense = F.col("total") > limits.region
+    small, dense = (leaves.where(kind).select("region", "item") for kind in (~is_dense, is_dense))
+    small = small.join(sketches.select("item", "value"), "item")
+    return map_groups(small, "region", with_neighbours, "region BIGINT, item BIGINT").unionByName(dense)
+
+
 def embedding_classes(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
@@ -96,9 +170,10 @@ def embedding_classes(
     """Group ``embeddings`` (vec_id, embedding, label) into classes of near duplicates within each label.
 
     Every label grows ``trees`` trees by recursive random cuts. A vector goes to both sides of a cut if it is
-    nearer to it than ``spill`` standard deviations of the gap between two vectors that just link. Vectors that
-    share a leaf are compared in double precision, so no link is below ``min_cosine``. A pair exactly at that
-    cosine is parted by about 1.3% of the cuts; with the defaults and 20 levels, one such pair in 100,000 is lost.
+    nearer to it than ``spill`` standard deviations of the gap between two vectors that just link. Sketches that
+    share a leaf are compared, and the vectors of close ones are verified in double precision, so no link is below
+    ``min_cosine``. A pair exactly at that cosine is parted by about 1% of the cuts; with the defaults and 20
+    levels, an estimated one such pair in 10,000 or fewer is lost.
 
     Returns vec_id, n_links, component_id (the least vec_id that links reach) and kept (it is that vector).
 
@@ -109,9 +184,10 @@ def embedding_classes(
     """
     if not 0 < min_cosine < 1 or trees < 1:
         raise ValueError("min_cosine must lie between 0 and 1, and there must be a tree")
+    limit_batches(embeddings)
     finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
-    group = F.xxhash64("label", F.size("embedding"))
+    group, load = F.xxhash64("label", F.size("embedding")), F.lit(1).alias("load")
     vectors = embeddings.select(
         "vec_id",
         group.alias("group"),
@@ -123,7 +199,11 @@ def embedding_classes(
         items = vectors.where(F.col("item").isNotNull()).groupBy("item", "group", "value")
         items = scratch.store(items.agg(F.count("*").alias("copies")))
         roots = F.explode(F.array(*[F.xxhash64(F.lit(seed), F.lit(tree), "group") for tree in range(trees)]))
-        members = items.select(roots.alias("region"), "item", F.lit(1).alias("load"))
-        links = find_links(members, items, CosineSpace(min_cosine, spill), limits, scratch)
+        sketches = scratch.store(items.select("item", "group", _sketch("value", seed).alias("value")))
+        members, coarse = sketches.select(roots.alias("region"), "item", load), SketchSpace(min_cosine, spill)
+        leaves = split_regions(members, sketches, coarse, limits, scratch)
+        candidates = scratch.store(_candidates(leaves, sketches, coarse, limits).select("*", load))
+        items = scratch.store(having_keys(items, candidates.select("item")))
+        links = find_links(candidates, items, CosineSpace(min_cosine, spill), limits, scratch)
         found = classes(rows, links, "vec_id", scratch)
         return stored(found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))), "embedding-classes")

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from loanstrata.llm.embedding_dedup import embedding_classes
+from loanstrata.llm.embedding_dedup import SketchSpace, embedding_classes, sketches_of
 from loanstrata.llm.regions import Limits
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashes
@@ -45,5 +46,23 @@ def test_deep_trees_find_the_links_of_brute_force_and_no_others(large_scale_spar
     assert_rows(found, brute_force.cosine_classes(rows))
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 768])
+@pytest.mark.parametrize("cosine", [0.9, 0.98, 0.9999])
+def test_the_sketches_of_vectors_that_just_link_are_neighbours(dimension, cosine):
+    random = np.random.default_rng(dimension)
+    vectors = list(random.standard_normal((1000, dimension)))
+    partners = [turned(vector, cosine, random) for vector in vectors]
+    left, right = (pa.chunked_array([sketches_of(pa.array(side), seed=0)]) for side in (vectors, partners))
+    close = SketchSpace(cosine, spill=0.5).links(left, right)
+    assert close.diagonal().all()
+    assert dimension == 2 or close.mean() < 0.002
+
+
+def test_a_table_without_near_or_usable_vectors_keeps_them_all(spark):
+    for vectors in ([[1.0, 0.0], [0.0, 1.0]], [None, [0.0]]):
+        found = embedding_classes(table(spark, [(number, vector, 1) for number, vector in enumerate(vectors)]))
+        assert_rows(found, [(0, 0, 0, True), (1, 0, 1, True)])
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert embedding_classes(table(spark, [])).collect() == []
