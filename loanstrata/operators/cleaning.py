@@ -130,7 +130,7 @@ def surviving_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str]) ->
 
 def identified_rows(raw: DataFrame, spec: TableSpec, needed: Collection[str] | None = None) -> DataFrame:
     """One raw row per non-null id: the table with its primary key enforced. All columns by default."""
-    return surviving_rows(raw.where(F.isnotnull(spec.key)), spec, spec.columns if needed is None else needed)
+    return surviving_rows(raw, spec, spec.columns if needed is None else needed).where(F.isnotnull(spec.key))
 
 
 @cache

@@ -11,14 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstrata.operators.skew import summarize_per_key
+from loanstrata.operators.skew import run_of, summarize_per_key
 
 # The order of changes to one record: the time of the change, then the source's change number.
 CHANGE_ORDER = ("updated_at", "update_id")
 
-# Ids that differ only in this many last characters form a run.
-RUN_CHARACTERS = 2
-
 
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
@@ -45,7 +42,7 @@ def greatest_in_runs(scan: DataFrame, key: str) -> DataFrame:
     ids to one task keeps them together, so they collapse before any later shuffle by loan and
     compress well when stored. Runs only place the rows; ids are still compared in full.
     """
-    runs = scan.withColumn("_run", F.expr(f"hash(left(`{key}`, length(`{key}`) - {RUN_CHARACTERS}))"))
+    runs = scan.withColumn("_run", run_of(key))
     descending = [F.desc(name) for name in scan.columns if name != key] or [F.desc(key)]
 
     def keep_greatest(rows: DataFrame) -> DataFrame:

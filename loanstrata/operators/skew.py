@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstrata.operators.sizing import can_broadcast, fits_in_memory, input_bytes, measures_small, shuffle_partitions
+from loanstrata.sources.workspace import stored_table
 
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows is too small to matter, whatever its share.
 LEAST_HOT_ROWS = 2000
 # A key is hot if it has more rows than an average shuffle partition. It is cut into pieces this much smaller than one.
 PIECES_PER_PARTITION = 8
+# Ids that differ only in this many last characters form a run.
+RUN_CHARACTERS = 2
 
 _MOST_REMEMBERED = 1024
 
@@ -33,18 +36,27 @@ class Load(NamedTuple):
     pieces: int
 
 
-def _loads(counts: DataFrame, fraction: float) -> dict[int, Load]:
-    """The hot keys by the ``count`` of each hashed ``key`` in a fraction of the rows. A null key has their total."""
-    counts = counts.where(F.col("count") >= LEAST_HOT_ROWS * fraction).orderBy(F.desc("count"), "key")
-    # Fewer keys than there are partitions can each outweigh an average partition.
-    hits = dict(counts.limit(shuffle_partitions(counts)).collect())
-    partition_hits = hits.pop(None, 0) / shuffle_partitions(counts)
+def run_of(key: str) -> Column:
+    """A number that the ids of one run share."""
+    return F.expr(f"hash(left(`{key}`, length(`{key}`) - {RUN_CHARACTERS}))")
+
+
+def _loads(counts: DataFrame, fraction: float, n_keys: int = 1) -> list[dict[int, Load]]:
+    """The hot values of several keys, from the ``count`` of each key's ``number`` and ``hash`` in a share of the rows.
+
+    A null hash has the total, which is the same for all keys.
+    """
+    partitions = shuffle_partitions(counts)
+    counts = counts.where(F.col("count") >= LEAST_HOT_ROWS * fraction).orderBy(F.desc("count"), "number", "hash")
+    # Of each key, fewer values than there are partitions can outweigh an average partition.
+    heaviest = counts.select("number", "hash", "count").limit(n_keys * partitions).collect()
+    partition_hits = heaviest[0]["count"] / partitions if heaviest else 0
     piece_hits = max(partition_hits / PIECES_PER_PARTITION, 1)
-    return {
-        key: Load(round(count / fraction), math.ceil(count / piece_hits))
-        for key, count in hits.items()
-        if count > partition_hits
-    }
+    loads: list[dict[int, Load]] = [{} for _ in range(n_keys)]
+    for number, value, count in heaviest:
+        if value is not None and count > partition_hits:
+            loads[number][value] = Load(round(count / fraction), math.ceil(count / piece_hits))
+    return loads
 
 
 # What samples have shown so far, by the plan and size of what was sampled and the number of partitions.
@@ -57,37 +69,51 @@ class HotKeys:
     They are measured on first use, by a job over a sample of ``guide``. That should be a plain scan
     with about the same keys as the rows to be processed, such as the table before it was cleaned.
     ``row_cost`` says how many times dearer a row is than in a join, so that smaller tables are examined too.
+    With ``kept`` columns the ``sample`` is stored, so that it can be read again without reading the guide.
     """
 
-    def __init__(self, guide: DataFrame, *columns: str, row_cost: int = 1):
+    def __init__(self, guide: DataFrame, *columns: str, row_cost: int = 1, kept: Sequence[str] = ()):
         self.guide = guide
         self.columns = list(columns)
         self._row_cost = row_cost
+        self._kept = kept
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """``SAMPLE_FRACTION`` of the guide's rows, with the key, the ids and the kept columns."""
+        columns = dict.fromkeys([*self.columns, *self._ids, *self._kept])
+        sample = self.guide.select(*columns).sample(SAMPLE_FRACTION, seed=0)
+        return stored_table(sample) if self._kept else sample
 
     @cached_property
     def loads(self) -> dict[int, Load]:
         """The hot keys by their hash, heaviest first. A table that one task can hold has none.
 
-        The same key of the same files is sampled only once in a process, however many jobs and batches ask.
+        The same pass measures the guide's ids and their runs, which other steps are likely to ask for. All are
+        remembered, so the same files are sampled only once in a process, however many jobs and batches ask.
         """
         if fits_in_memory(self.guide, tasks=1 / self._row_cost):
             return {}
-        keys = self.guide.select(self._hash.alias("key"))
-        name = (keys._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(keys), shuffle_partitions(keys))
-        loads = _measured.get(name)
-        if loads is None:
-            if len(_measured) >= _MOST_REMEMBERED:
-                _measured.clear()
-            sample = keys.sample(SAMPLE_FRACTION, seed=0)
-            loads = _measured[name] = _loads(sample.rollup("key").count(), SAMPLE_FRACTION)
-        return loads
+        own = self._name(self._hash)
+        if (loads := _measured.get(own)) is not None:
+            return loads
+        others = [F.xxhash64(key) for name in self._ids for key in (F.col(name), run_of(name))]
+        keys = {own: self._hash} | {name: key for key in others if (name := self._name(key)) not in _measured}
+        hashes = self.sample.select(F.posexplode(F.array(*keys.values())).alias("number", "hash"))
+        counts = hashes.groupingSets([["number", "hash"], ["number"]], "number", "hash").count()
+        found = dict(zip(keys, _loads(counts, SAMPLE_FRACTION, len(keys))))
+        if len(_measured) >= _MOST_REMEMBERED:
+            _measured.clear()
+        _measured.update(found)
+        return found[own]
 
     @classmethod
     def counted(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """The hot keys by a table that already has each key's number of rows, so that no sample is needed."""
         hot = cls(counts, key)
         total = counts.agg(F.lit(None).cast("long"), F.sum(count))
-        hot.loads = _loads(counts.select(hot._hash, count).union(total).toDF("key", "count"), fraction=1)
+        hashed = counts.select(hot._hash, count).union(total).toDF("hash", "count")
+        (hot.loads,) = _loads(hashed.withColumn("number", F.lit(0)), fraction=1)
         return hot
 
     @property
@@ -102,6 +128,16 @@ class HotKeys:
         """Repeat each row for every piece of its key."""
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
+    def _name(self, key: Column) -> tuple[int, int, int]:
+        keys = self.guide.select(key.alias("key"))
+        return keys._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(keys), shuffle_partitions(keys)
+
+    @property
+    def _ids(self) -> list[str]:
+        """The guide's text columns with a name such as ``customer_id``."""
+        texts = (name for name, kind in self.guide.dtypes if kind == "string")
+        return [name for name in texts if name.endswith("_id") and name.isidentifier()]
+
     @property
     def _hash(self) -> Column:
         return F.xxhash64(*self.columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loanstrata.catalog import find_jobs
 from loanstrata.operators.dedup import greatest_in_runs, greatest_per_key
 from loanstrata.operators.skew import HotKeys, having_keys, lookup_join, salted_match
 from loanstrata.operators.timeline import SLICE, Timeline
@@ -55,6 +59,35 @@ def test_a_table_is_sampled_once_for_all_jobs_that_read_it(session, sample_dir):
     assert cost.rows_read == 0
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("all_metrics", ["installments", "disbursements"]),
+        ("silver_installments", ["installments", "disbursements"]),
+        ("loan_snapshot", ["installments", "disbursements"]),
+        ("late_payment_streaks", ["installments", "disbursements"]),
+        ("arrears_at_application", ["installments", "disbursements", "loan_applications"]),
+        ("timeline_violations", ["installments", "disbursements", "loan_applications"]),
+        ("repeat_applications", ["loan_applications"]),
+    ],
+)
+def test_planning_a_job_reads_each_table_at_most_once(session, sample_dir, tmp_path, name, tables):
+    unseen = shutil.copytree(sample_dir, tmp_path / "tables")
+    with measured(session) as cost:
+        find_jobs()[name](session, str(unseen))
+    # A timeline reads its stored sample, a hundredth of the table, twice.
+    assert cost.rows_read <= 1.03 * sum(pq.read_table(unseen / f"{table}.parquet").num_rows for table in tables)
+
+
+def test_ids_measured_along_with_another_key_have_their_own_hot_values(session, skewed):
+    rows = skewed.selectExpr("string(key) AS loan_id", "if(id % 4 = 0, 'house', string(id)) AS customer_id")
+    assert HotKeys(rows, "loan_id").loads
+    with measured(session) as cost:
+        is_hot = HotKeys(rows, "customer_id").is_hot
+    assert cost.rows_read == 0
+    assert_rows(rows.where(is_hot).select("customer_id").distinct(), [("house",)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join_and_is_balanced(skewed, parents, how):
     joined = lookup_join(skewed, parents, HotKeys(skewed, "key"), "id", how)
