@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from loanstrata.concurrency import run_together
 from loanstrata.functions.lending import DEFAULT_CUTOFF, is_due, is_open
 from loanstrata.functions.numbers import negated, sum_or_zero, sums
-from loanstrata.incremental.silver_upkeep import Changes, LiveSilver
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, with_signs
+from loanstrata.incremental.silver_upkeep import Changes, LiveSilver, Merge
+from loanstrata.operators.changes import pending_batches, progress_after, upserted, with_signs
 from loanstrata.operators.frames import named, union_all
 from loanstrata.operators.segments import SEGMENT_KEY, is_total
 from loanstrata.plans.metrics import (
@@ -51,11 +51,6 @@ PUBLISHED_METRICS = StoredTable(
     key=("batch_no",),
 )
 
-# Steps of the batch in hand. Once stored they are computed only once, and their size is known.
-_ARRIVING = StoredTable("arriving_installments", f"{INSTALLMENTS.clean_schema}, {STAMP_SCHEMA}")
-_TOUCHED_APPLICATIONS = StoredTable("touched_applications", "application_id STRING")
-_TOUCHED_LOANS = StoredTable("touched_loans", "disbursement_id STRING")
-
 
 def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF) -> None:
     """Load the extracts if the store is new, then apply and publish each batch that it has not seen.
@@ -67,8 +62,8 @@ def refresh_gold(store: TableStore, raw: Mapping[str, DataFrame], cutoff: date =
     if store.is_new:
         silver = LiveSilver(store)
         silver.load(Silver(raw))
-        store.replace(LOAN_COUNTS, arrears_per_loan(silver.read(INSTALLMENTS), cutoff))
-        _publish(store, _measure(store), None)
+        counts = store.replace(LOAN_COUNTS, arrears_per_loan(silver.read(INSTALLMENTS), cutoff))
+        _publish(store, _measure(silver.read(APPLICATIONS), silver.read(DISBURSEMENTS), counts), None)
         store.commit()
 
     feeds, last = {spec: raw[spec.feed] for spec in FACT_TABLES}, store.progress.get("batch_no")
@@ -85,49 +80,45 @@ def _publish(store: TableStore, segments: DataFrame, batch_no: int | None) -> No
 
 
 def _apply_batch(store: TableStore, batch_no: int, batch: Changes, cutoff: date) -> None:
-    """Write everything that one batch changes. Orphans drop out of the metrics, so counting need not await routing."""
-    before, silver = store.snapshot(), LiveSilver(store)
-    written_loans, (arriving, entries) = run_together(
-        store.spark, [partial(silver.merge_loans, batch), partial(_recount_loans, store, batch, cutoff)]
-    )
-
-    def publish() -> None:
-        _publish(store, _segments_after(store, before, batch, entries), batch_no)
+    """Write everything that one batch changes. The rows that it touches are found once, as they were before it."""
+    before = store.snapshot()
+    merge = LiveSilver(store).merge(batch)
+    # A corrected payout touches the application it leaves as well as the one it joins.
+    ids = union_all(rows.select("application_id") for rows in (merge.applications, merge.payouts, merge.former_payouts))
 
-    run_together(store.spark, [publish, partial(silver.merge_installments, arriving, written_loans)])
+    def find_applications() -> DataFrame:
+        return store.stage("touched_applications", LiveSilver(before).read(APPLICATIONS, having=ids))
 
+    def find_loans() -> tuple[DataFrame, DataFrame]:
+        found = store.stage("touched_loans", LiveSilver(before).read(DISBURSEMENTS, having=ids))
+        loan_ids = union_all(rows.select("disbursement_id") for rows in (found, merge.payouts))
+        return found, store.stage("touched_counts", before.read(LOAN_COUNTS, having=loan_ids))
 
-def _recount_loans(store: TableStore, batch: Changes, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Enter what a batch changes in the per-loan counts. Returns its winning installments and the new entries."""
-    silver = LiveSilver(store)
-    arriving = store.replace(_ARRIVING, silver.winners(INSTALLMENTS, batch))
-    replaced = silver.read(INSTALLMENTS, having=arriving.select("installment_id"))
-    due = with_signs(arriving, replaced).where(is_due(cutoff))
-    shifts = named(due_count=F.sum("sign"), delinquent_count=sum_or_zero(F.when(is_open(cutoff), F.col("sign"))))
-    return arriving, store.add(LOAN_COUNTS, due.groupBy("disbursement_id").agg(*shifts))
+    recount = partial(store.add, LOAN_COUNTS, _count_entries(merge, cutoff))
+    applications, (payouts, counts), entries = run_together(store.spark, [find_applications, find_loans, recount])
 
+    previous = before.read(PUBLISHED_METRICS).where(F.col("batch_no").eqNullSafe(before.progress.get("batch_no")))
+    withdrawn = _measure(applications, payouts, counts).withColumns(negated(*MEASURES))
+    added = _measure(
+        upserted(applications, merge.applications, APPLICATIONS.key),
+        upserted(payouts, merge.payouts, DISBURSEMENTS.key),
+        counts.unionByName(entries),
+    )
+    segments = union_all([previous, withdrawn, added]).groupBy(*SEGMENT_KEY).agg(*sums(*MEASURES))
+    _publish(store, segments.where(is_total() | (F.col("total_count") > 0)), batch_no)
 
-def _segments_after(store: TableStore, before: TableStore, batch: Changes, entries: DataFrame) -> DataFrame:
-    """The measures per segment once the batch is applied."""
-    silver = LiveSilver(store)
-    # A corrected payout touches the application it leaves as well as the one it joins.
-    changed_loans = union_all(rows.select("disbursement_id") for rows in (batch[DISBURSEMENTS], entries))
-    touched = union_all([batch[APPLICATIONS], silver.versions(DISBURSEMENTS, changed_loans)]).select("application_id")
-    applications = store.replace(_TOUCHED_APPLICATIONS, touched.distinct())
-    loans = store.replace(_TOUCHED_LOANS, silver.versions(DISBURSEMENTS, applications))
 
-    previous = before.read(PUBLISHED_METRICS).where(F.col("batch_no").eqNullSafe(before.progress.get("batch_no")))
-    withdrawn = _measure(before, applications, loans).withColumns(negated(*MEASURES))
-    segments = union_all([previous, withdrawn, _measure(store, applications, loans)]).groupBy(*SEGMENT_KEY)
-    return segments.agg(*sums(*MEASURES)).where(is_total() | (F.col("total_count") > 0))
+def _count_entries(merge: Merge, cutoff: date) -> DataFrame:
+    """What a batch changes in the per-loan counts."""
+    due = with_signs(merge.installments, merge.replaced_installments).where(is_due(cutoff))
+    shifts = named(due_count=F.sum("sign"), delinquent_count=sum_or_zero(F.when(is_open(cutoff), F.col("sign"))))
+    return due.groupBy("disbursement_id").agg(*shifts)
 
 
-def _measure(store: TableStore, applications: DataFrame | None = None, loans: DataFrame | None = None) -> DataFrame:
-    """The measures per segment of all applications, or of those whose ids are given with the ids of their loans."""
-    silver = LiveSilver(store)
-    arrears = store.read(LOAN_COUNTS, loans).groupBy("disbursement_id").agg(*sums("due_count", "delinquent_count"))
-    cells = measure_cells(silver.read(APPLICATIONS, applications), silver.read(DISBURSEMENTS, applications), arrears)
-    return measure_segments(cells)
+def _measure(applications: DataFrame, payouts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The measures per segment of some applications. Orphans among the payouts and counts drop out."""
+    arrears = counts.groupBy("disbursement_id").agg(*sums("due_count", "delinquent_count"))
+    return measure_segments(measure_cells(applications, payouts, arrears))
 
 
 def incremental_gold_refresh(

@@ -8,17 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstrata.concurrency import run_together
-from loanstrata.operators.changes import STAMP_SCHEMA, pending_batches, progress_after, unstamped, winning_changes
+from loanstrata.operators.changes import (
+    STAMP_SCHEMA,
+    pending_batches,
+    progress_after,
+    unstamped,
+    upserted,
+    winning_changes,
+)
 from loanstrata.operators.cleaning import TableSpec, conform
 from loanstrata.operators.dedup import newest_per_key
 from loanstrata.operators.frames import union_all
 from loanstrata.operators.integrity import REASON, Split, check_parents, split_by_reason
-from loanstrata.operators.skew import HotKeys
+from loanstrata.operators.skew import HotKeys, run_of
 from loanstrata.plans.silver import CHECKED_TABLES, Silver
 from loanstrata.sources.raw import RawTables
 from loanstrata.sources.store import StoredTable, TableStore, open_store
@@ -32,6 +40,22 @@ _TABLES = {
     for spec in FACT_TABLES
 }
 _FIRST_QUARANTINE = StoredTable("first_quarantine", f"source_table STRING, record_id STRING, {REASON} STRING")
+# The ids that each loan's installments have had, one run of them per row. With it, a single search of the stored
+# installments by id finds both those that a batch replaces and those whose loan it changes.
+_SCHEDULES = StoredTable("schedules", "disbursement_id STRING, installment_ids ARRAY<STRING>")
+
+
+class Merge(NamedTuple):
+    """What one batch brought and what it touched, each as a scan of those rows alone.
+
+    ``former_payouts`` has, as they were before the batch, the payouts that it wrote or whose installments it touched.
+    """
+
+    applications: DataFrame
+    payouts: DataFrame
+    installments: DataFrame
+    former_payouts: DataFrame
+    replaced_installments: DataFrame
 
 
 class LiveSilver:
@@ -75,37 +99,66 @@ class LiveSilver:
         """The changes to a table that are newer than what is stored, one per id and typed."""
         return conform(winning_changes(changes[spec], self.versions(spec), spec.key), spec)
 
-    def merge_loans(self, changes: Changes) -> DataFrame:
-        """Merge applications and payouts, releasing payouts whose application came. Returns the payouts written."""
+    def merge(self, changes: Changes) -> Merge:
+        """Merge changes to all three tables, and check the installments of every payout written again."""
+        store, before = self._store, LiveSilver(self._store.snapshot())
+        stage_winners = partial(store.stage, "arriving_installments", self.winners(INSTALLMENTS, changes))
+        loans, arriving = run_together(store.spark, [partial(self.merge_loans, changes), stage_winners])
+        applications, payouts = loans
+        stored = self._touched_installments(arriving, payouts)
+        loan_ids = union_all(rows.select("disbursement_id") for rows in (arriving, stored, payouts))
+
+        def route() -> DataFrame:
+            former = store.stage("former_payouts", before.read(DISBURSEMENTS, having=loan_ids))
+            self._route(INSTALLMENTS, arriving, stored, upserted(former, payouts, DISBURSEMENTS.key))
+            return former
+
+        unlisted = arriving.join(stored, ["installment_id", "disbursement_id"], "left_anti")
+        former_payouts, _ = run_together(store.spark, [route, partial(store.add, _SCHEDULES, _schedules(unlisted))])
+        replaced = stored.join(arriving, "installment_id", "left_semi")
+        return Merge(applications, payouts, arriving, former_payouts, replaced)
+
+    def merge_loans(self, changes: Changes) -> list[DataFrame]:
+        """Merge applications and payouts, releasing payouts whose application came. Returns both tables' new rows."""
         # Applications are never deleted, so any stored version proves an id, and only a new id can release a payout.
         named_by_payouts = self.versions(APPLICATIONS, having=changes[DISBURSEMENTS].select("application_id"))
         known = named_by_payouts.select("application_id").union(changes[APPLICATIONS].select("application_id"))
 
-        def merge_applications() -> None:
-            self._store.add(_TABLES[APPLICATIONS], self.winners(APPLICATIONS, changes).withColumn(REASON, F.lit(None)))
+        def merge_applications() -> DataFrame:
+            winners = self.winners(APPLICATIONS, changes)
+            return self._store.add(_TABLES[APPLICATIONS], winners.withColumn(REASON, F.lit(None)))
 
         def merge_disbursements() -> DataFrame:
             waiting = self.read(DISBURSEMENTS).where(F.isnotnull(REASON))
             return self._route(DISBURSEMENTS, self.winners(DISBURSEMENTS, changes), waiting, known.distinct())
 
-        return run_together(self._store.spark, [merge_disbursements, merge_applications])[0]
+        return run_together(self._store.spark, [merge_applications, merge_disbursements])
 
-    def merge_installments(self, winners: DataFrame, written_loans: DataFrame) -> None:
-        """Merge the installments' ``winners``, and check the stored ones of the payouts just written again."""
-        affected = self.read(INSTALLMENTS, having=written_loans.select("disbursement_id"))
-        loans = union_all(rows.select("disbursement_id") for rows in (winners, written_loans))
-        self._route(INSTALLMENTS, winners, affected, self.read(DISBURSEMENTS, having=loans))
+    def _touched_installments(self, arriving: DataFrame, payouts: DataFrame) -> DataFrame:
+        """At least the stored installments that have the id of an arriving one or belong to one of the payouts."""
+        store = self._store
+        if not store.has(_SCHEDULES):
+            store.replace(_SCHEDULES, _schedules(self.versions(INSTALLMENTS)))
+        listed = store.read(_SCHEDULES, having=payouts.select("disbursement_id")).select(F.explode("installment_ids"))
+        ids = store.stage("touched_installment_ids", arriving.select("installment_id").union(listed))
+        # No search by id finds the one installment that may have none.
+        unnamed = self.read(INSTALLMENTS).where(F.isnull("installment_id"))
+        return store.stage("touched_installments", self.read(INSTALLMENTS, having=ids).unionByName(unnamed))
 
     def _route(self, spec: TableSpec, winners: DataFrame, affected: DataFrame, parents: DataFrame) -> DataFrame:
         """Check new rows and stored rows whose parent may have changed; write the new and the re-routed ones."""
         rows = union_all([winners.withColumn("_was", F.lit("new")), affected.withColumnRenamed(REASON, "_was")])
         # Stored first, so that hot keys are sought in these few rows and not by another scan of the table.
-        due = StoredTable(f"{spec.name}_to_check", f"{spec.clean_schema}, {STAMP_SCHEMA}, _was STRING")
-        rows = self._store.replace(due, newest_per_key(rows, spec.key))
+        rows = self._store.stage(f"{spec.name}_to_check", newest_per_key(rows, spec.key))
         checked = check_parents(rows, parents, HotKeys(rows, spec.parent.key), spec.key)
         return self._store.add(_TABLES[spec], checked.where(f"NOT {REASON} <=> _was"))
 
 
+def _schedules(installments: DataFrame) -> DataFrame:
+    runs = installments.groupBy("disbursement_id", run_of("installment_id").alias("run"))
+    return runs.agg(F.collect_set("installment_id").alias("installment_ids"))
+
+
 def pending_changes(
     store: TableStore, raw: Mapping[str, DataFrame], tables: Sequence[TableSpec]
 ) -> tuple[dict[int, int], Changes]:
@@ -129,7 +182,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | Non
         store.commit()
     batches, changes = pending_changes(store, raw, FACT_TABLES)
     if batches:
-        silver.merge_installments(silver.winners(INSTALLMENTS, changes), silver.merge_loans(changes))
+        silver.merge(changes)
         store.commit(**progress_after(store.progress, batches))
 
     before = store.read(_FIRST_QUARANTINE).withColumnRenamed(REASON, "reason_before")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanstrata.operators.dedup import CHANGE_ORDER, newest_per_key
 from loanstrata.operators.frames import union_all
+from loanstrata.operators.skew import HotKeys, lookup_join
 
 # The columns with which a stored row remembers the change it came from; null for a row of the extract.
 STAMP_SCHEMA = "update_id BIGINT, updated_at TIMESTAMP_NTZ"
@@ -42,6 +43,12 @@ def unseen_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.distinct().join(recent_rows(stored, changes, "update_id"), "update_id", "left_anti")
 
 
+def upserted(stored: DataFrame, written: DataFrame, key: str) -> DataFrame:
+    """A plain scan after the ``written`` rows, one per key, have replaced all its rows of their keys."""
+    untouched = lookup_join(stored, written.select(key), HotKeys(stored, key), F.struct("*"), "left_anti")
+    return untouched.unionByName(written)
+
+
 def with_signs(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """New rows and the rows they replace, with a ``sign`` of 1 and -1. Its sum is the change of a count."""
     return union_all([added.withColumn("sign", F.lit(1)), withdrawn.withColumn("sign", F.lit(-1))])

@@ -25,7 +25,7 @@ _COPYING = threading.Lock()
 def bucketed_lookup(scan: DataFrame, path: str, keys: DataFrame) -> DataFrame:
     """The rows of ``scan``, which reads the folder ``path``, that match some row of ``keys`` in its columns."""
     spark, folder, on = scan.sparkSession, Folder(scan.sparkSession, path), [*keys.columns, _SALT]
-    description = f"_by_{'_and_'.join(keys.columns)}.json"
+    description = _description(keys.columns)
     with _COPYING:
         if not folder.has(description):
             folder.publish_text(description, json.dumps(_write_copy(scan, path, keys.columns)))
@@ -42,11 +42,25 @@ def bucketed_lookup(scan: DataFrame, path: str, keys: DataFrame) -> DataFrame:
     spark.sql(f"DROP TABLE {name}")
 
     hot = HotKeys(scan, *keys.columns)
-    hot.loads = {int(key): Load(*load) for key, load in layout["hot"].items()}
+    hot.loads = _loads_of(layout)
     wanted = hot.replicate(keys.distinct(), _SALT).repartition(layout["buckets"], *on)
     return copy.join(wanted, on, "left_semi").select(*scan.columns)
 
 
+def recorded_loads(folder: Folder, columns: Sequence[str]) -> dict[int, Load] | None:
+    """The hot keys that were found when a folder was bucketed by some columns, or ``None`` if it never was."""
+    description = _description(columns)
+    return _loads_of(json.loads(folder.read_text(description))) if folder.has(description) else None
+
+
+def _description(columns: Sequence[str]) -> str:
+    return f"_by_{'_and_'.join(columns)}.json"
+
+
+def _loads_of(layout: dict) -> dict[int, Load]:
+    return {int(key): Load(*load) for key, load in layout["hot"].items()}
+
+
 def _write_copy(scan: DataFrame, path: str, columns: Sequence[str]) -> dict[str, object]:
     """The copy's name starts with an underscore, which hides it from plain scans of the folder."""
     hot, buckets, on = HotKeys(scan, *columns), shuffle_partitions(scan), [*columns, _SALT]

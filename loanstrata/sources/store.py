@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from loanstrata.operators.frames import no_rows
 from loanstrata.operators.sizing import can_broadcast
 from loanstrata.operators.skew import HotKeys, are_few, having_keys, lookup_join
-from loanstrata.sources.buckets import bucketed_lookup
+from loanstrata.sources.buckets import bucketed_lookup, recorded_loads
 from loanstrata.sources.files import Folder
 from loanstrata.sources.workspace import job_folder
 
@@ -91,6 +91,9 @@ class TableStore:
         frozen._parts = dict(self._parts)
         return frozen
 
+    def has(self, table: StoredTable) -> bool:
+        return table.name in self._parts
+
     def read(self, table: StoredTable, having: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 
@@ -113,6 +116,11 @@ class TableStore:
         """Make the rows the whole table. They may be derived from its previous content."""
         return self._write(table, rows, after=[])
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a step of the batch in hand, so that it is computed only once and its size is known."""
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        return self.replace(StoredTable(name, columns), rows)
+
     def commit(self, **progress: Any) -> None:
         """Publish everything written since the last commit, together with how far the job has come."""
         name, progress = f"{len(self._commit_names):010d}.json", self.progress | progress
@@ -155,6 +163,10 @@ class TableStore:
         else:
             latest = later.groupBy("_key").agg(F.max("_later").alias("_later"))
             hot = HotKeys(self._scan(table, parts[:1]).select(key), "_key")
+            first = Folder(self.spark, f"{self.folder}/{table.name}/{parts[0]}")
+            # A struct hashes like its fields, so what an earlier run found saves this one a sample.
+            if (loads := recorded_loads(first, table.key)) is not None:
+                hot.loads = loads
             rows = lookup_join(rows, latest, hot, F.struct("*"), "left").where(f"{_SEQUENCE} >= coalesce(_later, 0)")
         return rows.drop(_SEQUENCE, "_key", "_later")
 

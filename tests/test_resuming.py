@@ -215,6 +215,25 @@ def test_a_release_moves_rows_between_the_stored_tables_in_both_directions(spark
         assert_rows(quarantined.select("disbursement_id"), [("sound",), ("hopeless",)])
 
 
+def test_a_broken_loan_takes_along_installments_that_moved_to_it_or_have_no_id(large_scale_spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path,
+        loan_applications=[("a1",)],
+        disbursements=[("sound", "a1"), ("breaking", "a1")],
+        installments=[("joins", "sound"), ("leaves", "breaking"), (None, "breaking")],
+    )
+    moves = {"joins": "breaking", "leaves": "sound", "new": "breaking"}
+    feed = [change(1, installment_id=name, disbursement_id=loan) for name, loan in moves.items()]
+    add_file(data_dir, "installment_updates", feed)
+    quarantine_release(large_scale_spark, data_dir, f"{tmp_path}/state")
+    add_file(data_dir, "disbursement_updates", [change(2, 2, disbursement_id="breaking", application_id="mistyped")])
+    quarantine_release(large_scale_spark, data_dir, f"{tmp_path}/state")
+
+    clean, quarantined = LiveSilver(TableStore(large_scale_spark, f"{tmp_path}/state")).split(INSTALLMENTS)
+    assert_rows(clean.select("installment_id"), [("leaves",)])
+    assert_rows(quarantined.select("installment_id"), [("joins",), ("new",), (None,)])
+
+
 def test_a_backlog_is_cut_into_micro_batches_and_a_folder_serves_one_job(spark, tmp_path):
     for number in (3, 1, 2):
         add_file(tmp_path, "application_updates", [change(number, application_id="a", status=f"state {number}")])
