@@ -26,6 +26,7 @@ MOST_TEMPLATE_WORDS = 500_000
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Each distinct word of a template is spelled as one character from here on, and any other word as a question mark.
 _FIRST_SYMBOL = 0x10000
+_DOCUMENT = ("key", "n_words", "copies")
 _TEMPLATE = "template INT, label STRING, exact BOOLEAN, spelled STRING"
 _GRAM = "template INT, offset INT, drift INT, gram STRING, symbols STRING"
 
@@ -54,31 +55,35 @@ def _votes(documents: DataFrame, grams: list[dict[str, object]]) -> DataFrame:
     """One row per gram that matches a place in a template, and a row without one for each document's start."""
     sizes = sorted({len(gram["symbols"]) for gram in grams})
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    texts = documents.select(row_key("doc_id", "text"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    # Repeated rows share a key only if one task reads them, which bounds how many meet later on.
+    key = row_key("doc_id", "text").withField("task", F.spark_partition_id()).alias("key")
+    texts = documents.select(key, F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"word{shift}") for shift in range(sizes[-1])]
     rolling = texts.select(
         "key", F.size("words").alias("n_words"), F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run")
     )
     hashes = F.array(*[F.xxhash64(F.lit(size), *[f"run.word{shift}" for shift in range(size)]) for size in sizes])
-    rolling = rolling.withColumn("hash", F.explode(hashes))
+    rolling = rolling.select("*", F.posexplode(hashes).alias("size_number", "hash"))
 
     index = constant_rows(documents.sparkSession, grams, _GRAM).withColumn("gram", F.split("gram", " "))
     index = index.withColumn("gram_hash", F.xxhash64(F.size("gram"), "gram"))
     run = F.slice(F.array(*[f"run.word{shift}" for shift in range(sizes[-1])]), 1, F.size("gram"))
     votes = rolling.join(F.broadcast(index), (F.col("hash") == F.col("gram_hash")) & (run == F.col("gram")), "left")
-    votes = votes.where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
+    is_start = (F.coalesce("position", F.lit(0)) == 0) & (F.col("size_number") == 0)
+    votes = votes.where(F.col("template").isNotNull() | is_start)
     return votes.withColumn("diagonal", F.col("position") - F.col("offset"))
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
-    """The ``hits`` of each band of neighbouring diagonals, in document order."""
+    """The ``hits`` of each band of neighbouring diagonals, in document order, and the ``copies`` of its row."""
     diagonals = votes.repartition("key").groupBy("key", "n_words", "template", "drift", "diagonal")
-    diagonals = diagonals.agg(F.collect_set(F.struct("position", "symbols")).alias("hits"))
+    diagonals = diagonals.agg(F.collect_set(F.struct("position", "symbols")).alias("hits"), F.count("*").alias("votes"))
+    diagonals = diagonals.withColumn("copies", F.expr("votes div size(hits)"))
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     bands = diagonals.withColumn("apart", is_apart).withColumn("band", F.count_if("apart").over(in_order))
     hits = F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits"))))
-    return bands.groupBy("key", "n_words", "template", "band").agg(hits.alias("hits"))
+    return bands.groupBy(*_DOCUMENT, "template", "band").agg(hits.alias("hits"))
 
 
 def _verified_span(min_similarity: float) -> Column:
@@ -127,9 +132,9 @@ def scan_licenses(
     Returns doc_id, n_words and spans, ordered by position: start and stop (a half-open range of words from 0),
     label, exact and similarity.
 
-    A null or empty text has no words and no spans, and long texts are scanned whole. Rows equal in doc_id and
-    text are reported once; any other row, with a null or shared id too, gets its own. Overlapping spans of
-    equal similarity all stay. Further columns are ignored, and an empty table gives an empty result.
+    Every input row gives one row, repeated rows and null or shared ids included. A null or empty text has no
+    words and no spans, and long texts are scanned whole. Overlapping spans of equal similarity all stay. Further
+    columns are ignored, and an empty table gives an empty result.
     """
     lengths = [len(_template_words(template)) for template in templates]
     if not lengths or min(lengths) == 0 or sum(lengths) > MOST_TEMPLATE_WORDS:
@@ -140,6 +145,7 @@ def scan_licenses(
     ]
     bands = _merged_diagonals(_votes(documents, list(_template_grams(templates, gram_words, max_drift))))
     bands = bands.join(F.broadcast(constant_rows(documents.sparkSession, described, _TEMPLATE)), "template", "left")
-    spans = _best_of_rivals(bands.select("key", "n_words", _verified_span(min_similarity).alias("span")))
-    found = spans.groupBy("key", "n_words").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    spans = _best_of_rivals(bands.select(*_DOCUMENT, _verified_span(min_similarity).alias("span")))
+    found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return found.select(F.col("key.id").alias("doc_id"), F.col("n_words").cast("long"), "spans")

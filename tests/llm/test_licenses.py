@@ -20,6 +20,7 @@ ROWS = [
     (8, text(NOTICE["agpl"])),
     (9, "All rights reserved. All rights reserved."),
     (10, text(prose(10, 50_000), ["mit", "license"])),
+    *[(11, "cc by cc by"), (12, "the MIT License"), (None, None)] * 7,
     *odd_rows(),
 ]
 
@@ -33,13 +34,13 @@ def notices(found, doc_id):
     return [span for row in found if row.doc_id == doc_id for span in row.spans if not span.exact]
 
 
-def test_names_are_found_exactly_where_their_words_stand_and_repeated_rows_are_reported_once(found):
+def test_names_are_found_exactly_where_their_words_stand_in_every_copy_of_a_row(found):
     def summary(row):
         names = [span for span in row.spans if span.exact]
         starts, labels = [span.start for span in names], ",".join(sorted({span.label for span in names}))
         return row.doc_id, row.n_words, len(names), min(starts, default=None), max(starts, default=None), labels
 
-    assert_rows(map(summary, found), [(doc_id, *brute_force.license_names(body)) for doc_id, body in set(ROWS)])
+    assert_rows(map(summary, found), [(doc_id, *brute_force.license_names(body)) for doc_id, body in ROWS])
 
 
 def test_a_notice_is_located_without_its_name(found):
