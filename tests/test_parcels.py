@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanstrata.incremental.change_feed import with_feeds_applied
+from loanstrata.incremental.change_feed import silver_change_feed, with_feeds_applied
 from loanstrata.operators.parcels import without_keys
 from loanstrata.plans.silver import Silver
 from loanstrata.sources.raw import RawTables
@@ -39,3 +39,17 @@ def test_unwanted_ids_lose_all_their_rows_even_if_hot_or_null(large_scale_spark)
     rows = large_scale_spark.range(30_000).selectExpr("elt(int(id % 3 + 1), 'hot', null, string(id)) AS own", "id")
     unwanted = frame(large_scale_spark, [("hot",), (None,), ("2",), ("absent",)], "own STRING")
     assert_rows(without_keys(rows, unwanted), [(str(n), n) for n in range(5, 30_000, 3)])
+
+
+def test_the_change_feed_joins_only_the_rows_that_may_differ(large_scale_spark, tmp_path):
+    changed = [("i100", "d1", "1", "2026-01-01", "10.0"), ("i101", "d1", "1", "2026-01-01", "11")]
+    later = LENDER | {
+        "loan_applications": LENDER["loan_applications"][:-1],
+        "installments": LENDER["installments"] + changed,
+    }
+    before, after = data_folder(tmp_path / "before", **LENDER), data_folder(tmp_path / "after", **later)
+    with measured(large_scale_spark) as cost:
+        changes = rows_of(silver_change_feed(large_scale_spark, before, later_dir=after).drop("table_name"))
+    deleted = ["a199", "d199", *(f"i{n}" for n in range(N_INSTALLMENTS - 100, N_INSTALLMENTS))]
+    assert_rows(changes, [("i101", "updated", "due_amount"), *((own, "deleted", None) for own in deleted)])
+    assert cost.rows_shuffled < N_INSTALLMENTS / 2
