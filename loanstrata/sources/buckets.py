@@ -1,7 +1,8 @@
 """Looking up many keys in a large Parquet folder that never changes, without shuffling it.
 
-The first lookup by some columns leaves a copy of the folder that Spark has bucketed and sorted by them. Every
-later one shuffles only its keys, to the buckets. Hot keys are salted in the copy, so no bucket is overloaded.
+The first lookup by some columns leaves a copy of the folder that Spark has bucketed by their runs, so that
+neighbouring rows stay together and compress as before. Every later one shuffles only its keys, to the buckets. Hot
+keys are salted in the copy, so no bucket is overloaded.
 """
 
 from __future__ import annotations
@@ -11,20 +12,21 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.sizing import shuffle_partitions
-from loanstrata.operators.skew import HotKeys, Load
+from loanstrata.operators.parcels import buckets_needed
+from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
+from loanstrata.operators.skew import HotKeys, Load, run_of
 from loanstrata.sources.files import Folder
 
-_SALT = "_bucket_salt"
+_SALT, _RUN = "_bucket_salt", "_bucket_run"
 _COPYING = threading.Lock()
 
 
 def bucketed_lookup(scan: DataFrame, path: str, keys: DataFrame) -> DataFrame:
     """The rows of ``scan``, which reads the folder ``path``, that match some row of ``keys`` in its columns."""
-    spark, folder, on = scan.sparkSession, Folder(scan.sparkSession, path), [*keys.columns, _SALT]
+    spark, folder = scan.sparkSession, Folder(scan.sparkSession, path)
     description = _description(keys.columns)
     with _COPYING:
         if not folder.has(description):
@@ -32,19 +34,26 @@ def bucketed_lookup(scan: DataFrame, path: str, keys: DataFrame) -> DataFrame:
     layout = json.loads(folder.read_text(description))
 
     # Spark knows of buckets only through a catalog entry, which is needed no longer than it takes to resolve it.
-    name, columns = f"buckets_{uuid.uuid4().hex}", ", ".join(f"`{column}`" for column in on)
+    name = f"buckets_{uuid.uuid4().hex}"
     location = f"{path}/{layout['copy']}".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {name} ({scan.schema.toDDL()}, {_SALT} INT) USING parquet "
-        f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+        f"CREATE TABLE {name} ({scan.schema.toDDL()}, {_RUN} BIGINT) USING parquet "
+        f"CLUSTERED BY ({_RUN}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
     )
     copy = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
 
     hot = HotKeys(scan, *keys.columns)
     hot.loads = _loads_of(layout)
-    wanted = hot.replicate(keys.distinct(), _SALT).repartition(layout["buckets"], *on)
-    return copy.join(wanted, on, "left_semi").select(*scan.columns)
+    key = F.struct(*keys.columns) if len(keys.columns) > 1 else F.col(*keys.columns)
+    wanted = hot.replicate(keys.dropna().distinct(), _SALT).withColumn("_run", _salted_run(keys.columns))
+    wanted = wanted.repartition(layout["buckets"], "_run").groupBy("_run").agg(F.collect_list(key).alias("_keys"))
+    # Where each task can hash its share of the keys, the copy need not be sorted for every lookup.
+    if fits_in_memory(keys, layout["buckets"]):
+        wanted = wanted.hint("shuffle_hash")
+    # An equality of the keys themselves would make Spark shuffle the copy by them.
+    is_wanted = (F.col(_RUN) == F.col("_run")) & F.array_contains("_keys", key)
+    return copy.join(wanted, is_wanted, "left_semi").select(*scan.columns)
 
 
 def recorded_loads(folder: Folder, columns: Sequence[str]) -> dict[int, Load] | None:
@@ -54,7 +63,11 @@ def recorded_loads(folder: Folder, columns: Sequence[str]) -> dict[int, Load] |
 
 
 def _description(columns: Sequence[str]) -> str:
-    return f"_by_{'_and_'.join(columns)}.json"
+    return f"_by_runs_of_{'_and_'.join(columns)}.json"
+
+
+def _salted_run(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*map(run_of, columns), _SALT)
 
 
 def _loads_of(layout: dict) -> dict[int, Load]:
@@ -63,9 +76,10 @@ def _loads_of(layout: dict) -> dict[int, Load]:
 
 def _write_copy(scan: DataFrame, path: str, columns: Sequence[str]) -> dict[str, object]:
     """The copy's name starts with an underscore, which hides it from plain scans of the folder."""
-    hot, buckets, on = HotKeys(scan, *columns), shuffle_partitions(scan), [*columns, _SALT]
+    hot, buckets = HotKeys(scan, *columns), max(shuffle_partitions(scan), buckets_needed(scan))
     name = f"buckets_{uuid.uuid4().hex}"
-    rows = hot.scatter(scan, F.struct("*"), _SALT).repartition(buckets, *on)
-    rows.write.bucketBy(buckets, *on).sortBy(*on).saveAsTable(name, format="parquet", path=f"{path}/_{name}")
+    rows = hot.scatter(scan, F.struct("*"), _SALT).withColumn(_RUN, _salted_run(columns)).drop(_SALT)
+    rows = rows.repartition(buckets, _RUN)
+    rows.write.bucketBy(buckets, _RUN).saveAsTable(name, format="parquet", path=f"{path}/_{name}", compression="zstd")
     scan.sparkSession.sql(f"DROP TABLE {name}")
     return {"copy": f"_{name}", "buckets": buckets, "hot": hot.loads}

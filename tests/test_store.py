@@ -61,6 +61,17 @@ def test_a_lookup_without_broadcasts_shuffles_its_keys_and_not_the_stored_rows(l
     assert cost.rows_shuffled < 1000
 
 
+def test_a_lookup_without_broadcasts_does_not_sort_the_stored_rows(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    store = TableStore(session, str(tmp_path))
+    store.add(KEYED, session.range(20_000).selectExpr("string(id) AS id", "int(id) AS value"))
+    found = store.read(KEYED, having=session.range(0, 20_000, 20).selectExpr("string(id) AS id"))
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_rows(found, [(str(n), n) for n in range(0, 20_000, 20)])
+
+
 def test_writes_and_progress_become_visible_together_at_the_commit(store):
     add(store, KEYED, ("a", 1))
     store.commit(batch_no=1)
