@@ -45,7 +45,7 @@ class BronzeMirror:
         self._table = StoredTable("rows", f"{spec.raw_schema}, {STAMP_SCHEMA}", (spec.key,))
 
     def rows(self) -> DataFrame:
-        return self.store.read(self._table)
+        return self.store.read_whole(self._table)
 
     def loads(self) -> DataFrame:
         """One row per merged batch."""

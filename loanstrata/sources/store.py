@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanstrata.operators.frames import no_rows
+from loanstrata.operators.parcels import without_keys
 from loanstrata.operators.sizing import can_broadcast
 from loanstrata.operators.skew import HotKeys, are_few, having_keys, lookup_join
 from loanstrata.sources.buckets import bucketed_lookup, recorded_loads
@@ -102,6 +103,15 @@ class TableStore:
         """
         return self._current_rows(table, self._parts.get(table.name, []), having)
 
+    def read_whole(self, table: StoredTable) -> DataFrame:
+        """Like ``read``, for those who need every row: it shuffles far less, but no filter reaches the files."""
+        parts = self._parts.get(table.name, [])
+        later = self._scan(table, parts[1:])
+        if len(table.key) != 1 or len(parts) < 2 or can_broadcast(later):
+            return self.read(table)
+        untouched = without_keys(self._scan(table, parts[:1]).drop(_SEQUENCE), later.select(*table.key))
+        return untouched.unionByName(self._current_rows(table, parts[1:]))
+
     def read_all_versions(self, table: StoredTable, having: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but it may include superseded rows: enough to learn which keys exist."""
         return self._pick(table, self._parts.get(table.name, []), having).drop(_SEQUENCE)
@@ -173,7 +183,7 @@ class TableStore:
     def _write(self, table: StoredTable, rows: DataFrame, after: list[str]) -> DataFrame:
         part = f"{len(self._commit_names):010d}-{uuid.uuid4().hex}"
         numbered = rows.withColumn(_SEQUENCE, F.lit(len(after))).to(StructType.fromDDL(table.part_schema))
-        numbered.write.parquet(f"{self.folder}/{table.name}/{part}")
+        numbered.write.parquet(f"{self.folder}/{table.name}/{part}", compression="zstd")
         self._parts[table.name] = [*after, part]
         return self._scan(table, [part]).drop(_SEQUENCE)
 

@@ -72,6 +72,16 @@ def test_a_lookup_without_broadcasts_does_not_sort_the_stored_rows(spark, tmp_pa
     assert_rows(found, [(str(n), n) for n in range(0, 20_000, 20)])
 
 
+def test_a_whole_table_is_read_without_shuffling_its_rows_one_by_one(large_scale_spark, tmp_path):
+    store = TableStore(large_scale_spark, str(tmp_path))
+    store.add(KEYED, large_scale_spark.range(20_000).selectExpr("string(nullif(id, 0)) AS id", "int(id) AS value"))
+    add(store, KEYED, ("1", -1), (None, -2))
+    add(store, KEYED, ("1", -3))
+    with measured(large_scale_spark) as cost:
+        assert_rows(store.read_whole(KEYED), [(None, -2), ("1", -3), *((str(n), n) for n in range(2, 20_000))])
+    assert cost.rows_shuffled < 2000
+
+
 def test_writes_and_progress_become_visible_together_at_the_commit(store):
     add(store, KEYED, ("a", 1))
     store.commit(batch_no=1)
