@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstrata.operators.parcels import buckets_needed
+from loanstrata.operators.parcels import Parcels, buckets_needed
 from loanstrata.operators.sizing import fits_in_memory, shuffle_partitions
 from loanstrata.operators.skew import HotKeys, Load, run_of
 from loanstrata.sources.files import Folder
@@ -79,7 +79,8 @@ def _write_copy(scan: DataFrame, path: str, columns: Sequence[str]) -> dict[str,
     hot, buckets = HotKeys(scan, *columns), max(shuffle_partitions(scan), buckets_needed(scan))
     name = f"buckets_{uuid.uuid4().hex}"
     rows = hot.scatter(scan, F.struct("*"), _SALT).withColumn(_RUN, _salted_run(columns)).drop(_SALT)
-    rows = rows.repartition(buckets, _RUN)
+    # Routed by the hash that Spark buckets by, each bucket reaches one task and becomes one file.
+    rows = Parcels(rows, F.hash(_RUN), buckets=buckets).apply(lambda bucket: bucket)
     rows.write.bucketBy(buckets, _RUN).saveAsTable(name, format="parquet", path=f"{path}/_{name}", compression="zstd")
     scan.sparkSession.sql(f"DROP TABLE {name}")
     return {"copy": f"_{name}", "buckets": buckets, "hot": hot.loads}

@@ -82,6 +82,14 @@ def test_a_whole_table_is_read_without_shuffling_its_rows_one_by_one(large_scale
     assert cost.rows_shuffled < 2000
 
 
+def test_the_first_lookup_buckets_the_stored_rows_without_shuffling_them_one_by_one(large_scale_spark, tmp_path):
+    store = TableStore(large_scale_spark, str(tmp_path))
+    store.add(KEYED, large_scale_spark.range(20_000).selectExpr("string(nullif(id, 0)) AS id", "int(id) AS value"))
+    with measured(large_scale_spark) as cost:
+        assert_rows(store.read(KEYED, having=frame(large_scale_spark, [("7",), (None,)], "id STRING")), [("7", 7)])
+    assert cost.rows_shuffled < 2000
+
+
 def test_writes_and_progress_become_visible_together_at_the_commit(store):
     add(store, KEYED, ("a", 1))
     store.commit(batch_no=1)
