@@ -36,6 +36,8 @@ def repeat_applications(spark: SparkSession, data_dir: str, recent_days: int = 9
         read(APPLICATIONS, *_PLACE, "status").dropna(subset=_PLACE).select("*", events)
         for read in (book.facts, book.guide)
     )
+    # One event of each application shows the same shares, and keeps the stored sample a hundredth of the table.
+    guide = guide.where(F.col("step") == F.pmod(F.xxhash64("application_id"), F.lit(3)) - 1)
     is_application = F.col("is_application")
     history = Timeline(guide, "customer_id", ["day", "is_application", "application_id", "step"]).scan(
         rows,
